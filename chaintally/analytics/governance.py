@@ -1,6 +1,6 @@
 """Delegates, their backers, and how power moves between them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import or_zero
@@ -150,6 +150,25 @@ def monthly_delegate_power(events: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def monthly_delegation_coverage(events: DataFrame, headers: DataFrame) -> DataFrame:
+    """At each month's close, how much is held undelegated, self-delegated or delegated to others.
+
+    Undelegated tokens cannot vote, so this shows how much of the supply a quorum can draw on.
+    """
+    months = Periods.of_months(headers)
+    standing = f"""CASE WHEN delegate = address THEN 'self'
+                        WHEN delegate != '{ZERO_ADDRESS}' THEN 'delegated'
+                        ELSE 'undelegated' END AS standing"""
+    return (
+        months.label(voting.closing_holders(events, months))
+        .groupBy("month", F.expr(standing))
+        .agg(F.expr("count(1) AS holders"), F.expr("sum(balance) AS held_balance"))
+        .withColumn("total", F.sum("held_balance").over(Window.partitionBy("month")))
+        .withColumn("share", F.expr("double(held_balance) / double(total)"))
+        .drop("total")
+    )
+
+
 def power_change_causes(events: DataFrame) -> DataFrame:
     """Each change of power with the transfer or delegation logged last before it in its transaction."""
     hashes = ["transaction_hash", "block_hash"]

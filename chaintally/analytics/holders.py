@@ -104,7 +104,8 @@ def holder_cohort_retention(events: DataFrame, headers: DataFrame) -> DataFrame:
 
 def holding_periods(events: DataFrame) -> DataFrame:
     """Every unbroken stretch in which an account's balance was positive, with its peak."""
-    holding = balances.balance_history(transfers(events)).where("balance > 0 OR balance > change")
+    history = balances.balance_history(transfers(events)).where(NOT_ZERO_ADDRESS)
+    holding = history.where("balance > 0 OR balance > change")
     opened_at = F.when(holder_change() == 1, F.col("block_number"))
     return (
         accumulate(holding, ["address"], ["block_number"], start_block=latest(opened_at))
@@ -114,5 +115,4 @@ def holding_periods(events: DataFrame) -> DataFrame:
             F.expr("max(balance) AS peak_balance"),
             F.expr("max_by(block_number, struct(balance, -block_number)) AS peak_block"),
         )
-        .where(NOT_ZERO_ADDRESS)
     )

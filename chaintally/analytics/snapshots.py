@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from chaintally.functions.amounts import or_zero
 from chaintally.functions.dates import BLOCKS_PER_WEEK
 from chaintally.ledger import balances, voting
-from chaintally.ledger.events import delegation_changes, power_changes, transfers
+from chaintally.ledger.events import power_changes, transfers
 from chaintally.ledger.views import TOP_HOLDERS
 from chaintally.operators.ordering import rank_by_amount, top_ranked
 from chaintally.operators.periods import Periods
@@ -16,22 +16,8 @@ from chaintally.operators.staging import stage
 def snapshot_holders(events: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Every holder at each snapshot, with its balance and delegate then."""
     periods = Periods.of_snapshots(snapshots)
-    delegations = voting.latest_delegations(periods.assign(delegation_changes(events)), ["period"])
-    changes = balances.period_changes(transfers(events), periods).join(
-        delegations.withColumnRenamed("delegator", "address"), ["address", "period"], "full"
-    )
-    so_far = periods.window(["address"])
-    states = changes.select(
-        "address",
-        "period",
-        F.sum("change").over(so_far).alias("balance"),
-        F.last("delegate", ignorenulls=True).over(so_far).alias("delegate"),
-    )
-    return (
-        periods.label(periods.fill_forward(states, ["address"]))
-        .where(f"balance > 0 AND {balances.NOT_ZERO_ADDRESS}")
-        .select("snapshot_id", "address", "balance", "delegate")
-    )
+    holders = periods.label(voting.closing_holders(events, periods))
+    return holders.select("snapshot_id", "address", "balance", "delegate")
 
 
 def _voters(events: DataFrame, periods: Periods) -> DataFrame:

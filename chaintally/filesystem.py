@@ -5,6 +5,11 @@ from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# Writer options for folders that are read only once their write has returned.
+NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
+_scratch_roots: dict[tuple[str, str], str] = {}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,15 +44,18 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a folder that all executors reach and that lasts as long as the application.
+    """An unused path that all executors reach and that lasts as long as the application.
 
     It lies under ``spark.checkpoint.dir``, so what is written there survives lost executors.
     """
-    folder = f"{_shared_root(spark).rstrip('/')}/chaintally-{uuid4().hex}"
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return folder
+    owner = (spark.sparkContext.applicationId, _shared_root(spark).rstrip("/"))
+    if owner not in _scratch_roots:
+        folder = f"{owner[1]}/chaintally-{uuid4().hex}"
+        system, location = _locate(spark, folder)
+        system.mkdirs(location)
+        system.deleteOnExit(location)
+        _scratch_roots[owner] = folder
+    return f"{_scratch_roots[owner]}/{uuid4().hex}"
 
 
 def _shared_root(spark: SparkSession) -> str:

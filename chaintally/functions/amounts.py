@@ -10,6 +10,7 @@ from zero instead.
 
 from abc import ABC, abstractmethod
 from decimal import Decimal
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -22,7 +23,6 @@ TOKEN_DECIMALS = 18
 
 # Limbs of 26 digits leave twelve digits of room, so 10^12 amounts add up before any carry.
 _LIMB_DIGITS = 26
-_LIMB_BASE = Decimal(10**_LIMB_DIGITS)
 _LIMBS = ("high", "middle", "low")
 
 
@@ -30,8 +30,8 @@ class Precision(ABC):
     """How amounts are held in a column and added up."""
 
     @abstractmethod
-    def parse(self, digits: Column) -> Column:
-        """The amount that a text of decimal digits stands for."""
+    def parse(self, digits: str) -> Column:
+        """The amount that the named column of decimal digits stands for."""
 
     @abstractmethod
     def negate(self, amount: Column) -> Column:
@@ -46,14 +46,15 @@ class Precision(ABC):
         """The sum over a group, or over ``window`` if given."""
 
     @abstractmethod
-    def text(self, amount: Column) -> Column:
-        """Integer text: digits, a minus if negative, no leading zeros."""
+    def text(self, amount: str) -> Column:
+        """The named column as integer text: digits, a minus if negative, no leading zeros."""
 
 
 class _Decimal(Precision):
+    @cache
     def parse(self, digits):
         message = F.concat(F.lit("Amount needs wide precision: "), digits)
-        return F.coalesce(digits.try_cast(AMOUNT), F.raise_error(message))
+        return F.coalesce(F.col(digits).try_cast(AMOUNT), F.raise_error(message))
 
     def negate(self, amount):
         return 0 - amount
@@ -64,17 +65,24 @@ class _Decimal(Precision):
     def sum(self, amount, window=None):
         return F.sum(amount) if window is None else F.sum(amount).over(window)
 
+    @cache
     def text(self, amount):
-        return amount.cast("string")
+        return F.col(amount).cast("string")
 
 
 class _Wide(Precision):
-    """Limbs are added one by one and may take any sign and size; only ``text`` carries."""
+    """Limbs are added one by one and may take any sign and size; only ``text`` carries.
 
+    Upper limbs that an amount does not need are null, which makes ordinary amounts cheap.
+    """
+
+    @cache
     def parse(self, digits):
-        padded = F.lpad(digits, MAX_DIGITS, "0")
-        starts = range(1, MAX_DIGITS, _LIMB_DIGITS)
-        return _limbs(*(F.substring(padded, at, _LIMB_DIGITS).try_cast(AMOUNT) for at in starts))
+        def limb(from_end: int) -> Column:
+            part = F.substring(digits, -from_end, _LIMB_DIGITS).try_cast(AMOUNT)
+            return F.when(F.octet_length(digits) > from_end - _LIMB_DIGITS, part)
+
+        return _limbs(*map(limb, range(MAX_DIGITS, 0, -_LIMB_DIGITS)))
 
     def negate(self, amount):
         return _limbs(*(DECIMAL.negate(amount[limb]) for limb in _LIMBS))
@@ -83,10 +91,13 @@ class _Wide(Precision):
         return _limbs(*(DECIMAL.add(left[limb], right[limb]) for limb in _LIMBS))
 
     def sum(self, amount, window=None):
-        return _limbs(*(DECIMAL.sum(amount[limb], window) for limb in _LIMBS))
+        sums = [DECIMAL.sum(amount[limb], window) for limb in _LIMBS]
+        return F.when(F.isnotnull(sums[-1]), _limbs(*sums))
 
+    @cache
     def text(self, amount):
-        high, middle, low = (amount[limb] for limb in _LIMBS)
+        high, middle, low = (F.col(amount)[limb] for limb in _LIMBS)
+        high, middle = or_zero(high), or_zero(middle)
         carried = _carry(high, middle, low)
         return (
             F.when((high == 0) & (middle == 0), low.cast("string"))
@@ -105,11 +116,11 @@ def _limbs(*values: Column) -> Column:
 
 def _carry(high: Column, middle: Column, low: Column) -> tuple[Column, Column, Column]:
     """The same number with both lower limbs from zero to just under the base."""
-    base = F.lit(_LIMB_BASE)
 
     def split(limb: Column) -> tuple[Column, Column]:
-        rest = F.pmod(limb, base)
-        return F.call_function("div", limb - rest, base), rest
+        # Moving the decimal point is many times faster than a decimal remainder and division.
+        excess = F.floor(limb, -_LIMB_DIGITS)
+        return (excess * Decimal(1).scaleb(-_LIMB_DIGITS)).cast("long"), limb - excess
 
     into_middle, low = split(low)
     into_high, middle = split(middle + into_middle)
@@ -127,38 +138,55 @@ def word_to_digits(word: Column) -> Column:
     def piece(start: int | Column, length: int) -> Column:
         return F.conv(F.substring(word, start, length), 16, 10).cast("long")
 
-    def shift_in(limbs: Column, start: Column) -> Column:
-        high, middle, low = (limbs[limb] * 2**32 for limb in _LIMBS)
-        return _limbs(*(limb.cast(AMOUNT) for limb in _carry(high, middle, low + piece(start, 8))))
+    def weighted(place: Column) -> Column:
+        return F.struct(piece(place["start"], 8).alias("piece"), place.alias("weight"))
+
+    def add(limbs: Column, term: Column) -> Column:
+        factor, weight = term["piece"], term["weight"]
+        return _limbs(*(limbs[limb] + factor * weight[limb] for limb in _LIMBS))
 
     any_size = F.aggregate(
-        F.sequence(F.lit(1), F.lit(57), F.lit(8)),
+        F.transform(_piece_weights(), weighted),
         _limbs(*[F.lit(0).cast(AMOUNT)] * len(_LIMBS)),
-        shift_in,
-        lambda limbs: _digits(*(limbs[limb] for limb in _LIMBS)),
+        add,
+        lambda limbs: _digits(*_carry(*(limbs[limb] for limb in _LIMBS))),
     )
-    # Nearly all amounts fit 120 bits, where one multiplication does it.
+    # Most amounts fit 120 bits, where one multiplication does it.
     small = piece(35, 15).cast("decimal(19,0)") * Decimal(2**60) + piece(50, 15)
     return F.when(word.startswith("0" * 34), small.cast("string")).otherwise(any_size)
 
 
+def _piece_weights() -> Column:
+    """For each eight hex digits of a word: where they start, and the limbs of what they count."""
+    places = []
+    for index in range(8):
+        upper, low = divmod(2 ** (32 * (7 - index)), 10**_LIMB_DIGITS)
+        high, middle = divmod(upper, 10**_LIMB_DIGITS)
+        limbs = f"{high}BD AS high, {middle}BD AS middle, {low}BD AS low"
+        places.append(f"struct({8 * index + 1} AS start, {limbs})")
+    return F.expr(f"array({', '.join(places)})")
+
+
 def is_digits(text: Column) -> Column:
     """Whether ``text`` is an amount as events state it: 1 to 78 ASCII digits."""
     return text.rlike(rf"^[0-9]{{1,{MAX_DIGITS}}}\z")
 
 
-def without_leading_zeros(digits: Column) -> Column:
+def without_leading_zeros(digits: Column | str) -> Column:
     return F.regexp_replace(digits, r"^0+(?=[0-9])", "")
 
 
-def is_positive_text(text: Column) -> Column:
-    """Whether integer text is above zero. Both a minus and a zero sort before ``1``."""
-    return text >= "1"
+def text_at_least(text: str, bound: int) -> Column:
+    """Whether the named column of integer text, of any length, is at least ``bound``."""
+    size, bound_size = f"(length({text}), {text})", f"({len(str(bound))}, '{bound:d}')"
+    if bound < 0:
+        return F.expr(f"{text} NOT LIKE '-%' OR {size} <= {bound_size}")
+    return F.expr(f"{text} NOT LIKE '-%' AND {size} >= {bound_size}")
 
 
-def largest_text_first(text: Column) -> list[Column]:
+def largest_text_first(text: str) -> list[Column]:
     """Sort keys that put positive integer text of any length in descending numeric order."""
-    return [F.length(text).desc(), text.desc()]
+    return [F.desc(F.length(text)), F.desc(text)]
 
 
 def or_zero(number: Column | str) -> Column:
@@ -170,13 +198,15 @@ def floor_divide(amount: Column, divisor: int) -> Column:
     return ((amount - amount % divisor) / divisor).cast(AMOUNT)
 
 
-def whole_tokens(amount: Column, decimals: int = TOKEN_DECIMALS) -> Column:
-    """Base units as exact text in whole tokens, with ``decimals`` digits after the point."""
-    text = amount.cast("string")
-    if decimals == 0:
-        return text
-    padded = F.regexp_replace(text, r"^(-?)", r"$1" + r"\0" * decimals)
-    return F.regexp_replace(padded, rf"^(-?)0*([0-9]+)([0-9]{{{decimals}}})\z", "$1$2.$3")
+def whole_tokens(amount: Column, decimals: int | Column = TOKEN_DECIMALS) -> Column:
+    """Base units, a decimal or integer text, as exact text with ``decimals`` digits after a point."""
+    text, places = amount.cast("string"), F.lit(decimals)
+    digits = F.ltrim(text, F.lit("-"))
+    whole_length = F.greatest(F.length(digits) - places, F.lit(1))
+    padded = F.lpad(digits, whole_length + places, F.lit("0"))
+    fraction = F.when(places > 0, F.concat(F.lit("."), F.right(padded, places))).otherwise("")
+    sign = F.when(text.startswith("-"), "-").otherwise("")
+    return F.concat(sign, F.left(padded, whole_length), fraction)
 
 
 def approximate_tokens(amount: Column, decimals: int = TOKEN_DECIMALS) -> Column:

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 
 # A JSON string (its content is group 1), or a number or boolean (group 2).
 _SCALAR = r'"((?:[^"\\]++|\\.)*+)"|(-?[0-9][0-9.eE+-]*+|true|false)'
-_STANDARD_SYNTAX = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+}
 _LONGEST_PARSED_NUMBER = 1000
 _MARK = "="
 
@@ -47,6 +51,9 @@ def is_one_object(text: Column) -> Column:
     hash. Trailing content cannot forge that element, so it cannot hide behind the object.
     """
     seal = F.md5(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]'))
-    elements = F.from_json(sealed, "array<struct<_seal:string>>", _STANDARD_SYNTAX)
-    return opens_object(text) & F.get(elements, 1)["_seal"].eqNullSafe(seal)
+    sealed = F.concat(F.lit('{"all":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
+    parsed = F.from_json(sealed, "all array<struct<seal: string>>, fault string", _STRICT)
+    intact = F.exists(
+        F.array(parsed), lambda found: F.isnull(found.fault) & F.get(found.all, 1).seal.eqNullSafe(seal)
+    )
+    return opens_object(text) & intact

@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.graph.model import Graph, private_flows
-from chaintally.graph.reachability import lowest_upstream
+from chaintally.graph.model import Graph, both_ways, final_labels, private_flows, relabel
 from chaintally.ledger.events import claims
 from chaintally.operators.joins import lookup
 from chaintally.operators.staging import Staged, stage
@@ -13,15 +12,35 @@ from chaintally.operators.staging import Staged, stage
 def transfer_components(events: DataFrame, labels: DataFrame) -> DataFrame:
     """Each linked account's component, named by its least address, with its size and claimants."""
     graph = Graph.of(private_flows(events, labels).select("sender", "receiver"))
-    both_ways = graph.edges.frame.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)")
-    labelled = lowest_upstream(Staged(both_ways, 2 * graph.edges.rows, {}))
+    members = weak_components(graph.nodes, graph.edges)
     claimants = claims(events).selectExpr("claimant AS address", "true AS claimed").distinct()
-    members = stage(labelled.frame.join(graph.nodes.frame, "node").join(claimants, "address", "left"))
-    components = members.frame.groupBy("label").agg(
-        F.expr("min(address) AS component"),
-        F.expr("count(1) AS component_size"),
-        F.expr("count(claimed) AS claimants"),
+    components = (
+        members.frame.join(claimants, "address", "left")
+        .groupBy("label")
+        .agg(
+            F.expr("min(address) AS component"),
+            F.expr("count(1) AS component_size"),
+            F.expr("count(claimed) AS claimants"),
+        )
     )
     return lookup(members, stage(components), ["label"]).select(
         "address", "component", "component_size", "claimants"
     )
+
+
+def weak_components(nodes: Staged, edges: Staged) -> Staged:
+    """Add a ``label`` that is the same for exactly the nodes that edges link, in either direction.
+
+    At each level every node points to the lowest among itself and its neighbours, and merges into
+    the node two pointers on. With nodes in random order each level shrinks the graph by a constant
+    factor, so n nodes take about log n ever cheaper levels.
+    """
+    levels = []
+    while edges.rows:
+        neighbours = both_ways(edges.frame).groupBy(F.expr("src AS node"))
+        lowest = stage(neighbours.agg(F.expr("min(least(src, dst)) AS target")))
+        levels.append(Staged(relabel(lowest, lowest, "target"), lowest.rows))
+        merged = relabel(edges, levels[-1], "src", "dst").where("src != dst")
+        ordered = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
+        edges = stage(ordered.distinct())
+    return final_labels(nodes, levels)

@@ -1,21 +1,23 @@
 """Groups of accounts among which tokens flow in circles: strongly connected components.
 
-Each pass labels every node with the lowest node upstream and the lowest downstream of it. Members
-of one group share both labels, so edges between unlike nodes are dropped, and the graph falls into
-independent parts. A part whose two labels are equal is a group. Parts of bounded size are finished
-inside a task, and larger ones go through another pass.
+The graph is cut into parts that no circle can cross, first into its connected components. Parts of
+bounded size are finished inside tasks. A larger one is cut again by labelling every node with the
+lowest node upstream and the lowest downstream of it: members of one group share both labels, and
+the nodes for which the two are equal form a whole group, whatever its size.
 """
 
 import sys
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from itertools import batched, groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.graph.components import weak_components
 from chaintally.graph.model import Graph, private_flows
 from chaintally.graph.reachability import lowest_upstream
 from chaintally.operators.joins import lookup
@@ -49,45 +51,44 @@ def circular_flow_groups(events: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def strong_components(edges: Staged) -> Staged:
-    """Each ``node`` of a strongly connected ``group`` of two or more. Needs no self-loops."""
-    found = [edges.frame.selectExpr("src AS node", "dst AS group").limit(0)]
-    remaining = edges.frame.select("src", "dst") if edges.rows else None
-    while remaining is not None:
-        parts = _split(_trim(remaining))
-        whole = F.expr("part.upstream = part.downstream")
-        sizes = stage(
-            parts.frame.where(~whole).groupBy("part").count(), largest=F.max("count")
-        )
-        found.append(parts.frame.where(whole).selectExpr("src AS node", "part.upstream AS group").distinct())
-        unsolved = lookup(parts, sizes, ["part"], "inner")
-        is_small = F.col("count") <= TASK_EDGES
-        if sizes.rows:
-            small = unsolved.where(is_small).repartition("part").sortWithinPartitions("part")
-            solved = small.select("part.*", "src", "dst").mapInArrow(_solve_parts, "node long, group long")
-            found.append(solved)
-        more = sizes.rows and sizes.measures["largest"] > TASK_EDGES
-        remaining = unsolved.where(~is_small).select("src", "dst") if more else None
-    return stage(stack(*found))
-
-
-def _trim(edges: DataFrame) -> Staged:
-    """Drop the nodes that only send or only receive, which are most and lie on no circle."""
+    """Each ``node`` of a strongly connected ``group`` of two or more. Edges must not be loops."""
+    nodes, edges = _trim(edges.frame.select("src", "dst"))
+    parts = weak_components(nodes, edges).select("node", "array(label) AS part")
+    found = []
+    while True:
+        inner = stage(_label_ends(edges, parts, "part"))
+        sizes = stage(inner.frame.groupBy("part").count(), largest=F.max("count"))
+        sized = lookup(inner, sizes, ["part"], "inner")
+        small = sized.where(F.col("count") <= TASK_EDGES).select("part", "src", "dst")
+        by_part = small.repartition("part").sortWithinPartitions("part")
+        found.append(by_part.mapInArrow(_solve_parts, "node long, group long"))
+        if (sizes.measures["largest"] or 0) <= TASK_EDGES:
+            return stage(stack(*found))
+
+        _, edges = _trim(sized.where(F.col("count") > TASK_EDGES).select("src", "dst"))
+        labelled = _label_both_ways(edges)
+        closed = _label_ends(edges, labelled, "part").where("part[0] = part[1]")
+        found.append(closed.selectExpr("src AS node", "part[0] AS group").distinct())
+        parts = Staged(labelled.frame.where("part[0] != part[1]"), labelled.rows)
+
+
+def _trim(edges: DataFrame) -> tuple[Staged, Staged]:
+    """Nodes and edges without the nodes that only send or only receive, which lie on no circle."""
     ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, sends)")
-    passing = ends.groupBy("node").agg(F.expr("min(sends) != max(sends) AS passes")).where("passes")
-    return stage(_label_ends(edges, stage(passing), "passes").drop("passes"))
+    kinds = ends.groupBy("node").agg(F.expr("min(sends) != max(sends) AS passes"))
+    passing = stage(kinds.where("passes"))
+    return passing.select("node"), stage(_label_ends(edges, passing, "passes").drop("passes"))
 
 
-def _split(edges: Staged) -> Staged:
-    """The edges whose ends lie in one ``part``."""
+def _label_both_ways(edges: Staged) -> Staged:
+    """Each ``node`` with the lowest node upstream and the lowest downstream as its ``part``."""
     # Negative nodes form a reversed copy of the graph, so that one loop labels both directions.
     mirrored = edges.frame.selectExpr(
         f"stack(2, src, dst, dst - {_MIRROR}, src - {_MIRROR}) AS (src, dst)"
     )
-    labelled = lowest_upstream(Staged(mirrored, 2 * edges.rows, {})).frame
-    parts = labelled.groupBy(F.expr(f"pmod(node, {_MIRROR}) AS node")).agg(
-        F.expr(f"struct(max(label) AS upstream, min(label) + {_MIRROR} AS downstream) AS part")
-    )
-    return stage(_label_ends(edges, stage(parts), "part"))
+    labels = lowest_upstream(Staged(mirrored, 2 * edges.rows))
+    twins = labels.groupBy(F.expr(f"pmod(node, {_MIRROR}) AS node"))
+    return stage(twins.agg(F.expr(f"array(max(label), min(label) + {_MIRROR}) AS part")))
 
 
 def _label_ends(edges: DataFrame | Staged, nodes: Staged, label: str) -> DataFrame:
@@ -101,8 +102,8 @@ def _solve_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
     members = (
         member
-        for _, part in groupby(rows, key=lambda row: row[:2])
-        for member in _groups_in_memory(row[2:] for row in part)
+        for _, part in groupby(rows, key=itemgetter(0))
+        for member in _groups_in_memory(row[1:] for row in part)
     )
     for chunk in batched(members, TASK_EDGES):
         yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*chunk)], ["node", "group"])

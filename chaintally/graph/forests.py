@@ -30,8 +30,8 @@ def follow_to_roots(links: DataFrame) -> Staged:
     state, before = stage(start, unfinished=unfinished), None
     while state.measures["unfinished"] not in (0, before):
         before = state.measures["unfinished"]
-        onward = state.frame.selectExpr("address AS root", "struct(root, depth, ends) AS next")
-        jumped = lookup(state, Staged(onward, state.rows, {}), ["root"]).selectExpr(
+        onward = state.select("address AS root", "struct(root, depth, ends) AS next")
+        jumped = lookup(state, onward, ["root"]).selectExpr(
             *others,
             "coalesce(next.root, root) AS root",
             "depth + coalesce(next.depth, 0) AS depth",
@@ -65,8 +65,8 @@ def funding_trees(events: DataFrame, labels: DataFrame) -> DataFrame:
     )
     firsts = first_per_key(paid, ["address"], ["funded_at"])
     fundings = stage(firsts.join(services(labels), "address", "left_anti"))
-    funders = fundings.frame.selectExpr("address AS funder", "funded_at AS funder_funded_at")
-    links = lookup(fundings, Staged(funders, fundings.rows, {}), ["funder"]).selectExpr(
+    funders = fundings.select("address AS funder", "funded_at AS funder_funded_at")
+    links = lookup(fundings, funders, ["funder"]).selectExpr(
         "address", "funder", "if(funder_funded_at < funded_at, funder, NULL) AS parent"
     )
     rooted = follow_to_roots(links)

@@ -1,15 +1,16 @@
-"""Graphs of accounts, and sending values along their edges."""
+"""Graphs of accounts, and the steps that the iterative jobs share."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.hex_text import ZERO_ADDRESS
 from chaintally.ledger.events import payments
 from chaintally.ledger.labels import services
-from chaintally.operators.joins import Salted, lookup
+from chaintally.operators.joins import Salted, fits_broadcast, lookup
 from chaintally.operators.ordering import with_rising_id
 from chaintally.operators.staging import Staged, stage
 
@@ -28,19 +29,20 @@ class Graph:
     @classmethod
     def of(cls, pairs: DataFrame) -> "Graph":
         """The graph with an edge for each row's ``sender`` and ``receiver``."""
-        edges = stage(pairs).frame
-        addresses = edges.selectExpr("explode(array(sender, receiver)) AS address").distinct()
+        edges = stage(pairs)
+        addresses = edges.frame.selectExpr("explode(array(sender, receiver)) AS address").distinct()
         nodes = stage(with_rising_id(addresses, [F.xxhash64("address"), "address"], "node"))
         for side, end in (("sender", "src"), ("receiver", "dst")):
             edges = lookup(edges, nodes.renamed(address=side, node=end), [side]).drop(side)
         return cls(nodes, stage(edges))
 
 
-def flows(payment_rows: DataFrame) -> DataFrame:
-    """One row per ``sender`` and ``receiver``, with their ``transfers`` and ``volume``."""
-    return payment_rows.groupBy("sender", "receiver").agg(
-        F.expr("count(1) AS transfers"), F.expr("sum(value) AS volume")
-    )
+def flows(events: DataFrame) -> DataFrame:
+    """``transfers`` and ``volume`` of the payments per ``sender`` and ``receiver``.
+
+    Mints and burns are left out.
+    """
+    return _per_pair(payments(events).where(f"'{ZERO_ADDRESS}' NOT IN (sender, receiver)"))
 
 
 def private_flows(events: DataFrame, labels: DataFrame) -> DataFrame:
@@ -49,16 +51,51 @@ def private_flows(events: DataFrame, labels: DataFrame) -> DataFrame:
     rows = payments(events).select("id", "sender", "receiver", "value")
     for side in ("sender", "receiver"):
         rows = lookup(rows, hubs.renamed(address=side), [side], "left_anti")
-    return flows(rows)
+    return _per_pair(rows)
+
+
+def _per_pair(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("sender", "receiver").agg(
+        F.expr("count(1) AS transfers"), F.expr("sum(value) AS volume")
+    )
+
+
+def both_ways(edges: DataFrame) -> DataFrame:
+    """Each edge and its reverse."""
+    others = [name for name in edges.columns if name not in ("src", "dst")]
+    return edges.selectExpr("stack(2, src, dst, dst, src) AS (src, dst)", *others)
+
+
+def relabel(rows: DataFrame | Staged, merges: Staged, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` by the ``target`` that ``merges`` gives them, if any."""
+    for column in columns:
+        joined = lookup(rows, merges.select(f"node AS {column}", "target AS _target"), [column])
+        rows = joined.withColumn(column, F.coalesce("_target", column)).drop("_target")
+    return rows
+
+
+def final_labels(nodes: Staged, levels: Sequence[Staged]) -> Staged:
+    """Add the ``label`` that each ``node`` ends with after successive levels of merges.
+
+    Each level must list all nodes that are still in play. Composing them from the last, which is
+    the smallest, joins the full set of nodes only once.
+    """
+    *earlier, composed = nodes.select("*", "node AS target"), *levels
+    for level in reversed(earlier):
+        composed = Staged(relabel(level, composed, "target"), level.rows)
+    return stage(composed.frame.withColumnRenamed("target", "label"))
 
 
 @contextmanager
-def sending_along(edges: Staged) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Yield a function that joins rows keyed by ``src`` to the edges that leave them.
+def sending_along(edges: Staged, nodes: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a function that joins one row per ``src``, of at most ``nodes``, to its edges.
 
-    The edges are shuffled and sorted once and then cached, with a hub's edges split over several
-    tasks, so that each later step moves only the rows it sends.
+    Few enough rows are broadcast. Otherwise the edges are shuffled and sorted once and cached,
+    with a hub's edges split over several tasks. Either way a step moves only the rows it sends.
     """
-    salted = Salted(edges, ["src"])
-    with salted.cached():
-        yield salted.join
+    if fits_broadcast(nodes):
+        yield lambda rows: edges.frame.join(F.broadcast(rows), "src")
+    else:
+        salted = Salted(edges, ["src"])
+        with salted.cached():
+            yield salted.join

@@ -3,46 +3,39 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.functions.hex_text import ZERO_ADDRESS
 from chaintally.graph.model import Graph, flows, sending_along
-from chaintally.ledger.events import payments
 from chaintally.operators.joins import lookup
 from chaintally.operators.keyed import stack
 from chaintally.operators.staging import stage
 
-STEPS_PER_PASS = 4
-
 
 def account_pagerank(events: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
     """Each account's score after a fixed number of iterations, weighted by value sent.
 
     Every iteration hands all accounts one equal amount: the undamped part, plus the scores of
     accounts that sent nothing. Scores are linear in those amounts. So the job only follows where
-    one unit on every account has spread after 1, 2, 3... steps, which needs no total between steps
-    and skips the accounts that nothing reaches any more, and weights these waves at the end.
+    one unit on every account has spread after 1, 2, 3... steps, which skips the accounts that
+    nothing reaches any more, and weights these waves at the end.
     """
-    moved = payments(events).where(f"'{ZERO_ADDRESS}' NOT IN (sender, receiver)")
-    graph = Graph.of(flows(moved).selectExpr("sender", "receiver", "double(volume) AS volume"))
+    graph = Graph.of(flows(events).selectExpr("sender", "receiver", "double(volume) AS volume"))
     sent = stage(graph.edges.frame.groupBy("src").agg(F.sum("volume").alias("sent")))
     share = (damping * F.col("volume") / F.col("sent")).alias("share")
     edges = stage(lookup(graph.edges, sent, ["src"]).select("src", "dst", share))
 
-    wave = graph.nodes.frame.selectExpr("node AS src", "1D AS mass")
-    waves, masses = [wave.withColumn("step", F.lit(0))], [float(graph.nodes.rows)]
-    with sending_along(edges) as send:
-        for first in range(1, iterations + 1, STEPS_PER_PASS):
-            steps, pending = range(first, min(first + STEPS_PER_PASS, iterations + 1)), []
-            for step in steps:
-                wave = send(wave).groupBy("dst").agg(F.expr("sum(mass * share)")).toDF("src", "mass")
-                pending.append(wave.withColumn("step", F.lit(step)))
-            totals = {f"step_{step}": F.expr(f"sum(if(step = {step}, mass, 0))") for step in steps}
-            staged = stage(stack(*pending), **totals)
-            waves.append(staged.frame)
-            masses += [staged.measures[name] or 0.0 for name in totals]
-            wave = staged.frame.where(F.col("step") == steps[-1]).drop("step")
-
-    weight = F.lit(_wave_weights(masses))[F.col("step")]
-    scores = stack(*waves).groupBy("src").agg(F.sum(F.col("mass") * weight)).toDF("node", "score")
+    waves = [graph.nodes.frame.selectExpr("node AS src", "1D AS mass")]
+    masses = [float(graph.nodes.rows)]
+    receiver, received, mass = F.expr("dst AS src"), F.expr("sum(mass * share) AS mass"), F.sum("mass")
+    with sending_along(edges, graph.nodes.rows) as send:
+        for _ in range(iterations):
+            wave = stage(send(waves[-1]).groupBy(receiver).agg(received), mass=mass)
+            waves.append(wave.frame)
+            masses.append(wave.measures["mass"] or 0.0)
+
+    weighted = [
+        wave.selectExpr("src AS node", f"mass * {weight!r}D AS score")
+        for wave, weight in zip(waves, _wave_weights(masses))
+    ]
+    scores = stack(*weighted).groupBy("node").agg(F.sum("score").alias("score"))
     return graph.nodes.frame.join(scores, "node").select("address", "score")
 
 

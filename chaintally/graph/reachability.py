@@ -9,31 +9,27 @@ from chaintally.operators.keyed import stack
 from chaintally.operators.staging import Staged, stage
 
 
-def lowest_upstream(edges: Staged) -> Staged:
+def lowest_upstream(edges: Staged) -> DataFrame:
     """Per ``node``, the ``label`` of the lowest node with a path to it, itself included.
 
     In each pass, a label that just fell is offered to the node's successors, and to all nodes that
     carry that node as their label, since it reaches them. The second rule lets labels leap, so a
-    chain of n nodes in random order settles in about log n passes rather than n.
+    chain of n nodes in random order settles in a multiple of log n passes rather than n.
     """
-    ends = edges.frame.selectExpr(
-        """inline(array(struct(src AS node, src AS label),
-                        struct(dst AS node, least(src, dst) AS label)))"""
-    )
-    state = _settle(ends.withColumn("former", F.col("node")))
-    with sending_along(edges) as send:
+    first_offers = edges.frame.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (node, label)")
+    state = _settle(first_offers.withColumn("former", F.col("node")))
+    with sending_along(edges, state.rows) as send:
         while state.measures["fell"]:
-            fallen = state.frame.where("fell").selectExpr("node AS src", "label AS offer")
-            leaders = Staged(fallen.toDF("label", "offer"), state.measures["fell"], {})
+            fallen = Staged(state.frame.where("fell"), state.measures["fell"])
+            leaps = lookup(state, fallen.select("node AS label", "label AS offer"), ["label"])
+            steps = send(fallen.frame.selectExpr("node AS src", "label"))
             state = _settle(
                 stack(
-                    lookup(state, leaders, ["label"]).selectExpr(
-                        "node", "label AS former", "least(label, offer) AS label"
-                    ),
-                    send(fallen).selectExpr("dst AS node", "offer AS label"),
+                    leaps.selectExpr("node", "label AS former", "least(label, offer) AS label"),
+                    steps.selectExpr("dst AS node", "label"),
                 )
             )
-    return Staged(state.frame.drop("fell"), state.rows, {})
+    return state.frame.drop("fell")
 
 
 def _settle(offers: DataFrame) -> Staged:

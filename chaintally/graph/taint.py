@@ -9,44 +9,59 @@ from chaintally.ledger.labels import labelled_as, services
 from chaintally.operators.joins import lookup
 from chaintally.operators.keyed import stack
 from chaintally.operators.ordering import with_rising_id
-from chaintally.operators.staging import stage
+from chaintally.operators.staging import Staged, stage
 
-HOPS_PER_PASS = 4
+HOPS_PER_PASS = 5
 
 
 def trace_flagged_funds(events: DataFrame, labels: DataFrame, category: str = "scam") -> DataFrame:
     """Every account that received tainted tokens: when first, how often and how much.
 
     A transfer is tainted if its sender is flagged or received a tainted one before it. Services
-    receive taint but do not pass it on. The loop lowers each account's earliest tainted ``moment``
-    and sends on only from the accounts for which it just fell.
+    receive taint but do not pass it on.
     """
     moves = payments(events).selectExpr("sender AS src", "receiver AS dst", "value", *CHAIN_ORDER)
     private = lookup(moves, stage(services(labels)).renamed(address="src"), ["src"], "left_anti")
     edges = stage(with_rising_id(private, CHAIN_ORDER, "moment"))
+    flagged = labelled_as(labels, category).selectExpr("address AS src", "-1L AS since")
+    tainted = earliest_arrivals(edges.select("src", "dst", "moment"), flagged)
+    return (
+        lookup(edges, tainted, ["src"], "inner")
+        .where("moment > since")
+        .groupBy(F.expr("dst AS address"))
+        .agg(
+            F.expr("min_by(id, moment) AS first_event_id"),
+            F.expr("min(block_number) AS first_block"),
+            F.expr("count(1) AS tainted_transfers"),
+            F.expr("sum(value) AS tainted_value"),
+        )
+    )
 
-    fell = F.count_if("fell")
-    flagged = labelled_as(labels, category).selectExpr("address AS src", "-1L AS since", "true AS fell")
-    state = stage(flagged, fell=fell)
-    with sending_along(edges) as send:
 
-        def tainted_by(accounts: DataFrame) -> DataFrame:
-            return send(accounts.select("src", "since")).where("moment > since")
+def earliest_arrivals(edges: Staged, starts: DataFrame) -> Staged:
+    """For each reachable ``src``, the earliest moment (``since``) at which a path arrives.
 
+    A path leaves one of ``starts`` after its ``since`` and uses edges of rising ``moment``. Each
+    pass goes on only from the accounts whose arrival has just become earlier.
+    """
+    # An edge from each account to itself keeps what earlier hops found, so that a pass is one
+    # chain of joins in which no hop is read twice.
+    waits = edges.frame.selectExpr("dst AS src", "dst").distinct()
+    arrival = F.expr("min(coalesce(moment, since)) AS since")
+    fell = F.count_if("fell")
+    state = stage(starts.withColumn("fell", F.lit(True)), fell=fell)
+    steps = stage(stack(edges.frame, waits), receivers=F.expr("count_if(moment IS NULL)"))
+    with sending_along(steps, max(steps.measures["receivers"], state.rows)) as send:
         while state.measures["fell"]:
-            hops = [state.frame.where("fell")]
+            reached = state.frame.where("fell").drop("fell")
             for _ in range(HOPS_PER_PASS):
-                hops.append(tainted_by(hops[-1]).groupBy("dst").min("moment").toDF("src", "since"))
+                usable = send(reached).where("moment IS NULL OR moment > since")
+                reached = usable.groupBy(F.expr("dst AS src")).agg(arrival)
             known = state.frame.selectExpr("src", "since", "since AS former")
-            earliest = stack(known, *hops[1:]).groupBy("src").agg(
-                F.expr("min(since) AS since"), F.expr("NOT min(since) <=> min(former) AS fell")
+            earliest = (
+                stack(known, reached)
+                .groupBy("src")
+                .agg(F.expr("min(since) AS since"), F.expr("NOT min(since) <=> min(former) AS fell"))
             )
             state = stage(earliest, fell=fell)
-
-        receivers = tainted_by(state.frame).groupBy(F.expr("dst AS address")).agg(
-            F.expr("min_by(id, moment) AS first_event_id"),
-            F.expr("min(block_number) AS first_block"),
-            F.expr("count(1) AS tainted_transfers"),
-            F.expr("sum(value) AS tainted_value"),
-        )
-        return stage(receivers).frame
+    return state.select("src", "since")

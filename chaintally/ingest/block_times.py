@@ -2,12 +2,13 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.operators.joins import broadcast_if_small
+from chaintally.operators.running import accumulate, accumulate_backwards, latest
 from chaintally.operators.staging import Staged, stage
 from chaintally.sources.event_table import read_events, rewrite_events
 from chaintally.sources.store import Store, Transaction
@@ -63,7 +64,7 @@ def fill_block_times(
         blocks = blocks.union(arriving.select("block_number"))
     answers = stage(look_up(blocks.distinct()), failed=F.count("error"))
     report = BackfillReport(answers.rows - answers.measures["failed"], answers.measures["failed"])
-    times = replace(answers, frame=answers.frame.where("error IS NULL"), rows=report.filled_blocks)
+    times = Staged(answers.frame.where("error IS NULL"), report.filled_blocks)
 
     def outdated(events: DataFrame) -> DataFrame:
         differs = "_found IS NOT NULL AND NOT _found <=> block_timestamp"
@@ -98,3 +99,25 @@ def backfill_outcomes(before: DataFrame, after: DataFrame) -> DataFrame:
                 WHEN earlier != block_timestamp THEN 'overwritten'
                 ELSE 'unchanged' END AS outcome""",
     )
+
+
+def estimate_block_times(events: DataFrame, headers: DataFrame) -> DataFrame:
+    """Interpolate the time of each untimed block without a header from the headers around it.
+
+    Their times are the block's bounds. Before the first header or after the last there is only one
+    bound, and no estimate. Nothing is written, so that a later backfill still finds the true time.
+    """
+    untimed = events.where("block_timestamp IS NULL").select("block_number").distinct()
+    blocks = untimed.join(headers.select("block_number", "block_timestamp"), "block_number", "full")
+    nearest = latest(
+        F.expr("if(block_timestamp IS NULL, NULL, struct(block_number AS n, block_timestamp AS time))")
+    )
+    blocks = accumulate(blocks, [], ["block_number"], below=nearest)
+    blocks = accumulate_backwards(blocks, [], ["block_number"], above=nearest)
+    return blocks.where("block_timestamp IS NULL").selectExpr(
+        "block_number",
+        """below.time + (above.time - below.time) * (block_number - below.n) div (above.n - below.n)
+           AS estimated_timestamp""",
+        "below.time AS earliest_timestamp",
+        "above.time AS latest_timestamp",
+    )

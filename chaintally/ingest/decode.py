@@ -1,6 +1,10 @@
-"""Decoding raw logs into named events, with column expressions built from event definitions."""
+"""Decoding raw logs into named events, with column expressions built from event definitions.
+
+The expressions are cached per set of definitions, since a stream needs them for every batch.
+"""
 
 from collections.abc import Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,8 +12,6 @@ from pyspark.sql import functions as F
 from chaintally.abi import TOKEN_EVENTS, TRANSFER, Argument, Event, Kind
 from chaintally.functions.amounts import word_to_digits
 from chaintally.functions.hex_text import WORD_DIGITS, address_in_word, is_hex, is_word
-from chaintally.operators.joins import broadcast_if_small
-from chaintally.operators.small import literal_table
 
 RAW_COLUMNS = (
     "address",
@@ -21,34 +23,21 @@ RAW_COLUMNS = (
     "transaction_index",
     "log_index",
 )
+_ENVELOPE = (
+    "event_type",
+    "lower(address) AS address",
+    "lower(transaction_hash) AS transaction_hash",
+    "transaction_index",
+    "block_number",
+    "block_hash",
+    "log_index",
+)
 
 
 def check_logs(logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS) -> DataFrame:
     """Add each log's ``event_type``, and the first ``reason`` why it cannot be decoded, if any."""
-    shapes = literal_table(
-        logs.sparkSession,
-        [
-            (e.signature, e.name, 1 + len(e.topic_arguments), WORD_DIGITS * len(e.data_arguments))
-            for e in events
-        ],
-        "_signature string, event_type string, _topic_count int, _data_digits int",
-    )
-    topic_count = F.array_size("topics")
-    good_topics = topic_count == F.col("_topic_count")
-    for index in range(1, 1 + max(len(event.topic_arguments) for event in events)):
-        good_topics &= (topic_count <= index) | is_word(F.get("topics", index))
-    good_transaction = is_word(F.col("transaction_hash")) & F.isnotnull("transaction_index")
-    reason = (
-        F.when(F.isnull("event_type"), "unknown_event")
-        .when(~good_topics, "bad_topics")
-        .when(~is_hex(F.col("data"), F.col("_data_digits")), "bad_data")
-        .when(~good_transaction, "bad_transaction")
-    )
-    return (
-        logs.selectExpr(*RAW_COLUMNS, "lower(get(topics, 0)) AS _signature")
-        .join(broadcast_if_small(shapes, len(events)), "_signature", "left")
-        .select(*RAW_COLUMNS, "event_type", reason.alias("reason"))
-    )
+    shape, reason = _checks(tuple(events))
+    return logs.select(*RAW_COLUMNS, shape).select(*RAW_COLUMNS, "event_type", reason)
 
 
 def rejected_logs(logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS) -> DataFrame:
@@ -62,36 +51,56 @@ def decode_logs(logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS) -> Data
 
     Repeated logs stay repeated. Amounts are bare JSON integers, exact to 256 bits.
     """
-    # Each place in a log is decoded once, for all the events that keep the same kind there.
-    users: dict[str, list[str]] = {}
-    values: dict[str, Column] = {}
-    for event in events:
-        for argument in event.arguments:
-            place = _place(event, argument)
-            users.setdefault(place, []).append(event.name)
-            if place not in values:
-                values[place] = _value(event, argument)
-    event_type = F.col("event_type")
-    places = {place: F.when(event_type.isin(users[place]), values[place]) for place in values}
-    args = F.coalesce(*(F.when(event_type == event.name, _json(event)) for event in events))
-    return _decodable(logs, events).withColumns(places).select(*_envelope(), args.alias("args"))
+    events = tuple(events)
+    return _with_values(logs, events).withColumn("args", _args(events)).selectExpr(*_ENVELOPE, "args")
 
 
 def decode_transfers(logs: DataFrame) -> DataFrame:
     """The decodable Transfer logs with ``sender``, ``receiver`` and ``value`` as integer text."""
-    names = ("sender", "receiver", "value")
-    values = [_value(TRANSFER, argument) for argument in TRANSFER.arguments]
-    named = [value.alias(name) for name, value in zip(names, values)]
-    return _decodable(logs, [TRANSFER]).select(*_envelope(), *named)
+    names = zip(TRANSFER.arguments, ("sender", "receiver", "value"))
+    values = [f"{_place(TRANSFER, argument)} AS {name}" for argument, name in names]
+    return _with_values(logs, (TRANSFER,)).selectExpr(*_ENVELOPE, *values)
 
 
-def _decodable(logs: DataFrame, events: Sequence[Event]) -> DataFrame:
-    return check_logs(logs, events).where("reason IS NULL")
+def _with_values(logs: DataFrame, events: tuple[Event, ...]) -> DataFrame:
+    return check_logs(logs, events).where("reason IS NULL").withColumns(_values(events))
 
 
-def _envelope() -> list[Column | str]:
-    lowered = [F.expr(f"lower({name}) AS {name}") for name in ("address", "transaction_hash")]
-    return ["event_type", *lowered, "transaction_index", "block_number", "block_hash", "log_index"]
+@cache
+def _checks(events: tuple[Event, ...]) -> tuple[Column, Column]:
+    """A generator of the event and shape that a log's first topic implies, and the verdict."""
+    shapes = ", ".join(
+        f"""'{event.signature}', struct('{event.name}' AS event_type,
+            {1 + len(event.topic_arguments)} AS _topic_count,
+            {WORD_DIGITS * len(event.data_arguments)} AS _data_digits)"""
+        for event in events
+    )
+    shape = F.expr(f"inline(array(try_element_at(map({shapes}), lower(get(topics, 0)))))")
+    topic_count = F.array_size("topics")
+    good_topics = topic_count == F.col("_topic_count")
+    for index in range(1, 1 + max(len(event.topic_arguments) for event in events)):
+        good_topics &= (topic_count <= index) | is_word(F.get("topics", index))
+    good_transaction = is_word(F.col("transaction_hash")) & F.isnotnull("transaction_index")
+    reason = (
+        F.when(F.isnull("event_type"), "unknown_event")
+        .when(~good_topics, "bad_topics")
+        .when(~is_hex(F.col("data"), F.col("_data_digits")), "bad_data")
+        .when(~good_transaction, "bad_transaction")
+    )
+    return shape, reason.alias("reason")
+
+
+@cache
+def _values(events: tuple[Event, ...]) -> dict[str, Column]:
+    """Each place in a log decoded once, for all events that keep the same kind of value there."""
+    users: dict[str, list[tuple[Event, Argument]]] = {}
+    for event in events:
+        for argument in event.arguments:
+            users.setdefault(_place(event, argument), []).append((event, argument))
+    return {
+        place: F.when(F.col("event_type").isin([event.name for event, _ in uses]), _value(*uses[0]))
+        for place, uses in users.items()
+    }
 
 
 def _place(event: Event, argument: Argument) -> str:
@@ -114,6 +123,11 @@ def _value(event: Event, argument: Argument) -> Column:
     return F.concat(F.lit("0x"), F.lower(word))
 
 
+@cache
+def _args(events: tuple[Event, ...]) -> Column:
+    return F.coalesce(*(F.when(F.col("event_type") == event.name, _json(event)) for event in events))
+
+
 def _json(event: Event) -> Column:
     """Built by hand, because ``to_json`` can only write an amount of 78 digits as a string."""
     parts, text = [], "{"

@@ -1,9 +1,14 @@
-"""Suggesting delegates to holders that have none, from the choices of accounts like them."""
+"""Suggesting delegates to holders that have none, from the choices of accounts like them.
+
+Accounts are alike if they share a circle: an account and all that dealt with it, or, failing that,
+everyone. A delegate's score is the largest share it has of any of the holder's circles. So
+accounts are never paired, and each circle's own top delegates are all that the exact ranking needs.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.functions.dates import BLOCKS_PER_MONTH
+from chaintally.functions.amounts import or_zero
 from chaintally.functions.hex_text import ZERO_ADDRESS
 from chaintally.ledger.balances import NOT_ZERO_ADDRESS
 from chaintally.ledger.events import delegation_changes, double_entries, transfers
@@ -13,64 +18,62 @@ from chaintally.operators.keyed import stack
 from chaintally.operators.ordering import top_ranked
 from chaintally.operators.staging import stage
 
-# Added to every circle's size, so that the choice of a lone member is not taken for a certainty.
-PRIOR_MEMBERS = 10
+_EVERYONE = "everyone"
 
 
-def recommend_delegates(events: DataFrame, suggestions: int = 3) -> DataFrame:
-    """Ranked suggestions for each holder without a delegate, with a ``score`` and its ``basis``.
+def recommend_delegates(events: DataFrame, suggestions: int = 3, min_balance: int = 1) -> DataFrame:
+    """Ranked suggestions for each account with ``min_balance`` and no delegate.
 
-    Accounts are alike if they share a circle: they dealt with the same counterparty or with each
-    other, they joined in the same month, or they hold the same order of magnitude. A delegate's
-    score is the largest share it has of any of the holder's circles. So accounts are never paired,
-    and each circle's own top delegates are all the candidates the exact ranking needs.
+    ``circle`` says where a suggestion comes from: a shared counterparty, or ``everyone``.
     """
-    dealings = stage(
-        double_entries(transfers(events))
-        .groupBy("address", "counterparty")
-        .agg(F.expr("sum(change) AS change"), F.expr("min(block_number) AS first_block"))
-    ).frame
-    chosen = latest_delegations(delegation_changes(events)).where(F.col("delegate") != ZERO_ADDRESS)
-    accounts = stage(
-        dealings.groupBy("address")
-        .agg(F.expr("sum(change) AS balance"), F.expr("min(first_block) AS joined"))
-        .join(chosen.selectExpr("delegator AS address", "delegate"), "address", "full")
-        .where(f"coalesce(delegate != address, balance > 0) AND {NOT_ZERO_ADDRESS}")
-    )
-    own_circles = f"""stack(4,
-        'everyone', '',
-        'joined_together', string(joined div {BLOCKS_PER_MONTH}),
-        'similar_balance', string(floor(log10(balance))),
-        'counterparty', address) AS (basis, circle)"""
-    members = stage(
-        stack(
-            accounts.frame.selectExpr("address", "delegate", own_circles).dropna(subset="circle"),
-            lookup(dealings.where("counterparty != address"), accounts, ["address"], "inner").selectExpr(
-                "address", "delegate", "'counterparty' AS basis", "counterparty AS circle"
-            ),
-        )
-    ).frame
-
-    circle = ["circle", "basis"]
-    votes = members.where("delegate IS NOT NULL").groupBy(*circle, "delegate").count()
-    sizes = votes.groupBy(*circle).agg(F.sum("count").alias("voters"))
+    members = stage(_circle_members(events, min_balance)).frame
     # One spare candidate makes up for a holder that is itself on its circle's list.
-    favourites = (
-        top_ranked(votes, [F.desc("count"), "delegate"], suggestions + 1, "place", circle)
-        .join(sizes, circle)
-        .withColumn("score", F.col("count") / (F.col("voters") + PRIOR_MEMBERS))
-        .groupBy(*circle)
-        .agg(F.expr("collect_list(struct(delegate, score)) AS favourites"))
-    )
+    favourites = stage(_favourites(members.where("delegate IS NOT NULL"), suggestions + 1))
     candidates = (
-        lookup(members.where("delegate IS NULL").drop("delegate"), stage(favourites), circle, "inner")
-        .selectExpr("address", "basis", "inline(favourites)")
+        lookup(members.where("delegate IS NULL").drop("delegate"), favourites, ["circle"], "inner")
+        .selectExpr("address", "circle", "inline(favourites)")
         .where("delegate != address")
         .groupBy("address", "delegate")
-        .agg(F.expr("max(struct(score, basis)) AS best"))
+        .agg(F.expr("max(struct(score, circle)) AS best"))
         .select("address", "delegate", "best.*")
     )
     ranked = top_ranked(candidates, [F.desc("score"), "delegate"], suggestions, "rank", ["address"])
     return ranked.selectExpr(
-        "address", "rank AS suggestion_rank", "delegate AS delegate_address", "score", "basis"
+        "address", "rank AS suggestion_rank", "delegate AS delegate_address", "score", "circle"
+    )
+
+
+def _circle_members(events: DataFrame, min_balance: int) -> DataFrame:
+    """The circles of those that chose somebody else, and of those that are to get suggestions."""
+    entries = double_entries(transfers(events)).where("counterparty != address")
+    dealings = stage(entries.groupBy("address", "counterparty").agg(F.sum("change").alias("net")))
+    chosen = latest_delegations(delegation_changes(events)).where(F.col("delegate") != ZERO_ADDRESS)
+    accounts = stage(
+        dealings.frame.groupBy("address")
+        .agg(F.sum("net").alias("balance"))
+        .join(chosen.selectExpr("delegator AS address", "delegate"), "address", "full")
+        .where(F.coalesce(F.expr("delegate != address"), or_zero("balance") >= min_balance))
+        .where(NOT_ZERO_ADDRESS)
+        .drop("balance")
+    )
+    return stack(
+        accounts.frame.selectExpr("*", f"explode(array(address, '{_EVERYONE}')) AS circle"),
+        lookup(dealings.select("address", "counterparty AS circle"), accounts, ["address"], "inner"),
+    )
+
+
+def _favourites(voters: DataFrame, limit: int) -> DataFrame:
+    """Each circle's most chosen delegates, as one list of at most ``limit``.
+
+    A share is lowered by a standard deviation of its count and taken of three more voters than
+    there are, so that a small circle outranks a large one only if its members clearly agree.
+    """
+    votes = voters.groupBy("circle", "delegate").count()
+    sizes = votes.groupBy("circle").agg(F.sum("count").alias("voters"))
+    return (
+        top_ranked(votes, [F.desc("count"), "delegate"], limit, "place", ["circle"])
+        .join(sizes, "circle")
+        .withColumn("score", F.expr("(count - sqrt(count)) / (voters + 3)"))
+        .groupBy("circle")
+        .agg(F.expr("collect_list(struct(delegate, score)) AS favourites"))
     )

@@ -42,6 +42,19 @@ def segment_holders(events: DataFrame, segments: int = 8, decimals: int = TOKEN_
     if not any(deviation for _, deviation in spreads):
         return holders.withColumn("segment", F.lit(0))
     point = [(log - mean) / (deviation or 1.0) for log, (mean, deviation) in zip(logs, spreads)]
-    points = holders.withColumn("features", array_to_vector(F.array(*point)))
-    k_means = KMeans(k=segments, maxIter=50, tol=0.01, seed=SEED, predictionCol="segment")
-    return k_means.fit(points).transform(points).drop("features")
+    points = holders.withColumn("point", F.array(*point))
+    # Equal holders, such as untouched airdrop claims, are clustered as one weighted point.
+    distinct = stage(points.groupBy("point").count())
+    k_means = KMeans(
+        k=min(segments, distinct.rows),
+        # The default start may draw fewer than k centres from a handful of points.
+        initMode="k-means||" if distinct.rows > 10 * segments else "random",
+        maxIter=50,
+        tol=0.01,
+        seed=SEED,
+        weightCol="count",
+        predictionCol="segment",
+    )
+    features = array_to_vector("point")
+    model = k_means.fit(distinct.frame.withColumn("features", features))
+    return model.transform(points.withColumn("features", features)).drop("point", "features")

@@ -2,6 +2,7 @@
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,8 +32,12 @@ def classify_accounts(events: DataFrame, labels: DataFrame) -> DataFrame:
         .select("address", (F.array_position(classes, F.col("category")) - 1).alias("label"))
     )
     accounts = account_features(events).join(services(labels), "address", "left_anti")
-    forest = RandomForestClassifier(numTrees=30, maxDepth=9, seed=SEED)
-    scored = _chances(accounts.join(known, "address", "left"), forest, len(CLASSES))
+    rows, examples = _split(accounts.join(known, "address", "left"))
+    if examples is None:
+        scored = rows.withColumn("chances", F.lit([1 / len(CLASSES)] * len(CLASSES)))
+    else:
+        model = RandomForestClassifier(numTrees=30, maxDepth=9, seed=SEED).fit(examples)
+        scored = model.transform(rows).withColumn("chances", vector_to_array("probability"))
     best = F.array_max("chances")
     return scored.select(
         "address",
@@ -54,22 +59,20 @@ def predict_holder_exit(events: DataFrame, horizon: int = EXIT_HORIZON) -> DataF
         .join(current_balances(transfers(events)), "address")
         .withColumn("label", F.expr("int(current_balance * 2 <= balance)"))
     )
-    forest = RandomForestClassifier(numTrees=40, maxDepth=7, minInstancesPerNode=5, seed=SEED)
-    return _chances(holders, forest, 2).selectExpr(
-        "address", "held_out", "label = 1 AS exited", "least(chances[1], 1) AS exit_score"
-    )
+    rows, examples = _split(holders)
+    if examples is None:
+        scored = rows.withColumn("prediction", F.lit(0.5))
+    else:
+        # A regression forest averages outcomes of 0 and 1, which is the chance itself.
+        forest = RandomForestRegressor(numTrees=40, maxDepth=7, minInstancesPerNode=5, seed=SEED)
+        scored = forest.fit(examples).transform(rows)
+    return scored.selectExpr("address", "held_out", "label = 1 AS exited", "prediction AS exit_score")
 
 
-def _chances(accounts: DataFrame, forest: RandomForestClassifier, classes: int) -> DataFrame:
-    """Add ``held_out`` and the ``chances`` of each label; all equal if there is nothing to learn."""
+def _split(accounts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """All accounts as model input, and those to learn from, or None if there are none."""
     teaches = F.expr("label IS NOT NULL AND NOT held_out")
     marked = accounts.withColumn("held_out", is_held_out(F.col("address")))
     staged = stage(marked, examples=F.count_if(teaches))
-    if not staged.measures["examples"]:
-        return staged.frame.withColumn("chances", F.lit([1 / classes] * classes))
     rows = staged.frame.select("address", "held_out", "label", feature_vector())
-    # Declaring the classes keeps a place for those that no example has.
-    nominal = {"ml_attr": {"type": "nominal", "num_vals": classes}}
-    label = F.col("label").cast("double").alias("label", metadata=nominal)
-    model = forest.fit(rows.where(teaches).select(label, "features"))
-    return model.transform(rows).withColumn("chances", vector_to_array("probability"))
+    return rows, rows.where(teaches) if staged.measures["examples"] else None

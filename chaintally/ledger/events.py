@@ -5,6 +5,8 @@ returns its arguments as columns, addresses in lower case. A row with a missing
 is left out; ``analytics.audits.malformed_payloads`` lists those.
 """
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,23 +37,28 @@ def last_by_position(value: Column) -> Column:
 
 def well_formed(events: DataFrame, event: Event, *names: str) -> DataFrame:
     """The well-formed rows of ``event``, with its arguments as text under the given names."""
+    is_event, parsed, is_valid, lowered = _parser(event, names)
+    return events.where(is_event).select(*parsed).where(is_valid).withColumns(lowered)
+
+
+@cache
+def _parser(
+    event: Event, names: tuple[str, ...]
+) -> tuple[Column, list[Column], Column, dict[str, Column]]:
     payload = json_text.fields(F.col("args"), *(argument.name for argument in event.arguments))
-    parsed = events.where(F.col("event_type") == event.name).select(
-        *_ENVELOPE, F.expr("lower(address) AS contract"), payload.alias(*names)
-    )
-    valid, lowered = F.lit(True), {}
+    parsed = [*map(F.col, _ENVELOPE), F.expr("lower(address) AS contract"), payload.alias(*names)]
+    is_valid, lowered = F.lit(True), {}
     for name, argument in zip(names, event.arguments, strict=True):
-        text = F.col(name)
-        valid &= IS_VALID[argument.kind](text)
+        is_valid &= IS_VALID[argument.kind](F.col(name))
         if argument.kind is not Kind.AMOUNT:
-            lowered[name] = F.lower(text)
-    return parsed.where(valid).withColumns(lowered)
+            lowered[name] = F.lower(name)
+    return F.col("event_type") == event.name, parsed, is_valid, lowered
 
 
 def transfers(events: DataFrame, precision: Precision = DECIMAL) -> DataFrame:
     """``sender``, ``receiver`` and ``value`` of each Transfer."""
     rows = well_formed(events, abi.TRANSFER, "sender", "receiver", "value")
-    return rows.withColumn("value", precision.parse(F.col("value")))
+    return rows.withColumn("value", precision.parse("value"))
 
 
 def payments(events: DataFrame) -> DataFrame:
@@ -72,19 +79,19 @@ def power_changes(events: DataFrame, as_text: bool = False) -> DataFrame:
     amounts = ("previous_power", "voting_power")
     convert = without_leading_zeros if as_text else DECIMAL.parse
     rows = well_formed(events, abi.DELEGATE_VOTES_CHANGED, "delegate_address", *amounts)
-    return rows.withColumns({name: convert(F.col(name)) for name in amounts})
+    return rows.withColumns({name: convert(name) for name in amounts})
 
 
 def approvals(events: DataFrame) -> DataFrame:
     """``owner``, ``spender`` and ``approved``, which stays text as it is often 2^256 - 1."""
     rows = well_formed(events, abi.APPROVAL, "owner", "spender", "approved")
-    return rows.withColumn("approved", without_leading_zeros(F.col("approved")))
+    return rows.withColumn("approved", without_leading_zeros("approved"))
 
 
 def claims(events: DataFrame) -> DataFrame:
     """``claimant`` and ``claimed`` amount of each airdrop Claim."""
     rows = well_formed(events, abi.CLAIM, "claimant", "claimed")
-    return rows.withColumn("claimed", DECIMAL.parse(F.col("claimed")))
+    return rows.withColumn("claimed", DECIMAL.parse("claimed"))
 
 
 def double_entries(transfer_rows: DataFrame, precision: Precision = DECIMAL) -> DataFrame:

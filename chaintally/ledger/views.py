@@ -7,30 +7,31 @@ index of many tokens each view also has a leading ``contract`` column, passed he
 from collections.abc import Sequence
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from chaintally.functions.amounts import WIDE, Precision, is_positive_text, largest_text_first
+from chaintally.functions.amounts import WIDE, Precision, largest_text_first, text_at_least
 from chaintally.ledger import balances, voting
 from chaintally.ledger.events import delegation_changes, power_changes, transfers
 from chaintally.operators.concurrent import run_together
-from chaintally.operators.keyed import last_per_key, repeated_keys, side_by_side, stack
+from chaintally.operators.joins import lookup
+from chaintally.operators.keyed import last_per_key, side_by_side, stack
 from chaintally.operators.ordering import number_rows, top_ranked
+from chaintally.operators.staging import stage
 from chaintally.sources.event_table import is_per_contract, read_events
 from chaintally.sources.store import Snapshot, Store, Transaction
 
 TOP_HOLDERS = 1_000
 
+# Each view is written in the order of its key, so that reads by these columns skip most files.
 UNIQUE_KEYS = {
-    "token_balances": ("address", "block_number"),
+    "token_balances": ("block_number", "address"),
     "current_token_balances": ("address",),
     "top_1000_holders": ("rank",),
     "delegate_power": ("delegate_address", "block_number", "log_index"),
     "current_delegate_power": ("delegate_address",),
     "current_delegations": ("delegator",),
 }
-# Views are written sorted, so that reads by these columns skip most files.
-SORT_ORDERS = UNIQUE_KEYS | {"token_balances": ("block_number", "address")}
 
 _POWER_COLUMNS = ("delegate_address", "voting_power", "block_number", "block_timestamp", "log_index")
 
@@ -44,7 +45,7 @@ def token_balances(
 ) -> DataFrame:
     """Each account's balance after every block in which it sent or received, numbered from 1."""
     history = balances.balance_history(transfers(events, precision), scope, precision).select(
-        *scope, "address", "block_number", precision.text(F.col("balance")).alias("balance")
+        *scope, "address", "block_number", precision.text("balance").alias("balance")
     )
     return number_rows(history, ["address", "block_number"], "unique_id", within=scope)
 
@@ -54,7 +55,7 @@ def current_token_balances(
 ) -> DataFrame:
     """Every account's last active block and balance. Works on streams too."""
     current = balances.current_balances(transfers(events, precision), scope, precision)
-    return current.withColumn("current_balance", precision.text(F.col("current_balance")))
+    return current.withColumn("current_balance", precision.text("current_balance"))
 
 
 def last_balances(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -67,11 +68,10 @@ def last_balances(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def top_holders(current: DataFrame, scope: Sequence[str] = (), limit: int = TOP_HOLDERS) -> DataFrame:
     """The largest positive balances of ``current_token_balances``, ranked, ties by address."""
-    balance = F.col("balance")
     positive = current.selectExpr(
         *scope, "address", "current_balance AS balance", "latest_block_number AS block_number"
-    ).where(is_positive_text(balance))
-    return top_ranked(positive, [*largest_text_first(balance), "address"], limit, "rank", scope)
+    ).where(text_at_least("balance", 1))
+    return top_ranked(positive, [*largest_text_first("balance"), "address"], limit, "rank", scope)
 
 
 def delegate_power(events: DataFrame, refreshed_at: datetime, scope: Sequence[str] = ()) -> DataFrame:
@@ -107,25 +107,36 @@ def scope_of(snapshot: Snapshot) -> tuple[str, ...]:
 
 
 def write_view(transaction: Transaction, name: str, rows: DataFrame) -> DataFrame:
-    """Replace one view, sorted, and return it as written."""
-    transaction.replace(name, rows.orderBy(*scope_of(transaction), *SORT_ORDERS[name]))
+    """Replace one view, sorted, and return it as written. Raises ``DuplicateKey`` on a repeated key.
+
+    The sort brings equal keys together, so checking them takes no shuffle or pass of its own.
+    """
+    key = [*scope_of(transaction), *UNIQUE_KEYS[name]]
+    checked = Observation()
+    repeated = F.when(F.col("_copy") > 1, F.concat_ws(":", *key))
+    sorted_rows = (
+        rows.repartitionByRange(*key)
+        .withColumn("_copy", F.row_number().over(Window.partitionBy(*key).orderBy(key[-1])))
+        .observe(checked, F.min(repeated).alias("repeated"))
+        .drop("_copy")
+        .sortWithinPartitions(*key)
+    )
+    transaction.replace(name, sorted_rows)
+    if checked.get["repeated"] is not None:
+        raise DuplicateKey(f"{name} has several rows for {checked.get['repeated']}")
     return transaction.read(name)
 
 
 def write_views(
     transaction: Transaction, events: DataFrame, precision: Precision, refreshed_at: datetime
 ) -> None:
-    """Recompute all six views and check their keys. Each payload is parsed once.
-
-    Views that derive from another read it as written, and independent ones run side by side.
-    """
+    """Recompute all six views. Each payload is parsed once, and independent views run at once."""
     spark, scope = events.sparkSession, scope_of(transaction)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return write_view(transaction, name, rows)
 
-    def balance_views() -> None:
-        history = write("token_balances", token_balances(events, precision, scope))
+    def current_views(history: DataFrame) -> None:
         current = write("current_token_balances", last_balances(history, scope))
         run_together(
             spark,
@@ -133,24 +144,15 @@ def write_views(
             lambda: write("current_delegations", current_delegations(events, current, scope)),
         )
 
+    def balance_views() -> None:
+        history = token_balances(events, precision, scope)
+        run_together(spark, lambda: write("token_balances", history), lambda: current_views(history))
+
     def power_views() -> None:
         history = write("delegate_power", delegate_power(events, refreshed_at, scope))
         write("current_delegate_power", current_delegate_power(history, scope))
 
     run_together(spark, balance_views, power_views)
-    check_unique_keys(transaction)
-
-
-def check_unique_keys(snapshot: Snapshot) -> None:
-    """Raise ``DuplicateKey`` if any view has two rows for one key."""
-
-    def repeats(name: str) -> DataFrame:
-        key = [*scope_of(snapshot), *UNIQUE_KEYS[name]]
-        found = repeated_keys(snapshot.read(name), key)
-        return found.selectExpr(f"'{name}' AS view", f"concat_ws(':', {', '.join(key)}) AS key")
-
-    if found := stack(*map(repeats, UNIQUE_KEYS)).selectExpr("min(struct(view, key))").first()[0]:
-        raise DuplicateKey(f"{found.view} has several rows for {found.key}")
 
 
 def refresh_views(
@@ -169,6 +171,24 @@ def refresh_views(
     return store.snapshot()
 
 
+def lookup_view(
+    snapshot: Snapshot, name: str, keys: DataFrame | None = None, **ranges: tuple
+) -> DataFrame:
+    """A published view's rows that match a row of ``keys`` and lie in the inclusive ``ranges``.
+
+    A range of two integers on an amount compares numerically, as in ``balance=(0, 10**40)``.
+    """
+    rows = snapshot.read(name)
+    for column, (low, high) in ranges.items():
+        if isinstance(low, int) and dict(rows.dtypes)[column] == "string":
+            rows = rows.where(text_at_least(column, low) & ~text_at_least(column, high + 1))
+        else:
+            rows = rows.where(F.col(column).between(low, high))
+    if keys is None:
+        return rows
+    return lookup(rows, stage(keys.distinct()), keys.columns, "left_semi").select(*rows.columns)
+
+
 def register_views(snapshot: Snapshot) -> None:
     """Make the six views of one version available to ``spark.sql`` under their names."""
     for name in UNIQUE_KEYS:

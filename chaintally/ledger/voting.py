@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import or_zero
-from chaintally.ledger.balances import current_balances
+from chaintally.ledger.balances import NOT_ZERO_ADDRESS, current_balances, period_changes
 from chaintally.ledger.events import CHAIN_ORDER, delegation_changes, transfers
 from chaintally.operators.keyed import last_per_key
 from chaintally.operators.periods import Periods
@@ -35,6 +35,22 @@ def closing_power(power_changes: DataFrame, periods: Periods) -> DataFrame:
     return closing.select("delegate_address", "period", "voting_power", change)
 
 
+def closing_holders(events: DataFrame, periods: Periods) -> DataFrame:
+    """Every holder at the close of every period, with its ``balance`` and ``delegate`` then."""
+    delegations = latest_delegations(periods.assign(delegation_changes(events)), ["period"])
+    changes = period_changes(transfers(events), periods).join(
+        delegations.withColumnRenamed("delegator", "address"), ["address", "period"], "full"
+    )
+    so_far = periods.window(["address"])
+    states = changes.select(
+        "address",
+        "period",
+        F.sum("change").over(so_far).alias("balance"),
+        F.last("delegate", ignorenulls=True).over(so_far).alias("delegate"),
+    )
+    return periods.fill_forward(states, ["address"]).where(f"balance > 0 AND {NOT_ZERO_ADDRESS}")
+
+
 def delegated_balances(events: DataFrame) -> DataFrame:
     """Each ``delegator`` with its current delegate and its current ``balance``, 0 without any."""
     balances = current_balances(transfers(events)).withColumnRenamed("address", "delegator")

@@ -16,9 +16,13 @@ MAX_HOT_KEYS = 100_000
 _GRID_CELLS = 256
 
 
+def fits_broadcast(at_most_rows: int) -> bool:
+    return at_most_rows <= BROADCAST_ROWS
+
+
 def broadcast_if_small(frame: DataFrame, at_most_rows: int) -> DataFrame:
     """Mark ``frame`` for broadcast if the known bound on its size allows it."""
-    return F.broadcast(frame) if at_most_rows <= BROADCAST_ROWS else frame
+    return F.broadcast(frame) if fits_broadcast(at_most_rows) else frame
 
 
 class Salted:
@@ -53,10 +57,7 @@ class Salted:
 
     @contextmanager
     def cached(self) -> Iterator[None]:
-        """Keep the rows partitioned and sorted for a series of joins, unless they are few."""
-        if self._rows <= SHARD_ROWS:
-            yield
-            return
+        """Keep the rows partitioned and sorted for a series of joins."""
         self._frame = self._frame.repartition(*self._on).sortWithinPartitions(*self._on).persist()
         try:
             yield
@@ -74,7 +75,7 @@ def lookup(
     rows: DataFrame | Staged, dimension: Staged, on: Sequence[str], how: str = "left"
 ) -> DataFrame:
     """Join skewed rows to a table with one row per key: broadcast if small, else salted."""
-    if dimension.rows <= BROADCAST_ROWS:
+    if fits_broadcast(dimension.rows):
         frame = rows.frame if isinstance(rows, Staged) else rows
         return frame.join(F.broadcast(dimension.frame), list(on), how)
     return Salted(rows if isinstance(rows, Staged) else stage(rows), on).join(dimension.frame, how)

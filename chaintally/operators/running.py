@@ -91,10 +91,8 @@ def accumulate(
     if slices is None:
         slices = F.expr(f"{order[0]} div {SLICE_WIDTH}")
     group = [*keys, "_slice"]
-    sliced = frame.withColumns(
-        {"_slice": F.coalesce(slices, F.lit(0))}
-        | {f"_in_{name}": _column(running.value) for name, running in columns.items()}
-    )
+    computed = {f"_in_{n}": r.value for n, r in columns.items() if not isinstance(r.value, str)}
+    sliced = frame.withColumns({"_slice": F.coalesce(slices, F.lit(0))} | computed)
     if keys:
         sliced = sliced.where(" AND ".join(f"{key} IS NOT NULL" for key in keys))
 
@@ -108,7 +106,8 @@ def accumulate(
     local = {"_closes_slice": F.isnull(F.lead("_slice").over(in_slice))}
     carried, results = [], []
     for name, running in columns.items():
-        value, through, carry = (F.col(f"_{part}_{name}") for part in ("in", "through", "carry"))
+        value = F.col(running.value if isinstance(running.value, str) else f"_in_{name}")
+        through, carry = F.col(f"_through_{name}"), F.col(f"_carry_{name}")
         local[f"_through_{name}"] = running.fold(value, in_slice.rowsBetween(start, 0))
         if running.reach is Reach.WHOLE_KEY:
             last_slice, result = end, carry
@@ -128,7 +127,8 @@ def accumulate(
         .dropna(how="all", subset=[f"_carry_{name}" for name in columns])
     )
     kept = [name for name in frame.columns if name not in columns]
-    return rows.join(carries, group, "left").select(*kept, *results)
+    # The rows are already partitioned and sorted for this join, and the carries grow with them.
+    return rows.join(carries.hint("merge"), group, "left").select(*kept, *results)
 
 
 def accumulate_backwards(
@@ -137,7 +137,3 @@ def accumulate_backwards(
     """``accumulate`` from the last row to the first, so that ``previous`` gives the next value."""
     slices = F.expr(f"-({order[0]} div {SLICE_WIDTH})")
     return accumulate(frame, keys, [F.desc(name) for name in order], slices=slices, **columns)
-
-
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value

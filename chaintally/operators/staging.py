@@ -1,36 +1,40 @@
 """Computing a DataFrame once for several uses."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from chaintally.filesystem import scratch_folder
+from chaintally.filesystem import NO_SUCCESS_MARKER, scratch_folder
 
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows written to shared storage, with what was measured while writing them."""
+    """Rows that are cheap to read again, at most ``rows`` of them, and what was measured on them."""
 
     frame: DataFrame
     rows: int
-    measures: dict[str, Any]
+    measures: dict[str, Any] = field(default_factory=dict)
+
+    def select(self, *expressions: str) -> "Staged":
+        return Staged(self.frame.selectExpr(*expressions), self.rows)
 
     def renamed(self, **new_names: str) -> "Staged":
-        return replace(self, frame=self.frame.toDF(*(new_names.get(c, c) for c in self.frame.columns)))
+        return self.select(*(f"{name} AS {new_names.get(name, name)}" for name in self.frame.columns))
 
 
 def stage(frame: DataFrame, **measures: Column) -> Staged:
-    """Write ``frame`` to a scratch table, computing the named aggregates in the same pass.
+    """Write ``frame`` to a scratch table, counting it and taking the named aggregates on the way.
 
     The result has no lineage, survives lost executors and has true size statistics. A checkpoint
     would keep the estimates of the plan it cuts, and those grow without bound in a loop of joins.
     """
     spark = frame.sparkSession
-    folder = f"{scratch_folder(spark)}/rows"
+    folder = scratch_folder(spark)
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    frame.observe(observation, F.expr("count(1) AS _rows"), *named).write.parquet(folder)
+    observed = frame.observe(observation, F.expr("count(1) AS _rows"), *named)
+    observed.write.options(**NO_SUCCESS_MARKER).parquet(folder)
     measured = dict(observation.get)
     return Staged(spark.read.schema(frame.schema).parquet(folder), measured.pop("_rows"), measured)

@@ -39,6 +39,12 @@ def monthly_delegate_power(spark: SparkSession, data_dir: str) -> DataFrame:
     return amounts_as_text(governance.monthly_delegate_power(events, headers))
 
 
+def monthly_delegation_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of all holdings is undelegated, self-delegated or delegated, month by month."""
+    events, headers = read_tables(spark, data_dir, "chain_events", "block_headers")
+    return amounts_as_text(governance.monthly_delegation_coverage(events, headers))
+
+
 def power_change_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each change of voting power with the transfer or delegation that caused it."""
     return amounts_as_text(governance.power_change_causes(stored_events(spark, data_dir)))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.abi import TOKEN_EVENTS
+from chaintally.analytics import tokens
 from chaintally.ingest import block_times, decode, load, progress, validate
 from chaintally.operators.keyed import stack
 from chaintally.plans import defaults
@@ -78,3 +79,19 @@ def missing_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The blocks with an untimed event, each with its header's time or why there is none."""
     events, headers = read_tables(spark, data_dir, "chain_events", "block_headers")
     return header_times(block_times.incomplete_blocks(events), headers)
+
+
+def estimate_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated times, with bounds, for the untimed blocks that have no header to backfill from."""
+    events, headers = read_tables(spark, data_dir, "chain_events", "block_headers")
+    return block_times.estimate_block_times(events, headers)
+
+
+def reorganized_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The abandoned blocks whose logs are in the export, to judge it before loading it."""
+    return tokens.reorganized_blocks(*read_tables(spark, data_dir, "raw_logs", "block_headers"))
+
+
+def token_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the export holds of each listed token: transfers, holders and net issuance."""
+    return tokens.token_summaries(*read_tables(spark, data_dir, "raw_logs", "token_contracts"))

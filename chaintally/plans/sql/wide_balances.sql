@@ -1,13 +1,4 @@
-WITH moves AS (
-    SELECT * FROM log_events WHERE event_type = 'Transfer'
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY contract, transaction_hash, log_index ORDER BY block_number, block_hash)
-), sides AS (
-    SELECT contract, block_number, unnest([args ->> 'from', args ->> 'to']) AS address,
-           unnest([-((args ->> 'value')::BIGNUM), (args ->> 'value')::BIGNUM]) AS change
-    FROM moves
-)
 SELECT contract, address, block_number,
        (sum(sum(change)) OVER (PARTITION BY contract, address ORDER BY block_number))::VARCHAR
            AS balance
-FROM sides GROUP BY contract, address, block_number
+FROM wide_entries GROUP BY contract, address, block_number

@@ -3,14 +3,10 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from chaintally.functions.amounts import DECIMAL, WIDE, Precision
-from chaintally.ingest.decode import decode_transfers
-from chaintally.ingest.load import CONTRACT_EVENT_KEY, LOG_PRIORITY
+from chaintally.analytics import tokens
+from chaintally.functions.amounts import DECIMAL, Precision
 from chaintally.ledger import views
-from chaintally.ledger.balances import balance_history
-from chaintally.operators.keyed import first_per_key
 from chaintally.plans.defaults import REFRESH_TIME, store_at, stored_events
 from chaintally.sources.tables import read_table
 
@@ -68,15 +64,7 @@ def current_delegations(
 
 def wide_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """The balance history of every contract in the log export, exact beyond 78 digits."""
-    decoded = decode_transfers(read_table(spark, data_dir, "raw_logs")).drop("transaction_index")
-    transfers = (
-        first_per_key(decoded, CONTRACT_EVENT_KEY, LOG_PRIORITY)
-        .withColumnRenamed("address", "contract")
-        .withColumn("value", WIDE.parse(F.col("value")))
-    )
-    return balance_history(transfers, ["contract"], WIDE).select(
-        "contract", "address", "block_number", WIDE.text(F.col("balance")).alias("balance")
-    )
+    return tokens.wide_balances(read_table(spark, data_dir, "raw_logs"))
 
 
 def _write_alone(name: str, rows: DataFrame, target: str | None) -> DataFrame:

@@ -61,7 +61,7 @@ class Store:
         """Write rows that no reader sees yet. Returns their paths within the table's folder."""
         batch = f"{_BATCH}b{uuid4().hex}"
         folder = f"{self.root}/{table}/{batch}"
-        frame.write.partitionBy(*partition_by).parquet(folder)
+        frame.write.options(**filesystem.NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(folder)
         written = self.spark.read.schema(frame.schema).parquet(folder).inputFiles()
         return sorted(path[path.rindex(batch) :] for path in written)
 

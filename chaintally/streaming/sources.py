@@ -11,9 +11,12 @@ MAX_FILES_PER_BATCH = 1_000
 def follow_folder(
     spark: SparkSession, folder: str, schema: str, files_per_batch: int = MAX_FILES_PER_BATCH
 ) -> DataFrame:
-    """The files that appear in a folder, a bounded number per micro-batch."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.option("recursiveFileLookup", "true").parquet(folder)
+    """The files that appear in a folder, a bounded number per micro-batch.
+
+    By default Spark skips a file dated a week before the newest, such as one copied in late.
+    """
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(schema).options(**options, recursiveFileLookup=True).parquet(folder)
 
 
 def replay_table(

@@ -47,7 +47,7 @@ def current_delegations(events: DataFrame, precision: Precision = DECIMAL) -> Da
     )
     return accounts.where("delegation IS NOT NULL").select(
         "delegator",
-        F.coalesce(precision.text(F.col("balance")), F.lit("0")).alias("delegator_balance"),
+        F.coalesce(precision.text("balance"), F.lit("0")).alias("delegator_balance"),
         "delegation.delegate",
         "delegation.prior_delegate",
         F.expr("delegation.block_timestamp AS delegated_timestamp"),
