@@ -58,7 +58,8 @@ def fifo_lot_matches(events: DataFrame) -> DataFrame:
         .where(NOT_ZERO_ADDRESS)
         .select("address", "is_credit", *CHAIN_ORDER, "value")
     )
-    lots = accumulate(entries, ["address", "is_credit"], CHAIN_ORDER, upto=total("value")).selectExpr(
+    laid_out = accumulate(entries, ["address", "is_credit"], CHAIN_ORDER, upto=total("value"))
+    lots = laid_out.selectExpr(
         "address", "is_credit", "upto - value AS start", "struct(id, block_number, upto) AS lot"
     )
     open_lots = accumulate_sorted(

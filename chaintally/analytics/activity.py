@@ -54,7 +54,13 @@ def daily_transfer_activity(events: DataFrame, headers: DataFrame) -> DataFrame:
         )
     )
     return medians.join(addresses, "day").selectExpr(
-        "day", "transfers", "volume", "senders", "receivers", "new_addresses", "value AS median_value"
+        "day",
+        "transfers",
+        "volume",
+        "senders",
+        "receivers",
+        "new_addresses",
+        "value AS median_value",
     )
 
 

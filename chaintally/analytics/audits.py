@@ -96,22 +96,34 @@ def voting_power_reconciliation(events: DataFrame) -> DataFrame:
 
 
 def event_continuity_breaks(events: DataFrame) -> DataFrame:
-    """Events whose stated previous value is not what the preceding one left: a lost or extra log."""
+    """Events whose stated previous value is not what the last one left: a lost or extra log."""
     shared = ("event_type", *CHAIN_ORDER)
     steps = stack(
         power_changes(events, as_text=True).selectExpr(
-            *shared, "delegate_address AS address", "previous_power AS stated", "voting_power AS new"
+            *shared,
+            "delegate_address AS address",
+            "previous_power AS stated",
+            "voting_power AS new",
         ),
         delegation_changes(events).selectExpr(
             *shared, "delegator AS address", "prior_delegate AS stated", "delegate AS new"
         ),
     )
     linked = accumulate(
-        steps, ["address", "event_type"], CHAIN_ORDER, previous_id=previous("id"), old=previous("new")
+        steps,
+        ["address", "event_type"],
+        CHAIN_ORDER,
+        previous_id=previous("id"),
+        old=previous("new"),
     )
     initial = f"if(event_type = 'DelegateChanged', '{ZERO_ADDRESS}', '0')"
     return linked.selectExpr(
-        "id", "event_type", "address", "previous_id", "stated", f"coalesce(old, {initial}) AS expected"
+        "id",
+        "event_type",
+        "address",
+        "previous_id",
+        "stated",
+        f"coalesce(old, {initial}) AS expected",
     ).where("stated != expected")
 
 

@@ -21,6 +21,7 @@ from chaintally.operators.periods import Periods
 from chaintally.operators.running import (
     accumulate,
     accumulate_backwards,
+    accumulate_blocks,
     latest,
     overall,
     position,
@@ -69,7 +70,8 @@ def delegate_leaderboard(events: DataFrame, look_back: int = BLOCKS_PER_MONTH) -
 
 def top_delegators(events: DataFrame, limit: int = 10) -> DataFrame:
     """Each delegate's largest backers, with their share of all the balance behind the delegate."""
-    backers = stage(voting.delegated_balances(events).where(f"balance > 0 AND {_IS_DELEGATE}")).frame
+    delegators = voting.delegated_balances(events)
+    backers = stage(delegators.where(f"balance > 0 AND {_IS_DELEGATE}")).frame
     totals = backers.groupBy("delegate_address").agg(F.sum("balance").alias("total"))
     largest_first = [F.desc("balance"), "delegator"]
     return (
@@ -170,12 +172,14 @@ def monthly_delegation_coverage(events: DataFrame, headers: DataFrame) -> DataFr
 
 
 def power_change_causes(events: DataFrame) -> DataFrame:
-    """Each change of power with the transfer or delegation logged last before it in its transaction."""
+    """Each change of power with the last transfer or delegation before it in its transaction."""
     hashes = ["transaction_hash", "block_hash"]
     place = [*(normal_hash(F.col(name)).alias(name) for name in hashes), "log_index", "id"]
 
     def causes(rows: DataFrame, actor: str) -> DataFrame:
-        cause = F.expr(f"struct(id AS cause_id, event_type AS cause_type, {actor} AS actor) AS cause")
+        cause = F.expr(
+            f"struct(id AS cause_id, event_type AS cause_type, {actor} AS actor) AS cause"
+        )
         return rows.select(*place, F.expr("true AS is_cause"), cause)
 
     effects = power_changes(events).select(
@@ -185,7 +189,9 @@ def power_change_causes(events: DataFrame) -> DataFrame:
         F.expr("voting_power - previous_power AS power_change"),
     )
     logs = stack(
-        effects, causes(transfers(events), "sender"), causes(delegation_changes(events), "delegator")
+        effects,
+        causes(transfers(events), "sender"),
+        causes(delegation_changes(events), "delegator"),
     )
     return (
         accumulate(logs, hashes, ["log_index", "is_cause", "id"], cause=latest("cause"))
@@ -208,8 +214,8 @@ def rebuild_delegate_power(events: DataFrame) -> DataFrame:
     steps = balances.block_changes(transfers(events)).join(
         switches, ["address", "block_number"], "full"
     )
-    accounts = accumulate(
-        steps, ["address"], ["block_number"], balance=total("change"), former=previous("delegate")
+    accounts = accumulate_blocks(
+        steps, ["address"], balance=total("change"), former=previous("delegate")
     )
     changes = (
         accounts.selectExpr(
@@ -223,6 +229,5 @@ def rebuild_delegate_power(events: DataFrame) -> DataFrame:
         .agg(F.sum("shift").alias("power_change"))
         .where("power_change != 0")
     )
-    return accumulate(
-        changes, ["delegate_address"], ["block_number"], derived_power=total("power_change")
-    ).select("delegate_address", "block_number", "derived_power", "power_change")
+    history = accumulate_blocks(changes, ["delegate_address"], derived_power=total("power_change"))
+    return history.select("delegate_address", "block_number", "derived_power", "power_change")

@@ -9,7 +9,7 @@ from chaintally.ledger.balances import NOT_ZERO_ADDRESS
 from chaintally.ledger.events import transfers
 from chaintally.operators.ordering import rank_by_amount
 from chaintally.operators.periods import Periods
-from chaintally.operators.running import accumulate, latest
+from chaintally.operators.running import accumulate_blocks, latest
 
 TOP_SHARES = (10, 100, 1000)
 
@@ -108,7 +108,7 @@ def holding_periods(events: DataFrame) -> DataFrame:
     holding = history.where("balance > 0 OR balance > change")
     opened_at = F.when(holder_change() == 1, F.col("block_number"))
     return (
-        accumulate(holding, ["address"], ["block_number"], start_block=latest(opened_at))
+        accumulate_blocks(holding, ["address"], start_block=latest(opened_at))
         .groupBy("address", "start_block")
         .agg(
             F.expr("max(if(balance <= 0, block_number, NULL)) AS end_block"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from chaintally.functions import json_text
 from chaintally.functions.amounts import or_zero
+from chaintally.functions.evaluation import evaluated_once
 from chaintally.functions.hex_text import address_or_null
 from chaintally.ledger import balances, voting
 from chaintally.ledger.events import delegation_changes, power_changes, transfers
@@ -35,50 +36,47 @@ def search_args(events: DataFrame, searches: DataFrame) -> DataFrame:
     Keys match exactly; values match as written, ASCII case aside. A search is joined on one of its
     conditions, a pair if it has any, and the rest are checked only on the events that meet it.
     """
-
-    def term(key: Column, value: Column) -> Column:
-        return F.struct(key.alias("term_key"), F.lower(value).alias("term_value"))
+    entries, keys, pairs = F.col("entries"), F.col("has_keys"), F.col("has_pairs")
+    marked, anything = json_text.marked, F.lit("")
 
     def fold_case(text: Column) -> Column:
         return F.translate(text, ascii_uppercase, ascii_lowercase)
 
-    anything = F.lit("")
-    entries, keys, pairs = F.col("entries"), F.col("has_keys"), F.col("has_pairs")
-    marked = json_text.marked
-    first_pair = F.get(pairs, 0)
-    anchor = (
-        F.when(F.size(pairs) > 0, term(marked(first_pair.arg_name), marked(first_pair.arg_value)))
-        .when(F.size(keys) > 0, term(marked(F.get(keys, 0)), anything))
-        .otherwise(term(anything, anything))
-    )
-    anchored = searches.withColumn("anchor", anchor).select("*", "anchor.*")
-
-    terms = F.concat(
-        F.array(term(anything, anything)),
-        F.transform(F.map_keys(entries), lambda key: term(key, anything)),
-        F.transform(F.map_entries(entries), lambda entry: term(entry.key, entry.value)),
-    )
-    # Behind a generator the payload is parsed once, however often its entries are used.
-    parsed = F.explode(F.array(json_text.marked_entries(F.col("args")))).alias("entries")
-    offered = events.select("id", "event_type", "block_number", parsed).select("*", F.inline(terms))
+    def has_key(key: Column) -> Column:
+        return F.map_contains_key(entries, marked(key))
 
-    def holds(pair: Column) -> Column:
-        found = F.try_element_at(entries, marked(pair.arg_name))
-        return fold_case(found) == fold_case(marked(pair.arg_value))
+    def has_pair(pair: Column) -> Column:
+        found, wanted = F.try_element_at(entries, marked(pair.arg_name)), marked(pair.arg_value)
+        return (found == wanted) | (fold_case(found) == fold_case(wanted))
 
-    return (
-        offered.join(anchored, ["term_key", "term_value"])
-        .where(F.isnull(keys) | F.forall(keys, lambda key: F.map_contains_key(entries, marked(key))))
-        .where(F.isnull(pairs) | F.forall(pairs, holds))
-        .select("search_id", "id", "event_type", "block_number")
+    by_pair, pair = F.size(pairs) > 0, F.get(pairs, 0)
+    by_key = F.when(F.size(keys) > 0, marked(F.get(keys, 0))).otherwise(anything)
+    anchored = searches.withColumns(
+        {
+            "term_key": F.when(by_pair, marked(pair.arg_name)).otherwise(by_key),
+            "term_value": F.when(by_pair, F.lower(marked(pair.arg_value))).otherwise(anything),
+        }
+    )
+    parsed = evaluated_once(json_text.marked_entries(F.col("args"))).alias("entries")
+    terms = (
+        events.select("id", "event_type", "block_number", parsed)
+        .selectExpr("*", "explode(concat(array(''), map_keys(entries))) AS term_key")
+        .selectExpr("*", "stack(2, '', lower(try_element_at(entries, term_key))) AS term_value")
     )
+    meets = F.isnull(keys) | F.forall(keys, has_key)
+    meets &= F.isnull(pairs) | F.forall(pairs, has_pair)
+    found = ["search_id", "id", "event_type", "block_number"]
+    candidates = terms.join(anchored, ["term_key", "term_value"])
+    return candidates.select(*found, evaluated_once(meets).alias("met")).where("met").select(*found)
 
 
 def lookup_accounts(events: DataFrame, probes: DataFrame) -> DataFrame:
     """Balance, rank, delegate, power and number of delegators of each distinct probed address."""
     current = stage(balances.current_balances(transfers(events))).frame
     largest_first = [F.desc("current_balance"), "address"]
-    ranks = top_ranked(current.where("current_balance > 0"), largest_first, TOP_HOLDERS, "holder_rank")
+    ranks = top_ranked(
+        current.where("current_balance > 0"), largest_first, TOP_HOLDERS, "holder_rank"
+    )
     delegations = voting.latest_delegations(delegation_changes(events))
     # Each delegation says something about two accounts, so both are taken in one pass.
     roles = delegations.selectExpr(
@@ -122,6 +120,7 @@ def balances_at(events: DataFrame, probes: DataFrame) -> DataFrame:
     """Each probed account's balance at the end of the probed block, and when it last changed."""
     changes = balances.block_changes(transfers(events))
     changed_at = latest(F.when(F.isnotnull("change"), F.col("block_number")))
+    probes = _within_history(probes, events)
     return _as_of(changes, probes, ["address"], balance=total("change"), as_of_block=changed_at)
 
 
@@ -132,7 +131,7 @@ def voting_power_at(events: DataFrame, probes: DataFrame) -> DataFrame:
     )
     answers = _as_of(
         changes,
-        probes,
+        _within_history(probes, events),
         ["address"],
         answered=latest(F.lit(True)),
         reported=latest("reported"),
@@ -149,10 +148,19 @@ def total_supply_at(events: DataFrame, probes: DataFrame) -> DataFrame:
         .groupBy("block_number")
         .agg(F.sum("minted").alias("minted"), F.sum("burned").alias("burned"))
     )
+    probes = _within_history(probes, events)
     answers = _as_of(changes, probes, [], minted=total("minted"), burned=total("burned"))
     return answers.selectExpr("*", "minted - burned AS total_supply")
 
 
+def _within_history(probes: DataFrame, events: DataFrame) -> DataFrame:
+    """Move blocks before or beyond all events to the edge, where they become the same question."""
+    span = events.selectExpr("coalesce(min(block_number), 0) - 1", "coalesce(max(block_number), 0)")
+    before, last = span.first()
+    nearest = f"if(block_number IS NULL, NULL, least(greatest(block_number, {before}), {last}))"
+    return probes.withColumn("block_number", F.expr(nearest))
+
+
 def _as_of(changes: DataFrame, probes: DataFrame, keys: list[str], **values: Running) -> DataFrame:
     """Running values over ``changes`` as they stood at each probe; null for an unusable probe.
 

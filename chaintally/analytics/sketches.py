@@ -1,4 +1,4 @@
-"""Estimates from mergeable sketches. What they shuffle does not grow with the number of accounts."""
+"""Estimates from mergeable sketches, whose shuffles do not grow with the number of accounts."""
 
 from collections.abc import Sequence
 
@@ -70,10 +70,8 @@ def approx_busiest_accounts(raw_logs: DataFrame, min_share: float = 0.002) -> Da
     candidates = appearances.freqItems(["address"], min_share / 2).first()[0] or []
     short_list = literal_table(raw_logs.sparkSession, zip(candidates), "candidate string")
     listed = broadcast_if_small(short_list, len(candidates))
-    counts = stage(
-        appearances.join(listed, F.expr("address = candidate"), "left").groupBy("candidate").count(),
-        total=F.sum("count"),
-    )
+    matched = appearances.join(listed, F.expr("address = candidate"), "left")
+    counts = stage(matched.groupBy("candidate").count(), total=F.sum("count"))
     total = counts.measures["total"] or 0
     return counts.frame.where(
         F.isnotnull("candidate") & (F.col("count") >= total * min_share * (1 - 1e-12))
@@ -96,13 +94,20 @@ def approx_token_audience_overlap(raw_logs: DataFrame, contracts: Sequence[str])
     ).frame
     lower = audiences.toDF("place", "contract_a", "audience_a")
     upper = audiences.where("place > 0").selectExpr(
-        "explode(sequence(0, place - 1)) AS place", "contract AS contract_b", "audience AS audience_b"
+        "explode(sequence(0, place - 1)) AS place",
+        "contract AS contract_b",
+        "audience AS audience_b",
     )
-    either = F.theta_union("audience_a", "audience_b", SKETCH_BITS)
-    both = F.theta_intersection(F.theta_intersection("audience_a", "audience_b"), either)
-    return lower.join(upper, "place").select(
-        "contract_a",
-        "contract_b",
-        F.theta_sketch_estimate(either).alias("combined_audience"),
-        (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("jaccard"),
+    # Intersecting with the union as well puts both estimates on one sample, so the ratio is sound.
+    both = "theta_intersection(theta_intersection(audience_a, audience_b), either)"
+    return (
+        upper.repartition(raw_logs.sparkSession.sparkContext.defaultParallelism)
+        .join(lower, "place")
+        .withColumn("either", F.theta_union("audience_a", "audience_b", SKETCH_BITS))
+        .selectExpr(
+            "contract_a",
+            "contract_b",
+            "theta_sketch_estimate(either) AS combined_audience",
+            f"theta_sketch_estimate({both}) / theta_sketch_estimate(either) AS jaccard",
+        )
     )

@@ -73,7 +73,9 @@ def snapshot_vote_concentration(events: DataFrame, snapshots: DataFrame) -> Data
     )
 
 
-def top_holder_changes(events: DataFrame, snapshots: DataFrame, limit: int = TOP_HOLDERS) -> DataFrame:
+def top_holder_changes(
+    events: DataFrame, snapshots: DataFrame, limit: int = TOP_HOLDERS
+) -> DataFrame:
     """Who entered, left or stayed among the largest holders between consecutive snapshots."""
     periods = Periods.of_snapshots(snapshots)
     closing = stage(balances.closing_balances(transfers(events), periods)).frame
@@ -81,7 +83,9 @@ def top_holder_changes(events: DataFrame, snapshots: DataFrame, limit: int = TOP
     lists = top_ranked(positive, [F.desc("balance"), "address"], limit, "rank", ["period"])
     # A place on one list is also the previous place for the snapshot after it.
     places = (
-        lists.selectExpr("address", "rank", "posexplode(array(period, period + 1)) AS (age, period)")
+        lists.selectExpr(
+            "address", "rank", "posexplode(array(period, period + 1)) AS (age, period)"
+        )
         .where("period > 0")
         .groupBy("address", "period")
         .agg(
@@ -101,8 +105,10 @@ def top_holder_changes(events: DataFrame, snapshots: DataFrame, limit: int = TOP
     )
 
 
-def borrowed_votes(events: DataFrame, snapshots: DataFrame, margin: int = BLOCKS_PER_WEEK) -> DataFrame:
-    """Delegates with more than twice the power at a snapshot than ``margin`` blocks to each side."""
+def borrowed_votes(
+    events: DataFrame, snapshots: DataFrame, margin: int = BLOCKS_PER_WEEK
+) -> DataFrame:
+    """Delegates whose power at a snapshot is over twice that ``margin`` blocks to either side."""
     moments = {"power_before": -margin, "voting_power": 0, "power_after": margin}
     blocks = ", ".join(f"'{name}', block_number + {shift:d}" for name, shift in moments.items())
     periods = Periods(

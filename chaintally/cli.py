@@ -40,7 +40,9 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--data", help="folder with raw_logs.parquet and block_headers.parquet")
     source.add_argument("--node", help="URL of a JSON-RPC node")
     index.add_argument("--connections", type=int, default=16, help="requests to the node at a time")
-    index.add_argument("--all-events", action="store_true", help="also approvals, claims and others")
+    index.add_argument(
+        "--all-events", action="store_true", help="also approvals, claims and others"
+    )
     index.set_defaults(command=_index)
 
     sql = commands.add_parser("sql", parents=[results], help="query an index's events and views")

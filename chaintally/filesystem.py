@@ -1,6 +1,9 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -8,7 +11,8 @@ from pyspark.sql import SparkSession
 # Writer options for folders that are read only once their write has returned.
 NO_SUCCESS_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
-_scratch_roots: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], str] = {}
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def _locate(spark: SparkSession, path: str):
@@ -44,18 +48,37 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """An unused path that all executors reach and that lasts as long as the application.
+    """An unused path that all executors reach, good until the scratch scope or application ends.
 
     It lies under ``spark.checkpoint.dir``, so what is written there survives lost executors.
     """
-    owner = (spark.sparkContext.applicationId, _shared_root(spark).rstrip("/"))
-    if owner not in _scratch_roots:
-        folder = f"{owner[1]}/chaintally-{uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark)}/{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space used inside the block when it ends, as a long-lived job must."""
+    folder = scratch_folder(spark)
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    outer = _scope.set(folder)
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        system.delete(location, True)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark).rstrip("/")
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _application_folders:
+        folder = f"{root}/chaintally-{uuid4().hex}"
         system, location = _locate(spark, folder)
         system.mkdirs(location)
         system.deleteOnExit(location)
-        _scratch_roots[owner] = folder
-    return f"{_scratch_roots[owner]}/{uuid4().hex}"
+        _application_folders[owner] = folder
+    return _application_folders[owner]
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -199,7 +199,7 @@ def floor_divide(amount: Column, divisor: int) -> Column:
 
 
 def whole_tokens(amount: Column, decimals: int | Column = TOKEN_DECIMALS) -> Column:
-    """Base units, a decimal or integer text, as exact text with ``decimals`` digits after a point."""
+    """Base units, as a decimal or integer text, in exact text with that many decimal places."""
     text, places = amount.cast("string"), F.lit(decimals)
     digits = F.ltrim(text, F.lit("-"))
     whole_length = F.greatest(F.length(digits) - places, F.lit(1))

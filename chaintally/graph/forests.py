@@ -61,7 +61,9 @@ def funding_trees(events: DataFrame, labels: DataFrame) -> DataFrame:
     A funder is a parent only if it is no service and was itself funded earlier.
     """
     paid = payments(events).select(
-        F.expr("receiver AS address"), F.expr("sender AS funder"), chain_position().alias("funded_at")
+        F.expr("receiver AS address"),
+        F.expr("sender AS funder"),
+        chain_position().alias("funded_at"),
     )
     firsts = first_per_key(paid, ["address"], ["funded_at"])
     fundings = stage(firsts.join(services(labels), "address", "left_anti"))

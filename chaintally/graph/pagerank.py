@@ -24,10 +24,10 @@ def account_pagerank(events: DataFrame, iterations: int = 20, damping: float = 0
 
     waves = [graph.nodes.frame.selectExpr("node AS src", "1D AS mass")]
     masses = [float(graph.nodes.rows)]
-    receiver, received, mass = F.expr("dst AS src"), F.expr("sum(mass * share) AS mass"), F.sum("mass")
+    receiver, received = F.expr("dst AS src"), F.expr("sum(mass * share) AS mass")
     with sending_along(edges, graph.nodes.rows) as send:
         for _ in range(iterations):
-            wave = stage(send(waves[-1]).groupBy(receiver).agg(received), mass=mass)
+            wave = stage(send(waves[-1]).groupBy(receiver).agg(received), mass=F.sum("mass"))
             waves.append(wave.frame)
             masses.append(wave.measures["mass"] or 0.0)
 

@@ -16,7 +16,9 @@ def lowest_upstream(edges: Staged) -> DataFrame:
     carry that node as their label, since it reaches them. The second rule lets labels leap, so a
     chain of n nodes in random order settles in a multiple of log n passes rather than n.
     """
-    first_offers = edges.frame.selectExpr("stack(2, src, src, dst, least(src, dst)) AS (node, label)")
+    first_offers = edges.frame.selectExpr(
+        "stack(2, src, src, dst, least(src, dst)) AS (node, label)"
+    )
     state = _settle(first_offers.withColumn("former", F.col("node")))
     with sending_along(edges, state.rows) as send:
         while state.measures["fell"]:

@@ -58,10 +58,9 @@ def earliest_arrivals(edges: Staged, starts: DataFrame) -> Staged:
                 usable = send(reached).where("moment IS NULL OR moment > since")
                 reached = usable.groupBy(F.expr("dst AS src")).agg(arrival)
             known = state.frame.selectExpr("src", "since", "since AS former")
-            earliest = (
-                stack(known, reached)
-                .groupBy("src")
-                .agg(F.expr("min(since) AS since"), F.expr("NOT min(since) <=> min(former) AS fell"))
+            offers = stack(known, reached).groupBy("src")
+            earliest = offers.agg(
+                F.expr("min(since) AS since"), F.expr("NOT min(since) <=> min(former) AS fell")
             )
             state = stage(earliest, fell=fell)
     return state.select("src", "since")

@@ -110,7 +110,9 @@ def estimate_block_times(events: DataFrame, headers: DataFrame) -> DataFrame:
     untimed = events.where("block_timestamp IS NULL").select("block_number").distinct()
     blocks = untimed.join(headers.select("block_number", "block_timestamp"), "block_number", "full")
     nearest = latest(
-        F.expr("if(block_timestamp IS NULL, NULL, struct(block_number AS n, block_timestamp AS time))")
+        F.expr(
+            "if(block_timestamp IS NULL, NULL, struct(block_number AS n, block_timestamp AS time))"
+        )
     )
     blocks = accumulate(blocks, [], ["block_number"], below=nearest)
     blocks = accumulate_backwards(blocks, [], ["block_number"], above=nearest)

@@ -51,8 +51,8 @@ def decode_logs(logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS) -> Data
 
     Repeated logs stay repeated. Amounts are bare JSON integers, exact to 256 bits.
     """
-    events = tuple(events)
-    return _with_values(logs, events).withColumn("args", _args(events)).selectExpr(*_ENVELOPE, "args")
+    decoded = _with_values(logs, tuple(events)).withColumn("args", _args(tuple(events)))
+    return decoded.selectExpr(*_ENVELOPE, "args")
 
 
 def decode_transfers(logs: DataFrame) -> DataFrame:
@@ -125,7 +125,9 @@ def _value(event: Event, argument: Argument) -> Column:
 
 @cache
 def _args(events: tuple[Event, ...]) -> Column:
-    return F.coalesce(*(F.when(F.col("event_type") == event.name, _json(event)) for event in events))
+    return F.coalesce(
+        *(F.when(F.col("event_type") == event.name, _json(event)) for event in events)
+    )
 
 
 def _json(event: Event) -> Column:

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from chaintally.abi import CORE_EVENTS, Event
+from chaintally.filesystem import scratch_scope
 from chaintally.functions.amounts import WIDE, Precision
 from chaintally.ingest.block_times import BackfillReport, fill_block_times, with_block_times
 from chaintally.ingest.decode import decode_logs
@@ -78,7 +79,7 @@ def _run(
 ) -> IndexReport:
     started = datetime.now(UTC)
     head = source.head()
-    with store.transaction() as transaction:
+    with scratch_scope(store.spark), store.transaction() as transaction:
         create_event_table(transaction)
         dedicate(transaction, subject)
         per_contract = is_per_contract(transaction)

@@ -123,7 +123,11 @@ def load_batches(decoded_logs: DataFrame, store: Store) -> DataFrame:
         if report.inserted:
             append_events(transaction, new, datetime.now(UTC))
     return batches.frame.join(new.groupBy("batch_id").count(), "batch_id", "left").selectExpr(
-        "batch_id", "offered", "invalid", "coalesce(count, 0) AS inserted", "invalid = 0 AS committed"
+        "batch_id",
+        "offered",
+        "invalid",
+        "coalesce(count, 0) AS inserted",
+        "invalid = 0 AS committed",
     )
 
 
@@ -134,10 +138,14 @@ def import_log_files(folder: str, store: Store) -> DataFrame:
     """
     parsed = read_json_logs(store.spark, folder)
     # Sound lines forget where they came from, so that their copies collapse in the same pass.
-    origin = [F.expr(f"if(reason IS NULL, NULL, {name}) AS {name}") for name in ("file_name", "line")]
+    origin = [
+        F.expr(f"if(reason IS NULL, NULL, {name}) AS {name}") for name in ("file_name", "line")
+    ]
     lines = stage(parsed.groupBy(*RAW_COLUMNS, "reason", *origin).agg(F.expr("count(1) AS copies")))
     logs = lines.frame.where("reason IS NULL").select(*RAW_COLUMNS, "copies")
-    corrupt = lines.frame.where("reason IS NOT NULL").select("file_name", "line", "reason", "copies")
+    corrupt = lines.frame.where("reason IS NOT NULL").select(
+        "file_name", "line", "reason", "copies"
+    )
     with store.transaction() as transaction:
         transaction.replace(IMPORTED_LOGS, logs.orderBy("block_number", "log_index"))
         transaction.replace(CORRUPT_LINES, corrupt)

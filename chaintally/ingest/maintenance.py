@@ -20,7 +20,7 @@ from chaintally.ingest.load import (
     normal_keys,
 )
 from chaintally.ingest.progress import stored_heights
-from chaintally.ledger.events import account_entries, last_by_position
+from chaintally.ledger.events import CHAIN_ORDER, account_entries, last_by_position
 from chaintally.ledger.views import write_views
 from chaintally.operators.joins import broadcast_if_small
 from chaintally.operators.keyed import first_per_key
@@ -59,7 +59,7 @@ def migrate_events(exported: DataFrame, store: Store) -> MigrationReport:
         if has_events(transaction):
             raise ValueError(f"{store.root} already holds events; migrate into a new folder.")
         kept = stage(first_per_key(spelled, EVENT_KEY, ["id"], "copies"), read=F.sum("copies"))
-        write_events(transaction, kept.frame.repartitionByRange("block_number", "log_index", "id"))
+        write_events(transaction, kept.frame.repartitionByRange(*CHAIN_ORDER))
         transaction.replace(MERGED_EVENTS, kept.frame.where("copies > 1").select("id", "copies"))
     read = kept.measures["read"] or 0
     report = MigrationReport(read, kept.rows, read - kept.rows)
@@ -122,7 +122,10 @@ def reorganization_effects(events: DataFrame, abandoned: Staged) -> DataFrame:
 
 
 def recover_missed_logs(
-    store: Store, raw_logs: DataFrame, contracts: Sequence[str], events: Sequence[Event] = CORE_EVENTS
+    store: Store,
+    raw_logs: DataFrame,
+    contracts: Sequence[str],
+    events: Sequence[Event] = CORE_EVENTS,
 ) -> DataFrame:
     """Load and return the logs at or below the resume points that the table lacks.
 
@@ -144,3 +147,13 @@ def recover_missed_logs(
         if report.inserted:
             append_events(transaction, missed, datetime.now(UTC))
     return missed
+
+
+def compact_events(store: Store, small_file_bytes: int = 32 * 2**20) -> None:
+    """Merge the small files that frequent loads leave behind. No event changes."""
+    with store.transaction() as transaction:
+        rewrite_events(
+            transaction,
+            affected=lambda events: events.where(F.col("_metadata.file_size") < small_file_bytes),
+            change=lambda events: events.repartitionByRange(*CHAIN_ORDER),
+        )

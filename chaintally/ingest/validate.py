@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.functions.evaluation import evaluated_once
 from chaintally.functions.hex_text import bytes_to_hex
 from chaintally.functions.json_text import is_one_object
 
@@ -46,7 +47,7 @@ def check_decoded(decoded_logs: DataFrame) -> DataFrame:
         .when(F.expr(too_long), "too_long")
         .when(~is_one_object(F.col("args")), "bad_json")
     )
-    return events.withColumn("reason", reason).drop("_address_as_given")
+    return events.withColumn("reason", evaluated_once(reason)).drop("_address_as_given")
 
 
 def validate_events(decoded_logs: DataFrame, strict: bool = False) -> Validated:

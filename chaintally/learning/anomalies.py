@@ -84,7 +84,7 @@ def _signals(events: DataFrame, decimals: int) -> DataFrame:
             "value",
             "size",
             "log1p(coalesce(block_number - last_active, 0)) AS dormancy",
-            f"double(value > 0 AND double(value) >= {DRAIN_SHARE} * double(balance + value)) AS drain",
+            f"double(value > 0 AND value >= {DRAIN_SHARE}D * (balance + value)) AS drain",
             "double(dealing = 1 AND counterparty != address) AS new_receiver",
         )
     )

@@ -4,9 +4,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.functions.amounts import TOKEN_DECIMALS, approximate_tokens
 from chaintally.functions.hex_text import ZERO_ADDRESS
-from chaintally.ledger.events import approvals, claims, delegation_changes, double_entries, transfers
+from chaintally.ledger.events import (
+    approvals,
+    claims,
+    delegation_changes,
+    double_entries,
+    transfers,
+)
 from chaintally.operators.joins import lookup
 from chaintally.operators.keyed import stack
 from chaintally.operators.staging import stage
@@ -19,7 +24,7 @@ SEED = 7
 _SIDE_FEATURES = {
     "transfers": "sum(transfers)",
     "counterparties": "count(1)",
-    "tokens": "sum(tokens)",
+    "volume": "sum(volume)",
     "largest": "max(largest)",
     "smallest": "min(smallest)",
     "first_block": "min(first_block)",
@@ -28,10 +33,9 @@ _SIDE_FEATURES = {
     "fewest_partners": "min(partners)",
 }
 _DERIVED_FEATURES = {
-    "tokens": "in_tokens - coalesce(out_tokens, 0)",
-    "spent_share": "try_divide(out_tokens, in_tokens)",
+    "spent_share": "try_divide(double(out_volume), in_volume)",
     "sends_per_receipt": "try_divide(out_transfers, in_transfers)",
-    "largest_send_share": "try_divide(out_largest, in_largest)",
+    "largest_send_share": "try_divide(double(out_largest), in_largest)",
     "blocks_to_first_send": "out_first_block - in_first_block",
     "blocks_to_last_send": "out_last_block - in_last_block",
     "lifetime": "greatest(in_last_block, out_last_block) - least(in_first_block, out_first_block)",
@@ -39,6 +43,7 @@ _DERIVED_FEATURES = {
 _ACTS = ("claims", "approvals", "delegations", "self_delegations", "undelegations")
 
 FEATURES = (
+    "balance",
     *(f"{side}_{name}" for side in ("in", "out") for name in _SIDE_FEATURES),
     *_DERIVED_FEATURES,
     *_ACTS,
@@ -56,18 +61,16 @@ def feature_vector(names: tuple[str, ...] = FEATURES) -> Column:
     return array_to_vector(F.expr(f"array({values})")).alias("features")
 
 
-def account_features(events: DataFrame, decimals: int = TOKEN_DECIMALS) -> DataFrame:
-    """``FEATURES`` and the exact ``balance`` of every account that sent or received."""
-    tokens = approximate_tokens(F.col("value"), decimals)
+def account_features(events: DataFrame) -> DataFrame:
+    """The ``FEATURES`` of every account that sent or received. Amounts are exact base units."""
     dealings = stage(
         double_entries(transfers(events))
         .groupBy("address", "counterparty", "is_credit")
         .agg(
             F.expr("count(1) AS transfers"),
-            F.expr("sum(change) AS change"),
-            approximate_tokens(F.sum("value"), decimals).alias("tokens"),
-            F.max(tokens).alias("largest"),
-            F.min(tokens).alias("smallest"),
+            F.expr("sum(value) AS volume"),
+            F.expr("max(value) AS largest"),
+            F.expr("min(value) AS smallest"),
             F.expr("min(block_number) AS first_block"),
             F.expr("max(block_number) AS last_block"),
         )
@@ -81,7 +84,7 @@ def account_features(events: DataFrame, decimals: int = TOKEN_DECIMALS) -> DataF
     return (
         lookup(dealings, stage(reach), ["counterparty", "is_credit"])
         .groupBy("address")
-        .agg(F.expr("sum(change) AS balance"), *sides)
+        .agg(F.expr("sum(if(is_credit, volume, 0 - volume)) AS balance"), *sides)
         .selectExpr("*", *(f"{formula} AS {name}" for name, formula in _DERIVED_FEATURES.items()))
         .join(_acts(events), "address", "left")
     )

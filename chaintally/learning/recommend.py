@@ -58,7 +58,9 @@ def _circle_members(events: DataFrame, min_balance: int) -> DataFrame:
     )
     return stack(
         accounts.frame.selectExpr("*", f"explode(array(address, '{_EVERYONE}')) AS circle"),
-        lookup(dealings.select("address", "counterparty AS circle"), accounts, ["address"], "inner"),
+        lookup(
+            dealings.select("address", "counterparty AS circle"), accounts, ["address"], "inner"
+        ),
     )
 
 

@@ -14,7 +14,9 @@ from chaintally.operators.staging import stage
 TRAITS = ("tokens", "sent", "received", "idle_blocks")
 
 
-def segment_holders(events: DataFrame, segments: int = 8, decimals: int = TOKEN_DECIMALS) -> DataFrame:
+def segment_holders(
+    events: DataFrame, segments: int = 8, decimals: int = TOKEN_DECIMALS
+) -> DataFrame:
     """Each current holder's traits and its k-means ``segment``.
 
     The traits span many orders of magnitude, so their standardized logarithms are clustered.

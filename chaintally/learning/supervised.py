@@ -16,6 +16,8 @@ from chaintally.sources.logs import highest_block
 CLASSES = ("holder", "trader", "farmer", "deposit", "bot")
 # About a year of blocks.
 EXIT_HORIZON = 2_600_000
+MIN_PARTITIONS = 8
+EXAMPLES_PER_PARTITION = 200_000
 
 
 def classify_accounts(events: DataFrame, labels: DataFrame) -> DataFrame:
@@ -26,6 +28,7 @@ def classify_accounts(events: DataFrame, labels: DataFrame) -> DataFrame:
     classes = F.lit(list(CLASSES))
     known = (
         clean_labels(labels)
+        .where(~is_held_out(F.col("address")))
         .groupBy("address")
         .agg(F.expr("if(min(category) = max(category), min(category), NULL) AS category"))
         .where(F.col("category").isin(*CLASSES))
@@ -66,7 +69,9 @@ def predict_holder_exit(events: DataFrame, horizon: int = EXIT_HORIZON) -> DataF
         # A regression forest averages outcomes of 0 and 1, which is the chance itself.
         forest = RandomForestRegressor(numTrees=40, maxDepth=7, minInstancesPerNode=5, seed=SEED)
         scored = forest.fit(examples).transform(rows)
-    return scored.selectExpr("address", "held_out", "label = 1 AS exited", "prediction AS exit_score")
+    return scored.selectExpr(
+        "address", "held_out", "label = 1 AS exited", "prediction AS exit_score"
+    )
 
 
 def _split(accounts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
@@ -75,4 +80,8 @@ def _split(accounts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     marked = accounts.withColumn("held_out", is_held_out(F.col("address")))
     staged = stage(marked, examples=F.count_if(teaches))
     rows = staged.frame.select("address", "held_out", "label", feature_vector())
-    return rows, rows.where(teaches) if staged.measures["examples"] else None
+    if not staged.measures["examples"]:
+        return rows, None
+    # A forest samples by position, so the same examples give the same model only in one layout.
+    parts = max(MIN_PARTITIONS, staged.measures["examples"] // EXAMPLES_PER_PARTITION)
+    return rows, rows.where(teaches).repartition(parts, "address").sortWithinPartitions("address")

@@ -13,7 +13,7 @@ from chaintally.functions.amounts import DECIMAL, Precision
 from chaintally.functions.hex_text import ZERO_ADDRESS
 from chaintally.ledger.events import double_entries
 from chaintally.operators.periods import Periods
-from chaintally.operators.running import accumulate, total
+from chaintally.operators.running import accumulate_blocks, total
 
 NOT_ZERO_ADDRESS = f"address != '{ZERO_ADDRESS}'"
 
@@ -34,8 +34,7 @@ def balance_history(
 ) -> DataFrame:
     """``block_changes`` with the ``balance`` at the end of each of those blocks."""
     changes = block_changes(transfers, scope, precision)
-    balance = total("change", precision)
-    return accumulate(changes, ["address", *scope], ["block_number"], balance=balance)
+    return accumulate_blocks(changes, ["address", *scope], balance=total("change", precision))
 
 
 def current_balances(

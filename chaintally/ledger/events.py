@@ -111,7 +111,7 @@ def double_entries(transfer_rows: DataFrame, precision: Precision = DECIMAL) ->
 
 
 def account_entries(events: DataFrame) -> DataFrame:
-    """All that changes an ``address``: its balance (``change``), ``delegate`` or ``voting_power``."""
+    """A row for each new balance ``change``, ``delegate`` or ``voting_power`` of an address."""
     return stack(
         double_entries(transfers(events)),
         delegation_changes(events).withColumnRenamed("delegator", "address"),

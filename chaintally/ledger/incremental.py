@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.filesystem import scratch_scope
 from chaintally.ledger.balances import current_balances
 from chaintally.ledger.events import delegation_changes, power_changes, transfers
 from chaintally.ledger.voting import latest_delegations, latest_power
@@ -31,7 +32,7 @@ def merge_load(store: Store, load_id: str, events: DataFrame) -> bool:
     The load's id is committed with them, so a load that is delivered again changes nothing and
     returns False.
     """
-    with store.transaction() as transaction:
+    with scratch_scope(store.spark), store.transaction() as transaction:
         merged = transaction.marks.get(_MERGED_LOADS, [])
         if load_id in merged:
             return False

@@ -16,13 +16,15 @@ def clean_labels(labels: DataFrame) -> DataFrame:
 
 def labelled_as(labels: DataFrame, *categories: str) -> DataFrame:
     """The distinct addresses with any of the categories."""
-    return clean_labels(labels).where(F.col("category").isin(*categories)).select("address").distinct()
+    matching = clean_labels(labels).where(F.col("category").isin(*categories))
+    return matching.select("address").distinct()
 
 
 def services(labels: DataFrame) -> DataFrame:
     """Addresses that deal with everybody, so that a transfer with them shows no relationship."""
-    zero = literal_table(labels.sparkSession, [(ZERO_ADDRESS, "treasury")], "address string, category string")
-    return labelled_as(labels.select("address", "category").union(zero), *SERVICE_CATEGORIES)
+    labelled = clean_labels(labels).where(F.col("category").isin(*SERVICE_CATEGORIES))
+    zero = literal_table(labels.sparkSession, [(ZERO_ADDRESS,)], "address string")
+    return labelled.select("address").union(zero).distinct()
 
 
 def main_categories(labels: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from chaintally.filesystem import scratch_scope
 from chaintally.functions.amounts import WIDE, Precision, largest_text_first, text_at_least
 from chaintally.ledger import balances, voting
 from chaintally.ledger.events import delegation_changes, power_changes, transfers
@@ -33,7 +34,13 @@ UNIQUE_KEYS = {
     "current_delegations": ("delegator",),
 }
 
-_POWER_COLUMNS = ("delegate_address", "voting_power", "block_number", "block_timestamp", "log_index")
+_POWER_COLUMNS = (
+    "delegate_address",
+    "voting_power",
+    "block_number",
+    "block_timestamp",
+    "log_index",
+)
 
 
 class DuplicateKey(ValueError):
@@ -66,7 +73,9 @@ def last_balances(history: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def top_holders(current: DataFrame, scope: Sequence[str] = (), limit: int = TOP_HOLDERS) -> DataFrame:
+def top_holders(
+    current: DataFrame, scope: Sequence[str] = (), limit: int = TOP_HOLDERS
+) -> DataFrame:
     """The largest positive balances of ``current_token_balances``, ranked, ties by address."""
     positive = current.selectExpr(
         *scope, "address", "current_balance AS balance", "latest_block_number AS block_number"
@@ -74,7 +83,9 @@ def top_holders(current: DataFrame, scope: Sequence[str] = (), limit: int = TOP_
     return top_ranked(positive, [*largest_text_first("balance"), "address"], limit, "rank", scope)
 
 
-def delegate_power(events: DataFrame, refreshed_at: datetime, scope: Sequence[str] = ()) -> DataFrame:
+def delegate_power(
+    events: DataFrame, refreshed_at: datetime, scope: Sequence[str] = ()
+) -> DataFrame:
     """Every change of every delegate's power. Of rows stored at one position, the newest stays."""
     changes = power_changes(events, as_text=True).select(*scope, *_POWER_COLUMNS, "id")
     history = last_per_key(changes, [*UNIQUE_KEYS["delegate_power"], *scope], ["id"])
@@ -86,7 +97,9 @@ def current_delegate_power(history: DataFrame, scope: Sequence[str] = ()) -> Dat
     return last_per_key(history, ["delegate_address", *scope], ["block_number", "log_index"])
 
 
-def current_delegations(events: DataFrame, current: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def current_delegations(
+    events: DataFrame, current: DataFrame, scope: Sequence[str] = ()
+) -> DataFrame:
     """Each delegator's last delegation with its balance in ``current_token_balances``, else 0."""
     return (
         voting.latest_delegations(delegation_changes(events), scope)
@@ -107,7 +120,7 @@ def scope_of(snapshot: Snapshot) -> tuple[str, ...]:
 
 
 def write_view(transaction: Transaction, name: str, rows: DataFrame) -> DataFrame:
-    """Replace one view, sorted, and return it as written. Raises ``DuplicateKey`` on a repeated key.
+    """Replace one view, sorted, and return it as written. A repeated key raises ``DuplicateKey``.
 
     The sort brings equal keys together, so checking them takes no shuffle or pass of its own.
     """
@@ -146,7 +159,9 @@ def write_views(
 
     def balance_views() -> None:
         history = token_balances(events, precision, scope)
-        run_together(spark, lambda: write("token_balances", history), lambda: current_views(history))
+        run_together(
+            spark, lambda: write("token_balances", history), lambda: current_views(history)
+        )
 
     def power_views() -> None:
         history = write("delegate_power", delegate_power(events, refreshed_at, scope))
@@ -165,7 +180,7 @@ def refresh_views(
 
     Readers see six old views or six new ones, and a failure leaves the old ones in place.
     """
-    with store.transaction() as transaction:
+    with scratch_scope(store.spark), store.transaction() as transaction:
         source = read_events(transaction) if events is None else events
         write_views(transaction, source, precision, refreshed_at or datetime.now(UTC))
     return store.snapshot()

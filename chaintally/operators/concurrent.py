@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,6 +14,7 @@ def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list:
 
     Returns their results in order. A failure is raised only after all of them have ended.
     """
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inherit(job)) for job in jobs]
     return [future.result() for future in futures]

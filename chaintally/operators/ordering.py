@@ -1,11 +1,12 @@
 """Ranks and row numbers over whole tables, without a window that holds every row."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.operators.running import Running, accumulate, overall, position, total
+from chaintally.operators.running import SLICE_WIDTH, Running, accumulate, overall, position, total
 from chaintally.operators.staging import stage
 
 Order = Sequence[str | Column]
@@ -14,14 +15,14 @@ Order = Sequence[str | Column]
 def accumulate_sorted(
     frame: DataFrame, keys: Sequence[str], order: Order, **columns: Running
 ) -> DataFrame:
-    """``accumulate`` along any order, such as by amount, with Spark's sorted ranges as slices.
+    """``accumulate`` along any order, such as by amount, where fixed cut points could be skewed.
 
-    Range boundaries come from a sample, so they adapt to skew. The ranges are staged because a
-    second evaluation could draw other boundaries.
+    The rows are sorted, numbered and cut into slices of equal size. The numbers are staged, since
+    a second evaluation could sample other range boundaries.
     """
-    ranges = frame.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id())
-    staged = stage(ranges).frame
-    return accumulate(staged, keys, order, slices=F.col("_range"), **columns).drop("_range")
+    marked = stage(with_rising_id(frame, [*keys, *order], "_mark"))
+    slices = F.expr(f"_mark div {max(SLICE_WIDTH, math.isqrt(marked.rows))}")
+    return accumulate(marked.frame, keys, ["_mark"], slices=slices, **columns).drop("_mark")
 
 
 def rank_by_amount(
@@ -82,5 +83,7 @@ def top_ranked(
     """
     if not within:
         frame = frame.orderBy(*order).limit(limit)
-    ranked = frame.withColumn(name, F.row_number().over(Window.partitionBy(*within).orderBy(*order)))
+    ranked = frame.withColumn(
+        name, F.row_number().over(Window.partitionBy(*within).orderBy(*order))
+    )
     return ranked.where(F.col(name) <= limit).withColumn(name, F.col(name).cast("long"))

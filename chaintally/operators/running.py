@@ -17,6 +17,8 @@ from chaintally.functions.amounts import DECIMAL, Precision
 
 # About three hours of blocks. A block holds a bounded number of logs, and so does a slice.
 SLICE_WIDTH = 1_000
+# Where a key has one row per block, a slice can be this wide and still small.
+BLOCK_SLICE_WIDTH = 50_000
 
 
 class Reach(Enum):
@@ -131,6 +133,12 @@ def accumulate(
     return rows.join(carries.hint("merge"), group, "left").select(*kept, *results)
 
 
+def accumulate_blocks(frame: DataFrame, keys: Sequence[str], **columns: Running) -> DataFrame:
+    """``accumulate`` for rows that were already reduced to one per key and block."""
+    slices = F.expr(f"block_number div {BLOCK_SLICE_WIDTH}")
+    return accumulate(frame, keys, ["block_number"], slices=slices, **columns)
+
+
 def accumulate_backwards(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], **columns: Running
 ) -> DataFrame:

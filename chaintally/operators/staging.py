@@ -11,7 +11,7 @@ from chaintally.filesystem import NO_SUCCESS_MARKER, scratch_folder
 
 @dataclass(frozen=True)
 class Staged:
-    """Rows that are cheap to read again, at most ``rows`` of them, and what was measured on them."""
+    """Rows that are cheap to read again, a bound on their number, and what was measured."""
 
     frame: DataFrame
     rows: int
@@ -21,7 +21,9 @@ class Staged:
         return Staged(self.frame.selectExpr(*expressions), self.rows)
 
     def renamed(self, **new_names: str) -> "Staged":
-        return self.select(*(f"{name} AS {new_names.get(name, name)}" for name in self.frame.columns))
+        return self.select(
+            *(f"{name} AS {new_names.get(name, name)}" for name in self.frame.columns)
+        )
 
 
 def stage(frame: DataFrame, **measures: Column) -> Staged:

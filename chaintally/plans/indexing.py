@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.functions.amounts import amounts_as_text
+from chaintally.functions.amounts import DECIMAL, Precision, amounts_as_text
 from chaintally.ingest import block_times, load, maintenance
 from chaintally.ingest.indexer import index_token, index_tokens
 from chaintally.ledger.views import account_overview
@@ -18,21 +18,32 @@ _KEY = ("event_type", "transaction_hash", "log_index")
 
 
 def index_first_run(
-    spark: SparkSession, data_dir: str, target: str | None = None, contract: str = defaults.NEW_TOKEN
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    contract: str = defaults.NEW_TOKEN,
+    precision: Precision = DECIMAL,
 ) -> DataFrame:
     """Index one listed token from nothing, and show every account in the published views."""
-    token, store = defaults.listed_token(spark, data_dir, contract), defaults.store_at(spark, target)
-    index_token(token.contract, token.start_block, defaults.export_source(spark, data_dir), store)
+    token = defaults.listed_token(spark, data_dir, contract)
+    store = defaults.store_at(spark, target)
+    source = defaults.export_source(spark, data_dir)
+    index_token(token.contract, token.start_block, source, store, precision=precision)
     return account_overview(store.snapshot(), with_history_rows=True)
 
 
 def index_incremental_run(
-    spark: SparkSession, data_dir: str, target: str | None = None, contract: str = defaults.STORED_TOKEN
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    contract: str = defaults.STORED_TOKEN,
+    precision: Precision = DECIMAL,
 ) -> DataFrame:
     """Bring the stored token's index up to the head, and show every account in its views."""
     token = defaults.listed_token(spark, data_dir, contract)
     store = defaults.writable_events(spark, data_dir, target)
-    index_token(token.contract, token.start_block, defaults.export_source(spark, data_dir), store)
+    source = defaults.export_source(spark, data_dir)
+    index_token(token.contract, token.start_block, source, store, precision=precision)
     return account_overview(store.snapshot())
 
 
@@ -88,12 +99,15 @@ def repair_reorganized_blocks(
     store = defaults.writable_events(spark, data_dir, target)
     before = read_events(store.snapshot())
     headers = read_table(spark, data_dir, "block_headers")
-    abandoned = maintenance.repair_reorganized_blocks(store, headers)
+    abandoned = maintenance.repair_reorganized_blocks(store, headers, DECIMAL)
     return amounts_as_text(maintenance.reorganization_effects(before, abandoned))
 
 
 def recover_missed_logs(
-    spark: SparkSession, data_dir: str, target: str | None = None, contract: str = defaults.STORED_TOKEN
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    contract: str = defaults.STORED_TOKEN,
 ) -> DataFrame:
     """Load and list the logs below the resume points that the event table lacks."""
     store = defaults.writable_events(spark, data_dir, target)

@@ -1,10 +1,13 @@
 """The single steps of indexing, for following a run and for finding out what went wrong."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.abi import TOKEN_EVENTS
 from chaintally.analytics import tokens
 from chaintally.ingest import block_times, decode, load, progress, validate
+from chaintally.operators.concurrent import run_together
 from chaintally.operators.keyed import stack
 from chaintally.plans import defaults
 from chaintally.sources.logs import header_times, highest_block, select_logs, token_ranges
@@ -52,10 +55,15 @@ def rejected_logs(spark: SparkSession, data_dir: str, target: str | None = None)
     )
 
 
-def validate_events(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Each decoded log in the event table's spelling, with the reason if it would be rejected."""
+def validate_events(
+    spark: SparkSession, data_dir: str, target: str | None = None, strict: bool = False
+) -> DataFrame:
+    """Sort decoded logs into a valid and a rejected table, and list all with their reason."""
     valid, rejected = validate.validate_events(read_table(spark, data_dir, "decoded_logs"), strict)
-    return stack(valid, rejected).select(
+    outputs = {"valid_arrivals": valid, "rejected_arrivals": rejected}
+    with defaults.store_at(spark, target).transaction() as transaction:
+        run_together(spark, *(partial(transaction.replace, *output) for output in outputs.items()))
+    return stack(*map(transaction.read, outputs)).select(
         "arrival_id", "event_type", "transaction_hash", "address", "block_hash", "reason"
     )
 

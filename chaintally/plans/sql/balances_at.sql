@@ -3,4 +3,5 @@ SELECT probe_id,
           coalesce(balance, 0)::VARCHAR, NULL) AS balance,
        h.block_number AS as_of_block
 FROM account_probes p
-ASOF LEFT JOIN balance_history h ON h.address = lower(p.address) AND p.block_number >= h.block_number
+ASOF LEFT JOIN balance_history h
+  ON h.address = lower(p.address) AND p.block_number >= h.block_number

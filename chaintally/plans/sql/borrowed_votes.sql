@@ -1,7 +1,8 @@
 WITH around AS (
     SELECT snapshot_id, delegate_address,
-           coalesce(arg_max(power, place) FILTER (p.block_number <= s.block_number - 50400), 0) AS a,
-           coalesce(arg_max(power, place) FILTER (p.block_number <= s.block_number), 0) AS b,
+           coalesce(arg_max(power, place) FILTER (s.block_number - p.block_number >= 50400), 0)
+               AS a,
+           coalesce(arg_max(power, place) FILTER (s.block_number >= p.block_number), 0) AS b,
            arg_max(power, place) AS c
     FROM vote_snapshots s JOIN power_changes p ON p.block_number <= s.block_number + 50400
     GROUP BY ALL

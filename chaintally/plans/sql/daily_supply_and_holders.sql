@@ -1,6 +1,6 @@
 WITH held AS (
-    SELECT day, -sum(balance) FILTER (address = rpad('0x', 42, '0')) AS supply,
-           count(*) FILTER (balance > 0 AND address <> rpad('0x', 42, '0')) AS accounts
+    SELECT day, -sum(balance) FILTER (address = $zero_address) AS supply,
+           count(*) FILTER (balance > 0 AND address <> $zero_address) AS accounts
     FROM closing_days JOIN balance_history
       ON block_number <= closing_block AND closing_block < coalesce(next_block, 1e18::BIGINT)
     GROUP BY day

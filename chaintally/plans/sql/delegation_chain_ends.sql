@@ -1,5 +1,5 @@
 WITH RECURSIVE onward AS (
-    SELECT delegator, delegate FROM delegations WHERE delegate NOT IN (delegator, rpad('0x', 42, '0'))
+    SELECT delegator, delegate FROM delegations WHERE delegate NOT IN (delegator, $zero_address)
 ), chains(address, end_address, hops) AS (
     SELECT DISTINCT account, account, 0::BIGINT
     FROM delegations, unnest([delegator, delegate]) AS named(account)

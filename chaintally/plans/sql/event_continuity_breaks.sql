@@ -4,6 +4,6 @@ FROM power_changes WINDOW history AS (PARTITION BY delegate_address ORDER BY pla
 QUALIFY stated <> expected
 UNION ALL
 SELECT id, event_type, delegator, lag(id) OVER choices, prior_delegate AS stated,
-       lag(delegate, 1, rpad('0x', 42, '0')) OVER choices AS expected
+       lag(delegate, 1, $zero_address) OVER choices AS expected
 FROM delegation_changes WINDOW choices AS (PARTITION BY delegator ORDER BY place)
 QUALIFY stated <> expected

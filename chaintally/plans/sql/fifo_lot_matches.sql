@@ -1,7 +1,7 @@
 WITH lots AS (
     SELECT *, sum(abs(change)) OVER (PARTITION BY address, side ORDER BY place) AS high,
            high - abs(change) AS low
-    FROM entries WHERE change <> 0 AND address NOT IN (counterparty, rpad('0x', 42, '0'))
+    FROM entries WHERE change <> 0 AND address NOT IN (counterparty, $zero_address)
 )
 SELECT s.id AS sent_id, r.id AS received_id, s.address,
        (least(s.high, r.high) - greatest(s.low, r.low))::VARCHAR AS amount,

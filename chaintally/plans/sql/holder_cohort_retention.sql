@@ -1,7 +1,7 @@
 WITH holding AS (
     SELECT address, month, sum(change) AS balance, min(month) OVER (PARTITION BY address) AS cohort
     FROM closing_months JOIN entries ON block_number <= closing_block
-    WHERE address <> rpad('0x', 42, '0') GROUP BY address, month HAVING balance > 0
+    WHERE address <> $zero_address GROUP BY address, month HAVING balance > 0
 ), grid AS (
     SELECT cohort, month, cohort_size
     FROM (SELECT cohort, count(DISTINCT address) AS cohort_size FROM holding GROUP BY cohort)

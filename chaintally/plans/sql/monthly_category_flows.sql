@@ -2,8 +2,8 @@ WITH categories AS (
     SELECT lower(address) AS address, min(category) AS category FROM account_labels GROUP BY ALL
 )
 SELECT date_trunc('month', day)::DATE AS month,
-       if(sender = rpad('0x', 42, '0'), 'zero', coalesce(s.category, 'unlabelled')) AS from_category,
-       if(receiver = rpad('0x', 42, '0'), 'zero', coalesce(r.category, 'unlabelled')) AS to_category,
+       if(sender = $zero_address, 'zero', coalesce(s.category, 'unlabelled')) AS from_category,
+       if(receiver = $zero_address, 'zero', coalesce(r.category, 'unlabelled')) AS to_category,
        count(*) AS transfers, sum(value)::VARCHAR AS volume, count(DISTINCT sender) AS senders
 FROM timed_transfers
 LEFT JOIN categories s ON s.address = sender LEFT JOIN categories r ON r.address = receiver

@@ -1,10 +1,10 @@
 WITH held AS (
     SELECT month, closing_block, address, sum(change) AS balance
     FROM closing_months JOIN entries ON block_number <= closing_block
-    WHERE address <> rpad('0x', 42, '0') GROUP BY ALL HAVING balance > 0
+    WHERE address <> $zero_address GROUP BY ALL HAVING balance > 0
 ), chosen AS (
     SELECT month, address, balance,
-           nullif(arg_max(delegate, place), rpad('0x', 42, '0')) AS choice
+           nullif(arg_max(delegate, place), $zero_address) AS choice
     FROM held LEFT JOIN delegation_changes ON delegator = address AND block_number <= closing_block
     GROUP BY ALL
 )

@@ -1,4 +1,4 @@
 SELECT address, min(h.block_number) AS first_negative_block, count(*) AS negative_blocks,
        min(h.balance)::VARCHAR AS lowest_balance, min(b.balance)::VARCHAR AS current_balance
 FROM balance_history h JOIN balances b USING (address)
-WHERE h.balance < 0 AND address <> rpad('0x', 42, '0') GROUP BY address
+WHERE h.balance < 0 AND address <> $zero_address GROUP BY address

@@ -12,5 +12,5 @@ SELECT delegate AS delegate_address, block_number,
        (sum(sum(shift)) OVER (PARTITION BY delegate ORDER BY block_number))::VARCHAR
            AS derived_power,
        sum(shift)::VARCHAR AS power_change
-FROM shifts WHERE delegate <> rpad('0x', 42, '0') AND block_number IS NOT NULL
+FROM shifts WHERE delegate <> $zero_address AND block_number IS NOT NULL
 GROUP BY delegate, block_number HAVING sum(shift) <> 0

@@ -13,6 +13,7 @@ WITH added AS (
     FROM added
 )
 SELECT e.* REPLACE (coalesce(
-    if(bool_or(e.block_timestamp IS NULL) OVER (PARTITION BY block_number), h.block_timestamp, NULL),
+    if(bool_or(e.block_timestamp IS NULL) OVER (PARTITION BY block_number),
+       h.block_timestamp, NULL),
     e.block_timestamp) AS block_timestamp)
 FROM loaded e LEFT JOIN block_headers h USING (block_number)

@@ -1 +1 @@
-SELECT * FROM balances WHERE balance > 0 AND address <> rpad('0x', 42, '0')
+SELECT * FROM balances WHERE balance > 0 AND address <> $zero_address

@@ -1,3 +1,3 @@
 SELECT lower(address) AS address FROM account_labels
 WHERE category IN ('exchange', 'pool', 'treasury')
-UNION SELECT rpad('0x', 42, '0')
+UNION SELECT $zero_address

@@ -5,7 +5,7 @@ WITH ranked AS (
     WINDOW ranking AS (PARTITION BY snapshot_id ORDER BY votes DESC, delegate_address)
 ), supplies AS (
     SELECT snapshot_id, -balance AS supply FROM snapshot_balances
-    WHERE address = rpad('0x', 42, '0') AND balance < 0
+    WHERE address = $zero_address AND balance < 0
 )
 SELECT snapshot_id, count(votes) AS delegates, coalesce(sum(votes), 0)::VARCHAR AS total_power,
        coalesce(sum(votes), 0) / min(supply) AS delegated_share,

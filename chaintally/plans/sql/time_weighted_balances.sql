@@ -4,7 +4,8 @@ WITH stretches AS (
     FROM balance_history,
          (SELECT min(block_number) AS low, max(block_number) AS high FROM vote_snapshots)
 )
-SELECT address, sum(blocks)::BIGINT AS blocks_held, sum(balance * blocks)::VARCHAR AS balance_blocks,
+SELECT address, sum(blocks)::BIGINT AS blocks_held,
+       sum(balance * blocks)::VARCHAR AS balance_blocks,
        (sum(balance * blocks) // length)::VARCHAR AS average_balance
-FROM stretches WHERE balance > 0 AND blocks > 0 AND length > 0 AND address <> rpad('0x', 42, '0')
+FROM stretches WHERE balance > 0 AND blocks > 0 AND length > 0 AND address <> $zero_address
 GROUP BY address, length

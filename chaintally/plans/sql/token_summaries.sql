@@ -1,9 +1,9 @@
 WITH totals AS (
     SELECT contract, count(*) // 2 AS transfers, min(block_number) AS first_block,
            max(block_number) AS last_block,
-           count(DISTINCT address) FILTER (balance > 0::BIGNUM AND address <> rpad('0x', 42, '0'))
+           count(DISTINCT address) FILTER (balance > 0::BIGNUM AND address <> $zero_address)
                AS holders,
-           coalesce((sum(change) FILTER (address <> rpad('0x', 42, '0')))::VARCHAR, '0') AS issued
+           coalesce((sum(change) FILTER (address <> $zero_address))::VARCHAR, '0') AS issued
     FROM (SELECT *, sum(change) OVER (PARTITION BY contract, address) AS balance FROM wide_entries)
     GROUP BY contract
 ), padded AS (

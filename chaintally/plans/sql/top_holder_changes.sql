@@ -1,5 +1,6 @@
 WITH steps AS (
-    SELECT snapshot_id AS later, lag(snapshot_id) OVER (ORDER BY block_number, snapshot_id) AS earlier
+    SELECT snapshot_id AS later,
+           lag(snapshot_id) OVER (ORDER BY block_number, snapshot_id) AS earlier
     FROM vote_snapshots QUALIFY earlier IS NOT NULL
 ), placed AS (
     SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY balance DESC, address) AS place

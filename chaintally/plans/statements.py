@@ -7,6 +7,8 @@ Relations that several of them use are defined once, in ``sql/shared/``.
 import re
 from pathlib import Path
 
+from chaintally.functions.hex_text import ZERO_ADDRESS
+
 _FOLDER = Path(__file__).parent / "sql"
 
 
@@ -21,7 +23,7 @@ def statement(name: str) -> str:
 
 
 def complete(select: str) -> str:
-    """Put in front of a query the shared relations that it reads, directly or not.
+    """Put in front of a query the shared relations that it reads, and fill in ``$zero_address``.
 
     They read their events from ``chain_events``, or from the relation that the query names in a
     comment such as ``-- events: caught_up_events``.
@@ -38,7 +40,7 @@ def complete(select: str) -> str:
                 needed[name] = shared[name]
 
     gather(select)
-    if not needed:
-        return select
-    relations = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in needed.items())
-    return f"WITH {relations}\nSELECT * FROM (\n{select})"
+    if needed:
+        relations = ",\n".join(f"{name} AS MATERIALIZED (\n{sql})" for name, sql in needed.items())
+        select = f"WITH {relations}\nSELECT * FROM (\n{select})"
+    return select.replace("$zero_address", f"'{ZERO_ADDRESS}'")

@@ -56,7 +56,9 @@ def stream_current_delegations(
     return _maintain(spark, data_dir, target, state.current_delegations, key="delegator")
 
 
-def stream_hourly_volume(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_hourly_volume(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Keep hourly transfer counts and volume up to date, corrected when late events arrive."""
     return _maintain(spark, data_dir, target, state.hourly_volume, key="hour_start")
 

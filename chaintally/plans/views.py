@@ -11,10 +11,12 @@ from chaintally.plans.defaults import REFRESH_TIME, store_at, stored_events
 from chaintally.sources.tables import read_table
 
 
-def refresh_views(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_views(
+    spark: SparkSession, data_dir: str, target: str | None = None, precision: Precision = DECIMAL
+) -> DataFrame:
     """Publish all six views as one unit, and return all their rows labelled by view."""
-    published = views.refresh_views(store_at(spark, target), events=stored_events(spark, data_dir))
-    return views.all_view_rows(published)
+    store, events = store_at(spark, target), stored_events(spark, data_dir)
+    return views.all_view_rows(views.refresh_views(store, precision, events=events))
 
 
 def token_balances(
@@ -33,13 +35,20 @@ def current_token_balances(
     return _write_alone("current_token_balances", rows, target)
 
 
-def top_1000_holders(spark: SparkSession, data_dir: str, precision: Precision = DECIMAL) -> DataFrame:
+def top_1000_holders(
+    spark: SparkSession, data_dir: str, precision: Precision = DECIMAL
+) -> DataFrame:
     """The 1,000 accounts with the largest current balances, ranked."""
-    return views.top_holders(views.current_token_balances(stored_events(spark, data_dir), precision))
+    return views.top_holders(
+        views.current_token_balances(stored_events(spark, data_dir), precision)
+    )
 
 
 def delegate_power(
-    spark: SparkSession, data_dir: str, target: str | None = None, refreshed_at: datetime = REFRESH_TIME
+    spark: SparkSession,
+    data_dir: str,
+    target: str | None = None,
+    refreshed_at: datetime = REFRESH_TIME,
 ) -> DataFrame:
     """Write every change of every delegate's voting power, as the contract emitted it."""
     rows = views.delegate_power(stored_events(spark, data_dir), refreshed_at)

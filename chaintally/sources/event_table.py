@@ -21,7 +21,14 @@ MANY_TOKENS = "many tokens"
 
 _LAST_ID = "last_event_id"
 _SUBJECT = "subject"
-_LOAD_ORDER = ("block_number", "log_index", "block_hash", "transaction_hash", "event_type", "address")
+_LOAD_ORDER = (
+    "block_number",
+    "log_index",
+    "block_hash",
+    "transaction_hash",
+    "event_type",
+    "address",
+)
 
 
 def read_events(

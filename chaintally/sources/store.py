@@ -61,7 +61,8 @@ class Store:
         """Write rows that no reader sees yet. Returns their paths within the table's folder."""
         batch = f"{_BATCH}b{uuid4().hex}"
         folder = f"{self.root}/{table}/{batch}"
-        frame.write.options(**filesystem.NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(folder)
+        writer = frame.write.options(**filesystem.NO_SUCCESS_MARKER)
+        writer.partitionBy(*partition_by).parquet(folder)
         written = self.spark.read.schema(frame.schema).parquet(folder).inputFiles()
         return sorted(path[path.rindex(batch) :] for path in written)
 
@@ -69,6 +70,17 @@ class Store:
         """Raises ``FileExistsError`` if another job committed this version first."""
         filesystem.create_text(self.spark, self.manifest_path(version), manifest)
 
+    def superseded_files(self, keep_versions: int = 1) -> list[str]:
+        """The files that only versions before the last few name. The store never deletes any."""
+        latest, older, kept = self._latest_version(), set(), set()
+        for version in range(1, latest + 1):
+            snapshot = Snapshot(self, version)
+            paths = (
+                f"{self.root}/{name}/{file}" for name in snapshot for file in snapshot.files(name)
+            )
+            (kept if version > latest - keep_versions else older).update(paths)
+        return sorted(older - kept)
+
     def manifest_path(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
@@ -98,6 +110,9 @@ class Snapshot:
     def __contains__(self, table: str) -> bool:
         return table in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(self._tables)
+
     def files(self, table: str) -> list[str]:
         return self._tables[table].files if table in self else []
 

@@ -18,9 +18,9 @@ def power_alerts(events: DataFrame, min_change: int = 1_000 * 10**TOKEN_DECIMALS
         power_changes(events)
         .where((swing >= Decimal(min_change)) & (swing * 2 >= F.col("previous_power")))
         .withColumn("transaction_hash", normal_hash(F.col("transaction_hash")))
-        .select("transaction_hash", "log_index", "delegate_address", "previous_power", "voting_power")
     )
-    return amounts_as_text(alerts).dropDuplicates()
+    key = ["transaction_hash", "log_index", "delegate_address", "previous_power", "voting_power"]
+    return amounts_as_text(alerts.select(*key)).dropDuplicates()
 
 
 def receive_then_delegate(events: DataFrame, max_seconds: int = SECONDS_PER_DAY) -> DataFrame:
@@ -47,7 +47,11 @@ def receive_then_delegate(events: DataFrame, max_seconds: int = SECONDS_PER_DAY)
         delegation_changes(timed)
         .withColumn("bucket", F.explode(F.array(bucket - max_seconds, bucket)))
         .selectExpr(
-            "delegator", "bucket", "id AS delegation_id", "delegate", "block_timestamp AS delegated_at"
+            "delegator",
+            "bucket",
+            "id AS delegation_id",
+            "delegate",
+            "block_timestamp AS delegated_at",
         )
     )
     return (

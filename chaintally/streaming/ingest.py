@@ -67,7 +67,9 @@ def _displace_stored(transaction: Transaction, offered: DataFrame) -> Staged:
     if not (candidates.rows and has_events(transaction)):
         return candidates
     priority = F.struct(*LOG_PRIORITY)
-    rivals = stored_matches(transaction, candidates, key).select(*key, "id", priority.alias("rival"))
+    rivals = stored_matches(transaction, candidates, key).select(
+        *key, "id", priority.alias("rival")
+    )
     better = candidates.frame.join(rivals, key, "left").where(
         F.isnull("id") | (priority < F.col("rival"))
     )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from chaintally.filesystem import scratch_scope
 from chaintally.sources.store import Store, Transaction
 
 
@@ -25,7 +26,7 @@ def write_batches(
     mark = f"last_batch_of_{name}"
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
-        with store.transaction() as transaction:
+        with scratch_scope(store.spark), store.transaction() as transaction:
             if batch_id > transaction.marks.get(mark, -1):
                 apply(transaction, batch)
                 transaction.marks[mark] = batch_id

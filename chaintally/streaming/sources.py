@@ -1,5 +1,7 @@
 """Reading Parquet files as a stream: a folder that keeps growing, or a finished table."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,8 @@ def follow_folder(
     By default Spark skips a file dated a week before the newest, such as one copied in late.
     """
     options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(schema).options(**options, recursiveFileLookup=True).parquet(folder)
+    reader = spark.readStream.schema(schema).options(**options)
+    return reader.parquet(folder, recursiveFileLookup=True)
 
 
 def replay_table(
@@ -31,12 +34,14 @@ def replay_table(
     def file_count(folder: str) -> int:
         return len(spark.read.schema(schema).parquet(folder).inputFiles())
 
-    if filesystem.exists(spark, f"{spool}/_SUCCESS"):
-        path = spool
-    elif file_count(path) < batches:
+    ready = f"{spool}/ready"
+    if not filesystem.exists(spark, ready) and file_count(path) < batches:
+        attempt = uuid4().hex
         part = F.pmod(F.xxhash64("block_number", "log_index"), F.lit(batches))
         dealt = spark.read.schema(schema).parquet(path).withColumn("part", part)
-        dealt.write.mode("append").partitionBy("part").parquet(spool)
-        path = spool
+        dealt.write.partitionBy("part").parquet(f"{spool}/{attempt}")
+        filesystem.create_text(spark, ready, attempt)
+    if filesystem.exists(spark, ready):
+        path = f"{spool}/{filesystem.read_text(spark, ready)}"
     files_per_batch = min(max(file_count(path) // batches, 1), MAX_FILES_PER_BATCH)
     return follow_folder(spark, path, schema, files_per_batch)

@@ -72,7 +72,9 @@ def node_format(log: Mapping) -> dict:
 
 def table(spark: SparkSession, schema: str, records: Iterable[Mapping]) -> DataFrame:
     names = StructType.fromDDL(schema).names
-    return literal_table(spark, [[record.get(name) for name in names] for record in records], schema)
+    return literal_table(
+        spark, [[record.get(name) for name in names] for record in records], schema
+    )
 
 
 def events_table(spark: SparkSession, entries: Iterable[Sequence]) -> DataFrame:

@@ -106,13 +106,15 @@ def test_one_object_agrees_with_a_strict_parser(spark):
             return False
 
     # Deliberately corrupted JSON, made up for this test.
-    sound = '{"to": "0xab", "value": 12, "seal": [1.5e3, {"a": null}], "b": "\\u00e9\\n", "c": true}'
+    sound = '{"to": "0xa", "n": 12, "seal": [1.5e3, {"a": null}], "b": "\\u00e9\\n", "c": true}'
     texts = [sound, "", "{}", " {}\n", "{}{}", "{},{}", "{}]", '{},{"seal":""}]', "[{}]", "null"]
     texts += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":1,"a":2}', "{} // note", "\f{}"]
     draw = random.Random(2)
     for _ in range(3000):
         at = draw.randrange(len(sound) + 1)
-        texts.append(sound[:at] + draw.choice(['', *'{}[]",:\\0-+.e \t']) + sound[at + draw.randrange(3) :])
+        texts.append(
+            sound[:at] + draw.choice(['', *'{}[]",:\\0-+.e \t']) + sound[at + draw.randrange(3) :]
+        )
     assert apply(spark, json_text.is_one_object, texts) == [is_object(text) for text in texts]
 
 
@@ -122,6 +124,8 @@ def test_a_minus_zero_is_not_read_as_zero(spark):
 
 
 def test_entries_keep_their_text_as_written(spark):
-    [entries] = apply(spark, json_text.marked_entries, ['{"a":1.50,"b":1e3,"c":"[1]","d":[1],"e":null}'])
+    [entries] = apply(
+        spark, json_text.marked_entries, ['{"a":1.50,"b":1e3,"c":"[1]","d":[1],"e":null}']
+    )
     assert [entries[f"={key}"] for key in "abce"] == ["=1.50", "=1e3", "=[1]", None]
     assert not entries["=d"].startswith("=")

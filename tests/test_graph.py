@@ -20,7 +20,7 @@ from chaintally.plans.defaults import stored_events
 from tests.support import address, duck_rows, events_table
 
 PAYMENTS = """SELECT sender, receiver, value::DOUBLE FROM payments
-              WHERE rpad('0x', 42, '0') NOT IN (sender, receiver)"""
+              WHERE $zero_address NOT IN (sender, receiver)"""
 
 
 def groups(pairs) -> set[frozenset]:
@@ -64,7 +64,9 @@ def test_components_of_a_long_path_and_a_star(spark):
     path, star, alone = nodes[:2_000], nodes[2_000:-1], nodes[-1:]
     edges = [*itertools.pairwise(path), *((leaf, star[0]) for leaf in star[1:])]
     labelled = weak_components(stage(spark.range(3_000).toDF("node")), staged_edges(spark, edges))
-    assert groups(labelled.frame.select("node", "label").collect()) == set(map(frozenset, [path, star, alone]))
+    assert groups(labelled.frame.select("node", "label").collect()) == set(
+        map(frozenset, [path, star, alone])
+    )
 
 
 @pytest.mark.parametrize("task_edges", [100_000, 8], ids=["inside_tasks", "by_labelling"])
@@ -106,7 +108,10 @@ def test_planted_communities_are_found(spark):
     pairs = [pair for circle in circles for pair in itertools.permutations(circle, 2)]
     pairs += [(left[0], right[1]) for left, right in itertools.pairwise(circles)]
     odd = [(address(0), circle[0], 5) for circle in circles] + [(address(98), address(99), 0)]
-    moves = [(*pair, 1) for pair in pairs] + odd + [(address(97), address(97), 1), (None, address(1), 1)]
+    moves = [(*pair, 1) for pair in pairs] + odd + [
+        (address(97), address(97), 1),
+        (None, address(1), 1),
+    ]
     events = events_table(spark, [(1, n, TRANSFER, *move) for n, move in enumerate(moves)])
     found = transfer_communities(events).select("address", "community").collect()
     assert groups(found) == set(map(frozenset, circles))

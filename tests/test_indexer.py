@@ -27,10 +27,15 @@ def run(store: Store, logs: list[dict], blocks) -> IndexReport:
 
 
 def test_split_and_repeated_runs_equal_one_run(store):
-    ignored = [log_row(99, 0, TRANSFER, A, B, 1), log_row(101, 8, TRANSFER, A, B, 1, address=NEW_TOKEN)]
+    ignored = [
+        log_row(99, 0, TRANSFER, A, B, 1),
+        log_row(101, 8, TRANSFER, A, B, 1, address=NEW_TOKEN),
+    ]
     logs = [*LOGS, LOGS[0], *ignored, log_row(104, 9, TRANSFER, A, B, 1, data="0x")]
 
-    assert run(store, logs, [100, 102]) == IndexReport(102, LoadReport(14, 13), BackfillReport(2, 1))
+    assert run(store, logs, [100, 102]) == IndexReport(
+        102, LoadReport(14, 13), BackfillReport(2, 1)
+    )
     assert rows(store.snapshot().read(FAILED_BLOCKS)) == [(101, "no_header")]
     assert run(store, logs, range(105)) == IndexReport(104, LoadReport(4, 4), BackfillReport(3, 0))
     assert run(store, logs, range(105)) == IndexReport(104, LoadReport(0, 0), BackfillReport(0, 0))
@@ -46,7 +51,9 @@ def test_split_and_repeated_runs_equal_one_run(store):
         index_token(NEW_TOKEN, 0, ExportSource(None, read_events(final)), store)
 
 
-@pytest.mark.parametrize(("stop_after", "events_kept"), [(EVENTS, False), ("top_1000_holders", True)])
+@pytest.mark.parametrize(
+    ("stop_after", "events_kept"), [(EVENTS, False), ("top_1000_holders", True)]
+)
 def test_a_stopped_run_is_simply_started_again(store, stop_after, events_kept):
     class Stopping(Store):
         def write_files(self, table, frame, partition_by):

@@ -57,7 +57,8 @@ def test_decoded_logs_load_once(spark, untidy_dir, untidy_store):
         untidy_dir,
         """SELECT event_type, transaction_hash, log_index, args, transaction_index, address,
                   block_hash, block_number, NULL
-           FROM judged_arrivals ANTI JOIN stored_keys USING (event_type, transaction_hash, log_index)
+           FROM judged_arrivals
+           ANTI JOIN stored_keys USING (event_type, transaction_hash, log_index)
            WHERE reason IS NULL QUALIFY arrival_id = min(arrival_id) OVER (
                PARTITION BY event_type, transaction_hash, log_index)""",
     )
@@ -81,9 +82,11 @@ def test_a_strict_load_fails_before_it_writes(spark, untidy_dir, store):
 
 def test_the_table_grows_by_the_committed_batches_only(spark, untidy_dir, untidy_store):
     before = read_events(untidy_store.snapshot()).count()
-    report = load.load_batches(read_table(spark, untidy_dir, "decoded_logs"), untidy_store).collect()
+    offered = read_table(spark, untidy_dir, "decoded_logs")
+    report = load.load_batches(offered, untidy_store).collect()
+    grown = read_events(untidy_store.snapshot()).count() - before
     assert {row.inserted for row in report if not row.committed} == {0}
-    assert read_events(untidy_store.snapshot()).count() - before == sum(r.inserted for r in report) > 0
+    assert grown == sum(row.inserted for row in report) > 0
 
 
 def test_json_lines_come_back_as_the_logs_they_were(store, tmp_path):
@@ -97,7 +100,8 @@ def test_json_lines_come_back_as_the_logs_they_were(store, tmp_path):
     imported = load.import_log_files(str(tmp_path / "export"), store)
     expected = [(*(log[name] for name in RAW_COLUMNS), n) for log, n in zip(logs, (2, 1))]
     assert rows(imported) == ordered(expected)
-    assert dict(store.snapshot().read(load.CORRUPT_LINES).select("line", "reason").collect()) == corrupt
+    set_aside = store.snapshot().read(load.CORRUPT_LINES)
+    assert dict(set_aside.select("line", "reason").collect()) == corrupt
 
 
 def test_a_backfill_changes_only_times_and_only_once(spark, untidy_dir, untidy_store):

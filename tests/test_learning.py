@@ -32,7 +32,8 @@ def test_classes_of_held_out_accounts(spark, sample_dir):
     accounts = "SELECT address FROM balances WHERE address NOT IN (FROM services)"
     assert sorted(row[:1] for row in found) == duck_rows(sample_dir, accounts)
     assert all(row.predicted in CLASSES and 0 <= row.confidence <= 1 for row in found)
-    right = [row.predicted == truth[row.address] for row in found if row.held_out and row.address in truth]
+    judged = [row for row in found if row.held_out and row.address in truth]
+    right = [row.predicted == truth[row.address] for row in judged]
     assert len(right) >= 100 and np.mean(right) >= 0.8
 
 
@@ -54,7 +55,9 @@ def test_exits_of_held_out_holders(spark, large_sample_dir):
     )
     assert found.exit_score.between(0, 1).all()
     judged = found[found.held_out]
-    gaps = np.subtract.outer(*(judged.exit_score[judged.exited == left].values for left in (True, False)))
+    gaps = np.subtract.outer(
+        *(judged.exit_score[judged.exited == left].values for left in (True, False))
+    )
     assert min(gaps.shape) >= 50 and np.mean(np.sign(gaps)) / 2 + 0.5 >= 0.7
 
 
@@ -74,7 +77,9 @@ def test_equal_holders_share_a_segment(spark, balances):
     mints = [(1, n, TRANSFER, Z, address(n + 1), value) for n, value in enumerate(balances)]
     found = segment_holders(events_table(spark, mints)).collect()
     assert len(found) == len(balances)
-    assert len({row.segment for row in found}) == len({row[1:] for row in found}) == len(set(balances))
+    assert len({row.segment for row in found}) == len({row[1:] for row in found}) == len(
+        set(balances)
+    )
 
 
 def test_a_holder_is_offered_the_delegate_of_its_circle(spark):
@@ -97,7 +102,9 @@ def test_suggestions_recover_hidden_choices(spark, large_sample_dir):
     popular = dict(Counter(choice[1] for choice in set(chosen) - set(hidden)).most_common(3))
     delegator = F.coalesce(F.get_json_object("args", "$.delegator"), F.lit("f"))
     visible = stored_events(spark, large_sample_dir).where(~is_held_out(delegator))
-    found = set(rows(recommend_delegates(visible, min_balance=0).select("address", "delegate_address")))
+    found = set(
+        rows(recommend_delegates(visible, min_balance=0).select("address", "delegate_address"))
+    )
 
     def lift(choices) -> float:
         return sum(c[:2] in found for c in choices) / sum(c[1] in popular for c in choices)
@@ -108,7 +115,8 @@ def test_suggestions_recover_hidden_choices(spark, large_sample_dir):
 
 def test_a_planted_theft_scores_highest(spark):
     draw = random.Random(6)
-    users, shop, thief, token = [address(n) for n in range(100, 120)], address(50), address(66), 10**18
+    users = [address(n) for n in range(100, 120)]
+    shop, thief, token = address(50), address(66), 10**18
     entries = [(1, n, TRANSFER, Z, user, 1_000 * token) for n, user in enumerate(users)]
     entries += [
         (100 * week + draw.randrange(50), n, TRANSFER, user, shop, 5 * token)

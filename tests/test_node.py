@@ -42,7 +42,9 @@ class ToyNode:
         [topic] = params[0]["topics"]
         if topic == self.logs[0]["topics"][0] and set(blocks) & set(self.lost_transfers):
             raise node.NodeError("pruned")
-        found = [x for x in self.logs if x["topics"][0] == topic and int(x["blockNumber"], 16) in blocks]
+        found = [
+            x for x in self.logs if x["topics"][0] == topic and int(x["blockNumber"], 16) in blocks
+        ]
         if len(found) > 3:
             raise node.TooManyLogs
         return found

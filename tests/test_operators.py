@@ -7,7 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from chaintally import filesystem
 from chaintally.operators import joins, running, small
+from chaintally.operators.concurrent import run_together
 from chaintally.operators.keyed import first_per_key, last_per_key
 from chaintally.operators.ordering import number_rows, rank_by_amount, top_ranked
 from chaintally.operators.periods import Periods
@@ -49,7 +51,9 @@ def test_running_values_equal_a_plain_loop(spark, series, as_if_large, backwards
         seen[key].append(value)
         through = before + [value] * (value is not None)
         ends = [(through or [None])[0], (through or [None])[-1], (before or [None])[-1]]
-        expected.append((key, block, number, value, sum(through), len(seen[key]), totals[key], *ends))
+        expected.append(
+            (key, block, number, value, sum(through), len(seen[key]), totals[key], *ends)
+        )
 
     found = (running.accumulate_backwards if backwards else running.accumulate)(
         literal_table(spark, series, SERIES),
@@ -70,12 +74,16 @@ def test_a_salted_lookup_spreads_the_hot_key(spark, series, as_if_large):
     facts = literal_table(spark, series, SERIES)
     names = stage(literal_table(spark, [("hot", 1), ("k1", 2), ("none", 3)], "key string, n int"))
     for how in ("left", "inner", "left_semi", "left_anti"):
-        assert rows(joins.lookup(facts, names, ["key"], how)) == rows(facts.join(names.frame, "key", how))
+        assert rows(joins.lookup(facts, names, ["key"], how)) == rows(
+            facts.join(names.frame, "key", how)
+        )
     assert largest_partition_share(joins.lookup(facts, names, ["key"])) < 0.25
 
 
 def test_numbering_has_no_gaps_and_restarts(spark, series, as_if_large):
-    numbered = number_rows(literal_table(spark, series, SERIES), ["block_number", "id"], "n", ["key"])
+    numbered = number_rows(
+        literal_table(spark, series, SERIES), ["block_number", "id"], "n", ["key"]
+    )
     counts, expected = Counter(), []
     for row in sorted(series, key=lambda row: row[:3]):
         counts[row[0]] += 1
@@ -95,7 +103,10 @@ def test_one_row_per_key(spark):
     frame = literal_table(spark, [("a", 2, 1, None), ("a", 1, 2, 5), ("b", 1, 3, 6)], SERIES)
     firsts = first_per_key(frame, ["key"], ["block_number"], count_as="n")
     assert rows(firsts) == [("a", 1, 2, 5, 2), ("b", 1, 3, 6, 1)]
-    assert rows(last_per_key(frame, ["key"], ["block_number"])) == [("a", 2, 1, None), ("b", 1, 3, 6)]
+    assert rows(last_per_key(frame, ["key"], ["block_number"])) == [
+        ("a", 2, 1, None),
+        ("b", 1, 3, 6),
+    ]
 
 
 @pytest.mark.parametrize("ends", [[None, 0, 999, 1000, 30_000], [5, 20_000], [-(2**63), 2**63 - 1]])
@@ -137,6 +148,14 @@ def test_staged_rows_lie_in_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in path for path in staged.frame.inputFiles())
 
 
+def test_a_scratch_scope_frees_only_its_own_tables(spark):
+    outside = stage(spark.range(3))
+    with filesystem.scratch_scope(spark):
+        [inside] = run_together(spark, lambda: stage(spark.range(3)))
+    assert not any(filesystem.exists(spark, path) for path in inside.frame.inputFiles())
+    assert outside.frame.count() == 3
+
+
 def test_top_rows_are_cut_before_the_shuffle(spark, series):
     frame = literal_table(spark, series, SERIES)
     assert "TakeOrderedAndProject" in final_plan(top_ranked(frame, ["id"], 1000, "n"))
@@ -146,7 +165,13 @@ def test_top_rows_are_cut_before_the_shuffle(spark, series):
 
 @pytest.mark.parametrize(
     "name",
-    ["top_1000_holders", "account_statements", "overdrawn_accounts", "holding_periods", "round_trip_transfers"],
+    [
+        "top_1000_holders",
+        "account_statements",
+        "overdrawn_accounts",
+        "holding_periods",
+        "round_trip_transfers",
+    ],
 )
 def test_transfers_are_scanned_and_parsed_once(spark, sample_dir, name):
     plan = final_plan(all_plans()[name](spark, sample_dir))

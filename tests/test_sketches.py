@@ -6,9 +6,9 @@ from collections import Counter
 
 import pytest
 
+from chaintally.abi import TRANSFER
 from chaintally.analytics import sketches
 from chaintally.functions.hex_text import ZERO_ADDRESS
-from chaintally.abi import TRANSFER
 from chaintally.plans import estimates
 from tests.support import address, duck_rows
 
@@ -53,7 +53,9 @@ def test_transfer_quantiles(spark, data_dir):
 
 
 def test_busiest_accounts(spark, data_dir):
-    counts = Counter(dict(duck_rows(data_dir, f"SELECT account, sum(copies)::INT FROM {SIDES} GROUP BY 1")))
+    counts = Counter(
+        dict(duck_rows(data_dir, f"SELECT account, sum(copies)::INT FROM {SIDES} GROUP BY 1"))
+    )
     total = counts.total()
     expected = {(account, n, total) for account, n in counts.items() if 500 * n >= total}
     assert set(map(tuple, estimates.approx_busiest_accounts(spark, data_dir).collect())) == expected

@@ -3,9 +3,16 @@
 import pytest
 
 from chaintally.abi import TRANSFER
+from chaintally.ingest.maintenance import compact_events
 from chaintally.operators.small import literal_table
 from chaintally.sources import store as store_module
-from chaintally.sources.event_table import EVENTS, copy_events, read_events, rewrite_events
+from chaintally.sources.event_table import (
+    EVENTS,
+    copy_events,
+    read_events,
+    rewrite_events,
+    write_events,
+)
 from chaintally.sources.store import Store
 from tests.small_ledger import A, B
 from tests.support import events_table, final_plan, rows
@@ -36,7 +43,9 @@ def test_a_snapshot_keeps_its_version(spark, tmp_path):
         with store.transaction() as transaction:
             transaction.replace("numbers", spark.range(size))
         snapshots.append(store.snapshot())
-    assert [(s.version, s.read("numbers").count()) for s in snapshots] == [(n, n) for n in range(1, 7)]
+    assert [(s.version, s.read("numbers").count()) for s in snapshots] == [
+        (n, n) for n in range(1, 7)
+    ]
 
 
 def test_the_slower_of_two_writers_fails(spark, store):
@@ -58,7 +67,9 @@ def test_upserts_keep_the_newest_row_across_folding(spark, store, monkeypatch):
 
 
 def test_range_reads_skip_other_partitions(spread_store):
-    events = read_events(spread_store.snapshot(), "Transfer", from_block=999_999, to_block=1_000_000)
+    events = read_events(
+        spread_store.snapshot(), "Transfer", from_block=999_999, to_block=1_000_000
+    )
     assert sorted(row.block_number for row in events.collect()) == [999_999, 1_000_000]
     assert "block_range" in final_plan(events).split("PartitionFilters")[1].split("]")[0]
 
@@ -74,3 +85,16 @@ def test_a_rewrite_leaves_other_files_alone(spread_store):
     after = spread_store.snapshot()
     assert len(before - set(after.files(EVENTS))) == 1
     assert sorted(row.block_number for row in read_events(after).collect()) == list(BLOCKS[:3])
+
+
+def test_compaction_keeps_every_event_in_fewer_files(spark, spread_store):
+    for log in (1, 2):
+        with spread_store.transaction() as transaction:
+            write_events(transaction, events_table(spark, [(10, log, TRANSFER, A, B, 1)]))
+    before = spread_store.snapshot()
+    compact_events(spread_store)
+    after = spread_store.snapshot()
+    assert rows(read_events(after)) == rows(read_events(before))
+    assert len(after.files(EVENTS)) == 3 < len(before.files(EVENTS))
+    assert len(spread_store.superseded_files()) == len(before.files(EVENTS))
+    assert spread_store.superseded_files(keep_versions=2) == []

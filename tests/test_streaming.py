@@ -35,7 +35,9 @@ class StopsAfterSecondBatch(Store):
 
     def commit(self, version, manifest):
         super().commit(version, manifest)
-        if any(mark.startswith("last_batch") and n == 1 for mark, n in self.snapshot().marks.items()):
+        if any(
+            mark.startswith("last_batch") and n == 1 for mark, n in self.snapshot().marks.items()
+        ):
             raise InterruptedError
 
 
@@ -82,7 +84,8 @@ def test_ingestion_survives_a_stop(spark, store, untidy_dir, tmp_path):
     events = read_events(store.snapshot()).withColumnRenamed("address", "contract")
     assert_same(events.select(*expected.column_names), expected)
     assert events.select("id").distinct().count() == expected.num_rows
-    assert rows(store.snapshot().read(REJECTED_LOGS).select("block_hash", "log_index")) == duck_rows(
+    quarantined = store.snapshot().read(REJECTED_LOGS)
+    assert rows(quarantined.select("block_hash", "log_index")) == duck_rows(
         untidy_dir,
         """SELECT block_hash, log_index FROM judged_logs JOIN token_contracts USING (contract)
            WHERE is_core AND block_number >= start_block AND reason IS NOT NULL""",

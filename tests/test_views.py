@@ -57,7 +57,9 @@ def test_views_are_written_in_the_order_of_their_keys(spark, store, sample_dir,
     published = views.refresh_views(store, DECIMAL, events=stored_events(spark, sample_dir))
     for name, key in views.UNIQUE_KEYS.items():
         files = [pq.ParquetFile(f"{store.root}/{name}/{file}") for file in published.files(name)]
-        keys = [[row[column] for column in key] for file in files for row in file.read().to_pylist()]
+        keys = [
+            [row[column] for column in key] for file in files for row in file.read().to_pylist()
+        ]
         assert keys and keys == sorted(keys), name
 
 

@@ -4,6 +4,7 @@ All of it is made up for the tests, including the deliberately corrupted payload
 Few accounts, blocks and amounts are used, so that ties, repeats and boundary cases abound.
 """
 
+import itertools
 import json
 import random
 from datetime import UTC, datetime
@@ -50,7 +51,9 @@ class _Maker(random.Random):
             "raw_logs": self.raw_logs(history),
             "decoded_logs": self.decoded_logs(history),
             "block_headers": [
-                header(block) for block in BLOCKS if block == HEAD or block < HEAD and self.odds(0.8)
+                header(block) for block in BLOCKS if block == HEAD or block < HEAD and self.odds(
+                    0.8
+                )
             ],
             "account_probes": self.probes(),
             "account_labels": self.labels(),
@@ -62,7 +65,9 @@ class _Maker(random.Random):
             ],
             "vote_snapshots": [
                 {"snapshot_id": 9 - number, "block_number": block}
-                for number, block in enumerate([5, *self.sample(BLOCKS, 5), *[BLOCKS[12]] * 2, 10**8])
+                for number, block in enumerate(
+                    [5, *self.sample(BLOCKS, 5), *[BLOCKS[12]] * 2, 10**8]
+                )
             ],
             "range_requests": self.requests(),
             "payload_searches": self.searches(),
@@ -83,13 +88,17 @@ class _Maker(random.Random):
                 return self.choice(WIDE_AMOUNTS if event is abi.APPROVAL else amounts)
             return self.account() if kind is Kind.ADDRESS else word(self.random())
 
-        return [
-            (block, log, event, *(value(event, argument.kind) for argument in event.arguments))
-            for block in BLOCKS
-            for log, event in enumerate(
-                self.choices(abi.TOKEN_EVENTS, (40, 14, 14, 6, 6, 1, 1), k=per_block)
-            )
-        ]
+        entries, moves = [], []
+        for block, log in itertools.product(BLOCKS, range(per_block)):
+            [event] = self.choices(abi.TOKEN_EVENTS, (40, 14, 14, 6, 6, 1, 1))
+            values = [value(event, argument.kind) for argument in event.arguments]
+            if event is abi.TRANSFER:
+                if moves and self.odds(0.15):
+                    receiver, sender, amount = self.choice(moves[-30:])
+                    values = [sender, receiver, amount]
+                moves.append(values)
+            entries.append((block, log, event, *values))
+        return entries
 
     def stored_events(self, history: list[tuple]) -> list[dict]:
         stored = []
@@ -97,19 +106,28 @@ class _Maker(random.Random):
             row = event_row(*entry)
             row["args"] = self.payload(json.loads(row["args"]))
             row["address"] = self.respell(row["address"])
-            row["block_timestamp"] = self.choices([12 * entry[0], None, 12 * entry[0] + 5], (40, 2, 1))[0]
+            time = row["block_timestamp"]
+            row["block_timestamp"] = self.choices([time, None, time + 5], (40, 2, 1))[0]
             if self.odds(0.02):
                 row["event_type"] = self.choice(["transfer", "", "Paused"])
             if self.odds(0.95):
                 stored.append(row)
             if self.odds(0.05):
-                stored.append(row | {n: row[n][2:].upper() for n in ("transaction_hash", "block_hash")})
+                stored.append(
+                    row | {n: row[n][2:].upper() for n in ("transaction_hash", "block_hash")}
+                )
             if self.odds(0.03):
-                fork = {"transaction_hash": word("fork", entry), "block_hash": word("fork", entry[0])}
+                fork = {
+                    "transaction_hash": word("fork", entry),
+                    "block_hash": word("fork", entry[0]),
+                }
                 stored.append(event_row(*entry[:2], *self.choice(history)[2:], **fork))
         self.shuffle(stored)
         times = [None, datetime(2022, 12, 31, 23, tzinfo=UTC), datetime(2023, 1, 1, tzinfo=UTC)]
-        return [row | {"id": 3 * n + 1, "created_at": self.choice(times)} for n, row in enumerate(stored)]
+        return [
+            row | {"id": 3 * number + 1, "created_at": self.choice(times)}
+            for number, row in enumerate(stored)
+        ]
 
     def payload(self, args: dict) -> str:
         args = {name: self.respell(v) if isinstance(v, str) else v for name, v in args.items()}
@@ -118,7 +136,9 @@ class _Maker(random.Random):
         if self.odds(0.1) and isinstance(value, int):
             args[name] = str(value).zfill(self.choice([1, 40, 78, 79]))
         elif self.odds(0.08):
-            args[name] = self.choice([None, "", f"{value} ", f"{value}\n", -1, 1.5, "0x1f", "٣", [value]])
+            args[name] = self.choice(
+                [None, "", f"{value} ", f"{value}\n", -1, 1.5, "0x1f", "٣", [value]]
+            )
         elif self.odds(0.02):
             args["nested"] = {name: args.pop(name)}
         elif self.odds(0.02):
@@ -136,7 +156,9 @@ class _Maker(random.Random):
         logs = []
         for place, (token, entries) in enumerate(histories.items()):
             for block, log, *rest in entries:
-                row = self.damage(log_row(block, 100 * place + log, *rest, address=self.respell(token)))
+                row = self.damage(
+                    log_row(block, 100 * place + log, *rest, address=self.respell(token))
+                )
                 logs += [row] * self.choices([1, 3], (9, 1))[0]
                 if self.odds(0.08):
                     moved = block + self.choice([-1, 0, 1])
@@ -146,11 +168,17 @@ class _Maker(random.Random):
 
     def damage(self, log: dict) -> dict:
         topics, data = [self.respell(topic) for topic in log["topics"]], self.respell(log["data"])
-        log |= {"topics": topics, "data": data, "transaction_hash": self.respell(log["transaction_hash"])}
+        log |= {
+            "topics": topics,
+            "data": data,
+            "transaction_hash": self.respell(log["transaction_hash"]),
+        }
+        bad_words = (None, topics[-1] + "\n", "0x" + "g" * 64)
+        bad_data = (None, "", data + "00", data[:-1], data + "\n", data[:-2] + "é")
         faults = [
             *({"topics": t} for t in (None, [], [None], [word(1)], [*topics, word(2)])),
-            *({"topics": [*topics[:-1], last]} for last in (None, topics[-1] + "\n", "0x" + "g" * 64)),
-            *({"data": d} for d in (None, "", data + "00", data[:-1], data + "\n", data[:-2] + "é")),
+            *({"topics": [*topics[:-1], last]} for last in bad_words),
+            *({"data": d} for d in bad_data),
             *({"transaction_hash": h} for h in (None, word(3)[2:], word(3) + "0")),
             {"transaction_index": None},
         ]
@@ -160,7 +188,9 @@ class _Maker(random.Random):
         offered = []
         for arrival in range(150):
             row = event_row(*self.choice(history[-150:]))
-            row |= {name: bytes.fromhex(row[name][2:]) for name in ("transaction_hash", "block_hash")}
+            row |= {
+                name: bytes.fromhex(row[name][2:]) for name in ("transaction_hash", "block_hash")
+            }
             row |= {"event_name": row["event_type"], "address": self.respell(row["address"])}
             faults = [
                 {self.choice(["args", "event_name", "log_index", "block_hash", "address"]): None},
@@ -180,13 +210,24 @@ class _Maker(random.Random):
 
         blocks = [None, -1, 0, 2**62, *BLOCKS, *(block - 1 for block in BLOCKS)]
         return [
-            {"probe_id": n, "address": spelling(self.account()), "block_number": self.choice(blocks)}
+            {
+                "probe_id": n,
+                "address": spelling(self.account()),
+                "block_number": self.choice(blocks),
+            }
             for n in range(200)
         ]
 
     def labels(self) -> list[dict]:
         kinds = [None, "holder", "trader", "farmer", "deposit", "bot"]
-        fixed = [(1, "exchange"), (1, "scam"), (2, "pool"), (7, "treasury"), (8, "scam"), (9, "scam")]
+        fixed = [
+            (1, "exchange"),
+            (1, "scam"),
+            (2, "pool"),
+            (7, "treasury"),
+            (8, "scam"),
+            (9, "scam"),
+        ]
         labels = fixed + [(self.randrange(len(ACCOUNTS)), self.choice(kinds)) for _ in range(60)]
         return [{"address": self.respell(ACCOUNTS[n]), "category": kind} for n, kind in labels]
 
@@ -220,4 +261,6 @@ class _Maker(random.Random):
         wanted = [[dict(zip(("arg_name", "arg_value"), pair))] for pair in pairs]
         searches = [(key, None) for key in keys] + [(None, pair) for pair in wanted]
         searches += [([], []), (["from"], wanted[4] + wanted[-1] * 2), (["to", None], wanted[4])]
-        return [{"search_id": n, "has_keys": k, "has_pairs": p} for n, (k, p) in enumerate(searches)]
+        return [
+            {"search_id": n, "has_keys": k, "has_pairs": p} for n, (k, p) in enumerate(searches)
+        ]
