@@ -1,5 +1,7 @@
 """Following tokens forward in time from flagged accounts."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,9 +11,12 @@ from chaintally.ledger.labels import labelled_as, services
 from chaintally.operators.joins import lookup
 from chaintally.operators.keyed import stack
 from chaintally.operators.ordering import with_rising_id
+from chaintally.operators.running import accumulate_backwards, highest
 from chaintally.operators.staging import Staged, stage
 
 HOPS_PER_PASS = 5
+# Shortcuts cost several shuffles of all edges, so they are built only for a trail this long.
+PASSES_BEFORE_SHORTCUTS = 12
 
 
 def trace_flagged_funds(events: DataFrame, labels: DataFrame, category: str = "scam") -> DataFrame:
@@ -24,7 +29,7 @@ def trace_flagged_funds(events: DataFrame, labels: DataFrame, category: str = "s
     private = lookup(moves, stage(services(labels)).renamed(address="src"), ["src"], "left_anti")
     edges = stage(with_rising_id(private, CHAIN_ORDER, "moment"))
     flagged = labelled_as(labels, category).selectExpr("address AS src", "-1L AS since")
-    tainted = earliest_arrivals(edges.select("src", "dst", "moment"), flagged)
+    tainted = earliest_arrivals(edges, flagged)
     return (
         lookup(edges, tainted, ["src"], "inner")
         .where("moment > since")
@@ -41,26 +46,58 @@ def trace_flagged_funds(events: DataFrame, labels: DataFrame, category: str = "s
 def earliest_arrivals(edges: Staged, starts: DataFrame) -> Staged:
     """For each reachable ``src``, the earliest moment (``since``) at which a path arrives.
 
-    A path leaves one of ``starts`` after its ``since`` and uses edges of rising ``moment``. Each
-    pass goes on only from the accounts whose arrival has just become earlier.
+    A path leaves one of ``starts`` after its ``since`` and uses edges of rising ``moment``.
     """
     # An edge from each account to itself keeps what earlier hops found, so that a pass is one
     # chain of joins in which no hop is read twice.
     waits = edges.frame.selectExpr("dst AS src", "dst").distinct()
-    arrival = F.expr("min(coalesce(moment, since)) AS since")
-    fell = F.count_if("fell")
-    state = stage(starts.withColumn("fell", F.lit(True)), fell=fell)
-    steps = stage(stack(edges.frame, waits), receivers=F.expr("count_if(moment IS NULL)"))
-    with sending_along(steps, max(steps.measures["receivers"], state.rows)) as send:
-        while state.measures["fell"]:
+    steps = stack(edges.frame.selectExpr("src", "moment", "dst", "moment AS arrival"), waits)
+    state = stage(starts.withColumn("fell", F.lit(True)), fell=F.count_if("fell"))
+    state = _spread(state, steps, PASSES_BEFORE_SHORTCUTS)
+    if state.measures["fell"]:
+        state = _spread(state, stack(steps, *_shortcuts(edges)))
+    return state.select("src", "since")
+
+
+def _spread(state: Staged, steps: DataFrame, passes: float = math.inf) -> Staged:
+    """Go on from the accounts whose arrival just ``fell``, until none does or passes run out."""
+    staged = stage(steps, receivers=F.expr("count_if(moment IS NULL)"))
+    receiver, arrival = F.expr("dst AS src"), F.expr("min(coalesce(arrival, since)) AS since")
+    with sending_along(staged, max(staged.measures["receivers"], state.rows)) as send:
+        while state.measures["fell"] and passes > 0:
             reached = state.frame.where("fell").drop("fell")
             for _ in range(HOPS_PER_PASS):
                 usable = send(reached).where("moment IS NULL OR moment > since")
-                reached = usable.groupBy(F.expr("dst AS src")).agg(arrival)
+                reached = usable.groupBy(receiver).agg(arrival)
             known = state.frame.selectExpr("src", "since", "since AS former")
             offers = stack(known, reached).groupBy("src")
             earliest = offers.agg(
                 F.expr("min(since) AS since"), F.expr("NOT min(since) <=> min(former) AS fell")
             )
-            state = stage(earliest, fell=fell)
-    return state.select("src", "since")
+            state, passes = stage(earliest, fell=F.count_if("fell")), passes - 1
+    return state
+
+
+def _shortcuts(edges: Staged) -> list[DataFrame]:
+    """Paths as single steps: each edge followed by the 1, 2, 4... largest later payments.
+
+    Laundering passes the bulk of a sum down a chain that can have thousands of accounts. With these
+    steps all of them are reached in about log n hops. They add no path, so the result is the same.
+    """
+    sides = edges.frame.selectExpr(
+        "stack(2, src, dst, true, dst, src, false) AS (account, other, pays)",
+        "block_number",
+        "moment",
+        "value",
+    )
+    largest = highest(F.expr("if(pays, struct(value, -moment AS soonest, other), NULL)"))
+    ahead = accumulate_backwards(sides, ["account"], ["block_number", "moment"], next=largest)
+    first = ahead.where("NOT pays AND next IS NOT NULL").selectExpr(
+        "other AS src", "moment", "next.other AS dst", "-next.soonest AS arrival"
+    )
+    levels = [stage(first)]
+    while levels[-1].rows:
+        onward = levels[-1].select("moment AS via", "dst", "arrival")
+        halves = levels[-1].select("src", "moment", "arrival AS via")
+        levels.append(stage(lookup(halves, onward, ["via"], "inner").drop("via")))
+    return [level.frame for level in levels]

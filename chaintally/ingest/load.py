@@ -54,13 +54,13 @@ def normal_keys(events: DataFrame) -> DataFrame:
     )
 
 
-def stored_matches(snapshot: Snapshot, offered: Staged, key: Sequence[str]) -> DataFrame:
+def stored_matches(stored: DataFrame, offered: Staged, key: Sequence[str]) -> DataFrame:
     """The stored events that share a key with an offered one.
 
     A small offer is broadcast against the table, so a routine load never shuffles the table.
     """
     keys = broadcast_if_small(offered.frame.select(*key), offered.rows)
-    return normal_keys(read_events(snapshot)).join(keys, list(key), "left_semi")
+    return normal_keys(stored).join(keys, list(key), "left_semi")
 
 
 def new_events(
@@ -70,7 +70,7 @@ def new_events(
     firsts = first_per_key(offered, key, priority, count_as="_copies")
     new = candidates = stage(firsts, offered=F.sum("_copies"))
     if candidates.rows and has_events(snapshot):
-        known = stored_matches(snapshot, candidates, key).select(*key)
+        known = stored_matches(read_events(snapshot), candidates, key).select(*key)
         new = stage(candidates.frame.join(known, list(key), "left_anti"))
     report = LoadReport(candidates.measures["offered"] or 0, new.rows)
     logger.info("%d of %d offered events are new", report.inserted, report.offered)

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from chaintally.operators.staging import Staged, stage
 
-# The most rows of a few keys and numbers that are sent to every executor.
-BROADCAST_ROWS = 500_000
+# The most rows that are sent to every executor: about 50 MB, as each has a few keys and numbers.
+BROADCAST_ROWS = 300_000
 # A key is split once it has more rows than this and more than 1 / MAX_HOT_KEYS of all rows.
 SHARD_ROWS = 50_000
 MAX_HOT_KEYS = 100_000

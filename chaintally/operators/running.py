@@ -69,6 +69,11 @@ def previous(value: Column | str) -> Running:
     return Running(value, _last_value, _later_wins, Reach.BEFORE_ROW)
 
 
+def highest(value: Column | str) -> Running:
+    """The greatest non-null value through this row."""
+    return Running(value, lambda column, window: F.max(column).over(window), F.greatest)
+
+
 def _last_value(column: Column, window: WindowSpec) -> Column:
     return F.last(column, True).over(window)
 

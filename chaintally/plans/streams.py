@@ -13,7 +13,7 @@ from chaintally.sources.store import Store
 from chaintally.sources.tables import read_table, table_path
 from chaintally.streaming import alerts, state
 from chaintally.streaming.ingest import ingest_logs
-from chaintally.streaming.sink import append_stream, upsert_stream
+from chaintally.streaming.sink import append_stream, state_partitions, upsert_stream
 from chaintally.streaming.sources import replay_table
 
 
@@ -90,6 +90,11 @@ def _maintain(
     """Run ``job`` over the stored events, upserting its rows by ``key`` or else appending them."""
     store, table = defaults.store_at(spark, target), f"live_{job.__name__}"
     rows = job(_replay(store, data_dir, "chain_events"))
-    query = upsert_stream(rows, store, table, [key]) if key else append_stream(rows, store, table)
+    files = len(defaults.stored_events(spark, data_dir).inputFiles())
+    with state_partitions(spark, max(files, spark.sparkContext.defaultParallelism)):
+        if key:
+            query = upsert_stream(rows, store, table, [key])
+        else:
+            query = append_stream(rows, store, table)
     query.awaitTermination()
     return store.snapshot().read(table)

@@ -21,6 +21,7 @@ from chaintally.sources.event_table import (
     create_event_table,
     dedicate,
     has_events,
+    read_events,
     rewrite_events,
 )
 from chaintally.sources.logs import NO_UPPER_BOUND, Token, select_logs, token_ranges
@@ -35,12 +36,16 @@ def ingest_logs(
     store: Store,
     events: Sequence[Event] = CORE_EVENTS,
     every: str | None = None,
+    max_drift: int | None = None,
 ) -> StreamingQuery:
     """Start loading the tokens' logs, with block times, into one event table.
 
     The table itself is the record of what was seen, so repeats are caught however late they come.
     Of logs that share a key the table ends with the one a batch run would pick: a log from an
     earlier block replaces the stored one.
+
+    Each batch is matched against the keys of the whole table. If a reorganization is known to move
+    a transaction by at most ``max_drift`` blocks, only the files that near the batch are read.
     """
     with store.transaction() as setup:
         create_event_table(setup)
@@ -49,7 +54,7 @@ def ingest_logs(
     def load(transaction: Transaction, logs: DataFrame) -> None:
         winners, _ = run_together(
             store.spark,
-            lambda: _displace_stored(transaction, decode_logs(logs, events)),
+            lambda: _displace_stored(transaction, decode_logs(logs, events), max_drift),
             lambda: quarantine_logs(transaction, logs, events),
         )
         if winners.rows:
@@ -60,19 +65,21 @@ def ingest_logs(
     return write_batches(selected, store, "ingest", load, "append", every)
 
 
-def _displace_stored(transaction: Transaction, offered: DataFrame) -> Staged:
+def _displace_stored(transaction: Transaction, offered: DataFrame, max_drift: int | None) -> Staged:
     """Delete the stored events that an offered one beats, and return the events to add."""
     key = list(CONTRACT_EVENT_KEY)
-    candidates = stage(first_per_key(offered, key, LOG_PRIORITY))
+    span = {"lowest": F.min("block_number"), "highest": F.max("block_number")}
+    candidates = stage(first_per_key(offered, key, LOG_PRIORITY), **span)
     if not (candidates.rows and has_events(transaction)):
         return candidates
+    near = {}
+    if max_drift is not None:
+        near["from_block"] = candidates.measures["lowest"] - max_drift
+        near["to_block"] = candidates.measures["highest"] + max_drift
     priority = F.struct(*LOG_PRIORITY)
-    rivals = stored_matches(transaction, candidates, key).select(
-        *key, "id", priority.alias("rival")
-    )
-    better = candidates.frame.join(rivals, key, "left").where(
-        F.isnull("id") | (priority < F.col("rival"))
-    )
+    rivals = stored_matches(read_events(transaction, **near), candidates, key)
+    paired = candidates.frame.join(rivals.select(*key, "id", priority.alias("rival")), key, "left")
+    better = paired.where(F.isnull("id") | (priority < F.col("rival")))
     winners = stage(better.drop("rival"), beaten=F.count("id"))
     if winners.measures["beaten"]:
         beaten = broadcast_if_small(winners.frame.select("id").dropna(), winners.measures["beaten"])

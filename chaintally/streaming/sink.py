@@ -1,14 +1,31 @@
 """Writing a stream into a store exactly once."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.filesystem import scratch_scope
 from chaintally.sources.store import Store, Transaction
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the shuffle partitions of the streams that are first started inside the block.
+
+    Adaptive execution cannot merge the partitions of a stream's state, and each of them writes
+    checkpoint files in every batch.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    configured = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(configured), at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, configured)
+
+
 def write_batches(
     stream: DataFrame,
     store: Store,

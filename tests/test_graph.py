@@ -7,12 +7,11 @@ from collections import Counter, defaultdict
 import pytest
 
 from chaintally.abi import TRANSFER
-from chaintally.graph import cycles
+from chaintally.graph import cycles, taint
 from chaintally.graph.communities import transfer_communities
 from chaintally.graph.components import weak_components
 from chaintally.graph.forests import follow_to_roots
 from chaintally.graph.pagerank import account_pagerank
-from chaintally.graph.taint import earliest_arrivals
 from chaintally.operators.small import literal_table
 from chaintally.operators.staging import stage
 from chaintally.plans import graphs
@@ -95,12 +94,33 @@ def test_roots_of_a_long_chain_beside_loops(spark):
     assert ended == chain | {"root": ("root", 0), "child": ("root", 1)}
 
 
+def arrivals_from_zero(spark, payments):
+    """What the job finds for payments given as (src, dst, value), and what one sweep finds."""
+    expected = {0: -1}
+    for moment, (src, dst, _) in enumerate(payments):
+        if src in expected:
+            expected.setdefault(dst, moment)
+    edges = [(*payment, moment, 7 * moment) for moment, payment in enumerate(payments)]
+    schema = "src int, dst int, value int, moment bigint, block_number bigint"
+    starts = literal_table(spark, [(0, -1)], "src int, since bigint")
+    found = taint.earliest_arrivals(stage(literal_table(spark, edges, schema)), starts)
+    return dict(found.frame.collect()), expected
+
+
 def test_a_long_early_path_beats_a_short_late_one(spark):
-    slow = [(n, n + 1, n + 1) for n in range(12)]
-    edges = [*slow, (0, 12, 50), (12, 13, 20), (13, 14, 15), (13, 0, 60)]
-    staged = stage(literal_table(spark, edges, "src int, dst int, moment bigint"))
-    found = earliest_arrivals(staged, literal_table(spark, [(0, 0)], "src int, since bigint"))
-    assert dict(found.frame.collect()) == {n: n for n in range(13)} | {13: 20}
+    slow = [(n, n + 1, 1) for n in range(12)]
+    payments = [*slow, (13, 14, 1), (12, 13, 1), (0, 12, 1), (13, 0, 1)]
+    found, expected = arrivals_from_zero(spark, payments)
+    assert found == expected and 13 in found and 14 not in found
+
+
+def test_a_laundering_chain_of_thousands_of_hops(spark):
+    draw, payments = random.Random(7), []
+    for n in range(3_000):
+        aside, payer, payee = draw.sample(range(5_000, 9_000), 3)
+        payments += draw.sample([(n, n + 1, 10_000 - n), (n, aside, 1), (payer, payee, 5)], 3)
+    found, expected = arrivals_from_zero(spark, payments)
+    assert found == expected and 3_000 in found
 
 
 def test_planted_communities_are_found(spark):

@@ -5,15 +5,16 @@ import pytest
 from chaintally.abi import DELEGATE_CHANGED, DELEGATE_VOTES_CHANGED, TRANSFER
 from chaintally.functions.amounts import MAX_AMOUNT
 from chaintally.ingest.block_times import FAILED_BLOCKS, BackfillReport
-from chaintally.ingest.indexer import IndexReport, index_token
+from chaintally.ingest.indexer import IndexReport, index_token, index_tokens
 from chaintally.ingest.load import REJECTED_LOGS, LoadReport
+from chaintally.ledger.views import UNIQUE_KEYS
 from chaintally.plans.defaults import NEW_TOKEN, STORED_TOKEN
 from chaintally.sources import schemas
 from chaintally.sources.event_table import EVENTS, read_events
-from chaintally.sources.logs import ExportSource
+from chaintally.sources.logs import ExportSource, Token
 from chaintally.sources.store import Store
-from tests.small_ledger import ENTRIES, A, B, X, Z, assert_views
-from tests.support import header, log_row, rows, table
+from tests.small_ledger import ENTRIES, A, B, X, Z, assert_views, expected_view
+from tests.support import header, log_row, rows, table, word
 
 LOGS = [log_row(*entry) for entry in ENTRIES]
 
@@ -84,3 +85,17 @@ def test_the_largest_amount_passes_through_every_view(store):
     assert rows(published.read("current_delegations")) == [(A, held, X, Z, 60_000)]
     assert published.read("current_delegate_power").first().voting_power == str(MAX_AMOUNT)
     assert sum(int(row[2]) for row in published.read("current_token_balances").collect()) == 0
+
+
+def test_tokens_resume_independently_in_one_table(spark, store):
+    twins = [log | {"address": NEW_TOKEN, "block_hash": word("twin", log)} for log in LOGS]
+    logs = table(spark, schemas.RAW_LOGS, LOGS + twins)
+    source = ExportSource(logs, table(spark, schemas.BLOCK_HEADERS, map(header, range(105))))
+    first, second = Token(STORED_TOKEN, 100), Token(NEW_TOKEN, 100)
+    runs = [index_tokens(listed, source, store) for listed in ([first], [first, second])]
+    assert [report.load for report in runs] == [LoadReport(len(LOGS), len(LOGS))] * 2
+    for name in UNIQUE_KEYS:
+        found = rows(store.snapshot().read(name).drop("last_refreshed"))
+        assert set(found) == {
+            (t.contract, *row) for t in (first, second) for row in expected_view(name)
+        }

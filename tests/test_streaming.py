@@ -73,11 +73,13 @@ def test_state_survives_a_stop(store, untidy_dir, tmp_path, name):
     assert_same(store.snapshot().read("live"), duck(untidy_dir, statements.statement(name)))
 
 
-def test_ingestion_survives_a_stop(spark, store, untidy_dir, tmp_path):
+@pytest.mark.parametrize("max_drift", [None, 1])
+def test_ingestion_survives_a_stop(spark, store, untidy_dir, tmp_path, max_drift):
+    tokens = defaults.tokens(spark, untidy_dir)
     times = partial(header_times, headers=read_table(spark, untidy_dir, "block_headers"))
 
     def start(logs, target):
-        return ingest_logs(logs, defaults.tokens(spark, untidy_dir), times, target)
+        return ingest_logs(logs, tokens, times, target, max_drift=max_drift)
 
     run_with_a_stop(start, store, untidy_dir, "raw_logs", tmp_path / "inbox")
     expected = duck(untidy_dir, statements.statement("stream_ingest_logs"))
