@@ -139,22 +139,16 @@ def airdrop_claim_outcomes(events: DataFrame, horizon: int = BLOCKS_PER_MONTH) -
     )
     # The claim block is null on the rows that come before an account's first claim.
     first_claim = earliest(F.expr("if(claimed IS NULL, NULL, block_number)"))
-    since_claim = "coalesce(block_number - claim_block, 0)"
     return (
         accumulate(timeline, ["address"], CHAIN_ORDER, claim_block=first_claim)
+        .withColumn("age", F.expr("coalesce(block_number - claim_block, -1)"))
         .groupBy(F.expr("address AS claimant"))
         .agg(
             F.expr("sum(claimed) AS claimed"),
             F.expr("max(claim_block) AS claim_block"),
-            last_by_position(F.expr(f"if({since_claim} = 0, delegate, NULL)")).alias(
-                "delegate_at_claim"
-            ),
-            F.expr("min(if(pays AND claim_block IS NOT NULL, block_number, NULL))").alias(
-                "first_send_block"
-            ),
-            F.expr(f"coalesce(sum(if({since_claim} <= {horizon:d}, change, 0)), 0)").alias(
-                "balance_after_month"
-            ),
+            last_by_position(F.expr("if(age <= 0, delegate, NULL)")).alias("delegate_at_claim"),
+            F.expr("min(if(pays AND age >= 0, block_number, NULL)) AS first_send_block"),
+            F.expr(f"coalesce(sum(if(age <= {horizon:d}, change, 0)), 0) AS balance_after_month"),
             F.expr("coalesce(sum(change), 0) AS current_balance"),
         )
         .where("claimed IS NOT NULL")

@@ -58,10 +58,11 @@ def search_args(events: DataFrame, searches: DataFrame) -> DataFrame:
         }
     )
     parsed = evaluated_once(json_text.marked_entries(F.col("args"))).alias("entries")
+    # An event offers each of its keys alone and with its value, and the empty key for "any object".
     terms = (
         events.select("id", "event_type", "block_number", parsed)
-        .selectExpr("*", "explode(concat(array(''), map_keys(entries))) AS term_key")
-        .selectExpr("*", "stack(2, '', lower(try_element_at(entries, term_key))) AS term_value")
+        .selectExpr("*", "posexplode(concat(map_keys(entries), array(''))) AS (place, term_key)")
+        .selectExpr("*", "stack(2, '', lower(get(map_values(entries), place))) AS term_value")
     )
     meets = F.isnull(keys) | F.forall(keys, has_key)
     meets &= F.isnull(pairs) | F.forall(pairs, has_pair)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import WIDE, text_at_least, whole_tokens
-from chaintally.functions.hex_text import ZERO_ADDRESS, normal_hash
+from chaintally.functions.hex_text import ZERO_ADDRESS
 from chaintally.ingest.decode import decode_transfers
 from chaintally.ingest.load import CONTRACT_EVENT_KEY, LOG_PRIORITY
+from chaintally.ingest.maintenance import abandoned_blocks
 from chaintally.ledger.balances import balance_history
 from chaintally.ledger.events import double_entries
+from chaintally.operators.joins import lookup
 from chaintally.operators.keyed import first_per_key
 
 
@@ -68,12 +70,10 @@ def reorganized_blocks(raw_logs: DataFrame, headers: DataFrame) -> DataFrame:
 
     An index built from the export holds these logs until ``repair_reorganized_blocks`` runs.
     """
-    prevailing = headers.select(
-        "block_number", normal_hash(F.col("block_hash")).alias("prevailing_hash")
-    )
+    abandoned = abandoned_blocks(raw_logs, headers)
+    logs = raw_logs.select("block_number", "block_hash", "log_index", "transaction_hash", "address")
     return (
-        raw_logs.join(prevailing, "block_number")
-        .where("block_hash != prevailing_hash")
+        lookup(logs, abandoned, ["block_number", "block_hash"], "inner")
         .groupBy("block_number", "block_hash", "prevailing_hash")
         .agg(
             F.expr("count(DISTINCT log_index) AS logs"),

@@ -53,8 +53,9 @@ class Precision(ABC):
 class _Decimal(Precision):
     @cache
     def parse(self, digits):
-        message = F.concat(F.lit("Amount needs wide precision: "), digits)
-        return F.coalesce(F.col(digits).try_cast(AMOUNT), F.raise_error(message))
+        text = F.col(digits)
+        too_long = F.raise_error(F.concat(F.lit("Amount needs wide precision: "), text))
+        return F.coalesce(text.try_cast(AMOUNT), F.when(is_digits(text), too_long))
 
     def negate(self, amount):
         return 0 - amount

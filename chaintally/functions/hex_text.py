@@ -50,5 +50,6 @@ def bytes_to_hex(binary: Column) -> Column:
 
 def hex_to_long(quantity: Column) -> Column:
     """The number in a JSON-RPC quantity such as ``0x1b4``, or null if it is not one or too big."""
-    digits = F.when(quantity.rlike(r"^0[xX]0*[0-9a-fA-F]{1,16}\z"), F.substr(quantity, F.lit(3)))
-    return F.conv(digits, 16, 10).try_cast("long")
+    digits = F.regexp_extract(quantity, r"^-?0[xX]0*([0-9a-fA-F]{1,16})\z", 1)
+    sign = F.when(quantity.startswith("-"), -1).otherwise(1)
+    return sign * F.conv(digits, 16, 10).try_cast("long")

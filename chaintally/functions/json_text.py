@@ -53,9 +53,8 @@ def is_one_object(text: Column) -> Column:
     seal = F.md5(text)
     sealed = F.concat(F.lit('{"all":['), text, F.lit(',{"seal":"'), seal, F.lit('"}]}'))
     parsed = F.from_json(sealed, "all array<struct<seal: string>>, fault string", _STRICT)
-    intact = F.exists(
-        F.array(parsed), lambda found: F.isnull(found.fault) & F.get(found.all, 1).seal.eqNullSafe(
-            seal
-        )
-    )
-    return opens_object(text) & intact
+
+    def is_intact(found: Column) -> Column:
+        return F.isnull(found.fault) & F.get(found.all, 1).seal.eqNullSafe(seal)
+
+    return opens_object(text) & F.exists(F.array(parsed), is_intact)

@@ -67,16 +67,18 @@ def migrate_events(exported: DataFrame, store: Store) -> MigrationReport:
     return report
 
 
-def abandoned_blocks(events: DataFrame, headers: DataFrame) -> Staged:
-    """The stored blocks, as spelled, whose number has a header with another hash."""
-    prevailing = headers.select("block_number", normal_hash(F.col("block_hash")).alias("winner"))
-    blocks = events.select("block_number", "block_hash").distinct().join(prevailing, "block_number")
-    return stage(blocks.where(normal_hash(F.col("block_hash")) != F.col("winner")).drop("winner"))
+def abandoned_blocks(rows: DataFrame, headers: DataFrame) -> Staged:
+    """The blocks of logs or events, as spelled, whose header has another ``prevailing_hash``."""
+    normal = normal_hash(F.col("block_hash"))
+    prevailing = headers.select("block_number", normal.alias("prevailing_hash"))
+    blocks = rows.select("block_number", "block_hash").distinct().join(prevailing, "block_number")
+    return stage(blocks.where(normal != F.col("prevailing_hash")))
 
 
 def _flag_orphans(rows: DataFrame, abandoned: Staged) -> DataFrame:
-    flags = broadcast_if_small(abandoned.frame.withColumn("orphaned", F.lit(True)), abandoned.rows)
-    return rows.join(flags, ["block_number", "block_hash"], "left").fillna({"orphaned": False})
+    blocks = broadcast_if_small(abandoned.frame, abandoned.rows)
+    joined = rows.join(blocks, ["block_number", "block_hash"], "left")
+    return joined.withColumn("orphaned", F.isnotnull("prevailing_hash"))
 
 
 def repair_reorganized_blocks(

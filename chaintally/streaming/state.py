@@ -36,10 +36,9 @@ def current_delegations(events: DataFrame, precision: Precision = DECIMAL) -> Da
     a balance is ready when its account first delegates.
     """
     details = F.struct(*CHAIN_ORDER, "delegate", "prior_delegate", "block_timestamp")
+    entries = double_entries(transfers(events, precision), precision)
     updates = stack(
-        double_entries(transfers(events, precision), precision).selectExpr(
-            "address AS delegator", "change"
-        ),
+        entries.selectExpr("address AS delegator", "change"),
         delegation_changes(events).select("delegator", details.alias("delegation")),
     )
     accounts = updates.groupBy("delegator").agg(

@@ -14,6 +14,7 @@ def spark():
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.log.level": "FATAL",
         # Far from UTC, so that any result that depends on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",

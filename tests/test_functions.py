@@ -94,8 +94,8 @@ def test_only_exact_addresses_pass(spark):
 
 
 def test_hex_quantities(spark):
-    texts = ["0x0", "0X1b4", "0x7fffffffffffffff", "0x8000000000000000", "0x", "12", "0xg", None]
-    assert apply(spark, hex_text.hex_to_long, texts) == [0, 436, 2**63 - 1] + [None] * 5
+    texts = ["-0x1", "0X1b4", "0x7fffffffffffffff", "0x8000000000000000", "0x", "12", "0xg", None]
+    assert apply(spark, hex_text.hex_to_long, texts) == [-1, 436, 2**63 - 1] + [None] * 5
 
 
 def test_one_object_agrees_with_a_strict_parser(spark):

@@ -63,9 +63,8 @@ def test_components_of_a_long_path_and_a_star(spark):
     path, star, alone = nodes[:2_000], nodes[2_000:-1], nodes[-1:]
     edges = [*itertools.pairwise(path), *((leaf, star[0]) for leaf in star[1:])]
     labelled = weak_components(stage(spark.range(3_000).toDF("node")), staged_edges(spark, edges))
-    assert groups(labelled.frame.select("node", "label").collect()) == set(
-        map(frozenset, [path, star, alone])
-    )
+    found = groups(labelled.frame.select("node", "label").collect())
+    assert found == set(map(frozenset, [path, star, alone]))
 
 
 @pytest.mark.parametrize("task_edges", [100_000, 8], ids=["inside_tasks", "by_labelling"])

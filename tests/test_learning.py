@@ -77,9 +77,8 @@ def test_equal_holders_share_a_segment(spark, balances):
     mints = [(1, n, TRANSFER, Z, address(n + 1), value) for n, value in enumerate(balances)]
     found = segment_holders(events_table(spark, mints)).collect()
     assert len(found) == len(balances)
-    assert len({row.segment for row in found}) == len({row[1:] for row in found}) == len(
-        set(balances)
-    )
+    distinct = len(set(balances))
+    assert len({row.segment for row in found}) == len({row[1:] for row in found}) == distinct
 
 
 def test_a_holder_is_offered_the_delegate_of_its_circle(spark):

@@ -43,9 +43,8 @@ def test_a_snapshot_keeps_its_version(spark, tmp_path):
         with store.transaction() as transaction:
             transaction.replace("numbers", spark.range(size))
         snapshots.append(store.snapshot())
-    assert [(s.version, s.read("numbers").count()) for s in snapshots] == [
-        (n, n) for n in range(1, 7)
-    ]
+    for size, snapshot in enumerate(snapshots, start=1):
+        assert snapshot.version == snapshot.read("numbers").count() == size
 
 
 def test_the_slower_of_two_writers_fails(spark, store):

@@ -50,11 +50,7 @@ class _Maker(random.Random):
             "chain_events": stored,
             "raw_logs": self.raw_logs(history),
             "decoded_logs": self.decoded_logs(history),
-            "block_headers": [
-                header(block) for block in BLOCKS if block == HEAD or block < HEAD and self.odds(
-                    0.8
-                )
-            ],
+            "block_headers": self.headers(),
             "account_probes": self.probes(),
             "account_labels": self.labels(),
             "token_contracts": [
@@ -203,6 +199,9 @@ class _Maker(random.Random):
             offered.append(row | {"arrival_id": arrival, "batch_id": self.randrange(30)})
         return offered
 
+    def headers(self) -> list[dict]:
+        return [header(HEAD), *(header(b) for b in BLOCKS if b < HEAD and self.odds(0.8))]
+
     def probes(self) -> list[dict]:
         def spelling(account: str) -> str | None:
             odd = [None, account[2:], f" {account}", address(999)]
