@@ -1,6 +1,6 @@
 """Scoring transfers by how unlike their sender they are, so that likely thefts surface first."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import TOKEN_DECIMALS, approximate_tokens
@@ -12,17 +12,20 @@ from chaintally.operators.staging import stage
 PRIOR_WEIGHT = 3
 # A transfer of at least this share of the balance drains the account.
 DRAIN_SHARE = 0.95
+# A receiver with more receipts than this is well known, such as a shop or an exchange.
+WELL_KNOWN_RECEIPTS = 20
 
 _MEASURES = ("size", "dormancy")
-_FLAGS = ("drain", "new_receiver")
+_FLAGS = ("drain", "stranger", "drain_to_stranger")
 
 
 def score_unusual_transfers(events: DataFrame, decimals: int = TOKEN_DECIMALS) -> DataFrame:
     """Every transfer's surprise given its sender's earlier transfers, and the main ``reason``.
 
-    Four things can surprise: the amount, the time the account lay dormant, draining the account,
-    and a receiver it never dealt with. Each sender's habits start as those of the whole ledger and
-    become its own as it sends. The ``score`` adds up the negative log chances of what is unusual.
+    What can surprise is the amount, the time the account lay dormant, draining the account, paying
+    a stranger (a little-known address it never dealt with), and doing both at once. Each sender's
+    habits start as those of the whole ledger and become its own as it sends. The ``score`` adds up
+    the negative log chances of what is unusual.
     """
     signals = (*_MEASURES, *_FLAGS)
     ledger = {f"{name}_mean": F.expr(f"coalesce(avg({name}), 0)") for name in signals}
@@ -67,15 +70,28 @@ def score_unusual_transfers(events: DataFrame, decimals: int = TOKEN_DECIMALS) -
 
 def _signals(events: DataFrame, decimals: int) -> DataFrame:
     """Each transfer from its sender's side, with the measures and flags that may be unusual."""
-    order = [*CHAIN_ORDER, "is_credit"]
-    entries = double_entries(transfers(events)).select("address", "counterparty", *order, "change")
-    entries = accumulate(entries, ["address", "counterparty"], order, dealing=position())
+    pairs = transfers(events).selectExpr(
+        "sender",
+        "receiver",
+        "value",
+        *CHAIN_ORDER,
+        "greatest(sender, receiver) || least(sender, receiver) AS pair",
+    )
+    dealings = accumulate(pairs, ["pair"], CHAIN_ORDER, dealing=position()).drop("pair")
     entries = accumulate(
-        entries, ["address"], order, balance=total("change"), last_active=previous("block_number")
+        double_entries(dealings),
+        ["address"],
+        [*CHAIN_ORDER, "is_credit"],
+        balance=total("change"),
+        last_active=previous("block_number"),
+        receipts=total(F.expr("int(is_credit)")),
     )
+    receiver_receipts = F.max(F.expr("if(is_credit, receipts, 0)")).over(Window.partitionBy("id"))
+    drain = f"value > 0 AND value >= {DRAIN_SHARE}D * (balance + value)"
+    stranger = f"dealing = 1 AND counterparty != address AND receipts <= {WELL_KNOWN_RECEIPTS}"
     return (
-        entries.where("NOT is_credit")
-        .withColumn("value", F.expr("0 - change"))
+        entries.withColumn("receipts", receiver_receipts)
+        .where("NOT is_credit")
         .withColumn("size", F.log1p(approximate_tokens(F.col("value"), decimals)))
         .selectExpr(
             "address",
@@ -84,7 +100,8 @@ def _signals(events: DataFrame, decimals: int) -> DataFrame:
             "value",
             "size",
             "log1p(coalesce(block_number - last_active, 0)) AS dormancy",
-            f"double(value > 0 AND value >= {DRAIN_SHARE}D * (balance + value)) AS drain",
-            "double(dealing = 1 AND counterparty != address) AS new_receiver",
+            f"double({drain}) AS drain",
+            f"double({stranger}) AS stranger",
+            f"double({drain} AND {stranger}) AS drain_to_stranger",
         )
     )

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.operators.running import SLICE_WIDTH, Running, accumulate, overall, position, total
+from chaintally.operators.running import Running, accumulate, overall, position, total
 from chaintally.operators.staging import stage
 
 Order = Sequence[str | Column]
@@ -21,7 +21,7 @@ def accumulate_sorted(
     a second evaluation could sample other range boundaries.
     """
     marked = stage(with_rising_id(frame, [*keys, *order], "_mark"))
-    slices = F.expr(f"_mark div {max(SLICE_WIDTH, math.isqrt(marked.rows))}")
+    slices = F.expr(f"_mark div {math.isqrt(marked.rows) + 1}")
     return accumulate(marked.frame, keys, ["_mark"], slices=slices, **columns).drop("_mark")
 
 

@@ -6,7 +6,7 @@ it then holds at most as many rows as there are periods.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -84,6 +84,6 @@ class Periods:
         return frame.join(F.broadcast(self.table), "period")
 
     @staticmethod
-    def window(keys: Sequence[str]):
+    def window(keys: Sequence[str]) -> WindowSpec:
         """A key's rows through the current period."""
         return Window.partitionBy(*keys).orderBy("period")

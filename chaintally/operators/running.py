@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import DECIMAL, Precision
 
-# About three hours of blocks. A block holds a bounded number of logs, and so does a slice.
-SLICE_WIDTH = 1_000
+# A block has room for a few thousand logs and a chain has tens of millions of blocks. At this width
+# neither one slice nor one key's summaries exceed a few hundred thousand rows, even in an airdrop.
+SLICE_WIDTH = 100
 # Where a key has one row per block, a slice can be this wide and still small.
 BLOCK_SLICE_WIDTH = 50_000
 

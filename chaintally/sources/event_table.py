@@ -4,7 +4,7 @@ Files are partitioned by block range and sorted by event type and block, so that
 range skip most folders and row groups.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation
@@ -113,7 +113,7 @@ def rewrite_events(
 
 
 def write_events(
-    transaction: Transaction, events: DataFrame, instead_of: frozenset[str] | set[str] = frozenset()
+    transaction: Transaction, events: DataFrame, instead_of: Collection[str] = ()
 ) -> None:
     """Add complete rows as they are, in the table's layout."""
     create_event_table(transaction)

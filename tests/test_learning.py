@@ -20,6 +20,13 @@ from tests.small_ledger import A, B, X, Y, Z
 from tests.support import address, duck_rows, events_table, rows
 
 
+def area_under_curve(scores, outcomes) -> float:
+    """The chance that a positive case outscores a negative one, given at least 50 of each."""
+    gaps = np.subtract.outer(scores[outcomes].values, scores[~outcomes].values)
+    assert min(gaps.shape) >= 50
+    return np.mean(np.sign(gaps)) / 2 + 0.5
+
+
 def test_classes_of_held_out_accounts(spark, sample_dir):
     truth = dict(
         duck_rows(
@@ -55,10 +62,7 @@ def test_exits_of_held_out_holders(spark, large_sample_dir):
     )
     assert found.exit_score.between(0, 1).all()
     judged = found[found.held_out]
-    gaps = np.subtract.outer(
-        *(judged.exit_score[judged.exited == left].values for left in (True, False))
-    )
-    assert min(gaps.shape) >= 50 and np.mean(np.sign(gaps)) / 2 + 0.5 >= 0.7
+    assert area_under_curve(judged.exit_score, judged.exited) >= 0.7
 
 
 def test_segments_are_tight_and_settled(spark, sample_dir):
@@ -127,3 +131,10 @@ def test_a_planted_theft_scores_highest(spark):
     scored = score_unusual_transfers(events_table(spark, [*entries, *odd, theft])).collect()
     assert len(scored) == len(entries) + 3 and all(0 <= row.score < 100 for row in scored)
     assert max(scored, key=lambda row: row.score).to_address == thief
+
+
+def test_transfers_to_scam_accounts_score_high_without_labels(spark, large_sample_dir):
+    sql = "SELECT lower(address) FROM account_labels WHERE category = 'scam'"
+    found = estimates.score_unusual_transfers(spark, large_sample_dir).toPandas()
+    stolen = found.to_address.isin([scam for (scam,) in duck_rows(large_sample_dir, sql)])
+    assert area_under_curve(found.score, stolen) >= 0.9
