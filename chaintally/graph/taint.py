@@ -27,7 +27,7 @@ def trace_flagged_funds(events: DataFrame, labels: DataFrame, category: str = "s
     """
     moves = payments(events).selectExpr("sender AS src", "receiver AS dst", "value", *CHAIN_ORDER)
     private = lookup(moves, stage(services(labels)).renamed(address="src"), ["src"], "left_anti")
-    edges = stage(with_rising_id(private, CHAIN_ORDER, "moment"))
+    edges = stage(with_rising_id(stage(private).frame, CHAIN_ORDER, "moment"))
     flagged = labelled_as(labels, category).selectExpr("address AS src", "-1L AS since")
     tainted = earliest_arrivals(edges, flagged)
     return (
