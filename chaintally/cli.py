@@ -19,6 +19,7 @@ from chaintally.sources.store import Store
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run the command that ``argv``, or else the process's arguments, names."""
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("chaintally").setLevel(logging.INFO)
     options = _parser().parse_args(argv)

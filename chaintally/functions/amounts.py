@@ -174,6 +174,7 @@ def is_digits(text: Column) -> Column:
 
 
 def without_leading_zeros(digits: Column | str) -> Column:
+    """Digits as integer text; a zero keeps its last digit."""
     return F.regexp_replace(digits, r"^0+(?=[0-9])", "")
 
 

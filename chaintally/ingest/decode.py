@@ -36,7 +36,7 @@ _ENVELOPE = (
 
 def check_logs(logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS) -> DataFrame:
     """Add each log's ``event_type``, and the first ``reason`` why it cannot be decoded, if any."""
-    shape, reason = _checks(tuple(events))
+    shape, reason = _shape_and_reason(tuple(events))
     return logs.select(*RAW_COLUMNS, shape).select(*RAW_COLUMNS, "event_type", reason)
 
 
@@ -67,8 +67,8 @@ def _with_values(logs: DataFrame, events: tuple[Event, ...]) -> DataFrame:
 
 
 @cache
-def _checks(events: tuple[Event, ...]) -> tuple[Column, Column]:
-    """A generator of the event and shape that a log's first topic implies, and the verdict."""
+def _shape_and_reason(events: tuple[Event, ...]) -> tuple[Column, Column]:
+    """A generator of the event and shape that a log's first topic implies, and any fault."""
     shapes = ", ".join(
         f"""'{event.signature}', struct('{event.name}' AS event_type,
             {1 + len(event.topic_arguments)} AS _topic_count,

@@ -39,6 +39,8 @@ from chaintally.sources.store import Store
 
 @dataclass(frozen=True)
 class IndexReport:
+    """The block that a run read up to, what it loaded and which times it found."""
+
     head: int | None
     load: LoadReport
     backfill: BackfillReport

@@ -43,6 +43,8 @@ MERGED_EVENTS = "merged_events"
 
 @dataclass(frozen=True)
 class MigrationReport:
+    """How many rows a migration read, kept, and removed as repeats."""
+
     read: int
     kept: int
     removed: int

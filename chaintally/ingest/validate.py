@@ -18,6 +18,8 @@ class InvalidEvents(ValueError):
 
 
 class Validated(NamedTuple):
+    """Rows that the event table can take, and the others with their ``reason``."""
+
     valid: DataFrame
     rejected: DataFrame
 

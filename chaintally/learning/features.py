@@ -51,7 +51,7 @@ FEATURES = (
 
 
 def is_held_out(address: Column) -> Column:
-    """A fixed quarter of all accounts, which models never learn from and can be judged on."""
+    """A fixed quarter of all accounts, which models never learn from and can be measured on."""
     return F.substring(address, -1, 1).isin("0", "1", "2", "3")
 
 

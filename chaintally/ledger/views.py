@@ -116,6 +116,7 @@ def current_delegations(
 
 
 def scope_of(snapshot: Snapshot) -> tuple[str, ...]:
+    """The key columns that this store's views have in front of their own."""
     return ("contract",) if is_per_contract(snapshot) else ()
 
 

@@ -17,6 +17,7 @@ _GRID_CELLS = 256
 
 
 def fits_broadcast(at_most_rows: int) -> bool:
+    """Whether a side with this known bound on its size may be sent to every executor."""
     return at_most_rows <= BROADCAST_ROWS
 
 

@@ -20,14 +20,17 @@ REFRESH_TIME = datetime(2025, 1, 1, tzinfo=UTC)
 
 
 def stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data folder's event table."""
     return read_table(spark, data_dir, "chain_events")
 
 
 def tokens(spark: SparkSession, data_dir: str) -> list[Token]:
+    """All tokens that the data folder lists."""
     return listed_tokens(read_table(spark, data_dir, "token_contracts"))
 
 
 def listed_token(spark: SparkSession, data_dir: str, contract: str) -> Token:
+    """One listed token with its start block. Raises if it is not listed."""
     for token in tokens(spark, data_dir):
         if token.contract == contract.lower():
             return token
@@ -35,10 +38,12 @@ def listed_token(spark: SparkSession, data_dir: str, contract: str) -> Token:
 
 
 def export_source(spark: SparkSession, data_dir: str) -> ExportSource:
+    """The data folder's logs and headers as a chain to index."""
     return ExportSource(*read_tables(spark, data_dir, "raw_logs", "block_headers"))
 
 
 def store_at(spark: SparkSession, target: str | None) -> Store:
+    """The store at ``target``, or a new one in scratch space."""
     return Store(spark, target or scratch_folder(spark))
 
 

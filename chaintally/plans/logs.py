@@ -96,7 +96,7 @@ def estimate_block_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reorganized_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The abandoned blocks whose logs are in the export, to judge it before loading it."""
+    """The abandoned blocks whose logs are in the export, to assess it before loading it."""
     return tokens.reorganized_blocks(*read_tables(spark, data_dir, "raw_logs", "block_headers"))
 
 

@@ -5,7 +5,7 @@ WITH chunks AS (
 ), counted AS (
     SELECT c.contract, c.event_type, chunk_start, least(chunk_start + 99999, head) AS chunk_end,
            count(block_hash) AS n_events
-    FROM chunks c LEFT JOIN judged_logs l
+    FROM chunks c LEFT JOIN checked_logs l
       ON l.contract = c.contract AND l.event_type = c.event_type
      AND block_number BETWEEN chunk_start AND least(chunk_start + 99999, head)
     GROUP BY ALL

@@ -4,4 +4,4 @@ SELECT id, event_type,
             WHEN json_type(args) <> 'OBJECT' THEN 'not_object'
             WHEN json_extract_string(args, '$.' || faults[1]) IS NULL THEN 'missing'
             ELSE 'invalid' END AS reason
-FROM judged_events WHERE signature IS NULL OR faults <> []
+FROM checked_events WHERE signature IS NULL OR faults <> []

@@ -1,2 +1,2 @@
 SELECT block_hash, log_index, block_number, contract, reason, copies
-FROM judged_logs WHERE reason IS NOT NULL
+FROM checked_logs WHERE reason IS NOT NULL

@@ -1,5 +1,5 @@
 WITH orphans AS (
-    SELECT id FROM judged_events JOIN block_headers h USING (block_number)
+    SELECT id FROM checked_events JOIN block_headers h USING (block_number)
     WHERE block_key <> '0x' || regexp_replace(lower(h.block_hash), '^0x', '')
 ), facts AS (
     SELECT id, place, address, change FROM entries

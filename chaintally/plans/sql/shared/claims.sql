@@ -1,3 +1,3 @@
 SELECT place, block_number, lower(args ->> 'claimant') AS claimant,
        (args ->> 'amount')::HUGEINT AS amount
-FROM judged_events WHERE event_type = 'Claim' AND faults = []
+FROM checked_events WHERE event_type = 'Claim' AND faults = []

@@ -9,4 +9,4 @@ SELECT contract, event_type, is_core, lower(transaction_hash) AS transaction_has
                ELSE list_reduce(
                    string_split(unhex(substr(data, 64 * i - 61, 64))::BIT::VARCHAR, '')::BIGNUM[],
                    lambda so_far, digit: so_far + so_far + digit)::VARCHAR END), ',') || '}' AS args
-FROM judged_logs WHERE reason IS NULL
+FROM checked_logs WHERE reason IS NULL

@@ -1 +1 @@
-SELECT arrival_id, event_type, transaction_hash, address, block_hash, reason FROM judged_arrivals
+SELECT arrival_id, event_type, transaction_hash, address, block_hash, reason FROM checked_arrivals

@@ -54,6 +54,7 @@ def read_events(
 
 
 def has_events(snapshot: Snapshot) -> bool:
+    """Whether the event table exists and has any files, without reading one."""
     return bool(snapshot.files(EVENTS))
 
 
@@ -75,6 +76,7 @@ def dedicate(transaction: Transaction, subject: str) -> None:
 
 
 def create_event_table(transaction: Transaction) -> None:
+    """Create the table, empty, unless it exists."""
     transaction.create_if_absent(EVENTS, StructType.fromDDL(f"{schemas.EVENTS}, block_range long"))
 
 

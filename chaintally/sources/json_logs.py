@@ -22,7 +22,7 @@ def parse_json_logs(lines: DataFrame) -> DataFrame:
     """Add the raw log columns parsed from the text in ``line``, and a ``reason`` if it is corrupt.
 
     A line is corrupt if it does not fit the schema, or lacks the fields that place a log on the
-    chain. Whether the log can be decoded is not judged here.
+    chain. Whether the log can be decoded is not checked here.
     """
     log = F.from_json("line", NODE_LOG, {"columnNameOfCorruptRecord": "_corrupt"})
     # Behind a generator the line is parsed once, not again for every filter on one of its fields.

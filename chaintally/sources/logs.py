@@ -65,6 +65,7 @@ class ExportSource:
 
 
 def highest_block(frame: DataFrame) -> int | None:
+    """The highest ``block_number`` of any row, or None without rows."""
     return frame.agg(F.max("block_number")).first()[0]
 
 
@@ -75,6 +76,7 @@ def header_times(blocks: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def listed_tokens(token_contracts: DataFrame) -> list[Token]:
+    """The rows of a token list, by contract."""
     rows = collect_small(token_contracts.select("contract", "start_block"), "tokens")
     return [Token(*row) for row in sorted(rows)]
 
@@ -92,6 +94,7 @@ def token_ranges(
 
 
 def range_table(spark: SparkSession, ranges: Iterable[LogRange]) -> DataFrame:
+    """The ranges as rows, with their event's name and signature."""
     return literal_table(
         spark,
         [(r.contract, r.event.name, r.event.signature, r.from_block, r.to_block) for r in ranges],

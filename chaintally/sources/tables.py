@@ -15,4 +15,5 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -57,7 +57,7 @@ def test_decoded_logs_load_once(spark, untidy_dir, untidy_store):
         untidy_dir,
         """SELECT event_type, transaction_hash, log_index, args, transaction_index, address,
                   block_hash, block_number, NULL
-           FROM judged_arrivals
+           FROM checked_arrivals
            ANTI JOIN stored_keys USING (event_type, transaction_hash, log_index)
            WHERE reason IS NULL QUALIFY arrival_id = min(arrival_id) OVER (
                PARTITION BY event_type, transaction_hash, log_index)""",
@@ -70,7 +70,7 @@ def test_decoded_logs_load_once(spark, untidy_dir, untidy_store):
     assert again.offered > 0 and again.inserted == 0
     assert stored < set(rows(read_events(final)))
     assert rows(final.read(load.REJECTED_EVENTS).select("arrival_id", "reason")) == duck_rows(
-        untidy_dir, "SELECT arrival_id, reason FROM judged_arrivals WHERE reason IS NOT NULL"
+        untidy_dir, "SELECT arrival_id, reason FROM checked_arrivals WHERE reason IS NOT NULL"
     )
 
 
@@ -133,7 +133,7 @@ def test_a_repair_deletes_exactly_the_orphans(spark, untidy_dir, untidy_store):
     assert maintenance.abandoned_blocks(repaired, headers).rows == 0
     assert rows(repaired.select("id")) == duck_rows(
         untidy_dir,
-        """SELECT id FROM judged_events LEFT JOIN block_headers h USING (block_number)
+        """SELECT id FROM checked_events LEFT JOIN block_headers h USING (block_number)
            WHERE block_key = coalesce(h.block_hash, block_key)""",
     )
 

@@ -1,4 +1,4 @@
-"""Models judged on accounts they did not learn from, and on planted cases."""
+"""Models measured on accounts they did not learn from, and on planted cases."""
 
 import random
 from collections import Counter
@@ -39,8 +39,8 @@ def test_classes_of_held_out_accounts(spark, sample_dir):
     accounts = "SELECT address FROM balances WHERE address NOT IN (FROM services)"
     assert sorted(row[:1] for row in found) == duck_rows(sample_dir, accounts)
     assert all(row.predicted in CLASSES and 0 <= row.confidence <= 1 for row in found)
-    judged = [row for row in found if row.held_out and row.address in truth]
-    right = [row.predicted == truth[row.address] for row in judged]
+    unseen = [row for row in found if row.held_out and row.address in truth]
+    right = [row.predicted == truth[row.address] for row in unseen]
     assert len(right) >= 100 and np.mean(right) >= 0.8
 
 
@@ -61,8 +61,8 @@ def test_exits_of_held_out_holders(spark, large_sample_dir):
            GROUP BY address HAVING sum(change) FILTER (early) > 0""",
     )
     assert found.exit_score.between(0, 1).all()
-    judged = found[found.held_out]
-    assert area_under_curve(judged.exit_score, judged.exited) >= 0.7
+    unseen = found[found.held_out]
+    assert area_under_curve(unseen.exit_score, unseen.exited) >= 0.7
 
 
 def test_segments_are_tight_and_settled(spark, sample_dir):

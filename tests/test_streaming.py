@@ -7,6 +7,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from chaintally.abi import DELEGATE_CHANGED, TRANSFER
+from chaintally.functions.amounts import MAX_AMOUNT, WIDE
 from chaintally.ingest.load import REJECTED_LOGS
 from chaintally.plans import defaults, statements, streams
 from chaintally.sources import schemas
@@ -18,7 +20,8 @@ from chaintally.streaming import alerts, state
 from chaintally.streaming.ingest import ingest_logs
 from chaintally.streaming.sink import append_stream, upsert_stream
 from chaintally.streaming.sources import follow_folder
-from tests.support import assert_same, duck, duck_rows, rows
+from tests.small_ledger import A, X, Z
+from tests.support import assert_same, duck, duck_rows, events_table, rows
 
 JOBS = {
     "stream_current_balances": (state.current_balances, "address"),
@@ -89,7 +92,7 @@ def test_ingestion_survives_a_stop(spark, store, untidy_dir, tmp_path, max_drift
     quarantined = store.snapshot().read(REJECTED_LOGS)
     assert rows(quarantined.select("block_hash", "log_index")) == duck_rows(
         untidy_dir,
-        """SELECT block_hash, log_index FROM judged_logs JOIN token_contracts USING (contract)
+        """SELECT block_hash, log_index FROM checked_logs JOIN token_contracts USING (contract)
            WHERE is_core AND block_number >= start_block AND reason IS NOT NULL""",
     )
 
@@ -100,3 +103,14 @@ def test_running_a_plan_again_changes_nothing(spark, store, untidy_dir):
     assert caught_up.marks["last_batch_of_live_current_balances"] >= 2
     assert rows(streams.stream_current_balances(spark, untidy_dir, store.root)) == first
     assert store.snapshot().version == caught_up.version
+
+
+def test_wide_balances_add_up_across_batches(spark, store, tmp_path):
+    inbox = str(tmp_path / "inbox")
+    mints = [(block, 0, TRANSFER, Z, A, MAX_AMOUNT) for block in (1, 3)]
+    for entry in (mints[0], (2, 0, DELEGATE_CHANGED, A, Z, X), mints[1]):
+        events_table(spark, [entry]).write.mode("append").parquet(inbox)
+    events = follow_folder(spark, inbox, schemas.EVENTS, files_per_batch=1)
+    delegations = state.current_delegations(events, WIDE)
+    upsert_stream(delegations, store, "live", ["delegator"]).awaitTermination()
+    assert rows(store.snapshot().read("live")) == [(A, str(2 * MAX_AMOUNT), X, Z, 24)]
