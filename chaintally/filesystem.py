@@ -25,6 +25,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def total_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     system, location = _locate(spark, path)
     stream = system.open(location)
@@ -55,18 +61,28 @@ def scratch_folder(spark: SparkSession) -> str:
     return f"{_scope.get() or _application_folder(spark)}/{uuid4().hex}"
 
 
+class Scratch:
+    """A new scratch folder that its maker can free before the scope or application ends."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self.path = scratch_folder(spark)
+
+    def free(self) -> None:
+        system, location = _locate(self._spark, self.path)
+        system.delete(location, True)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space used inside the block when it ends, as a long-lived job must."""
-    folder = scratch_folder(spark)
-    system, location = _locate(spark, folder)
-    system.mkdirs(location)
-    outer = _scope.set(folder)
+    scratch = Scratch(spark)
+    outer = _scope.set(scratch.path)
     try:
         yield
     finally:
         _scope.reset(outer)
-        system.delete(location, True)
+        scratch.free()
 
 
 def _application_folder(spark: SparkSession) -> str:

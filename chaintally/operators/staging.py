@@ -1,12 +1,15 @@
 """Computing a DataFrame once for several uses."""
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.filesystem import NO_SUCCESS_MARKER, scratch_folder
+from chaintally.filesystem import NO_SUCCESS_MARKER, Scratch, scratch_scope
+
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @dataclass(frozen=True)
@@ -16,6 +19,7 @@ class Staged:
     frame: DataFrame
     rows: int
     measures: dict[str, Any] = field(default_factory=dict)
+    scratch: Scratch | None = None
 
     def select(self, *expressions: str) -> "Staged":
         return Staged(self.frame.selectExpr(*expressions), self.rows)
@@ -25,6 +29,17 @@ class Staged:
             *(f"{name} AS {new_names.get(name, name)}" for name in self.frame.columns)
         )
 
+    def free(self) -> None:
+        """Give up the scratch table, once nothing that reads it will be computed again."""
+        if self.scratch:
+            self.scratch.free()
+
+    def replaced_by(self, frame: DataFrame, **measures: Column) -> "Staged":
+        """Stage the next pass of a loop, then free this one."""
+        following = stage(frame, **measures)
+        self.free()
+        return following
+
 
 def stage(frame: DataFrame, **measures: Column) -> Staged:
     """Write ``frame`` to a scratch table, counting it and taking the named aggregates on the way.
@@ -32,11 +47,30 @@ def stage(frame: DataFrame, **measures: Column) -> Staged:
     The result has no lineage, survives lost executors and has true size statistics. A checkpoint
     would keep the estimates of the plan it cuts, and those grow without bound in a loop of joins.
     """
-    spark = frame.sparkSession
-    folder = scratch_folder(spark)
+    return _write(frame, Scratch(frame.sparkSession), measures)
+
+
+def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Staged:
+    """Stage what ``job`` returns, and keep nothing else that it wrote.
+
+    Each of its steps gives up its shuffle files as soon as its table is written. Otherwise they
+    would stay on the executors until a garbage collection happens to notice them.
+    """
+    result = Scratch(spark)
+    before = spark.conf.get(_FREE_SHUFFLES)
+    spark.conf.set(_FREE_SHUFFLES, "true")
+    try:
+        with scratch_scope(spark):
+            return _write(job(), result, {})
+    finally:
+        spark.conf.set(_FREE_SHUFFLES, before)
+
+
+def _write(frame: DataFrame, scratch: Scratch, measures: dict[str, Column]) -> Staged:
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     observed = frame.observe(observation, F.expr("count(1) AS _rows"), *named)
-    observed.write.options(**NO_SUCCESS_MARKER).parquet(folder)
+    observed.write.options(**NO_SUCCESS_MARKER).parquet(scratch.path)
     measured = dict(observation.get)
-    return Staged(spark.read.schema(frame.schema).parquet(folder), measured.pop("_rows"), measured)
+    written = frame.sparkSession.read.schema(frame.schema).parquet(scratch.path)
+    return Staged(written, measured.pop("_rows"), measured, scratch)
