@@ -22,7 +22,7 @@ class Pattern(NamedTuple):
     bins: int
 
 
-def plan_bins(histogram: Mapping[int, int], capacity: int, gap: float = 1e-3) -> list[Pattern]:
+def plan_bins(histogram: Mapping[int, int], capacity: int, gap: float = 1e-6) -> list[Pattern]:
     """Patterns that hold exactly the items of ``histogram``, which maps sizes to counts.
 
     The relaxed solution is rounded down. Then each pattern, largest fraction first, gets one more
@@ -35,7 +35,7 @@ def plan_bins(histogram: Mapping[int, int], capacity: int, gap: float = 1e-3) ->
     columns, amounts = solve_relaxation(sizes, left, capacity, gap)
     bins = np.zeros(len(columns), np.int64)
     by_fraction = np.argsort(np.floor(amounts) - amounts, kind="stable")
-    for wanted in (np.floor(amounts), np.ceil(amounts - _EPSILON)):
+    for wanted in (np.floor(amounts), np.round(amounts)):
         for column in by_fraction:
             used = columns[column] > 0
             available = (left[used] // columns[column, used]).min()
@@ -54,10 +54,11 @@ def solve_relaxation(
     sizes: np.ndarray, demand: np.ndarray, capacity: int, gap: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Patterns, as rows, and fractional bin counts whose sum is within ``gap`` of the least."""
-    columns = np.diag(capacity // sizes)
-    inverse = np.diag(1 / (capacity // sizes))
     # A tiny, uneven surplus keeps ties out of the ratio test, so the simplex cannot cycle.
-    amounts = inverse @ (demand + np.random.default_rng(0).uniform(1e-7, 1e-6, len(sizes)))
+    demand = demand + np.random.default_rng(0).uniform(1e-5, 1e-4, len(sizes))
+    columns = _greedy_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(columns.T)
+    amounts = np.maximum(inverse @ demand, 0)
     lower_bound = sizes @ demand / capacity
     while amounts.sum() > lower_bound * (1 + gap):
         prices = inverse.sum(axis=0)
@@ -92,6 +93,21 @@ def best_patterns(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> np.nd
     return filling[capacity - sizes] + np.eye(len(sizes))
 
 
+def _greedy_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> np.ndarray:
+    """Patterns to start from: each takes the largest items left, and is used until one runs out."""
+    columns = np.zeros((len(sizes), len(sizes)), np.int64)
+    left, wanted = demand.copy(), np.ones(len(sizes), bool)
+    for column in columns:
+        room = capacity
+        while (fitting := np.flatnonzero(wanted & (sizes <= room))).size:
+            column[fitting[-1]], room = divmod(room, sizes[fitting[-1]])
+        used = np.flatnonzero(column)
+        uses = left[used] / column[used]
+        left -= uses.min() * column
+        wanted[used[uses.argmin()]] = False
+    return columns
+
+
 def _pivot(inverse: np.ndarray, amounts: np.ndarray, entering: np.ndarray) -> int:
     """Bring a column into the basis, updating both arrays, and return the place it takes."""
     used = np.flatnonzero(entering)
