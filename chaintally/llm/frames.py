@@ -34,3 +34,12 @@ def first_of_each(frame: DataFrame, key: str, order: Sequence[Column | str]) ->
     """The row of each key that sorts first. A task sends at most one row per key to the shuffle."""
     place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
     return frame.withColumn("place", place).where("place = 1").drop("place")
+
+
+def number_digests(distinct: DataFrame, name: str) -> DataFrame:
+    """Give rows that were grouped by ``digest`` unique numbers, which are cheaper to shuffle.
+
+    A task that is run again hands out the same numbers, but the result must be staged before it is
+    used twice.
+    """
+    return distinct.sortWithinPartitions("digest").withColumn(name, F.monotonically_increasing_id())

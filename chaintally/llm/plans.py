@@ -6,11 +6,37 @@ Each returns a compact report in which digests stand for texts and token ids.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chaintally.llm import decontamination, exact_dedup, packing, secret_scan, sharding
+from chaintally.llm import (
+    decontamination,
+    exact_dedup,
+    near_dedup,
+    packing,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    toxicity,
+)
 from chaintally.llm.frames import text_or_empty
+from chaintally.llm.labelled import HeldOut
 from chaintally.llm.tables import read_documents, read_table
 
 SHARDS = 40
+QUALITY_HELD_OUT = HeldOut(folds=3, remainder=1)
+TOXICITY_HELD_OUT = HeldOut(folds=4, remainder=2)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it is repeated somewhere, and a digest of the rest."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    size = F.octet_length(text_or_empty()).cast("long")
+    return repeats.remove_repeats(docs).select(
+        "doc_id",
+        size.alias("n_bytes"),
+        (size - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +50,11 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, its class of near copies and whether it is the one that stays."""
+    return near_dedup.near_duplicates(read_documents(spark, data_dir))
+
+
 def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, with its stored size and the checksum of its text."""
     described = read_table(spark, data_dir, "documents").select(
@@ -64,3 +95,30 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         listed(secrets).alias("spans"),
         count(secret_scan.RANDOM),
     )
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The quality classifier trained on the labels that are not held out."""
+    labels = read_table(spark, data_dir, "labels").where(~QUALITY_HELD_OUT.column())
+    return quality.train_quality(read_table(spark, data_dir, "documents"), labels)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, and whether its label was held out of training."""
+    scored = quality.score_quality(read_documents(spark, data_dir), quality_model(spark, data_dir))
+    return _predictions(scored, QUALITY_HELD_OUT, quality.THRESHOLD)
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being toxic, and whether its label was held out of training."""
+    docs = read_documents(spark, data_dir)
+    labels = read_table(spark, data_dir, "labels").where(~TOXICITY_HELD_OUT.column())
+    scored = toxicity.score_toxicity(docs, toxicity.train_toxicity(docs, labels))
+    return _predictions(scored, TOXICITY_HELD_OUT, toxicity.THRESHOLD)
+
+
+def _predictions(scored: DataFrame, held_out: HeldOut, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int")
+    return scored.select(
+        "doc_id", held_out.column().alias("held_out"), "score", predicted.alias("predicted")
+    )
