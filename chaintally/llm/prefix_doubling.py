@@ -12,12 +12,13 @@ Each pass is a sample sort, with Spark's shuffles between its three steps:
 3. Every block takes on its new ranks and pairs them at the next offset.
 
 A string lies wholly in one block, so pairing needs no join. A block sends a pair once however often
-it holds it, so a passage in every document overloads no range. Pairs travel as arrays, one row per
+it holds it, so a passage in every document overloads no range. Pairs travel compressed, one row per
 block and range, and each pass is written to shared storage before the next begins.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.llm.batches import as_lists, from_lists, offsets, slices
+from chaintally.operators.ordering import with_rising_id
 from chaintally.operators.small import literal_table
-from chaintally.operators.staging import Staged, stage
+from chaintally.operators.staging import Staged
 
 BLOCK_BYTES = 1 << 19
 RANGE_PAIRS = 1 << 19
@@ -40,37 +42,40 @@ _GONE = -1
 # A block's distinct pairs in order are ``firsts`` and ``seconds``; ``slots`` points each position
 # to its pair, and ``repeated`` marks the pairs that several positions of the block share.
 _BLOCKS = """block long, slots binary, firsts binary, seconds binary, repeated binary, pairs long,
-    sample array<struct<first: long, second: long>>"""
-_LAYOUT = "text_ids array<long>, starts array<long>, lengths array<long>"
-_RUNS = "range long, block long, firsts array<long>, seconds array<long>, repeated array<boolean>"
+    sample array<struct<first: long, second: long>>,
+    text_ids array<long>, starts array<long>, lengths array<long>"""
+_LAYOUT = ("text_ids", "starts", "lengths")
+_PAIR_TYPES = {"firsts": np.int64, "seconds": np.int64, "repeated": np.bool_}
+_RUNS = "range long, block long, firsts binary, seconds binary, repeated binary"
 _SPANS = "text_id long, start long, end long"
 
 
 def repeated_spans(
-    strings: DataFrame, depth: int, block_bytes: int = BLOCK_BYTES, range_pairs: int = RANGE_PAIRS
+    strings: Staged, depth: int, block_bytes: int = BLOCK_BYTES, range_pairs: int = RANGE_PAIRS
 ) -> DataFrame:
     """``text_id``, ``start`` and ``end`` of spans that cover the repeated ``depth``-byte strings.
 
     ``strings`` holds the ``bytes`` that lie at ``start`` in ``text_id``. No ``depth`` bytes of a
-    text may be in two rows. Similar rows should be adjacent, since they then share their pairs.
+    text may be in two rows. Rows are laid into blocks in the order of their ``fingerprint``, so
+    that similar ones share their pairs, and the table is then freed.
     """
     length = min(_FIRST_LENGTH, depth)
     offset = min(length, depth - length)
     stride = max(1, range_pairs // _SAMPLES_PER_RANGE)
-    numbered = strings.withColumn("block", F.monotonically_increasing_id())
+    numbered = with_rising_id(strings.frame, ["fingerprint", "text_id", "start"], "block")
     opening = partial(_open_blocks, block_bytes, length, offset, stride)
-    blocks = stage(numbered.mapInArrow(opening, f"{_BLOCKS}, {_LAYOUT}"), pairs=F.sum("pairs"))
+    blocks = strings.replaced_by(numbered.mapInArrow(opening, _BLOCKS), pairs=F.sum("pairs"))
     while blocks.measures["pairs"]:
         length += offset
         offset = min(length, depth - length)
-        waiting = blocks.frame.select("block", "slots", "text_ids", "starts", "lengths")
+        waiting = blocks.frame.select("block", "slots", *_LAYOUT)
         answered = waiting.groupBy("block").cogroup(_rank_pairs(blocks).groupBy("block"))
         if not offset:
             closed = answered.applyInArrow(_closing(depth), _SPANS)
             return blocks.replaced_by(closed).frame
-        advanced = answered.applyInArrow(_advancing(offset, stride), f"{_BLOCKS}, {_LAYOUT}")
+        advanced = answered.applyInArrow(_advancing(offset, stride), _BLOCKS)
         blocks = blocks.replaced_by(advanced, pairs=F.sum("pairs"))
-    return literal_table(strings.sparkSession, [], _SPANS)
+    return literal_table(strings.frame.sparkSession, [], _SPANS)
 
 
 def _rank_pairs(blocks: Staged) -> DataFrame:
@@ -86,7 +91,7 @@ def _rank_pairs(blocks: Staged) -> DataFrame:
     )
     pairs = blocks.frame.select("block", "firsts", "seconds", "repeated")
     runs = pairs.mapInArrow(partial(_deal_pairs, bounds), _RUNS)
-    return runs.groupBy("range").applyInArrow(_rerank, "block long, range long, ranks array<long>")
+    return runs.groupBy("range").applyInArrow(_rerank, "block long, range long, ranks binary")
 
 
 def _open_blocks(
@@ -128,47 +133,42 @@ def _pair_up(block: int, slots: np.ndarray, ranks: np.ndarray, offset: int, stri
     sample = pa.StructArray.from_arrays([firsts[drawn], seconds[drawn]], ["first", "second"])
     return {
         "block": [block],
-        "slots": [_pack(new_slots)],
-        "firsts": [_pack(firsts)],
-        "seconds": [_pack(seconds)],
-        "repeated": [_pack(counts > 1)],
+        "slots": _pack(new_slots),
+        "firsts": _pack(firsts),
+        "seconds": _pack(seconds),
+        "repeated": _pack(counts > 1),
         "pairs": [len(keys)],
         "sample": as_lists([len(sample)], sample),
     }
 
 
 def _deal_pairs(bounds: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut each block's sorted pairs at the splitters, into one run for each range they reach."""
     for row in (batch.slice(i, 1) for batch in batches for i in range(len(batch))):
-        firsts, seconds = _unpack(row["firsts"], np.int64), _unpack(row["seconds"], np.int64)
-        cuts = _comparable(firsts, seconds).searchsorted(bounds.value)
-        counts = np.diff(cuts, prepend=0, append=len(firsts))
+        pairs = {name: _unpack(row[name], dtype)[1] for name, dtype in _PAIR_TYPES.items()}
+        in_order = _comparable(pairs["firsts"], pairs["seconds"])
+        counts = np.diff(in_order.searchsorted(bounds.value), prepend=0, append=len(in_order))
         ranges = np.flatnonzero(counts)
-        yield pa.record_batch(
-            {
-                "range": ranges,
-                "block": np.full(len(ranges), row["block"][0].as_py()),
-                "firsts": as_lists(counts[ranges], firsts),
-                "seconds": as_lists(counts[ranges], seconds),
-                "repeated": as_lists(counts[ranges], _unpack(row["repeated"], np.bool_)),
-            }
-        )
+        runs = {name: _pack(values, counts[ranges]) for name, values in pairs.items()}
+        block = np.full(len(ranges), row["block"][0].as_py())
+        yield pa.record_batch({"range": ranges, "block": block} | runs)
 
 
 def _rerank(runs: pa.Table) -> pa.Table:
     """Sort one range's pairs and rank them after all earlier ranges. Unique pairs get no rank."""
-    counts, firsts = from_lists(runs["firsts"])
-    _, seconds = from_lists(runs["seconds"])
-    _, repeated = from_lists(runs["repeated"])
+    counts, firsts = _unpack(runs["firsts"], np.int64)
+    _, seconds = _unpack(runs["seconds"], np.int64)
+    _, repeated = _unpack(runs["repeated"], np.bool_)
     places = _dense_ranks(_dense_ranks(firsts) << 32 | _dense_ranks(seconds))
     shared = repeated | (np.bincount(places)[places] > 1)
     ranks = np.where(shared, runs["range"][0].as_py() << 32 | places, _GONE)
-    return runs.select(["block", "range"]).append_column("ranks", as_lists(counts, ranks))
+    return runs.select(["block", "range"]).append_column("ranks", _pack(ranks, counts))
 
 
 def _advancing(offset: int, stride: int):
     def advance(row: pa.Table, answers: pa.Table) -> pa.Table:
         paired = _pair_up(row["block"][0].as_py(), *_answered(row, answers), offset, stride)
-        return pa.table(paired | {name: row[name] for name in ("text_ids", "starts", "lengths")})
+        return pa.table(paired | {name: row[name] for name in _LAYOUT})
 
     return advance
 
@@ -177,9 +177,7 @@ def _closing(depth: int):
     def close(row: pa.Table, answers: pa.Table) -> pa.Table:
         alive = _alive(*_answered(row, answers))
         edges = np.flatnonzero(np.diff(alive, prepend=False, append=False))
-        text_ids, starts, lengths = (
-            from_lists(row[name])[1] for name in ("text_ids", "starts", "lengths")
-        )
+        text_ids, starts, lengths = (from_lists(row[name])[1] for name in _LAYOUT)
         bounds = offsets(lengths + 1)
         string = bounds.searchsorted(edges[::2], side="right") - 1
         shift = starts[string] - bounds[string]
@@ -191,7 +189,8 @@ def _closing(depth: int):
 
 def _answered(row: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """A block's slots, and the rank that each of its pairs was given."""
-    return _unpack(row["slots"], np.int32), from_lists(answers.sort_by("range")["ranks"])[1]
+    in_order = answers.sort_by("range")
+    return _unpack(row["slots"], np.int32)[1], _unpack(in_order["ranks"], np.int64)[1]
 
 
 def _alive(slots: np.ndarray, ranks: np.ndarray) -> np.ndarray:
@@ -207,12 +206,17 @@ def _comparable(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
     return np.column_stack([firsts, seconds]).astype(">i8").view("S16").ravel()
 
 
-def _pack(values: np.ndarray) -> bytes:
-    """Compress an array by byte planes, since the high bytes of ranks barely vary."""
+def _pack(values: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
+    """Compress an array, or each run of it, by byte planes: the high bytes of ranks barely vary."""
     planes = values.view(np.uint8).reshape(-1, values.itemsize).T
-    return zstandard.compress(planes.tobytes(), level=1)
+    edges = offsets([len(values)] if counts is None else counts)
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(planes[:, a:b].tobytes()) for a, b in pairwise(edges)], pa.binary())
 
 
-def _unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(column[0].as_py()), np.uint8)
-    return planes.reshape(np.dtype(dtype).itemsize, -1).T.flatten().view(dtype)
+def _unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
+    """The length of each packed run, and all their values end to end."""
+    width, expand = np.dtype(dtype).itemsize, zstandard.ZstdDecompressor().decompress
+    runs = [np.frombuffer(expand(run), np.uint8).reshape(width, -1) for run in column.to_pylist()]
+    planes = np.hstack([np.empty((width, 0), np.uint8), *runs])
+    return np.array([run.shape[1] for run in runs]), planes.T.flatten().view(dtype)

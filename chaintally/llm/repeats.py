@@ -69,10 +69,8 @@ def _removed_spans(
     )
     texts = stage(number_digests(distinct.withColumn("size", F.length("bytes")), "text_id"))
     suspects = _suspect_stretches(texts.frame, min_bytes, block_bytes)
-    order = ("fingerprint", "text_id", "start")
-    side_by_side = suspects.frame.repartitionByRange(*order).sortWithinPartitions(*order)
-    found = prefix_doubling.repeated_spans(side_by_side, min_bytes, block_bytes, range_pairs)
-    suspects.free()
+    texts = texts.replaced_by(texts.frame.drop("bytes"))
+    found = prefix_doubling.repeated_spans(suspects, min_bytes, block_bytes, range_pairs)
     whole = texts.frame.where("copies > 1").selectExpr("text_id", "0L AS start", "size AS end")
     return (
         stack(found, whole)
@@ -95,17 +93,18 @@ def _suspect_stretches(texts: DataFrame, min_bytes: int, block_bytes: int) -> St
         )
     )
     shared = stage(runs.frame.groupBy("fingerprint").count().where("count > 1").drop("count"))
-    suspects = (
+    by_text = runs.replaced_by(
         runs.frame.join(broadcast_if_small(shared.frame, shared.rows), "fingerprint", "left_semi")
         .groupBy("text_id")
         .agg(_in_order("start", "windows", "fingerprint").alias("runs"))
-        .join(texts.select("text_id", "bytes").hint("merge"), "text_id")
-        .mapInArrow(
+    )
+    shared.free()
+    return by_text.replaced_by(
+        by_text.frame.join(texts.select("text_id", "bytes").hint("merge"), "text_id").mapInArrow(
             partial(_cut_stretches, min_bytes, block_bytes),
             "fingerprint long, text_id long, start long, bytes binary",
         )
     )
-    return runs.replaced_by(suspects)
 
 
 def _in_order(*fields: str) -> Column:

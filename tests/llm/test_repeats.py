@@ -11,6 +11,7 @@ from chaintally.llm import plans
 from chaintally.llm.prefix_doubling import repeated_spans
 from chaintally.llm.repeats import remove_repeats
 from chaintally.operators.small import literal_table
+from chaintally.operators.staging import stage
 from tests.llm.corpus import documents, edited, odd_rows, prose, with_clashing_columns
 from tests.support import ordered, rows
 
@@ -72,9 +73,9 @@ def test_small_blocks_and_ranges_give_the_same_result(spark, length):
 def test_doubling_alone_tells_repeats_from_strings_that_differ_in_one_byte(spark):
     shared = bytes(random.Random(1).choices(range(256), k=200))
     altered = [shared[:i] + bytes([shared[i] ^ 1]) + shared[i + 1 :] for i in range(200)]
-    strings = [(i, 10, string) for i, string in enumerate([shared, shared, *altered])]
-    frame = literal_table(spark, strings, "text_id long, start long, bytes binary")
-    assert rows(repeated_spans(frame, 200, 2000, 512)) == [(0, 10, 210), (1, 10, 210)]
+    strings = [(0, i, 10, string) for i, string in enumerate([shared, shared, *altered])]
+    frame = literal_table(spark, strings, "fingerprint int, text_id long, start long, bytes binary")
+    assert rows(repeated_spans(stage(frame), 200, 2000, 512)) == [(0, 10, 210), (1, 10, 210)]
 
 
 @pytest.mark.parametrize("records", [[], [(1, prose(1, 100)), (2, None)]])
