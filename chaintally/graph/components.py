@@ -35,12 +35,12 @@ def weak_components(nodes: Staged, edges: Staged) -> Staged:
     the node two pointers on. With nodes in random order each level shrinks the graph by a constant
     factor, so n nodes take about log n ever cheaper levels.
     """
-    levels = []
+    levels, edges = [], edges.select("src", "dst")
     while edges.rows:
         neighbours = both_ways(edges.frame).groupBy(F.expr("src AS node"))
         lowest = stage(neighbours.agg(F.expr("min(least(src, dst)) AS target")))
         levels.append(Staged(relabel(lowest, lowest, "target"), lowest.rows))
         merged = relabel(edges, levels[-1], "src", "dst").where("src != dst")
         ordered = merged.selectExpr("least(src, dst) AS src", "greatest(src, dst) AS dst")
-        edges = stage(ordered.distinct())
+        edges = edges.replaced_by(ordered.distinct())
     return final_labels(nodes, levels)

@@ -1,34 +1,23 @@
 """Groups of accounts among which tokens flow in circles: strongly connected components.
 
-The graph is cut into parts that no circle can cross, first into its connected components. Parts of
-bounded size are finished inside tasks. A larger one is cut again by labelling every node with the
-lowest node upstream and the lowest downstream of it: members of one group share both labels, and
-the nodes for which the two are equal form a whole group, whatever its size.
+Nodes that only send or only receive are trimmed away. Every other node is labelled with the lowest
+node upstream and the lowest downstream of it. Members of one group share both labels, so edges
+between different labels are cut, and the nodes whose two labels are equal form a whole group,
+whatever its size. The same is then done with what is left.
 """
 
-import sys
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
-from itertools import batched, groupby
-from operator import itemgetter
-
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chaintally.graph.components import weak_components
 from chaintally.graph.model import Graph, private_flows
 from chaintally.graph.reachability import lowest_upstream
 from chaintally.operators.joins import lookup
 from chaintally.operators.keyed import stack
 from chaintally.operators.staging import Staged, stage
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# The most edges of a part that one task holds in memory.
-TASK_EDGES = 100_000
+# Trimming goes on while a pass removes this share of the edges. It would take a long path apart
+# two edges at a time, which labelling does in logarithmically many passes.
+_WORTH_TRIMMING = 0.05
 _MIRROR = 2**62
 
 
@@ -52,32 +41,31 @@ def circular_flow_groups(events: DataFrame, labels: DataFrame) -> DataFrame:
 
 def strong_components(edges: Staged) -> Staged:
     """Each ``node`` of a strongly connected ``group`` of two or more. Edges must not be loops."""
-    nodes, edges = _trim(edges.frame.select("src", "dst"))
-    parts = weak_components(nodes, edges).select("node", "array(label) AS part")
-    found = []
-    while True:
-        inner = stage(_label_ends(edges, parts, "part"))
-        sizes = stage(inner.frame.groupBy("part").count(), largest=F.max("count"))
-        sized = lookup(inner, sizes, ["part"], "inner")
-        small = sized.where(F.col("count") <= TASK_EDGES).select("part", "src", "dst")
-        by_part = small.repartition("part").sortWithinPartitions("part")
-        found.append(by_part.mapInArrow(_solve_parts, "node long, group long"))
-        if (sizes.measures["largest"] or 0) <= TASK_EDGES:
-            return stage(stack(*found))
-
-        _, edges = _trim(sized.where(F.col("count") > TASK_EDGES).select("src", "dst"))
+    found = [edges.frame.limit(0).selectExpr("src AS node", "src AS group")]
+    edges = _trim(edges.select("src", "dst"))
+    while edges.rows:
         labelled = _label_both_ways(edges)
-        closed = _label_ends(edges, labelled, "part").where("part[0] = part[1]")
-        found.append(closed.selectExpr("src AS node", "part[0] AS group").distinct())
-        parts = Staged(labelled.frame.where("part[0] != part[1]"), labelled.rows)
-
-
-def _trim(edges: DataFrame) -> tuple[Staged, Staged]:
-    """Nodes and edges without the nodes that only send or only receive, which lie on no circle."""
-    ends = edges.selectExpr("stack(2, src, true, dst, false) AS (node, sends)")
-    kinds = ends.groupBy("node").agg(F.expr("min(sends) != max(sends) AS passes"))
-    passing = stage(kinds.where("passes"))
-    return passing.select("node"), stage(_label_ends(edges, passing, "passes").drop("passes"))
+        inner = edges.replaced_by(
+            _label_ends(edges, labelled, "part"), open=F.expr("count_if(part[0] != part[1])")
+        )
+        labelled.free()
+        closed = inner.frame.where("part[0] = part[1]")
+        found.append(closed.selectExpr("src AS node", "part[0] AS group"))
+        rest = inner.frame.where("part[0] != part[1]").drop("part")
+        edges = _trim(Staged(rest, inner.measures["open"]))
+    return stage(stack(*found).distinct())
+
+
+def _trim(edges: Staged) -> Staged:
+    """The edges without the nodes that only send or only receive, which lie on no circle."""
+    while before := edges.rows:
+        ends = edges.frame.selectExpr("stack(2, src, true, dst, false) AS (node, sends)")
+        kinds = ends.groupBy("node").agg(F.expr("min(sends) != max(sends) AS passes"))
+        passing = Staged(kinds.where("passes"), edges.rows)
+        edges = edges.replaced_by(_label_ends(edges, passing, "passes").drop("passes"))
+        if before - edges.rows < _WORTH_TRIMMING * before:
+            break
+    return edges
 
 
 def _label_both_ways(edges: Staged) -> Staged:
@@ -96,42 +84,3 @@ def _label_ends(edges: DataFrame | Staged, nodes: Staged, label: str) -> DataFra
     tails = lookup(edges, nodes.renamed(node="src"), ["src"], "inner")
     both = lookup(tails, nodes.renamed(node="dst", **{label: "_other"}), ["dst"], "inner")
     return both.where(F.col(label) == F.col("_other")).drop("_other")
-
-
-def _solve_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = (row for batch in batches for row in zip(*batch.to_pydict().values()))
-    members = (
-        member
-        for _, part in groupby(rows, key=itemgetter(0))
-        for member in _groups_in_memory(row[1:] for row in part)
-    )
-    for chunk in batched(members, TASK_EDGES):
-        yield pa.record_batch([pa.array(c, pa.int64()) for c in zip(*chunk)], ["node", "group"])
-
-
-def _groups_in_memory(edges: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
-    """Kosaraju's algorithm: order nodes by when a search leaves them, then search backwards."""
-    successors, predecessors = defaultdict(list), defaultdict(list)
-    for src, dst in edges:
-        successors[src].append(dst)
-        predecessors[dst].append(src)
-
-    left, unassigned = [], set()
-    for start in list(successors):
-        path = [] if start in unassigned else [start]
-        while path:
-            unassigned.add(path[-1])
-            if not successors[path[-1]]:
-                left.append(path.pop())
-            elif (following := successors[path[-1]].pop()) not in unassigned:
-                path.append(following)
-
-    for root in reversed(left):
-        group = [root] if root in unassigned else []
-        unassigned.discard(root)
-        for node in group:
-            reaching = unassigned.intersection(predecessors[node])
-            unassigned -= reaching
-            group.extend(reaching)
-        if len(group) > 1:
-            yield from ((node, root) for node in group)

@@ -37,7 +37,7 @@ def follow_to_roots(links: DataFrame) -> Staged:
             "depth + coalesce(next.depth, 0) AS depth",
             "coalesce(next.ends, true) AS ends",
         )
-        state = stage(jumped, unfinished=unfinished)
+        state = state.replaced_by(jumped, unfinished=unfinished)
     return state
 
 

@@ -19,23 +19,22 @@ def lowest_upstream(edges: Staged) -> DataFrame:
     first_offers = edges.frame.selectExpr(
         "stack(2, src, src, dst, least(src, dst)) AS (node, label)"
     )
-    state = _settle(first_offers.withColumn("former", F.col("node")))
+    fell = F.count_if("fell")
+    state = stage(_settle(first_offers.withColumn("former", F.col("node"))), fell=fell)
     with sending_along(edges, state.rows) as send:
         while state.measures["fell"]:
             fallen = Staged(state.frame.where("fell"), state.measures["fell"])
             leaps = lookup(state, fallen.select("node AS label", "label AS offer"), ["label"])
             steps = send(fallen.frame.selectExpr("node AS src", "label"))
-            state = _settle(
-                stack(
-                    leaps.selectExpr("node", "label AS former", "least(label, offer) AS label"),
-                    steps.selectExpr("dst AS node", "label"),
-                )
+            offers = stack(
+                leaps.selectExpr("node", "label AS former", "least(label, offer) AS label"),
+                steps.selectExpr("dst AS node", "label"),
             )
+            state = state.replaced_by(_settle(offers), fell=fell)
     return state.frame.drop("fell")
 
 
-def _settle(offers: DataFrame) -> Staged:
-    lowest = offers.groupBy("node").agg(
+def _settle(offers: DataFrame) -> DataFrame:
+    return offers.groupBy("node").agg(
         F.expr("min(label) AS label"), F.expr("min(label) < min(former) AS fell")
     )
-    return stage(lowest, fell=F.count_if("fell"))

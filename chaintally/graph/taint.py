@@ -1,6 +1,6 @@
 """Following tokens forward in time from flagged accounts."""
 
-import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,12 +11,10 @@ from chaintally.ledger.labels import labelled_as, services
 from chaintally.operators.joins import lookup
 from chaintally.operators.keyed import stack
 from chaintally.operators.ordering import with_rising_id
-from chaintally.operators.running import accumulate_backwards, highest
+from chaintally.operators.running import accumulate, highest, latest
 from chaintally.operators.staging import Staged, stage
 
 HOPS_PER_PASS = 5
-# Shortcuts cost several shuffles of all edges, so they are built only for a trail this long.
-PASSES_BEFORE_SHORTCUTS = 12
 
 
 def trace_flagged_funds(events: DataFrame, labels: DataFrame, category: str = "scam") -> DataFrame:
@@ -46,58 +44,71 @@ def trace_flagged_funds(events: DataFrame, labels: DataFrame, category: str = "s
 def earliest_arrivals(edges: Staged, starts: DataFrame) -> Staged:
     """For each reachable ``src``, the earliest moment (``since``) at which a path arrives.
 
-    A path leaves one of ``starts`` after its ``since`` and uses edges of rising ``moment``.
+    A path leaves one of ``starts`` after its ``since`` and uses edges of rising ``moment``. Edges
+    to an account that never pays again lead nowhere, so they are followed only once, at the end.
+    Each pass over the others adds shortcuts twice as long as the pass before it.
     """
+    last_payments = stage(
+        edges.frame.groupBy(F.expr("src AS dst")).agg(F.expr("max(moment) AS active_until"))
+    )
+    onward = last_payments.replaced_by(
+        lookup(edges, last_payments, ["dst"], "inner").where("moment < active_until")
+    )
     # An edge from each account to itself keeps what earlier hops found, so that a pass is one
     # chain of joins in which no hop is read twice.
-    waits = edges.frame.selectExpr("dst AS src", "dst").distinct()
-    steps = stack(edges.frame.selectExpr("src", "moment", "dst", "moment AS arrival"), waits)
+    waits = onward.frame.selectExpr("dst AS src", "dst").distinct()
+    hops = onward.frame.selectExpr("src", "moment", "dst", "moment AS arrival")
+    steps = stage(stack(hops, waits))
+    shortcuts = _shortcuts(onward)
     state = stage(starts.withColumn("fell", F.lit(True)), fell=F.count_if("fell"))
-    state = _spread(state, steps, PASSES_BEFORE_SHORTCUTS)
-    if state.measures["fell"]:
-        state = _spread(state, stack(steps, *_shortcuts(edges)))
-    return state.select("src", "since")
+    while (state := _spread(state, steps, last_payments.rows)).measures["fell"]:
+        if longer := next(shortcuts, None):
+            steps = Staged(stack(steps.frame, longer.frame), steps.rows + longer.rows)
+    last_hops = lookup(edges, state, ["src"], "inner").where("moment > since")
+    arrivals = stack(state.frame, last_hops.selectExpr("dst AS src", "moment AS since"))
+    return state.replaced_by(arrivals.groupBy("src").agg(F.expr("min(since) AS since")))
 
 
-def _spread(state: Staged, steps: DataFrame, passes: float = math.inf) -> Staged:
-    """Go on from the accounts whose arrival just ``fell``, until none does or passes run out."""
-    staged = stage(steps, receivers=F.expr("count_if(moment IS NULL)"))
+def _spread(state: Staged, steps: Staged, payers: int) -> Staged:
+    """One pass: take a few steps on from the accounts whose arrival just ``fell``."""
     receiver, arrival = F.expr("dst AS src"), F.expr("min(coalesce(arrival, since)) AS since")
-    with sending_along(staged, max(staged.measures["receivers"], state.rows)) as send:
-        while state.measures["fell"] and passes > 0:
-            reached = state.frame.where("fell").drop("fell")
-            for _ in range(HOPS_PER_PASS):
-                usable = send(reached).where("moment IS NULL OR moment > since")
-                reached = usable.groupBy(receiver).agg(arrival)
-            known = state.frame.selectExpr("src", "since", "since AS former")
-            offers = stack(known, reached).groupBy("src")
-            earliest = offers.agg(
-                F.expr("min(since) AS since"), F.expr("NOT min(since) <=> min(former) AS fell")
-            )
-            state, passes = stage(earliest, fell=F.count_if("fell")), passes - 1
-    return state
+    with sending_along(steps, max(payers, state.rows)) as send:
+        reached = state.frame.where("fell").drop("fell")
+        for _ in range(HOPS_PER_PASS):
+            usable = send(reached).where("moment IS NULL OR moment > since")
+            reached = usable.groupBy(receiver).agg(arrival)
+        known = state.frame.selectExpr("src", "since", "since AS former")
+        offers = stack(known, reached).groupBy("src")
+        earliest = offers.agg(
+            F.expr("min(since) AS since"), F.expr("NOT min(since) <=> min(former) AS fell")
+        )
+        return state.replaced_by(earliest, fell=F.count_if("fell"))
 
 
-def _shortcuts(edges: Staged) -> list[DataFrame]:
-    """Paths as single steps: each edge followed by the 1, 2, 4... largest later payments.
+def _shortcuts(onward: Staged) -> Iterator[Staged]:
+    """Paths of 2, 4, 8... edges as single steps. They add no path, so the result is the same.
 
-    Laundering passes the bulk of a sum down a chain that can have thousands of accounts. With these
-    steps all of them are reached in about log n hops. They add no path, so the result is the same.
+    Laundering passes a sum down a chain that can have thousands of accounts. Paths are built
+    backwards, from each payment to a receipt before it, so they run down every branch at once and
+    no side payment can lead them astray. One set follows the latest receipt, another the largest.
     """
-    sides = edges.frame.selectExpr(
+    sides = onward.frame.selectExpr(
         "stack(2, src, dst, true, dst, src, false) AS (account, other, pays)",
         "block_number",
         "moment",
         "value",
     )
-    largest = highest(F.expr("if(pays, struct(value, -moment AS soonest, other), NULL)"))
-    ahead = accumulate_backwards(sides, ["account"], ["block_number", "moment"], next=largest)
-    first = ahead.where("NOT pays AND next IS NOT NULL").selectExpr(
-        "other AS src", "moment", "next.other AS dst", "-next.soonest AS arrival"
+    receipt = F.expr("if(pays, NULL, struct(value, moment, other))")
+    funded = accumulate(
+        sides, ["account"], ["block_number", "moment"], last=latest(receipt), top=highest(receipt)
+    )
+    level = stage(
+        funded.where("pays AND last IS NOT NULL")
+        .selectExpr("other AS dst", "moment AS arrival", "posexplode(array(last, top)) (rule, by)")
+        .selectExpr("rule", "by.other AS src", "by.moment", "dst", "arrival")
     )
-    levels = [stage(first)]
-    while levels[-1].rows:
-        onward = levels[-1].select("moment AS via", "dst", "arrival")
-        halves = levels[-1].select("src", "moment", "arrival AS via")
-        levels.append(stage(lookup(halves, onward, ["via"], "inner").drop("via")))
-    return [level.frame for level in levels]
+    while level.rows:
+        yield level.select("src", "moment", "dst", "arrival")
+        firsts = level.select("rule", "src", "moment", "arrival AS via")
+        seconds = level.select("rule", "moment AS via", "dst", "arrival")
+        level = stage(lookup(seconds, firsts, ["rule", "via"], "inner").drop("via"))

@@ -19,7 +19,8 @@ def segment_holders(
 ) -> DataFrame:
     """Each current holder's traits and its k-means ``segment``.
 
-    The traits span many orders of magnitude, so their standardized logarithms are clustered.
+    The traits span many orders of magnitude, so their standardized logarithms are clustered. With
+    no more distinct holders than segments, each has a segment of its own.
     """
     accounts = stage(
         double_entries(transfers(events))
@@ -47,15 +48,13 @@ def segment_holders(
     points = holders.withColumn("point", F.array(*point))
     # Equal holders, such as untouched airdrop claims, are clustered as one weighted point.
     distinct = stage(points.groupBy("point").count())
+    if distinct.rows <= segments:
+        numbered = distinct.frame.selectExpr(
+            "point", "row_number() OVER (ORDER BY point) - 1 AS segment"
+        )
+        return points.join(F.broadcast(numbered), "point").drop("point")
     k_means = KMeans(
-        k=min(segments, distinct.rows),
-        # The default start may draw fewer than k centres from a handful of points.
-        initMode="k-means||" if distinct.rows > 10 * segments else "random",
-        maxIter=50,
-        tol=0.01,
-        seed=SEED,
-        weightCol="count",
-        predictionCol="segment",
+        k=segments, maxIter=50, tol=0.01, seed=SEED, weightCol="count", predictionCol="segment"
     )
     features = array_to_vector("point")
     model = k_means.fit(distinct.frame.withColumn("features", features))

@@ -67,9 +67,7 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert found == set(map(frozenset, [path, star, alone]))
 
 
-@pytest.mark.parametrize("task_edges", [100_000, 8], ids=["inside_tasks", "by_labelling"])
-def test_strong_components_equal_mutual_reachability(spark, monkeypatch, task_edges):
-    monkeypatch.setattr(cycles, "TASK_EDGES", task_edges)
+def test_strong_components_equal_mutual_reachability(spark):
     draw = random.Random(5)
     names = draw.sample(range(200), 200)
     near = [(a, a + draw.choice([-2, -1, 1, 2, 3])) for a in draw.choices(range(2, 140), k=230)]
@@ -122,6 +120,30 @@ def test_a_laundering_chain_of_thousands_of_hops(spark):
     assert found == expected and 3_000 in found
 
 
+def test_larger_decoy_payments_do_not_slow_the_trace(spark, monkeypatch):
+    passes, spread = [], taint._spread
+    monkeypatch.setattr(taint, "_spread", lambda *state: passes.append(1) or spread(*state))
+    payments = [hop for n in range(200) for hop in ((n, n + 1, 1), (n, 1_000 + n, 99))]
+    found, expected = arrivals_from_zero(spark, payments)
+    assert found == expected and len(found) == 401 and len(passes) <= 8
+
+
+def test_a_path_of_rising_weights_is_cut_into_runs(spark):
+    pairs = [(n, n + 1) for n in range(1, 600)]
+    once = events_table(spark, [(a, 0, TRANSFER, address(a), address(b), 1) for a, b in pairs])
+    events = once.selectExpr("*", "explode(sequence(1, block_number)) AS copy")
+    found = dict(transfer_communities(events).select("address", "community").collect())
+    ends, between = Counter(), Counter()
+    for a, b in pairs:
+        sides = found[address(a)], found[address(b)]
+        between[sides] += a
+        for side in sides:
+            ends[side] += a
+    total = ends.total()
+    assert sum(2 * between[c, c] / total - (ends[c] / total) ** 2 for c in ends) > 0.9
+    assert all(n <= ends[c] * ends[d] / total for (c, d), n in between.items() if c != d)
+
+
 def test_planted_communities_are_found(spark):
     circles = [[address(10 * circle + n) for n in range(1, 7)] for circle in range(5)]
     pairs = [pair for circle in circles for pair in itertools.permutations(circle, 2)]
