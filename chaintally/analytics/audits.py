@@ -95,9 +95,9 @@ def voting_power_reconciliation(events: DataFrame) -> DataFrame:
     )
 
 
-def event_continuity_breaks(events: DataFrame) -> DataFrame:
+def event_continuity_breaks(events: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Events whose stated previous value is not what the last one left: a lost or extra log."""
-    shared = ("event_type", *CHAIN_ORDER)
+    shared = (*scope, "event_type", *CHAIN_ORDER)
     steps = stack(
         power_changes(events, as_text=True).selectExpr(
             *shared,
@@ -111,13 +111,14 @@ def event_continuity_breaks(events: DataFrame) -> DataFrame:
     )
     linked = accumulate(
         steps,
-        ["address", "event_type"],
+        ["address", "event_type", *scope],
         CHAIN_ORDER,
         previous_id=previous("id"),
         old=previous("new"),
     )
     initial = f"if(event_type = 'DelegateChanged', '{ZERO_ADDRESS}', '0')"
     return linked.selectExpr(
+        *scope,
         "id",
         "event_type",
         "address",

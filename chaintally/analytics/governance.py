@@ -161,10 +161,27 @@ def monthly_delegation_coverage(events: DataFrame, headers: DataFrame) -> DataFr
     standing = f"""CASE WHEN delegate = address THEN 'self'
                         WHEN delegate != '{ZERO_ADDRESS}' THEN 'delegated'
                         ELSE 'undelegated' END AS standing"""
+    until = F.lead("period", default=len(months)).over(months.window(["address"]))
+    # A holding enters its standing's totals in one month and leaves them in another.
+    changes = (
+        voting.closing_states(events, months)
+        .withColumn("until", until)
+        .where(f"balance > 0 AND address != '{ZERO_ADDRESS}'")
+        .selectExpr(
+            standing,
+            "stack(2, period, 1, balance, until, -1, 0 - balance) AS (period, step, moved)",
+        )
+        .groupBy("standing", "period")
+        .agg(F.sum("step").alias("step"), F.sum("moved").alias("moved"))
+    )
+    so_far = months.window(["standing"])
+    totals = changes.where(F.col("period") < len(months)).withColumns(
+        {"holders": F.sum("step").over(so_far), "held_balance": F.sum("moved").over(so_far)}
+    )
     return (
-        months.label(voting.closing_holders(events, months))
-        .groupBy("month", F.expr(standing))
-        .agg(F.expr("count(1) AS holders"), F.expr("sum(balance) AS held_balance"))
+        months.label(months.fill_forward(totals, ["standing"]))
+        .where("holders > 0")
+        .select("month", "standing", "holders", "held_balance")
         .withColumn("total", F.sum("held_balance").over(Window.partitionBy("month")))
         .withColumn("share", F.expr("double(held_balance) / double(total)"))
         .drop("total")

@@ -2,34 +2,60 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from chaintally.abi import TOKEN_EVENTS
 from chaintally.functions import json_text
 from chaintally.functions.amounts import or_zero
 from chaintally.functions.evaluation import evaluated_once
 from chaintally.functions.hex_text import address_or_null
 from chaintally.ledger import balances, voting
-from chaintally.ledger.events import delegation_changes, power_changes, transfers
+from chaintally.ledger.events import delegation_changes, double_entries, power_changes, transfers
 from chaintally.ledger.views import TOP_HOLDERS
-from chaintally.operators.joins import join_block_ranges, lookup
+from chaintally.operators.joins import broadcast_if_small, join_block_ranges, lookup
 from chaintally.operators.keyed import stack
 from chaintally.operators.ordering import top_ranked
 from chaintally.operators.running import Running, accumulate, latest, total
 from chaintally.operators.staging import stage
+from chaintally.sources.logs import NO_LOWER_BOUND, NO_UPPER_BOUND
+
+_PUSHED_RANGES = 8
 
 
 def filter_events(events: DataFrame, requests: DataFrame) -> DataFrame:
     """The events that meet each request's type, contract and block range. Null asks nothing."""
     wanted = requests.withColumnRenamed("event_type", "wanted_type")
     return (
-        join_block_ranges(events, wanted)
+        join_block_ranges(events.where(_asked_for(requests)), wanted)
         .where("wanted_type IS NULL OR wanted_type = event_type")
         .where("contract IS NULL OR lower(contract) = lower(address)")
         .select("request_id", "id", "event_type", "block_number", "log_index", "args")
     )
 
 
+def _asked_for(requests: DataFrame) -> Column:
+    """A condition for the scan that holds wherever some request's type and blocks do.
+
+    Neighbouring ranges of a type are bridged until at most ``_PUSHED_RANGES`` are left. All types
+    that the library does not know count as one, which bounds the condition's size.
+    """
+    event_type, names = F.col("event_type"), [event.name for event in TOKEN_EVENTS]
+    of_kind = {name: event_type == name for name in names}
+    of_kind |= {"other": ~event_type.isin(names), None: F.lit(True)}
+    closed = requests.select(
+        F.when(of_kind["other"], "other").otherwise(event_type).alias("kind"),
+        F.coalesce("from_block", F.lit(NO_LOWER_BOUND)).alias("low"),
+        F.coalesce("to_block", F.lit(NO_UPPER_BOUND)).alias("high"),
+    ).where("low <= high")
+    group = F.ntile(_PUSHED_RANGES).over(Window.partitionBy("kind").orderBy("low", "high"))
+    spans = closed.withColumn("group", group).groupBy("kind", "group")
+    condition = F.lit(False)
+    for kind, _, low, high in spans.agg(F.min("low"), F.max("high")).collect():
+        condition |= of_kind[kind] & F.col("block_number").between(low, high)
+    return condition
+
+
 def search_args(events: DataFrame, searches: DataFrame) -> DataFrame:
     """The events whose payload has all keys and key-value pairs that each search asks for.
 
@@ -67,7 +93,7 @@ def search_args(events: DataFrame, searches: DataFrame) -> DataFrame:
     meets = F.isnull(keys) | F.forall(keys, has_key)
     meets &= F.isnull(pairs) | F.forall(pairs, has_pair)
     found = ["search_id", "id", "event_type", "block_number"]
-    candidates = terms.join(anchored, ["term_key", "term_value"])
+    candidates = lookup(terms, stage(anchored), ["term_key", "term_value"], "inner")
     return candidates.select(*found, evaluated_once(meets).alias("met")).where("met").select(*found)
 
 
@@ -119,7 +145,8 @@ def balance_ranges(events: DataFrame, requests: DataFrame) -> DataFrame:
 
 def balances_at(events: DataFrame, probes: DataFrame) -> DataFrame:
     """Each probed account's balance at the end of the probed block, and when it last changed."""
-    changes = balances.block_changes(transfers(events))
+    entries = _of_probed(double_entries(transfers(events)), probes, "address")
+    changes = entries.groupBy("address", "block_number").agg(F.sum("change").alias("change"))
     changed_at = latest(F.when(F.isnotnull("change"), F.col("block_number")))
     probes = _within_history(probes, events)
     return _as_of(changes, probes, ["address"], balance=total("change"), as_of_block=changed_at)
@@ -127,7 +154,8 @@ def balances_at(events: DataFrame, probes: DataFrame) -> DataFrame:
 
 def voting_power_at(events: DataFrame, probes: DataFrame) -> DataFrame:
     """Each probed delegate's power at the end of the probed block, and when it last changed."""
-    changes = voting.latest_power(power_changes(events), ["block_number"]).selectExpr(
+    probed = _of_probed(power_changes(events), probes, "delegate_address")
+    changes = voting.latest_power(probed, ["block_number"]).selectExpr(
         "delegate_address AS address", "block_number", "voting_power AS reported"
     )
     answers = _as_of(
@@ -154,6 +182,12 @@ def total_supply_at(events: DataFrame, probes: DataFrame) -> DataFrame:
     return answers.selectExpr("*", "minted - burned AS total_supply")
 
 
+def _of_probed(rows: DataFrame, probes: DataFrame, account: str) -> DataFrame:
+    """The rows of the accounts that some probe asks about."""
+    asked = probes.select(F.lower("address").alias(account)).distinct()
+    return rows.join(broadcast_if_small(asked, probes.count()), account, "left_semi")
+
+
 def _within_history(probes: DataFrame, events: DataFrame) -> DataFrame:
     """Move blocks before or beyond all events to the edge, where they become the same question."""
     span = events.selectExpr("coalesce(min(block_number), 0) - 1", "coalesce(max(block_number), 0)")

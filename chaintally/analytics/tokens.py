@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.abi import TRANSFER
 from chaintally.functions.amounts import WIDE, text_at_least, whole_tokens
 from chaintally.functions.hex_text import ZERO_ADDRESS
 from chaintally.ingest.decode import decode_transfers
-from chaintally.ingest.load import CONTRACT_EVENT_KEY, LOG_PRIORITY
+from chaintally.ingest.load import CONTRACT_EVENT_KEY, LOG_PRIORITY, normal_keys
 from chaintally.ingest.maintenance import abandoned_blocks
 from chaintally.ledger.balances import balance_history
-from chaintally.ledger.events import double_entries
+from chaintally.ledger.events import double_entries, well_formed
 from chaintally.operators.joins import lookup
-from chaintally.operators.keyed import first_per_key
+from chaintally.operators.keyed import first_per_key, stack
+from chaintally.sources.logs import listed_tokens, select_logs, token_ranges
 
 
 def distinct_transfers(raw_logs: DataFrame) -> DataFrame:
@@ -31,15 +33,25 @@ def wide_balances(raw_logs: DataFrame) -> DataFrame:
     )
 
 
-def token_summaries(raw_logs: DataFrame, token_contracts: DataFrame) -> DataFrame:
-    """Per listed token with transfers in the export: its activity, holders and net issuance.
+def token_summaries(
+    raw_logs: DataFrame, stored: DataFrame, token_contracts: DataFrame, head: int | None
+) -> DataFrame:
+    """Per listed token, its activity, holders and net issuance over its whole known history.
 
-    ``issued`` is mints minus burns in base units, and ``issued_tokens`` the same in whole tokens
-    if the token's decimals are known. Both are text.
+    That is its ``stored`` transfers, and its logs from its start block through ``head``. Each
+    event key counts once, as stored if it is. ``issued`` is mints minus burns in base units, and
+    ``issued_tokens`` the same in whole tokens if the token's decimals are known. Both are text.
     """
+    ranges = token_ranges(listed_tokens(token_contracts), head, [TRANSFER])
+    logged = decode_transfers(select_logs(raw_logs, ranges)).withColumn("exported", F.lit(True))
+    held = well_formed(normal_keys(stored), TRANSFER, "sender", "receiver", "value")
+    key, priority = ["transaction_hash", "log_index", "contract"], ["exported", "id", *LOG_PRIORITY]
+    both = stack(held, logged.withColumnRenamed("address", "contract"))
+    needed = both.select(*key, *priority, "sender", "receiver", "value")
+    moves = first_per_key(needed, key, priority)
     is_zero = F.col("address") == ZERO_ADDRESS
     accounts = (
-        double_entries(distinct_transfers(raw_logs), WIDE)
+        double_entries(moves.withColumn("value", WIDE.parse("value")), WIDE)
         .groupBy("contract", "address")
         .agg(
             WIDE.sum(F.col("change")).alias("balance"),
@@ -58,7 +70,8 @@ def token_summaries(raw_logs: DataFrame, token_contracts: DataFrame) -> DataFram
     )
     return (
         token_contracts.select("contract", "symbol", "decimals")
-        .join(totals, "contract")
+        .join(totals, "contract", "left")
+        .fillna(0, ["transfers", "holders"])
         .withColumn("issued", F.coalesce(WIDE.text("issued"), F.lit("0")))
         .withColumn("issued_tokens", whole_tokens(F.col("issued"), F.col("decimals")))
         .drop("decimals")

@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 
 from chaintally.abi import CORE_EVENTS, TOKEN_EVENTS
 from chaintally.ingest.indexer import index_token
-from chaintally.ledger.views import register_views
+from chaintally.ingest.runs import RUNS, read_runs
+from chaintally.ledger.serving import query_views
 from chaintally.plans.catalog import all_plans
 from chaintally.plans.defaults import export_source
 from chaintally.session import build_session
-from chaintally.sources.event_table import EVENTS, read_events
+from chaintally.sources.event_table import EVENTS, is_per_contract, read_events
 from chaintally.sources.node import HttpTransport, NodeClient, NodeSource
 from chaintally.sources.store import Store
+from chaintally.sources.tables import WithEvents
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -53,7 +55,9 @@ def _parser() -> argparse.ArgumentParser:
 
     run = commands.add_parser("run", parents=[results], help="run a named plan")
     run.add_argument("plan", choices=all_plans(), metavar="plan")
-    run.add_argument("--data", required=True, help="folder of the input tables")
+    run.add_argument("--data", help="folder of the input tables")
+    run.add_argument("--index", help="folder of an index to read instead of chain_events")
+    run.add_argument("--contract", help="the token to read, if that index holds many")
     run.add_argument("--target", help="folder for the tables that the plan maintains")
     run.set_defaults(command=_run)
 
@@ -75,10 +79,11 @@ def _index(options: argparse.Namespace) -> None:
 def _sql(options: argparse.Namespace) -> None:
     spark = build_session()
     snapshot = Store(spark, options.target).snapshot()
-    register_views(snapshot)
-    if EVENTS in snapshot:
-        read_events(snapshot).createOrReplaceTempView(EVENTS)
-    _deliver(spark.sql(options.statement), options)
+    for table in snapshot:
+        rows = read_events(snapshot) if table == EVENTS else snapshot.read(table)
+        rows.createOrReplaceTempView(table)
+    read_runs(snapshot).createOrReplaceTempView(RUNS)
+    _deliver(query_views(snapshot, options.statement), options)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -86,7 +91,20 @@ def _run(options: argparse.Namespace) -> None:
     if options.target and "target" not in inspect.signature(plan).parameters:
         raise SystemExit(f"{options.plan} maintains no tables; use --output to keep its result.")
     target = {"target": options.target} if options.target else {}
-    _deliver(plan(build_session(), options.data, **target), options)
+    _deliver(plan(build_session(), _inputs(options), **target), options)
+
+
+def _inputs(options: argparse.Namespace) -> str | WithEvents:
+    if not options.index:
+        if not options.data:
+            raise SystemExit("Give the input as --data, as --index, or as both.")
+        return options.data
+    snapshot = Store(build_session(), options.index).snapshot()
+    if EVENTS not in snapshot:
+        raise SystemExit(f"{options.index} is not an index.")
+    if is_per_contract(snapshot) and not options.contract:
+        raise SystemExit(f"{options.index} holds many tokens; choose one with --contract.")
+    return WithEvents(read_events(snapshot, contract=options.contract), options.data)
 
 
 def _list_plans(_: argparse.Namespace) -> None:

@@ -25,6 +25,15 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def subfolders(spark: SparkSession, path: str, depth: int) -> list[str]:
+    """The paths of the folders that lie ``depth`` levels below ``path``."""
+    if not depth:
+        return [path]
+    system, location = _locate(spark, path)
+    names = [item.getPath().getName() for item in system.listStatus(location) if item.isDirectory()]
+    return [found for name in names for found in subfolders(spark, f"{path}/{name}", depth - 1)]
+
+
 def total_size(spark: SparkSession, path: str) -> int:
     """The bytes of a file, or of all files under a folder."""
     system, location = _locate(spark, path)

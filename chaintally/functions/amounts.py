@@ -191,6 +191,28 @@ def largest_text_first(text: str) -> list[Column]:
     return [F.desc(F.length(text)), F.desc(text)]
 
 
+def text_order(text: str) -> Column:
+    """A value that sorts and compares like the named column of integer text, of any length."""
+    flipped = f"translate({text}, '0123456789', '9876543210')"
+    negative = f"named_struct('size', -length({text}), 'digits', {flipped})"
+    other = f"named_struct('size', length({text}), 'digits', {text})"
+    return F.expr(f"if({text} LIKE '-%', {negative}, {other})")
+
+
+def exact_number(text: str) -> Column:
+    """The named column of signed integer text as a decimal. One that is too long is an error."""
+    too_long = F.raise_error(F.concat(F.lit("Amount has more than 38 digits: "), text))
+    return F.coalesce(F.col(text).try_cast(AMOUNT), F.when(F.isnotnull(text), too_long))
+
+
+def wide_number(text: str) -> Column:
+    """The named column of signed integer text, such as a published balance, in ``WIDE`` limbs."""
+    digits = F.lpad(F.ltrim(text, F.lit("-")), 38 + 2 * _LIMB_DIGITS, "0")
+    sign = F.when(F.col(text).startswith("-"), "-").otherwise("")
+    places = ((1, 38), (-2 * _LIMB_DIGITS, _LIMB_DIGITS), (-_LIMB_DIGITS, _LIMB_DIGITS))
+    return _limbs(*(F.concat(sign, F.substring(digits, *place)).cast(AMOUNT) for place in places))
+
+
 def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 

@@ -2,20 +2,30 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chaintally.ingest.runs import record_run
 from chaintally.operators.joins import broadcast_if_small
 from chaintally.operators.running import accumulate, accumulate_backwards, latest
 from chaintally.operators.staging import Staged, stage
-from chaintally.sources.event_table import read_events, rewrite_events
-from chaintally.sources.store import Store, Transaction
+from chaintally.sources.event_table import (
+    BLOCK_RANGE,
+    read_events,
+    recall,
+    remember,
+    rewrite_events,
+)
+from chaintally.sources.store import Snapshot, Store, Transaction
 
 logger = logging.getLogger(__name__)
 
 FAILED_BLOCKS = "failed_blocks"
+# The fact that every block with an untimed event is in that table.
+UNTIMED_ARE_LISTED = "untimed_are_listed"
 
 # Adds ``block_timestamp`` and ``error`` to distinct blocks, as ``LogSource.block_times`` does.
 TimeLookup = Callable[[DataFrame], DataFrame]
@@ -51,27 +61,37 @@ def _beside_times(events: DataFrame, times: Staged) -> DataFrame:
     return events.join(broadcast_if_small(found, times.rows), "block_number", "left")
 
 
+def untimed_blocks(snapshot: Snapshot) -> DataFrame:
+    """The ``block_number`` of the untimed events; without a scan if the last writer listed them."""
+    if recall(snapshot, UNTIMED_ARE_LISTED):
+        return snapshot.read(FAILED_BLOCKS).select("block_number")
+    return read_events(snapshot).where("block_timestamp IS NULL").select("block_number")
+
+
 def fill_block_times(
-    transaction: Transaction, look_up: TimeLookup, arriving: DataFrame | None = None
+    transaction: Transaction, look_up: TimeLookup, blocks: DataFrame
 ) -> tuple[Staged, BackfillReport]:
-    """Set the time on all stored rows of each incomplete block, and list the blocks that fail.
+    """Set the time on all stored rows of the given blocks, and list the blocks that fail.
 
-    The blocks of ``arriving`` events count as incomplete. The times found are returned, so that
-    those events can be written with their time and need no second write.
+    Only the block ranges that got a time are searched. The times found are returned, so that events
+    which are about to be added can be written with their time and need no second write.
     """
-    blocks = read_events(transaction).where("block_timestamp IS NULL").select("block_number")
-    if arriving is not None:
-        blocks = blocks.union(arriving.select("block_number"))
-    answers = stage(look_up(blocks.distinct()), failed=F.count("error"))
+    answers = stage(
+        look_up(blocks.distinct()),
+        failed=F.count("error"),
+        ranges=F.expr(f"collect_set(if(error IS NULL, {BLOCK_RANGE}, NULL))"),
+        lowest=F.expr("min(if(error IS NULL, block_number, NULL))"),
+    )
     report = BackfillReport(answers.rows - answers.measures["failed"], answers.measures["failed"])
     times = Staged(answers.frame.where("error IS NULL"), report.filled_blocks)
 
     def outdated(events: DataFrame) -> DataFrame:
         differs = "_found IS NOT NULL AND NOT _found <=> block_timestamp"
-        return _beside_times(events, times).where(differs)
+        recent = events.where(F.col("block_number") >= answers.measures["lowest"])
+        return _beside_times(recent, times).where(differs)
 
-    if report.filled_blocks:
-        rewrite_events(transaction, outdated, lambda events: with_block_times(events, times))
+    retime = partial(with_block_times, times=times)
+    rewrite_events(transaction, outdated, retime, answers.measures["ranges"])
     failed = answers.frame.where("error IS NOT NULL").select("block_number", "error")
     transaction.replace(FAILED_BLOCKS, failed)
     logger.info("Filled the times of %d blocks", report.filled_blocks)
@@ -83,7 +103,9 @@ def fill_block_times(
 def backfill_block_times(store: Store, look_up: TimeLookup) -> BackfillReport:
     """Fill the missing times of a store's event table in one commit."""
     with store.transaction() as transaction:
-        _, report = fill_block_times(transaction, look_up)
+        _, report = fill_block_times(transaction, look_up, untimed_blocks(transaction))
+        remember(transaction, UNTIMED_ARE_LISTED)
+        record_run(transaction, "backfill", **asdict(report))
     return report
 
 

@@ -2,16 +2,25 @@
 
 A run commits twice, the events first and the views second. Stopped at any point, it is simply
 started again: what it had not committed is invisible, and what it had is skipped.
+
+With the events it commits where each type resumes and which blocks lack a time, and with the views
+which events they show. A run that finds nothing new therefore reads no event and writes no view.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from chaintally.abi import CORE_EVENTS, Event
 from chaintally.filesystem import scratch_scope
 from chaintally.functions.amounts import WIDE, Precision
-from chaintally.ingest.block_times import BackfillReport, fill_block_times, with_block_times
+from chaintally.ingest.block_times import (
+    UNTIMED_ARE_LISTED,
+    BackfillReport,
+    fill_block_times,
+    untimed_blocks,
+    with_block_times,
+)
 from chaintally.ingest.decode import decode_logs
 from chaintally.ingest.load import (
     CONTRACT_EVENT_KEY,
@@ -21,17 +30,22 @@ from chaintally.ingest.load import (
     new_events,
     quarantine_logs,
 )
-from chaintally.ingest.progress import pending_ranges, stored_heights
-from chaintally.ledger.views import refresh_views
+from chaintally.ingest.progress import (
+    known_heights,
+    pending_ranges,
+    remember_heights,
+    stored_heights,
+)
+from chaintally.ingest.runs import record_run
+from chaintally.ledger.views import refresh_views, views_are_current
 from chaintally.operators.concurrent import run_together
 from chaintally.sources.event_table import (
     MANY_TOKENS,
     append_events,
     create_event_table,
     dedicate,
-    has_events,
     is_per_contract,
-    read_events,
+    remember,
 )
 from chaintally.sources.logs import LogSource, Token
 from chaintally.sources.store import Store
@@ -85,20 +99,29 @@ def _run(
         create_event_table(transaction)
         dedicate(transaction, subject)
         per_contract = is_per_contract(transaction)
-        heights = {}
-        if has_events(transaction):
-            contracts = [token.contract for token in tokens]
-            heights = stored_heights(read_events(transaction), contracts, events, per_contract)
+        contracts = [token.contract for token in tokens]
+        heights = known_heights(transaction, contracts, events)
 
         logs = source.logs(pending_ranges(tokens, events, heights, head))
         key = CONTRACT_EVENT_KEY if per_contract else EVENT_KEY
-        (new, load), _ = run_together(
+        (new, load), rejected = run_together(
             store.spark,
             lambda: new_events(transaction, decode_logs(logs, events), key, LOG_PRIORITY),
             lambda: quarantine_logs(transaction, logs, events),
         )
-        times, backfill = fill_block_times(transaction, source.block_times, arriving=new)
+        load = load.with_rejected(rejected)
+        incomplete = untimed_blocks(transaction).union(new.select("block_number"))
+        times, backfill = fill_block_times(transaction, source.block_times, incomplete)
         if load.inserted:
-            append_events(transaction, with_block_times(new, times), started)
-    refresh_views(store, precision, started)
+            _, raised = run_together(
+                store.spark,
+                lambda: append_events(transaction, with_block_times(new, times), started),
+                lambda: stored_heights(new, contracts, events, per_contract),
+            )
+            heights |= raised
+        remember_heights(transaction, contracts, events, heights)
+        remember(transaction, UNTIMED_ARE_LISTED)
+        record_run(transaction, "index", **asdict(load), **asdict(backfill))
+    if not views_are_current(store.snapshot()):
+        refresh_views(store, precision, started)
     return IndexReport(head, load, backfill)

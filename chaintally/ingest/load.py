@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from chaintally.abi import Event
 from chaintally.functions.hex_text import normal_hash
 from chaintally.ingest.decode import RAW_COLUMNS, rejected_logs
+from chaintally.ingest.runs import record_run
 from chaintally.ingest.validate import check_decoded, validate_events
 from chaintally.operators.concurrent import run_together
 from chaintally.operators.joins import broadcast_if_small, lookup
@@ -41,10 +42,15 @@ CORRUPT_LINES = "corrupt_lines"
 
 @dataclass(frozen=True)
 class LoadReport:
-    """How many valid rows a load was offered, repeats included, and how many were new."""
+    """How many rows a load was offered, repeats included, and how many were new or invalid."""
 
     offered: int
     inserted: int
+    rejected: int = 0
+
+    def with_rejected(self, rejected: int) -> "LoadReport":
+        """The report once rows that were set aside before the load are counted too."""
+        return LoadReport(self.offered + rejected, self.inserted, self.rejected + rejected)
 
 
 def normal_keys(events: DataFrame) -> DataFrame:
@@ -73,20 +79,28 @@ def new_events(
         known = stored_matches(read_events(snapshot), candidates, key).select(*key)
         new = stage(candidates.frame.join(known, list(key), "left_anti"))
     report = LoadReport(candidates.measures["offered"] or 0, new.rows)
-    logger.info("%d of %d offered events are new", report.inserted, report.offered)
+    logger.info("%d of %d valid events are new", report.inserted, report.offered)
     return new.frame.drop("_copies"), report
 
 
-def quarantine(transaction: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> None:
-    """Set rows aside for inspection, except those that an earlier run already did."""
-    if table in transaction:
-        rows = rows.join(transaction.read(table), list(key), "left_anti").select(*rows.columns)
-    transaction.append(table, rows.hint("rebalance"))
+def quarantine(transaction: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> int:
+    """Set rows aside for inspection, except those that an earlier run already did.
+
+    Returns how many there are in all, counting a row as its ``copies`` if it has that column.
+    """
+    transaction.create_if_absent(table, rows.schema)
+    found = stage(rows, copies=F.sum("copies") if "copies" in rows.columns else F.count("*"))
+    if found.rows:
+        unknown = found.frame.join(transaction.read(table), list(key), "left_anti")
+        transaction.append(table, unknown.select(*rows.columns))
+    found.free()
+    return found.measures["copies"] or 0
 
 
-def quarantine_logs(transaction: Transaction, logs: DataFrame, events: Sequence[Event]) -> None:
-    """Set aside the logs that cannot be decoded, whole and with their reason."""
-    quarantine(transaction, REJECTED_LOGS, rejected_logs(logs, events), ["block_hash", "log_index"])
+def quarantine_logs(transaction: Transaction, logs: DataFrame, events: Sequence[Event]) -> int:
+    """Set aside and count the logs that cannot be decoded, whole and with their reason."""
+    rejected = rejected_logs(logs, events)
+    return quarantine(transaction, REJECTED_LOGS, rejected, ["block_hash", "log_index"])
 
 
 def load_decoded(decoded_logs: DataFrame, store: Store, strict: bool = False) -> LoadReport:
@@ -97,13 +111,15 @@ def load_decoded(decoded_logs: DataFrame, store: Store, strict: bool = False) ->
     valid, rejected = validate_events(decoded_logs, strict)
     with store.transaction() as transaction:
         create_event_table(transaction)
-        (new, report), _ = run_together(
+        (new, report), invalid = run_together(
             store.spark,
             lambda: new_events(transaction, valid, EVENT_KEY, ["arrival_id"]),
             lambda: quarantine(transaction, REJECTED_EVENTS, rejected, ["batch_id", "arrival_id"]),
         )
         if report.inserted:
             append_events(transaction, new, datetime.now(UTC))
+        report = report.with_rejected(invalid)
+        record_run(transaction, "load", **asdict(report))
     return report
 
 

@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chaintally.abi import CORE_EVENTS, Event
+from chaintally.filesystem import total_size
 from chaintally.functions.amounts import WIDE, Precision, or_zero
 from chaintally.functions.hex_text import normal_hash
 from chaintally.ingest.decode import decode_logs
@@ -20,12 +21,14 @@ from chaintally.ingest.load import (
     normal_keys,
 )
 from chaintally.ingest.progress import stored_heights
+from chaintally.ingest.runs import record_run
 from chaintally.ledger.events import CHAIN_ORDER, account_entries, last_by_position
 from chaintally.ledger.views import write_views
 from chaintally.operators.joins import broadcast_if_small
 from chaintally.operators.keyed import first_per_key
 from chaintally.operators.staging import Staged, stage
 from chaintally.sources.event_table import (
+    EVENTS,
     append_events,
     has_events,
     is_per_contract,
@@ -63,8 +66,9 @@ def migrate_events(exported: DataFrame, store: Store) -> MigrationReport:
         kept = stage(first_per_key(spelled, EVENT_KEY, ["id"], "copies"), read=F.sum("copies"))
         write_events(transaction, kept.frame.repartitionByRange(*CHAIN_ORDER))
         transaction.replace(MERGED_EVENTS, kept.frame.where("copies > 1").select("id", "copies"))
-    read = kept.measures["read"] or 0
-    report = MigrationReport(read, kept.rows, read - kept.rows)
+        read = kept.measures["read"] or 0
+        report = MigrationReport(read, kept.rows, read - kept.rows)
+        record_run(transaction, "migrate", **asdict(report))
     logger.info("Read %d events, kept %d, removed %d", report.read, report.kept, report.removed)
     return report
 
@@ -77,7 +81,8 @@ def abandoned_blocks(rows: DataFrame, headers: DataFrame) -> Staged:
     return stage(blocks.where(normal != F.col("prevailing_hash")))
 
 
-def _flag_orphans(rows: DataFrame, abandoned: Staged) -> DataFrame:
+def flag_orphans(rows: DataFrame, abandoned: Staged) -> DataFrame:
+    """Add ``orphaned``: whether a row lies in one of the ``abandoned_blocks``."""
     blocks = broadcast_if_small(abandoned.frame, abandoned.rows)
     joined = rows.join(blocks, ["block_number", "block_hash"], "left")
     return joined.withColumn("orphaned", F.isnotnull("prevailing_hash"))
@@ -94,10 +99,11 @@ def repair_reorganized_blocks(
         abandoned = abandoned_blocks(read_events(transaction), headers)
         rewrite_events(
             transaction,
-            affected=lambda events: _flag_orphans(events, abandoned).where("orphaned"),
-            change=lambda events: _flag_orphans(events, abandoned).where("NOT orphaned"),
+            affected=lambda events: flag_orphans(events, abandoned).where("orphaned"),
+            change=lambda events: flag_orphans(events, abandoned).where("NOT orphaned"),
         )
-        write_views(transaction, read_events(transaction), precision, datetime.now(UTC))
+        write_views(transaction, precision, datetime.now(UTC))
+        record_run(transaction, "repair", abandoned_blocks=abandoned.rows)
     logger.info("Deleted the events of %d abandoned blocks", abandoned.rows)
     return abandoned
 
@@ -117,7 +123,7 @@ def reorganization_effects(events: DataFrame, abandoned: Staged) -> DataFrame:
 
     pairs = [(f"{part}_before", f"{part}_after") for part in ("balance", "power", "delegate")]
     return (
-        _flag_orphans(account_entries(events), abandoned)
+        flag_orphans(account_entries(events), abandoned)
         .groupBy("address")
         .agg(*state("before", F.lit(True)), *state("after", ~F.col("orphaned")))
         .where(" OR ".join(f"NOT {before} <=> {after}" for before, after in pairs))
@@ -150,14 +156,18 @@ def recover_missed_logs(
         missed, report = new_events(transaction, offered, key, LOG_PRIORITY)
         if report.inserted:
             append_events(transaction, missed, datetime.now(UTC))
+        record_run(transaction, "recover", **asdict(report))
     return missed
 
 
-def compact_events(store: Store, small_file_bytes: int = 32 * 2**20) -> None:
-    """Merge the small files that frequent loads leave behind. No event changes."""
+def compact_events(store: Store, small_folder_bytes: int = 32 * 2**20) -> None:
+    """Merge the small folders that frequent loads leave behind. No event changes."""
     with store.transaction() as transaction:
-        rewrite_events(
-            transaction,
-            affected=lambda events: events.where(F.col("_metadata.file_size") < small_file_bytes),
-            change=lambda events: events.repartitionByRange(*CHAIN_ORDER),
-        )
+        small = [
+            folder
+            for folder in transaction.folders(EVENTS)
+            if total_size(store.spark, f"{store.root}/{EVENTS}/{folder}") < small_folder_bytes
+        ]
+        if small:
+            merged = transaction.read_folders(EVENTS, small).repartitionByRange(*CHAIN_ORDER)
+            write_events(transaction, merged, instead_of=set(small))

@@ -8,12 +8,35 @@ from pyspark.sql import functions as F
 from chaintally.abi import CORE_EVENTS, Event
 from chaintally.functions.amounts import or_zero
 from chaintally.operators.small import literal_table
+from chaintally.sources.event_table import is_per_contract, read_events, recall, remember
 from chaintally.sources.logs import CHUNK_BLOCKS, LogRange, Token, chunk_table, select_logs
+from chaintally.sources.store import Snapshot, Transaction
+
+# The highest stored block by contract and event type.
+Heights = dict[tuple[str, str], int]
+
+_HEIGHTS = "heights"
+
+
+def known_heights(snapshot: Snapshot, contracts: Sequence[str], events: Sequence[Event]) -> Heights:
+    """A store's ``stored_heights``: as the last run committed them, or else from a scan."""
+    noted = {(contract, name): block for contract, name, block in recall(snapshot, _HEIGHTS) or ()}
+    if all((contract, event.name) in noted for contract in contracts for event in events):
+        return {series: block for series, block in noted.items() if block is not None}
+    return stored_heights(read_events(snapshot), contracts, events, is_per_contract(snapshot))
+
+
+def remember_heights(
+    transaction: Transaction, contracts: Sequence[str], events: Sequence[Event], heights: Heights
+) -> None:
+    """Commit the height of every given contract and type, also of those without rows."""
+    series = [(contract, event.name) for contract in contracts for event in events]
+    remember(transaction, _HEIGHTS, [[*one, heights.get(one)] for one in series])
 
 
 def stored_heights(
     stored: DataFrame, contracts: Sequence[str], events: Sequence[Event], per_contract: bool
-) -> dict[tuple[str, str], int]:
+) -> Heights:
     """The highest stored block of each given contract and event type that has rows.
 
     A table that is not kept per contract holds one token, so all its rows count for that one.
@@ -29,10 +52,7 @@ def stored_heights(
 
 
 def pending_ranges(
-    tokens: Sequence[Token],
-    events: Sequence[Event],
-    heights: dict[tuple[str, str], int],
-    head: int | None,
+    tokens: Sequence[Token], events: Sequence[Event], heights: Heights, head: int | None
 ) -> list[LogRange]:
     """What a run still has to scan: from above each type's stored height through ``head``."""
     ranges = []

@@ -15,11 +15,9 @@ from chaintally.functions.amounts import WIDE, Precision, largest_text_first, te
 from chaintally.ledger import balances, voting
 from chaintally.ledger.events import delegation_changes, power_changes, transfers
 from chaintally.operators.concurrent import run_together
-from chaintally.operators.joins import lookup
 from chaintally.operators.keyed import last_per_key, side_by_side, stack
 from chaintally.operators.ordering import number_rows, top_ranked
-from chaintally.operators.staging import stage
-from chaintally.sources.event_table import is_per_contract, read_events
+from chaintally.sources.event_table import is_per_contract, read_events, recall, remember
 from chaintally.sources.store import Snapshot, Store, Transaction
 
 TOP_HOLDERS = 1_000
@@ -34,6 +32,7 @@ UNIQUE_KEYS = {
     "current_delegations": ("delegator",),
 }
 
+_PUBLISHED = "published"
 _POWER_COLUMNS = (
     "delegate_address",
     "voting_power",
@@ -97,6 +96,12 @@ def current_delegate_power(history: DataFrame, scope: Sequence[str] = ()) -> Dat
     return last_per_key(history, ["delegate_address", *scope], ["block_number", "log_index"])
 
 
+def latest_delegate_power(events: DataFrame, refreshed_at: datetime) -> DataFrame:
+    """``current_delegate_power`` straight from the events, in one shuffle."""
+    latest = voting.latest_power(power_changes(events, as_text=True)).select(*_POWER_COLUMNS)
+    return latest.withColumn("last_refreshed", F.lit(refreshed_at))
+
+
 def current_delegations(
     events: DataFrame, current: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
@@ -142,10 +147,15 @@ def write_view(transaction: Transaction, name: str, rows: DataFrame) -> DataFram
 
 
 def write_views(
-    transaction: Transaction, events: DataFrame, precision: Precision, refreshed_at: datetime
+    transaction: Transaction,
+    precision: Precision,
+    refreshed_at: datetime,
+    other_events: DataFrame | None = None,
 ) -> None:
     """Recompute all six views. Each payload is parsed once, and independent views run at once."""
-    spark, scope = events.sparkSession, scope_of(transaction)
+    spark, scope = transaction.store.spark, scope_of(transaction)
+    events = read_events(transaction) if other_events is None else other_events
+    remember(transaction, _PUBLISHED, other_events is None)
 
     def write(name: str, rows: DataFrame) -> DataFrame:
         return write_view(transaction, name, rows)
@@ -182,33 +192,13 @@ def refresh_views(
     Readers see six old views or six new ones, and a failure leaves the old ones in place.
     """
     with scratch_scope(store.spark), store.transaction() as transaction:
-        source = read_events(transaction) if events is None else events
-        write_views(transaction, source, precision, refreshed_at or datetime.now(UTC))
+        write_views(transaction, precision, refreshed_at or datetime.now(UTC), events)
     return store.snapshot()
 
 
-def lookup_view(
-    snapshot: Snapshot, name: str, keys: DataFrame | None = None, **ranges: tuple
-) -> DataFrame:
-    """A published view's rows that match a row of ``keys`` and lie in the inclusive ``ranges``.
-
-    A range of two integers on an amount compares numerically, as in ``balance=(0, 10**40)``.
-    """
-    rows = snapshot.read(name)
-    for column, (low, high) in ranges.items():
-        if isinstance(low, int) and dict(rows.dtypes)[column] == "string":
-            rows = rows.where(text_at_least(column, low) & ~text_at_least(column, high + 1))
-        else:
-            rows = rows.where(F.col(column).between(low, high))
-    if keys is None:
-        return rows
-    return lookup(rows, stage(keys.distinct()), keys.columns, "left_semi").select(*rows.columns)
-
-
-def register_views(snapshot: Snapshot) -> None:
-    """Make the six views of one version available to ``spark.sql`` under their names."""
-    for name in UNIQUE_KEYS:
-        snapshot.read(name).createOrReplaceTempView(name)
+def views_are_current(snapshot: Snapshot) -> bool:
+    """Whether the views were computed from the event table exactly as it now stands."""
+    return bool(recall(snapshot, _PUBLISHED))
 
 
 def account_overview(snapshot: Snapshot, with_history_rows: bool = False) -> DataFrame:

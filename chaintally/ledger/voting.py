@@ -37,18 +37,23 @@ def closing_power(power_changes: DataFrame, periods: Periods) -> DataFrame:
 
 def closing_holders(events: DataFrame, periods: Periods) -> DataFrame:
     """Every holder at the close of every period, with its ``balance`` and ``delegate`` then."""
+    filled = periods.fill_forward(closing_states(events, periods), ["address"])
+    return filled.where(f"balance > 0 AND {NOT_ZERO_ADDRESS}")
+
+
+def closing_states(events: DataFrame, periods: Periods) -> DataFrame:
+    """An account's ``balance`` and ``delegate`` at the close of each period that changed either."""
     delegations = latest_delegations(periods.assign(delegation_changes(events)), ["period"])
     changes = period_changes(transfers(events), periods).join(
         delegations.withColumnRenamed("delegator", "address"), ["address", "period"], "full"
     )
     so_far = periods.window(["address"])
-    states = changes.select(
+    return changes.select(
         "address",
         "period",
         F.sum("change").over(so_far).alias("balance"),
         F.last("delegate", ignorenulls=True).over(so_far).alias("delegate"),
     )
-    return periods.fill_forward(states, ["address"]).where(f"balance > 0 AND {NOT_ZERO_ADDRESS}")
 
 
 def delegated_balances(events: DataFrame) -> DataFrame:

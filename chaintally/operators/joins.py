@@ -40,7 +40,8 @@ class Salted:
         self._frame = rows.frame
         self._on = self._keys
         if self._hot is not None:
-            salt = F.pmod(F.xxhash64(*rows.frame.columns), F.col("_shards"))
+            hashable = [name for name, kind in rows.frame.dtypes if "map<" not in kind]
+            salt = F.pmod(F.xxhash64(*hashable), F.col("_shards"))
             self._frame = self._with_salt(rows.frame, salt)
             self._on = [*keys, "_salt"]
 

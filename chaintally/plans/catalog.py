@@ -15,11 +15,12 @@ from chaintally.plans import (
     ledger,
     logs,
     lookups,
+    serving,
     streams,
     views,
 )
 
-_JOBS = (indexing, logs, views, ledger, streams)
+_JOBS = (indexing, logs, views, serving, ledger, streams)
 _REPORTS = (lookups, audits, holders, governance, graphs, estimates)
 
 

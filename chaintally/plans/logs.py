@@ -101,5 +101,7 @@ def reorganized_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the export holds of each listed token: transfers, holders and net issuance."""
-    return tokens.token_summaries(*read_tables(spark, data_dir, "raw_logs", "token_contracts"))
+    """Each listed token's transfers, holders and net issuance, from stored events and logs."""
+    tables = read_tables(spark, data_dir, "raw_logs", "chain_events", "token_contracts")
+    head = highest_block(read_table(spark, data_dir, "block_headers"))
+    return tokens.token_summaries(*tables, head)

@@ -1,4 +1,8 @@
-"""The stream jobs, caught up on a table's history. Each returns the table it maintains."""
+"""The stream jobs, caught up on a table's history. Each returns the table it maintains.
+
+``partitions`` is the number of partitions of a stream's state, by default the session's shuffle
+partitions. It is fixed when a stream first starts on a ``target``, so size it for the years ahead.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -12,17 +16,22 @@ from chaintally.sources.logs import header_times
 from chaintally.sources.store import Store
 from chaintally.sources.tables import read_table, table_path
 from chaintally.streaming import alerts, state
+from chaintally.streaming.index import live_accounts, update_index
 from chaintally.streaming.ingest import ingest_logs
 from chaintally.streaming.sink import append_stream, state_partitions, upsert_stream
 from chaintally.streaming.sources import replay_table
 
 
-def stream_ingest_logs(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_ingest_logs(
+    spark: SparkSession, data_dir: str, target: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Load the listed tokens' logs as they arrive, with block times and without repeats."""
     store = defaults.store_at(spark, target)
     times = partial(header_times, headers=read_table(spark, data_dir, "block_headers"))
     logs = _replay(store, data_dir, "raw_logs")
-    ingest_logs(logs, defaults.tokens(spark, data_dir), times, store).awaitTermination()
+    with state_partitions(spark, partitions):
+        query = ingest_logs(logs, defaults.tokens(spark, data_dir), times, store)
+    query.awaitTermination()
     return read_events(store.snapshot()).selectExpr(
         "address AS contract",
         "event_type",
@@ -35,44 +44,62 @@ def stream_ingest_logs(spark: SparkSession, data_dir: str, target: str | None =
     )
 
 
+def stream_index_update(
+    spark: SparkSession, data_dir: str, target: str | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Keep all listed tokens' events, block times, balances, power and delegations up to date."""
+    store = defaults.store_at(spark, target)
+    logs, headers = (_replay(store, data_dir, table) for table in ("raw_logs", "block_headers"))
+    with state_partitions(spark, partitions):
+        query = update_index(logs, headers, defaults.tokens(spark, data_dir), store)
+    query.awaitTermination()
+    return live_accounts(store.snapshot())
+
+
 def stream_current_balances(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Keep every account's balance up to date as transfers arrive."""
-    return _maintain(spark, data_dir, target, state.current_balances, key="address")
+    return _maintain(spark, data_dir, target, partitions, state.current_balances, "address")
 
 
 def stream_current_delegate_power(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Keep every delegate's voting power up to date, also when events arrive out of order."""
-    return _maintain(spark, data_dir, target, state.current_delegate_power, key="delegate_address")
+    job = state.current_delegate_power
+    return _maintain(spark, data_dir, target, partitions, job, "delegate_address")
 
 
 def stream_current_delegations(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Keep each delegator's delegation and balance up to date."""
-    return _maintain(spark, data_dir, target, state.current_delegations, key="delegator")
+    return _maintain(spark, data_dir, target, partitions, state.current_delegations, "delegator")
 
 
 def stream_hourly_volume(
-    spark: SparkSession, data_dir: str, target: str | None = None
+    spark: SparkSession, data_dir: str, target: str | None = None, partitions: int | None = None
 ) -> DataFrame:
     """Keep hourly transfer counts and volume up to date, corrected when late events arrive."""
-    return _maintain(spark, data_dir, target, state.hourly_volume, key="hour_start")
+    return _maintain(spark, data_dir, target, partitions, state.hourly_volume, "hour_start")
 
 
-def stream_power_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_power_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None, partitions: int | None = None
+) -> DataFrame:
     """Raise one alert for each large, sudden change in a delegate's voting power."""
-    return _maintain(spark, data_dir, target, alerts.power_alerts)
+    return _maintain(spark, data_dir, target, partitions, alerts.power_alerts)
 
 
 def stream_receive_then_delegate(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
     """Match incoming transfers with delegations made within a day, to watch votes being bought."""
-    return _maintain(spark, data_dir, target, alerts.receive_then_delegate)
+    store, table = defaults.store_at(spark, target), "live_receive_then_delegate"
+    events = _replay(store, data_dir, "chain_events")
+    alerts.receive_then_delegate(events, store, table).awaitTermination()
+    return store.snapshot().read(table)
 
 
 def _replay(store: Store, data_dir: str, table: str) -> DataFrame:
@@ -84,14 +111,14 @@ def _maintain(
     spark: SparkSession,
     data_dir: str,
     target: str | None,
+    partitions: int | None,
     job: Callable[[DataFrame], DataFrame],
     key: str | None = None,
 ) -> DataFrame:
     """Run ``job`` over the stored events, upserting its rows by ``key`` or else appending them."""
     store, table = defaults.store_at(spark, target), f"live_{job.__name__}"
     rows = job(_replay(store, data_dir, "chain_events"))
-    files = len(defaults.stored_events(spark, data_dir).inputFiles())
-    with state_partitions(spark, max(files, spark.sparkContext.defaultParallelism)):
+    with state_partitions(spark, partitions):
         if key:
             query = upsert_stream(rows, store, table, [key])
         else:

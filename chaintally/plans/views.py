@@ -59,8 +59,7 @@ def current_delegate_power(
     spark: SparkSession, data_dir: str, refreshed_at: datetime = REFRESH_TIME
 ) -> DataFrame:
     """The current voting power of every delegate, also of those at zero."""
-    history = views.delegate_power(stored_events(spark, data_dir), refreshed_at)
-    return views.current_delegate_power(history)
+    return views.latest_delegate_power(stored_events(spark, data_dir), refreshed_at)
 
 
 def current_delegations(

@@ -4,8 +4,10 @@ Files are partitioned by block range and sorted by event type and block, so that
 range skip most folders and row groups.
 """
 
+import hashlib
 from collections.abc import Callable, Collection
 from datetime import datetime
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from chaintally.sources.store import Snapshot, Store, Transaction
 
 EVENTS = "events"
 BLOCKS_PER_PARTITION = 1_000_000
+BLOCK_RANGE = f"block_number div {BLOCKS_PER_PARTITION}"
 MANY_TOKENS = "many tokens"
 
 _LAST_ID = "last_event_id"
@@ -53,9 +56,29 @@ def read_events(
     return events.drop("block_range")
 
 
+def read_block_ranges(snapshot: Snapshot, ranges: Collection[int] | None) -> DataFrame:
+    """The events in the given values of ``BLOCK_RANGE``, or in all. No other folder is listed."""
+    return snapshot.read_folders(EVENTS, snapshot.folders(EVENTS, ranges)).drop("block_range")
+
+
 def has_events(snapshot: Snapshot) -> bool:
-    """Whether the event table exists and has any files, without reading one."""
-    return bool(snapshot.files(EVENTS))
+    """Whether the event table exists and has any rows, without reading one."""
+    return bool(snapshot.folders(EVENTS))
+
+
+def remember(transaction: Transaction, name: str, fact: Any = True) -> None:
+    """Commit a fact about the events as they now stand, to spare a later job a scan."""
+    transaction.marks[name] = {"events": _fingerprint(transaction), "fact": fact}
+
+
+def recall(snapshot: Snapshot, name: str) -> Any:
+    """A remembered fact, or None if any job has changed the events without renewing it."""
+    noted = snapshot.marks.get(name)
+    return noted["fact"] if noted and noted["events"] == _fingerprint(snapshot) else None
+
+
+def _fingerprint(snapshot: Snapshot) -> str:
+    return hashlib.sha256("\n".join(snapshot.folders(EVENTS)).encode()).hexdigest()
 
 
 def last_event_id(snapshot: Snapshot) -> int:
@@ -102,16 +125,19 @@ def rewrite_events(
     transaction: Transaction,
     affected: Callable[[DataFrame], DataFrame],
     change: Callable[[DataFrame], DataFrame],
+    ranges: Collection[int] | None = None,
 ) -> None:
-    """Update or delete events, rewriting only the files that hold a row ``affected`` selects.
+    """Update or delete events, rewriting only the folders that hold a row ``affected`` selects.
 
-    ``change`` maps all rows of those files to the rows that take their place.
+    ``change`` maps all rows of those folders to the rows that take their place. If block
+    ``ranges`` are given, only they are searched.
     """
-    if not has_events(transaction):
+    if not (searched := transaction.folders(EVENTS, ranges)):
         return
-    files = transaction.files_holding(affected(transaction.read(EVENTS).select("*", "_metadata")))
-    if files:
-        write_events(transaction, change(transaction.read_files(EVENTS, files)), files)
+    folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
+    rows = affected(transaction.read_folders(EVENTS, searched).select("*", "_metadata"))
+    if folders := {name for (name,) in rows.select(folder).distinct().collect()}:
+        write_events(transaction, change(transaction.read_folders(EVENTS, folders)), folders)
 
 
 def write_events(
@@ -122,7 +148,7 @@ def write_events(
     written = Observation()
     laid_out = (
         events.select(*StructType.fromDDL(schemas.EVENTS).names)
-        .withColumn("block_range", F.expr(f"block_number div {BLOCKS_PER_PARTITION}"))
+        .withColumn("block_range", F.expr(BLOCK_RANGE))
         .observe(written, F.expr("coalesce(max(id), 0) AS last_id"))
         .sortWithinPartitions("block_range", "event_type", "block_number", "log_index")
     )

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chaintally.functions.evaluation import evaluated_once
 from chaintally.functions.hex_text import hex_to_long
-from chaintally.functions.json_text import opens_object
+from chaintally.functions.json_text import is_one_object
 
 NODE_LOG = """
     address string, topics array<string>, data string, blockNumber string, blockHash string,
@@ -21,8 +22,9 @@ def read_json_logs(spark: SparkSession, folder: str) -> DataFrame:
 def parse_json_logs(lines: DataFrame) -> DataFrame:
     """Add the raw log columns parsed from the text in ``line``, and a ``reason`` if it is corrupt.
 
-    A line is corrupt if it does not fit the schema, or lacks the fields that place a log on the
-    chain. Whether the log can be decoded is not checked here.
+    A line is corrupt if it is not exactly one object that fits the schema, lacks the fields that
+    place a log on the chain, or has a number that cannot be read. Whether the log can be decoded
+    is not checked here.
     """
     log = F.from_json("line", NODE_LOG, {"columnNameOfCorruptRecord": "_corrupt"})
     # Behind a generator the line is parsed once, not again for every filter on one of its fields.
@@ -36,8 +38,13 @@ def parse_json_logs(lines: DataFrame) -> DataFrame:
         F.col("transactionHash").alias("transaction_hash"),
         hex_to_long(F.col("transactionIndex")).try_cast("int").alias("transaction_index"),
         hex_to_long(F.col("logIndex")).try_cast("int").alias("log_index"),
-        (F.isnull("_corrupt") & opens_object(F.col("line"))).alias("_parsed"),
+        F.isnotnull("transactionIndex").alias("_has_index"),
+        evaluated_once(F.isnull("_corrupt") & is_one_object(F.col("line"))).alias("_parsed"),
     )
     unplaced = "address IS NULL OR block_hash IS NULL OR block_number IS NULL OR log_index IS NULL"
-    reason = F.when(~F.col("_parsed"), "bad_json").when(F.expr(unplaced), "no_position")
-    return typed.withColumn("reason", reason).drop("_parsed")
+    reason = (
+        F.when(~F.col("_parsed"), "bad_json")
+        .when(F.expr(unplaced), "no_position")
+        .when(F.expr("_has_index AND transaction_index IS NULL"), "bad_quantity")
+    )
+    return typed.withColumn("reason", reason).drop("_parsed", "_has_index")

@@ -6,6 +6,7 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any
 
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chaintally.operators.keyed import stack
 from chaintally.operators.staging import stage
 from chaintally.sources.json_logs import parse_json_logs
 from chaintally.sources.logs import CHUNK_BLOCKS, LogRange, Token, chunk_table, token_ranges
@@ -26,6 +28,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Transport = Callable[[str, list], Any]
 
 _LIMIT_EXCEEDED = -32005
+_ROWS_PER_BATCH = 1_000
 
 
 class NodeError(RuntimeError):
@@ -91,7 +94,7 @@ class NodeClient:
                 yield from self.logs(chunk | {"chunk_end": middle})
                 yield from self.logs(chunk | {"chunk_start": middle + 1})
             else:
-                yield [{"error": f"blocks {start} to {end}: {failure!r}"}]
+                yield [{"chunk_start": start, "chunk_end": end, "error": _message(failure)}]
 
     def block_time(self, block: dict) -> Iterator[list[dict]]:
         try:
@@ -101,7 +104,12 @@ class NodeClient:
             else:
                 yield [{"block_timestamp": int(header["timestamp"], 16)}]
         except Exception as failure:
-            yield [{"error": repr(failure)}]
+            yield [{"error": _message(failure)}]
+
+
+def _message(failure: Exception) -> str:
+    """The node's own words, or else what kept the request from reaching it."""
+    return str(failure) if isinstance(failure, NodeError) else repr(failure)
 
 
 @dataclass(frozen=True)
@@ -117,18 +125,20 @@ class NodeSource:
         return int(self.client.call("eth_blockNumber", []), 16)
 
     def fetch(self, ranges: Sequence[LogRange]) -> DataFrame:
-        """One row per fetched log, and one with an ``error`` per failed request."""
+        """One row per fetched log, with a ``reason`` if it is corrupt, and one with an ``error``
+        per failed request.
+        """
         chunks = chunk_table(self.spark, ranges, self.chunk_blocks)
         answers = self._ask(chunks, self.client.logs, "line string, error string")
-        parsed = parse_json_logs(answers).withColumn("error", F.coalesce("error", "reason"))
-        return parsed.drop("signature", "line", "reason")
+        return parse_json_logs(answers).drop("signature", "line")
 
     def logs(self, ranges: Sequence[LogRange]) -> DataFrame:
         """Raises if any request failed, since the next run would resume past the hole."""
-        fetched = self.fetch(ranges)
+        fetched = self.fetch(ranges).withColumn("error", F.coalesce("error", "reason"))
         if failed := fetched.where("error IS NOT NULL").first():
-            raise NodeError(f"{failed.event_type} logs of {failed.contract}, {failed.error}")
-        return fetched.drop("chunk_start", "chunk_end", "error")
+            blocks = f"blocks {failed.chunk_start} to {failed.chunk_end}"
+            raise NodeError(f"{failed.event_type} of {failed.contract}, {blocks}: {failed.error}")
+        return fetched.drop("chunk_start", "chunk_end", "error", "reason")
 
     def block_times(self, blocks: DataFrame) -> DataFrame:
         return self._ask(blocks, self.client.block_time, "block_timestamp bigint, error string")
@@ -142,24 +152,35 @@ class NodeSource:
 
         def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for request in batch.to_pylist():
-                    for rows in answer(request):
-                        extended = [request | row for row in rows]
-                        yield pa.RecordBatch.from_pylist(extended, arrow_schema)
+                extended = (
+                    request | row
+                    for request in batch.to_pylist()
+                    for rows in answer(request)
+                    for row in rows
+                )
+                for rows in batched(extended, _ROWS_PER_BATCH):
+                    yield pa.RecordBatch.from_pylist(list(rows), arrow_schema)
 
         # Each task asks in ascending order, which is the order a node's storage serves best.
         spread = requests.repartition(self.connections).sortWithinPartitions(*requests.columns)
         return stage(spread.mapInArrow(answer_all, schema)).frame
 
 
-def fetch_token_logs(source: NodeSource, token: Token) -> DataFrame:
-    """A token's logs of the core events up to the head, each with its chunk and its block's time.
+def fetch_token_logs(source: NodeSource, tokens: Sequence[Token]) -> DataFrame:
+    """The tokens' logs of the core events up to the head, and the requests that failed.
 
-    Nothing stops the job. A failed request for logs gives one row with an ``error`` and no log,
-    and a failed request for a time puts its error on the logs of that block.
+    Nothing stops the job. A row of ``kind`` ``log`` has its request's blocks and, if the node gave
+    it, its block's time. One of kind ``failed_logs`` or ``failed_block`` has the node's ``error``.
     """
-    fetched = source.fetch(token_ranges([token], source.head()))
-    times = source.block_times(fetched.select("block_number").dropna().distinct())
-    timed = fetched.join(times.withColumnRenamed("error", "time_error"), "block_number", "left")
-    columns = [name for name in fetched.columns if name not in ("address", "error")]
-    return timed.selectExpr(*columns, "block_timestamp", "coalesce(error, time_error) AS error")
+    fetched = source.fetch(token_ranges(tokens, source.head()))
+    request = ("contract", "event_type", "chunk_start AS from_block", "chunk_end AS to_block")
+    place = ("block_number", "block_hash", "log_index", "transaction_hash", "transaction_index")
+    logs = fetched.where("error IS NULL").drop("error")
+    times = source.block_times(logs.select("block_number").dropna().distinct())
+    return stack(
+        logs.join(times, "block_number", "left").selectExpr(
+            "'log' AS kind", *request, *place, "topics", "data", "block_timestamp"
+        ),
+        fetched.where("error IS NOT NULL").selectExpr("'failed_logs' AS kind", *request, "error"),
+        times.where("error IS NOT NULL").selectExpr("'failed_block' kind", "block_number", "error"),
+    )

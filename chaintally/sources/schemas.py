@@ -26,6 +26,10 @@ PAYLOAD_SEARCHES = """
     search_id bigint, has_keys array<string>,
     has_pairs array<struct<arg_name: string, arg_value: string>>
 """
+NODE_FAULTS = """
+    fault_id bigint, request string, contract string, event_type string, from_block bigint,
+    to_block bigint, error string
+"""
 
 BY_TABLE = {
     "raw_logs": RAW_LOGS,
@@ -38,4 +42,5 @@ BY_TABLE = {
     "vote_snapshots": VOTE_SNAPSHOTS,
     "range_requests": RANGE_REQUESTS,
     "payload_searches": PAYLOAD_SEARCHES,
+    "node_faults": NODE_FAULTS,
 }

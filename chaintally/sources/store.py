@@ -1,13 +1,13 @@
 """A folder of Parquet tables that change together or not at all.
 
 Plain Parquet has no transactions, yet a half-written load must not move a resume point and readers
-must not see old and new views mixed. So jobs only ever add files, and a numbered manifest names
-the files that count::
+must not see old and new views mixed. So jobs only ever add folders, and a numbered manifest names
+the folders that count::
 
     <root>/_versions/0000000007.json
-    <root>/<table>/batch=<id>/part-....parquet
+    <root>/<table>/batch=<id>[/<partition>=<value>]
 
-Writing the next manifest is the commit. Files of a job that stopped before it are never read.
+Writing the next manifest is the commit. Folders of a job that stopped before it are never read.
 """
 
 import json
@@ -16,7 +16,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -32,7 +32,7 @@ _BATCH = "batch="
 @dataclass
 class _Table:
     schema: str
-    files: list[str]
+    folders: list[str]
     key: list[str] = field(default_factory=list)
     layers: int = 0
 
@@ -58,26 +58,26 @@ class Store:
             self.commit(transaction.version + 1, transaction.manifest())
 
     def write_files(self, table: str, frame: DataFrame, partition_by: Sequence[str]) -> list[str]:
-        """Write rows that no reader sees yet. Returns their paths within the table's folder."""
-        batch = f"{_BATCH}b{uuid4().hex}"
-        folder = f"{self.root}/{table}/{batch}"
-        writer = frame.write.options(**filesystem.NO_SUCCESS_MARKER)
-        writer.partitionBy(*partition_by).parquet(folder)
-        written = self.spark.read.schema(frame.schema).parquet(folder).inputFiles()
-        return sorted(path[path.rindex(batch) :] for path in written)
+        """Write rows that no reader sees yet. Returns their folders within the table's folder."""
+        batch, counted = f"{_BATCH}b{uuid4().hex}", Observation()
+        path = f"{self.root}/{table}/{batch}"
+        writer = frame.observe(counted, F.expr("count(1) AS rows")).write
+        writer.options(**filesystem.NO_SUCCESS_MARKER).partitionBy(*partition_by).parquet(path)
+        if not counted.get["rows"]:
+            return []
+        parts = filesystem.subfolders(self.spark, path, len(partition_by))
+        return sorted(part[part.rindex(batch) :] for part in parts)
 
     def commit(self, version: int, manifest: str) -> None:
         """Raises ``FileExistsError`` if another job committed this version first."""
         filesystem.create_text(self.spark, self.manifest_path(version), manifest)
 
-    def superseded_files(self, keep_versions: int = 1) -> list[str]:
-        """The files that only versions before the last few name. The store never deletes any."""
+    def superseded_folders(self, keep_versions: int = 1) -> list[str]:
+        """The folders that only versions before the last few name. The store deletes none."""
         latest, older, kept = self._latest_version(), set(), set()
         for version in range(1, latest + 1):
             snapshot = Snapshot(self, version)
-            paths = (
-                f"{self.root}/{name}/{file}" for name in snapshot for file in snapshot.files(name)
-            )
+            paths = (f"{self.root}/{t}/{part}" for t in snapshot for part in snapshot.folders(t))
             (kept if version > latest - keep_versions else older).update(paths)
         return sorted(older - kept)
 
@@ -113,33 +113,30 @@ class Snapshot:
     def __iter__(self) -> Iterator[str]:
         return iter(self._tables)
 
-    def files(self, table: str) -> list[str]:
-        return self._tables[table].files if table in self else []
+    def folders(self, table: str, partitions: Collection[int] | None = None) -> list[str]:
+        """A table's folders, or just those of the given values of its partition column."""
+        endings = "" if partitions is None else tuple(f"={value}" for value in partitions)
+        listed = self._tables[table].folders if table in self else []
+        return [folder for folder in listed if folder.endswith(endings)]
 
     def read(self, table: str, only: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or of an upserted table just those with a key in ``only``."""
+        """A table's rows, or of an upserted table just those whose key columns match ``only``."""
         entry = self._tables[table]
-        rows = self.read_files(table, entry.files)
+        rows = self.read_folders(table, entry.folders)
         if only is not None:
-            rows = rows.join(only, entry.key, "left_semi")
+            rows = rows.join(only, only.columns, "left_semi")
         if entry.layers > 1:
             rows = last_per_key(rows, entry.key, ["_layer"])
-        return rows.drop("_layer")
+        return rows.where("_present").drop("_layer", "_present") if entry.key else rows
 
-    def read_files(self, table: str, files: Collection[str]) -> DataFrame:
+    def read_folders(self, table: str, folders: Collection[str]) -> DataFrame:
         spark, entry = self.store.spark, self._tables[table]
-        schema = f"{entry.schema}, _layer int" if entry.key else entry.schema
-        if not files:
+        schema = f"{entry.schema}, _layer int, _present boolean" if entry.key else entry.schema
+        if not folders:
             return literal_table(spark, [], schema)
         base = f"{self.store.root}/{table}"
         reader = spark.read.schema(schema).option("basePath", base)
-        return reader.parquet(*(f"{base}/{file}" for file in files)).drop(_BATCH.rstrip("="))
-
-    @staticmethod
-    def files_holding(rows: DataFrame) -> set[str]:
-        """The files that a selection of a table's rows was read from."""
-        paths = rows.select("_metadata.file_path").distinct().collect()
-        return {path[path.rindex(_BATCH) :] for (path,) in paths}
+        return reader.parquet(*(f"{base}/{folder}" for folder in folders)).drop(_BATCH.rstrip("="))
 
     def manifest(self) -> str:
         tables = {name: asdict(entry) for name, entry in self._tables.items()}
@@ -164,23 +161,23 @@ class Transaction(Snapshot):
         partition_by: Sequence[str] = (),
         instead_of: Collection[str] = (),
     ) -> None:
-        """Add rows, and drop from the table the files named in ``instead_of``."""
+        """Add rows, and drop from the table the folders named in ``instead_of``."""
         self.create_if_absent(table, frame.schema)
         added = self.store.write_files(table, frame, partition_by)
         entry = self._tables[table]
-        entry.files = [file for file in entry.files if file not in instead_of] + added
+        entry.folders = [folder for folder in entry.folders if folder not in instead_of] + added
 
-    def upsert(self, table: str, frame: DataFrame, key: Sequence[str]) -> None:
-        """Insert or replace rows by ``key``, which must be unique in ``frame``.
+    def upsert(self, table: str, frame: DataFrame, key: Sequence[str], where: str = "true") -> None:
+        """Insert or replace rows by their unique ``key``; one that fails ``where`` deletes its key.
 
         Account keys are random, so a rewrite in place would touch every file for every small
         batch. The rows are added as a layer instead, and reads take each key from its top layer.
         """
         self.create_if_absent(table, frame.schema)
         entry = self._tables[table]
-        self.append(table, frame.withColumn("_layer", F.lit(entry.layers)))
+        self.append(table, frame.selectExpr("*", f"{entry.layers} _layer", f"{where} AS _present"))
         entry.key, entry.layers = list(key), entry.layers + 1
         if entry.layers >= MAX_LAYERS:
-            folded = self.read(table).withColumn("_layer", F.lit(0))
-            self.append(table, folded, instead_of=set(entry.files))
+            folded = self.read(table).selectExpr("*", "0 AS _layer", "true AS _present")
+            self.append(table, folded, instead_of=set(entry.folders))
             entry.layers = 1

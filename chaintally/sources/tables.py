@@ -1,16 +1,32 @@
 """Reading the input tables of a data folder, each kept as ``<name>.parquet``."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from chaintally.sources import schemas
 
 
-def table_path(data_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class WithEvents:
+    """Stands in for a data folder, with ``events``, such as an index's, as its ``chain_events``."""
+
+    events: DataFrame
+    data_dir: str | None = None
+
+
+def table_path(data_dir: str | WithEvents, name: str) -> str:
+    if isinstance(data_dir, WithEvents):
+        if name == "chain_events" or not data_dir.data_dir:
+            raise ValueError(f"This plan needs a data folder with {name}.parquet.")
+        data_dir = data_dir.data_dir
     return f"{data_dir}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str | WithEvents, name: str) -> DataFrame:
     """One input table, a file or a folder of files, with its declared schema."""
+    if isinstance(data_dir, WithEvents) and name == "chain_events":
+        return data_dir.events
     return spark.read.schema(schemas.BY_TABLE[name]).parquet(table_path(data_dir, name))
 
 

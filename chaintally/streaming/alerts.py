@@ -4,11 +4,20 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.functions.amounts import TOKEN_DECIMALS, amounts_as_text
-from chaintally.functions.dates import SECONDS_PER_DAY, floor_to
+from chaintally.functions.dates import SECONDS_PER_DAY
 from chaintally.functions.hex_text import normal_hash
 from chaintally.ledger.events import delegation_changes, power_changes, transfers
+from chaintally.operators.concurrent import run_together
+from chaintally.operators.keyed import stack
+from chaintally.operators.staging import stage
+from chaintally.sources.store import Store, Transaction
+from chaintally.streaming.sink import write_batches
+
+# Stored sides are partitioned by this many time buckets, and sorted by bucket within.
+_BUCKETS_PER_FOLDER = 64
 
 
 def power_alerts(events: DataFrame, min_change: int = 1_000 * 10**TOKEN_DECIMALS) -> DataFrame:
@@ -23,39 +32,69 @@ def power_alerts(events: DataFrame, min_change: int = 1_000 * 10**TOKEN_DECIMALS
     return amounts_as_text(alerts.select(*key)).dropDuplicates()
 
 
-def receive_then_delegate(events: DataFrame, max_seconds: int = SECONDS_PER_DAY) -> DataFrame:
-    """Each incoming transfer with every delegation its receiver makes within ``max_seconds``.
+def receive_then_delegate(
+    events: DataFrame,
+    store: Store,
+    table: str,
+    max_seconds: int = SECONDS_PER_DAY,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Start appending to ``table`` each incoming transfer with every delegation that its receiver
+    makes within ``max_seconds``.
 
-    The join key includes a time bucket of that length. A busy account's history is thus spread
-    over many state keys, and a row is compared only with the two buckets that can match it.
+    Either side may come arbitrarily late, so a stream join would keep every transfer in its state.
+    Both sides go to a table in time buckets of that length instead, and a batch is joined only to
+    the buckets it touches. Adaptive execution can then split a busy account.
     """
+    history = f"{table}_sides"
+
+    def match(transaction: Transaction, batch: DataFrame) -> None:
+        new = stage(batch, buckets=F.collect_set("bucket"), periods=F.collect_set("period"))
+        folders = transaction.folders(history, new.measures["periods"])
+        buckets = ", ".join(map(str, new.measures["buckets"])) or "NULL"
+        old = transaction.read_folders(history, folders).where(f"bucket IN ({buckets})")
+        meetings = ((new.frame, new.frame), (new.frame, old), (old, new.frame))
+        pairs = stack(*(_pairs(*sides, max_seconds) for sides in meetings))
+        in_order = new.frame.sortWithinPartitions("period", "bucket")
+        run_together(
+            store.spark,
+            lambda: transaction.append(table, pairs),
+            lambda: transaction.append(history, in_order, ["period"]),
+        )
+
+    sides = _sides(events, max_seconds)
+    with store.transaction() as setup:
+        setup.create_if_absent(history, sides.schema)
+        setup.create_if_absent(table, _pairs(sides, sides, max_seconds).schema)
+    return write_batches(sides, store, table, match, "append", every)
+
+
+def _sides(events: DataFrame, max_seconds: int) -> DataFrame:
+    """Receipts in their time ``bucket``, and delegations in theirs and the one before."""
     timed = events.where("block_timestamp IS NOT NULL")
-    bucket = floor_to(F.col("block_timestamp"), max_seconds)
+    bucket = f"(block_timestamp - pmod(block_timestamp, {max_seconds})) div {max_seconds}"
+    shared = ("id", "block_timestamp")
     receipts = (
         transfers(timed)
         .where("value > 0")
-        .withColumn("bucket", bucket)
-        .selectExpr(
-            "receiver AS delegator",
-            "bucket",
-            "id AS transfer_id",
-            "string(value) AS amount",
-            "block_timestamp AS received_at",
-        )
+        .selectExpr(*shared, "receiver AS delegator", "string(value) amount", f"{bucket} AS bucket")
     )
-    delegations = (
-        delegation_changes(timed)
-        .withColumn("bucket", F.explode(F.array(bucket - max_seconds, bucket)))
-        .selectExpr(
-            "delegator",
-            "bucket",
-            "id AS delegation_id",
-            "delegate",
-            "block_timestamp AS delegated_at",
-        )
+    delegations = delegation_changes(timed).selectExpr(
+        *shared, "delegator", "delegate", f"explode(array({bucket} - 1, {bucket})) AS bucket"
+    )
+    return stack(receipts, delegations).selectExpr("*", f"bucket div {_BUCKETS_PER_FOLDER} period")
+
+
+def _pairs(receiving: DataFrame, delegating: DataFrame, max_seconds: int) -> DataFrame:
+    key = ["delegator", "bucket"]
+    receipts = receiving.where("amount IS NOT NULL").selectExpr(
+        *key, "id AS transfer_id", "amount", "block_timestamp AS received_at"
+    )
+    delegations = delegating.where("delegate IS NOT NULL").selectExpr(
+        *key, "id AS delegation_id", "delegate", "block_timestamp AS delegated_at"
     )
     return (
-        receipts.join(delegations, ["delegator", "bucket"])
+        receipts.join(delegations, key)
         .withColumn("seconds_apart", F.expr("delegated_at - received_at"))
         .where(F.col("seconds_apart").between(0, max_seconds))
         .select("transfer_id", "delegation_id", "delegator", "delegate", "amount", "seconds_apart")

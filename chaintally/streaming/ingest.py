@@ -1,6 +1,12 @@
-"""Loading a stream of raw logs into the event table."""
+"""Loading a stream of raw logs into the event table, at a cost that follows the batch.
+
+The stream's state holds, for each event key, the best position seen and the block ranges it was
+seen in. A new key or a plain repeat is thus settled without reading the table. Only a log that
+beats an earlier one leads to a read, of the block ranges in which its key has occurred.
+"""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -9,25 +15,46 @@ from pyspark.sql.streaming import StreamingQuery
 
 from chaintally.abi import CORE_EVENTS, Event
 from chaintally.ingest.block_times import TimeLookup, with_block_times
-from chaintally.ingest.decode import decode_logs
-from chaintally.ingest.load import CONTRACT_EVENT_KEY, LOG_PRIORITY, quarantine_logs, stored_matches
+from chaintally.ingest.decode import RAW_COLUMNS, check_logs, decode_logs
+from chaintally.ingest.load import (
+    CONTRACT_EVENT_KEY,
+    LOG_PRIORITY,
+    REJECTED_LOGS,
+    quarantine_logs,
+    stored_matches,
+)
 from chaintally.operators.concurrent import run_together
 from chaintally.operators.joins import broadcast_if_small
-from chaintally.operators.keyed import first_per_key
+from chaintally.operators.keyed import first_per_key, stack
+from chaintally.operators.small import collect_small
 from chaintally.operators.staging import Staged, stage
 from chaintally.sources.event_table import (
+    BLOCK_RANGE,
     MANY_TOKENS,
     append_events,
     create_event_table,
     dedicate,
-    has_events,
-    read_events,
+    last_event_id,
+    read_block_ranges,
     rewrite_events,
 )
 from chaintally.sources.logs import NO_UPPER_BOUND, Token, select_logs, token_ranges
 from chaintally.sources.store import Store, Transaction
 from chaintally.streaming.sink import write_batches
 
+_KEY = list(CONTRACT_EVENT_KEY)
+_LOADER = "loading_stream"
+# The last id that the stream gave out, for as long as no other job has added an event.
+_LAST_OWN_ID = "last_streamed_event_id"
+
+
+@dataclass(frozen=True)
+class Admitted:
+    """A batch's ``winners``, which are yet to be stored, and the stored events they displaced."""
+
+    winners: Staged
+    displaced: Staged
+
 
 def ingest_logs(
     raw_logs: DataFrame,
@@ -36,56 +63,107 @@ def ingest_logs(
     store: Store,
     events: Sequence[Event] = CORE_EVENTS,
     every: str | None = None,
-    max_drift: int | None = None,
 ) -> StreamingQuery:
     """Start loading the tokens' logs, with block times, into one event table.
 
-    The table itself is the record of what was seen, so repeats are caught however late they come.
-    Of logs that share a key the table ends with the one a batch run would pick: a log from an
-    earlier block replaces the stored one.
-
-    Each batch is matched against the keys of the whole table. If a reorganization is known to move
-    a transaction by at most ``max_drift`` blocks, only the files that near the batch are read.
+    Repeats are caught however late they come. Of logs that share a key the table ends with the one
+    a batch run would pick: a log from an earlier block replaces the stored one.
     """
+    prepare_table(store, "ingest")
+
+    def load(transaction: Transaction, batch: DataFrame) -> None:
+        winners = admit(transaction, stage_batch(batch), events).winners
+        if winners.rows:
+            times = stage(look_up_times(winners.frame.select("block_number").distinct()))
+            store_winners(transaction, winners, times)
+
+    tracked = track_keys(raw_logs, tokens, events)
+    return write_batches(tracked, store, "ingest", load, "update", every)
+
+
+def prepare_table(store: Store, stream: str) -> None:
+    """Create the event table, and tie it to the one ``stream`` whose state describes it."""
     with store.transaction() as setup:
         create_event_table(setup)
         dedicate(setup, MANY_TOKENS)
+        if (loader := setup.marks.setdefault(_LOADER, stream)) != stream:
+            raise ValueError(f"{store.root} is loaded by the stream {loader}, not by {stream}.")
 
-    def load(transaction: Transaction, logs: DataFrame) -> None:
-        winners, _ = run_together(
-            store.spark,
-            lambda: _displace_stored(transaction, decode_logs(logs, events), max_drift),
-            lambda: quarantine_logs(transaction, logs, events),
-        )
-        if winners.rows:
-            times = stage(look_up_times(winners.frame.select("block_number").distinct()))
-            append_events(transaction, with_block_times(winners.frame, times), datetime.now(UTC))
 
+def track_keys(raw_logs: DataFrame, tokens: Sequence[Token], events: Sequence[Event]) -> DataFrame:
+    """A stream with a row for each selected ``log``, and one for each ``returning`` event key.
+
+    A key returns if an earlier batch held it too. Its row says whether this batch ``improved`` its
+    position, and in which block ``ranges`` it has been seen. Payloads never enter the state.
+    """
     selected = select_logs(raw_logs, token_ranges(tokens, NO_UPPER_BOUND, events))
-    return write_batches(selected, store, "ingest", load, "append", every)
-
-
-def _displace_stored(transaction: Transaction, offered: DataFrame, max_drift: int | None) -> Staged:
-    """Delete the stored events that an offered one beats, and return the events to add."""
-    key = list(CONTRACT_EVENT_KEY)
-    span = {"lowest": F.min("block_number"), "highest": F.max("block_number")}
-    candidates = stage(first_per_key(offered, key, LOG_PRIORITY), **span)
-    if not (candidates.rows and has_events(transaction)):
-        return candidates
-    near = {}
-    if max_drift is not None:
-        near["from_block"] = candidates.measures["lowest"] - max_drift
-        near["to_block"] = candidates.measures["highest"] + max_drift
-    priority = F.struct(*LOG_PRIORITY)
-    rivals = stored_matches(read_events(transaction, **near), candidates, key)
-    paired = candidates.frame.join(rivals.select(*key, "id", priority.alias("rival")), key, "left")
-    better = paired.where(F.isnull("id") | (priority < F.col("rival")))
-    winners = stage(better.drop("rival"), beaten=F.count("id"))
-    if winners.measures["beaten"]:
-        beaten = broadcast_if_small(winners.frame.select("id").dropna(), winners.measures["beaten"])
-        rewrite_events(
-            transaction,
-            affected=lambda stored: stored.join(beaten, "id", "left_semi"),
-            change=lambda stored: stored.join(beaten, "id", "left_anti"),
-        )
-    return winners
+    # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+    batch = F.current_timestamp()
+    sightings = decode_logs(selected, events).drop("args").withColumn("batch", batch)
+    keys = sightings.groupBy(*_KEY).agg(
+        F.min(F.struct(*LOG_PRIORITY, "batch")).alias("best"),
+        F.expr("min(batch) != max(batch) AS returns"),
+        F.expr(f"collect_set({BLOCK_RANGE}) AS ranges"),
+    )
+    returning = F.struct(*_KEY, (F.col("best.batch") == batch).alias("improved"), "ranges")
+    logs = check_logs(selected, events).select(F.struct(*RAW_COLUMNS, "reason").alias("log"))
+    return stack(logs, keys.where("returns").select(returning.alias("returning")))
+
+
+def stage_batch(batch: DataFrame) -> Staged:
+    """Run a batch of ``track_keys`` once, which is what updates the state."""
+    return stage(batch, rejected=F.count("log.reason"), contested=F.count_if("returning.improved"))
+
+
+def admit(transaction: Transaction, batch: Staged, events: Sequence[Event]) -> Admitted:
+    """Quarantine a batch's undecodable logs, and delete the stored events that it beats."""
+    logs = batch.frame.where("log IS NOT NULL").select("log.*")
+    jobs = [lambda: _displace_stored(transaction, batch, decode_logs(logs, events))]
+    if batch.measures["rejected"] or REJECTED_LOGS not in transaction:
+        jobs.append(lambda: quarantine_logs(transaction, logs.where("reason IS NOT NULL"), events))
+    return run_together(transaction.store.spark, *jobs)[0]
+
+
+def store_winners(transaction: Transaction, winners: Staged, times: Staged) -> None:
+    """Append what ``admit`` let in, with the times of its blocks."""
+    alone = _holds_only_own_events(transaction)
+    append_events(transaction, with_block_times(winners.frame, times), datetime.now(UTC))
+    if alone:
+        transaction.marks[_LAST_OWN_ID] = last_event_id(transaction)
+
+
+def _holds_only_own_events(transaction: Transaction) -> bool:
+    return transaction.marks.get(_LAST_OWN_ID, 0) == last_event_id(transaction)
+
+
+def _displace_stored(transaction: Transaction, batch: Staged, offered: DataFrame) -> Admitted:
+    returning = batch.frame.where("returning IS NOT NULL").select("returning.*")
+    firsts = first_per_key(offered, _KEY, LOG_PRIORITY)
+    candidates = stage(firsts.join(returning.where("NOT improved"), _KEY, "left_anti"))
+    if not _holds_only_own_events(transaction):
+        # The state knows nothing of what other jobs stored, so any key may be anywhere.
+        contested, ranges = candidates, None
+    elif batch.measures["contested"]:
+        contested = Staged(returning.where("improved"), batch.measures["contested"])
+        seen = contested.frame.select(F.explode("ranges")).distinct()
+        ranges = [number for (number,) in collect_small(seen, "block ranges")]
+    else:
+        return Admitted(candidates, Staged(read_block_ranges(transaction, []), 0))
+
+    rivals = stored_matches(read_block_ranges(transaction, ranges), contested, _KEY)
+    paired = candidates.frame.join(rivals.select(*_KEY, F.struct("*").alias("rival")), _KEY, "left")
+    beats = F.struct(*LOG_PRIORITY) < F.struct(*(f"rival.{name}" for name in LOG_PRIORITY))
+    winners = stage(
+        paired.where(F.isnull("rival") | beats),
+        beaten=F.count("rival"),
+        ranges=F.expr(f"collect_set(rival.{BLOCK_RANGE})"),
+    )
+    beaten = winners.frame.where("rival IS NOT NULL").select("rival.*")
+    ids = broadcast_if_small(beaten.select("id"), winners.measures["beaten"])
+    rewrite_events(
+        transaction,
+        affected=lambda stored: stored.join(ids, "id", "left_semi"),
+        change=lambda stored: stored.join(ids, "id", "left_anti"),
+        ranges=winners.measures["ranges"],
+    )
+    return Admitted(winners, Staged(beaten, winners.measures["beaten"]))

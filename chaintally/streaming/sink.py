@@ -11,15 +11,15 @@ from chaintally.sources.store import Store, Transaction
 
 
 @contextmanager
-def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the shuffle partitions of the streams that are first started inside the block.
+def state_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Set the shuffle partitions of the streams that are first started inside the block.
 
-    Adaptive execution cannot merge the partitions of a stream's state, and each of them writes
-    checkpoint files in every batch.
+    A stream keeps that number for good, and each partition writes checkpoint files in every batch.
+    With None, the session's setting applies.
     """
     setting = "spark.sql.shuffle.partitions"
     configured = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(configured), at_most))
+    spark.conf.set(setting, count or configured)
     try:
         yield
     finally:

@@ -37,8 +37,9 @@ def replay_table(
     ready = f"{spool}/ready"
     if not filesystem.exists(spark, ready) and file_count(path) < batches:
         attempt = uuid4().hex
-        part = F.pmod(F.xxhash64("block_number", "log_index"), F.lit(batches))
-        dealt = spark.read.schema(schema).parquet(path).withColumn("part", part)
+        table = spark.read.schema(schema).parquet(path)
+        position = [name for name in ("block_number", "log_index") if name in table.columns]
+        dealt = table.withColumn("part", F.pmod(F.xxhash64(*position), F.lit(batches)))
         dealt.write.partitionBy("part").parquet(f"{spool}/{attempt}")
         filesystem.create_text(spark, ready, attempt)
     if filesystem.exists(spark, ready):

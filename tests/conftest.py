@@ -4,7 +4,8 @@ import pytest
 
 from chaintally.operators import joins
 from chaintally.session import build_session
-from chaintally.sources.store import Store
+from chaintally.sources.event_table import EVENTS
+from chaintally.sources.store import Snapshot, Store
 from tests import untidy
 
 
@@ -22,14 +23,20 @@ def spark():
     return build_session("local[*]", settings)
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds {name}.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_sample_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +49,20 @@ def store(spark, tmp_path) -> Store:
     return Store(spark, str(tmp_path / "store"))
 
 
+@pytest.fixture
+def event_reads(monkeypatch) -> set[str]:
+    """The partitions of any event table that have been opened for reading."""
+    opened, read_folders = set(), Snapshot.read_folders
+
+    def noting(snapshot, table, folders):
+        if table == EVENTS:
+            opened.update(folder.rpartition("/")[2] for folder in folders)
+        return read_folders(snapshot, table, folders)
+
+    monkeypatch.setattr(Snapshot, "read_folders", noting)
+    return opened
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small data take the paths of large data: no broadcasts, salting, many partitions."""

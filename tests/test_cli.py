@@ -1,9 +1,12 @@
 """The command line, from indexing to reading the result."""
 
+from uuid import uuid4
+
 import pytest
 
 from chaintally import cli
 from chaintally.plans.defaults import NEW_TOKEN, START_BLOCK
+from tests.support import rows
 
 
 @pytest.fixture(autouse=True)
@@ -11,14 +14,31 @@ def shared_session(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
 
 
-def test_index_then_query(sample_dir, tmp_path, capsys):
-    target = ["--target", str(tmp_path / "index")]
+def test_index_then_query(spark, sample_dir, tmp_path, capsys):
+    index = str(tmp_path / "index")
     token = ["--contract", NEW_TOKEN, "--start-block", str(START_BLOCK)]
-    cli.main(["index", *token, "--data", sample_dir, *target])
+    cli.main(["index", *token, "--data", sample_dir, "--target", index])
     assert "inserted=" in capsys.readouterr().out
-    total = "sum(CAST(current_balance AS decimal(38,0))) = 0"
-    cli.main(["sql", f"SELECT {total} AS balanced FROM current_token_balances", *target])
-    assert "true" in capsys.readouterr().out
+
+    def result(*arguments: str) -> list[tuple]:
+        output = str(tmp_path / uuid4().hex)
+        cli.main([*arguments, "--output", output])
+        return rows(spark.read.parquet(output))
+
+    def sql(statement: str) -> list[tuple]:
+        return result("sql", statement, "--target", index)
+
+    balances = "FROM current_token_balances"
+    assert sql(f"SELECT sum(current_balance) {balances}") == [(0,)]
+    richest = sql(f"SELECT address {balances} ORDER BY current_balance DESC LIMIT 3")
+    assert richest == sql("SELECT address FROM top_1000_holders WHERE rank <= 3")
+    from_events = result("run", "current_token_balances", "--index", index)
+    positive = [(address,) for address, _, balance in from_events if int(balance) > 0]
+    assert sql(f"SELECT address {balances} WHERE current_balance > 0") == positive
+    assert sql("SELECT counts.inserted FROM runs") == sql("SELECT count(*) FROM events")
+    assert result("run", "total_supply_at", "--index", index, "--data", sample_dir)
+    with pytest.raises(ValueError, match="account_probes"):
+        result("run", "total_supply_at", "--index", index)
 
 
 def test_run_writes_the_result(spark, sample_dir, tmp_path):

@@ -4,13 +4,14 @@ import pytest
 
 from chaintally.abi import DELEGATE_CHANGED, DELEGATE_VOTES_CHANGED, TRANSFER
 from chaintally.functions.amounts import MAX_AMOUNT
-from chaintally.ingest.block_times import FAILED_BLOCKS, BackfillReport
+from chaintally.ingest.block_times import FAILED_BLOCKS, BackfillReport, backfill_block_times
 from chaintally.ingest.indexer import IndexReport, index_token, index_tokens
 from chaintally.ingest.load import REJECTED_LOGS, LoadReport
+from chaintally.ingest.runs import read_runs
 from chaintally.ledger.views import UNIQUE_KEYS
 from chaintally.plans.defaults import NEW_TOKEN, STORED_TOKEN
 from chaintally.sources import schemas
-from chaintally.sources.event_table import EVENTS, read_events
+from chaintally.sources.event_table import EVENTS, read_events, rewrite_events
 from chaintally.sources.logs import ExportSource, Token
 from chaintally.sources.store import Store
 from tests.small_ledger import ENTRIES, A, B, X, Z, assert_views, expected_view
@@ -38,11 +39,12 @@ def test_split_and_repeated_runs_equal_one_run(store):
         102, LoadReport(14, 13), BackfillReport(2, 1)
     )
     assert rows(store.snapshot().read(FAILED_BLOCKS)) == [(101, "no_header")]
-    assert run(store, logs, range(105)) == IndexReport(104, LoadReport(4, 4), BackfillReport(3, 0))
-    assert run(store, logs, range(105)) == IndexReport(104, LoadReport(0, 0), BackfillReport(0, 0))
+    for load, filled in ((LoadReport(5, 4, rejected=1), 3), (LoadReport(1, 0, rejected=1), 0)):
+        assert run(store, logs, range(105)) == IndexReport(104, load, BackfillReport(filled, 0))
 
     final = store.snapshot()
     assert_views(final)
+    assert rows(read_runs(final).select("version", "counts.inserted")) == [(1, 13), (3, 4), (5, 0)]
     assert rows(final.read(REJECTED_LOGS).select("log_index", "reason")) == [(9, "bad_data")]
     stored = read_events(final).orderBy("id").collect()
     assert [(row.block_number, row.log_index) for row in stored] == [entry[:2] for entry in ENTRIES]
@@ -52,6 +54,31 @@ def test_split_and_repeated_runs_equal_one_run(store):
         index_token(NEW_TOKEN, 0, ExportSource(None, read_events(final)), store)
 
 
+def test_a_run_with_nothing_new_reads_no_event_and_writes_no_view(store, event_reads):
+    run(store, LOGS, [100, 104])
+    before = store.snapshot()
+    event_reads.clear()
+    assert run(store, LOGS, [100, 104]).backfill == BackfillReport(0, 3)
+    assert not event_reads
+    assert all(store.snapshot().folders(t) == before.folders(t) for t in (EVENTS, *UNIQUE_KEYS))
+
+
+def test_a_late_header_is_searched_for_in_its_own_block_range(spark, store, event_reads):
+    run(store, [*LOGS, log_row(5_000_000, 0, TRANSFER, A, B, 1)], [*range(105), 5_000_001])
+    event_reads.clear()
+    headers = table(spark, schemas.BLOCK_HEADERS, [header(5_000_000)])
+    assert backfill_block_times(store, ExportSource(None, headers).block_times).filled_blocks == 1
+    assert event_reads == {"block_range=5"}
+
+
+def test_what_a_run_remembered_lapses_when_another_job_changes_the_events(store):
+    run(store, LOGS, range(105))
+    with store.transaction() as transaction:
+        rewrite_events(transaction, lambda rows: rows, lambda rows: rows.where("block_number < 103"))
+    assert run(store, LOGS, range(105)).load.inserted == 4
+    assert_views(store.snapshot())
+
+
 @pytest.mark.parametrize(
     ("stop_after", "events_kept"), [(EVENTS, False), ("top_1000_holders", True)]
 )

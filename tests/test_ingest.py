@@ -67,6 +67,9 @@ def test_decoded_logs_load_once(spark, untidy_dir, untidy_store):
 
     again = load.load_decoded(read_table(spark, untidy_dir, "decoded_logs"), untidy_store)
     final = untidy_store.snapshot()
+    counts = "SELECT count(*), count(reason) FROM checked_arrivals"
+    [(offered, invalid)] = duck_rows(untidy_dir, counts)
+    assert again == load.LoadReport(offered, 0, invalid) and invalid > 0
     assert again.offered > 0 and again.inserted == 0
     assert stored < set(rows(read_events(final)))
     assert rows(final.read(load.REJECTED_EVENTS).select("arrival_id", "reason")) == duck_rows(
@@ -93,7 +96,14 @@ def test_json_lines_come_back_as_the_logs_they_were(store, tmp_path):
     logs = [log_row(7, 0, TRANSFER, A, B, 1), log_row(8, 1, TRANSFER, A, B, 2, topics=[None])]
     sound = [json.dumps(node_format(log)) for log in logs]
     # Deliberately corrupted lines, made up for this test.
-    corrupt = {sound[0][:-1]: "bad_json", "[]": "bad_json", '{"logIndex": "7"}': "no_position"}
+    corrupt = {
+        sound[0][:-1]: "bad_json",
+        sound[0] + sound[1]: "bad_json",
+        f"{sound[0]},{sound[1]}": "bad_json",
+        "[]": "bad_json",
+        '{"logIndex": "7"}': "no_position",
+        json.dumps(node_format(logs[0]) | {"transactionIndex": "0xzz"}): "bad_quantity",
+    }
     (tmp_path / "export").mkdir()
     (tmp_path / "export" / "logs.json").write_text("\n".join([*sound, "", sound[0], *corrupt]))
 
@@ -112,7 +122,7 @@ def test_a_backfill_changes_only_times_and_only_once(spark, untidy_dir, untidy_s
     second = block_times.backfill_block_times(untidy_store, look_up)
     assert first.filled_blocks > 0 == second.filled_blocks
     assert first.failed_blocks == second.failed_blocks > 0
-    assert untidy_store.snapshot().files(EVENTS) == filled.files(EVENTS)
+    assert untidy_store.snapshot().folders(EVENTS) == filled.folders(EVENTS)
     before, after = (rows(read_events(s).drop("block_timestamp")) for s in (start, filled))
     assert before == after
 

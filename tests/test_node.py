@@ -61,12 +61,13 @@ def test_retried_and_halved_requests_give_every_log_once(spark):
 
 
 def test_failed_requests_are_reported_beside_the_logs(spark):
-    fetched = node.fetch_token_logs(source(spark, lost_transfers=[103], lost_headers=[104]), TOKEN)
-    failed = fetched.where("error IS NOT NULL").select("event_type", "block_number", "error")
-    assert set(rows(failed)) == {
-        (TRANSFER.name, None, "blocks 102 to 103: NodeError('pruned')"),
-        ("DelegateChanged", 104, "no_header"),
-    }
+    faulty = source(spark, lost_transfers=[103], lost_headers=[104])
+    fetched = node.fetch_token_logs(faulty, [TOKEN])
+    columns = ("kind", "event_type", "from_block", "to_block", "block_number", "error")
+    assert rows(fetched.where("kind != 'log'").select(*columns)) == [
+        ("failed_block", None, None, None, 104, "no_header"),
+        ("failed_logs", TRANSFER.name, 102, 103, None, "pruned"),
+    ]
     assert fetched.where("block_timestamp = 12 * block_number").count() == len(LOGS) - 4
 
 

@@ -65,6 +65,22 @@ def test_upserts_keep_the_newest_row_across_folding(spark, store, monkeypatch):
         assert rows(store.snapshot().read("t")) == sorted(expected.items())
 
 
+def test_an_upsert_can_delete(spark, store):
+    for batch in ({1: "a", 2: "b"}, {1: None, 3: None}):
+        with store.transaction() as transaction:
+            frame = literal_table(spark, batch.items(), "k int, v string")
+            transaction.upsert("t", frame, ["k"], where="v IS NOT NULL")
+    assert rows(store.snapshot().read("t")) == [(2, "b")]
+
+
+def test_the_manifest_does_not_grow_with_files_or_empty_writes(spark, store):
+    with store.transaction() as transaction:
+        transaction.append("numbers", spark.range(0, 20, numPartitions=20))
+        transaction.append("numbers", spark.range(0))
+    assert len(store.snapshot().folders("numbers")) == 1
+    assert len(store.snapshot().read("numbers").inputFiles()) == 20
+
+
 def test_range_reads_skip_other_partitions(spread_store):
     events = read_events(
         spread_store.snapshot(), "Transfer", from_block=999_999, to_block=1_000_000
@@ -73,8 +89,8 @@ def test_range_reads_skip_other_partitions(spread_store):
     assert "block_range" in final_plan(events).split("PartitionFilters")[1].split("]")[0]
 
 
-def test_a_rewrite_leaves_other_files_alone(spread_store):
-    before = set(spread_store.snapshot().files(EVENTS))
+def test_a_rewrite_leaves_other_folders_alone(spread_store):
+    before = set(spread_store.snapshot().folders(EVENTS))
     with spread_store.transaction() as transaction:
         rewrite_events(
             transaction,
@@ -82,11 +98,11 @@ def test_a_rewrite_leaves_other_files_alone(spread_store):
             change=lambda events: events.where("block_number != 2500000"),
         )
     after = spread_store.snapshot()
-    assert len(before - set(after.files(EVENTS))) == 1
+    assert len(before - set(after.folders(EVENTS))) == 1
     assert sorted(row.block_number for row in read_events(after).collect()) == list(BLOCKS[:3])
 
 
-def test_compaction_keeps_every_event_in_fewer_files(spark, spread_store):
+def test_compaction_keeps_every_event_in_fewer_folders(spark, spread_store):
     for log in (1, 2):
         with spread_store.transaction() as transaction:
             write_events(transaction, events_table(spark, [(10, log, TRANSFER, A, B, 1)]))
@@ -94,6 +110,6 @@ def test_compaction_keeps_every_event_in_fewer_files(spark, spread_store):
     compact_events(spread_store)
     after = spread_store.snapshot()
     assert rows(read_events(after)) == rows(read_events(before))
-    assert len(after.files(EVENTS)) == 3 < len(before.files(EVENTS))
-    assert len(spread_store.superseded_files()) == len(before.files(EVENTS))
-    assert spread_store.superseded_files(keep_versions=2) == []
+    assert len(after.folders(EVENTS)) == 3 < len(before.folders(EVENTS))
+    assert len(spread_store.superseded_folders()) == len(before.folders(EVENTS))
+    assert spread_store.superseded_folders(keep_versions=2) == []

@@ -9,27 +9,29 @@ from pyspark.errors import StreamingQueryException
 
 from chaintally.abi import DELEGATE_CHANGED, TRANSFER
 from chaintally.functions.amounts import MAX_AMOUNT, WIDE
+from chaintally.ingest.block_times import FAILED_BLOCKS
 from chaintally.ingest.load import REJECTED_LOGS
-from chaintally.plans import defaults, statements, streams
+from chaintally.plans import defaults, indexing, statements, streams
 from chaintally.sources import schemas
 from chaintally.sources.event_table import read_events
-from chaintally.sources.logs import header_times
+from chaintally.sources.logs import Token, header_times
 from chaintally.sources.store import Store
 from chaintally.sources.tables import read_table, table_path
 from chaintally.streaming import alerts, state
+from chaintally.streaming.index import live_accounts, update_index
 from chaintally.streaming.ingest import ingest_logs
 from chaintally.streaming.sink import append_stream, upsert_stream
-from chaintally.streaming.sources import follow_folder
-from tests.small_ledger import A, X, Z
-from tests.support import assert_same, duck, duck_rows, events_table, rows
+from chaintally.streaming.sources import follow_folder, replay_table
+from tests.small_ledger import A, B, X, Y, Z
+from tests.support import assert_same, duck, duck_rows, events_table, header, log_row, rows, table
 
+TOKEN = Token(defaults.STORED_TOKEN, 0)
 JOBS = {
     "stream_current_balances": (state.current_balances, "address"),
     "stream_current_delegate_power": (state.current_delegate_power, "delegate_address"),
     "stream_current_delegations": (state.current_delegations, "delegator"),
     "stream_hourly_volume": (state.hourly_volume, "hour_start"),
     "stream_power_alerts": (alerts.power_alerts, None),
-    "stream_receive_then_delegate": (alerts.receive_then_delegate, None),
 }
 
 
@@ -44,11 +46,11 @@ class StopsAfterSecondBatch(Store):
             raise InterruptedError
 
 
-def run_with_a_stop(start, store, data_dir, table, inbox) -> None:
+def run_with_a_stop(start, store, data_dir, name, inbox) -> None:
     """Deliver two parts of a table in random order, stop, deliver the third, and resume."""
     inbox.mkdir()
-    whole = pq.read_table(table_path(data_dir, table))
-    stream = follow_folder(store.spark, str(inbox), schemas.BY_TABLE[table], files_per_batch=1)
+    whole = pq.read_table(table_path(data_dir, name))
+    stream = follow_folder(store.spark, str(inbox), schemas.BY_TABLE[name], files_per_batch=1)
 
     def deliver(part: int) -> None:
         pq.write_table(whole[part::3], inbox / f"{part}.parquet")
@@ -76,13 +78,91 @@ def test_state_survives_a_stop(store, untidy_dir, tmp_path, name):
     assert_same(store.snapshot().read("live"), duck(untidy_dir, statements.statement(name)))
 
 
-@pytest.mark.parametrize("max_drift", [None, 1])
-def test_ingestion_survives_a_stop(spark, store, untidy_dir, tmp_path, max_drift):
+def test_pairs_survive_a_stop_and_need_no_state(store, untidy_dir, tmp_path):
+    queries = []
+
+    def start(events, target):
+        queries.append(alerts.receive_then_delegate(events, target, "live"))
+        return queries[-1]
+
+    run_with_a_stop(start, store, untidy_dir, "chain_events", tmp_path / "inbox")
+    expected = duck(untidy_dir, statements.statement("stream_receive_then_delegate"))
+    assert_same(store.snapshot().read("live"), expected)
+    assert not queries[-1].lastProgress.stateOperators
+
+
+def test_the_whole_update_survives_a_stop(spark, store, untidy_dir, tmp_path):
+    path, spool = table_path(untidy_dir, "block_headers"), str(tmp_path / "headers")
+
+    def start(logs, target):
+        headers = replay_table(spark, path, schemas.BLOCK_HEADERS, spool)
+        return update_index(logs, headers, defaults.tokens(spark, untidy_dir), target)
+
+    run_with_a_stop(start, store, untidy_dir, "raw_logs", tmp_path / "inbox")
+    expected = duck(untidy_dir, statements.statement("stream_index_update"))
+    assert_same(live_accounts(store.snapshot()), expected)
+
+
+def arriving(spark, folder, schema: str, records):
+    """Add records to a folder, and follow it."""
+    table(spark, schema, records).write.mode("append").parquet(str(folder))
+    return follow_folder(spark, str(folder), schema)
+
+
+def test_only_a_better_copy_reads_the_table_and_only_where_its_key_was(
+    spark, store, tmp_path, event_reads
+):
+    def deliver(*logs) -> tuple[set[str], list[int]]:
+        event_reads.clear()
+        stream = arriving(spark, tmp_path / "logs", schemas.RAW_LOGS, logs)
+        times = partial(header_times, headers=table(spark, schemas.BLOCK_HEADERS, []))
+        ingest_logs(stream, [TOKEN], times, store).awaitTermination()
+        opened = set(event_reads)
+        return opened, sorted(row.block_number for row in read_events(store.snapshot()).collect())
+
+    first, other, third = (log_row(n * 1_000_000, 0, TRANSFER, Z, A, 1) for n in (9, 5, 7))
+    assert deliver(first, other) == (set(), [5_000_000, 9_000_000])
+    worse, better = (first | {"block_number": n} for n in (12_000_000, 3))
+    assert deliver(first, worse, third, third) == (set(), [5_000_000, 7_000_000, 9_000_000])
+    assert deliver(better) == ({"block_range=9"}, [3, 5_000_000, 7_000_000])
+
+
+def test_a_displaced_event_and_a_late_header_leave_no_trace(spark, store, tmp_path):
+    def deliver(logs, blocks) -> list[tuple]:
+        logs = arriving(spark, tmp_path / "logs", schemas.RAW_LOGS, logs)
+        headers = arriving(spark, tmp_path / "headers", schemas.BLOCK_HEADERS, map(header, blocks))
+        update_index(logs, headers, [TOKEN], store).awaitTermination()
+        return rows(live_accounts(store.snapshot()).drop("contract"))
+
+    kept = [log_row(5, 0, TRANSFER, Z, A, 7), log_row(5, 1, DELEGATE_CHANGED, A, Z, X)]
+    forked = [log_row(9, 0, TRANSFER, A, B, 2), log_row(9, 1, DELEGATE_CHANGED, A, X, Y)]
+    assert deliver(kept + forked, [9])[1:] == [
+        (A, "5", 9, Y, 108, "5", None, None),
+        (B, "2", 9, None, None, None, None, None),
+    ]
+    same_keys = {"transaction_hash": forked[0]["transaction_hash"]}
+    earlier = [
+        log_row(4, 0, TRANSFER, Z, A, 1, **same_keys),
+        log_row(4, 1, DELEGATE_CHANGED, A, Z, Y, **same_keys),
+    ]
+    assert deliver(earlier, [4])[1:] == [(A, "8", 5, X, None, "8", None, None)]
+    assert rows(store.snapshot().read(FAILED_BLOCKS)) == [(5, "no_header")]
+    assert deliver([], [5])[1:] == [(A, "8", 5, X, 60, "8", None, None)]
+    assert rows(store.snapshot().read(FAILED_BLOCKS)) == []
+
+
+def test_a_stream_takes_over_an_index_that_a_batch_run_built(spark, store, untidy_dir):
+    indexing.index_all_tokens(spark, untidy_dir, store.root)
+    expected = duck(untidy_dir, statements.statement("stream_index_update"))
+    assert_same(streams.stream_index_update(spark, untidy_dir, store.root, partitions=2), expected)
+
+
+def test_ingestion_survives_a_stop(spark, store, untidy_dir, tmp_path):
     tokens = defaults.tokens(spark, untidy_dir)
     times = partial(header_times, headers=read_table(spark, untidy_dir, "block_headers"))
 
     def start(logs, target):
-        return ingest_logs(logs, tokens, times, target, max_drift=max_drift)
+        return ingest_logs(logs, tokens, times, target)
 
     run_with_a_stop(start, store, untidy_dir, "raw_logs", tmp_path / "inbox")
     expected = duck(untidy_dir, statements.statement("stream_ingest_logs"))

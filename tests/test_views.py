@@ -1,6 +1,7 @@
 """The six views on a ledger worked out by hand, and how they are published and merged."""
 
 from datetime import UTC, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,9 +9,8 @@ import pytest
 from chaintally.abi import TRANSFER
 from chaintally.functions.amounts import DECIMAL, MAX_AMOUNT, WIDE, amounts_as_text
 from chaintally.ledger import incremental, views
-from chaintally.operators.small import literal_table
 from chaintally.plans.defaults import stored_events
-from tests.small_ledger import ENTRIES, A, B, N, assert_views
+from tests.small_ledger import ENTRIES, A, B, assert_views
 from tests.support import duck_rows, events_table, rows
 
 
@@ -23,20 +23,6 @@ def test_the_views_of_the_small_ledger(spark, store, precision):
         assert set(rows(published.read(name).select("last_refreshed"))) == {(now,)}
 
 
-def test_bulk_reads_of_a_published_view(spark, store):
-    published = views.refresh_views(store, DECIMAL, events=events_table(spark, ENTRIES))
-
-    def found(keys=None, **ranges) -> list[int]:
-        history = views.lookup_view(published, "token_balances", keys, **ranges)
-        return sorted(row.unique_id for row in history.collect())
-
-    accounts = literal_table(spark, [(A,), (A,), (B,), (None,)], "address string")
-    assert found(accounts, block_number=(101, 102)) == [4, 6]
-    assert found(balance=(5, 30)) == [5, 6, 7, 8]
-    assert found(balance=(5 - N, 0)) == [2, 9]
-    assert found(balance=(-(10**80), 4 - N)) == [1]
-
-
 def test_a_failed_refresh_leaves_all_old_views(spark, store):
     views.refresh_views(store, DECIMAL, events=events_table(spark, ENTRIES))
     too_wide = events_table(spark, [(200, 0, TRANSFER, A, B, MAX_AMOUNT)])
@@ -56,7 +42,8 @@ def test_a_repeated_key_is_not_published(spark, store):
 def test_views_are_written_in_the_order_of_their_keys(spark, store, sample_dir, as_if_large):
     published = views.refresh_views(store, DECIMAL, events=stored_events(spark, sample_dir))
     for name, key in views.UNIQUE_KEYS.items():
-        files = [pq.ParquetFile(f"{store.root}/{name}/{file}") for file in published.files(name)]
+        [folder] = published.folders(name)
+        files = map(pq.ParquetFile, sorted(Path(store.root, name, folder).glob("*.parquet")))
         keys = [
             [row[column] for column in key] for file in files for row in file.read().to_pylist()
         ]

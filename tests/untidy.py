@@ -67,6 +67,7 @@ class _Maker(random.Random):
             ],
             "range_requests": self.requests(),
             "payload_searches": self.searches(),
+            "node_faults": self.faults(),
         }
 
     def odds(self, chance: float) -> bool:
@@ -243,6 +244,21 @@ class _Maker(random.Random):
             for number in range(30)
         ]
 
+    def faults(self) -> list[dict]:
+        columns = ("request", "contract", "event_type", "from_block", "to_block")
+        hits = [
+            ("logs", NEW_TOKEN.upper(), "DelegateChanged", None, None),
+            ("logs", None, "DelegateChanged", BLOCKS[9], BLOCKS[9]),
+            ("logs", None, None, HEAD, START_BLOCK),
+            ("logs", None, "Paused", None, None),
+            ("block", UNLISTED_TOKEN, "Claim", BLOCKS[3], BLOCKS[6]),
+            ("trace", None, None, None, None),
+        ]
+        return [
+            dict(zip(columns, hit), fault_id=9 - number, error=f'fault "{number}" é')
+            for number, hit in enumerate(hits)
+        ]
+
     def searches(self) -> list[dict]:
         keys = [None, [], ["memo"], ["to", "to"], ["Value"], [None], ["from", "owner"], [""]]
         pairs = [
