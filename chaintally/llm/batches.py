@@ -19,12 +19,17 @@ def slices(
     texts: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int = SLICE_ROWS
 ) -> Iterator[pa.Array]:
     """Consecutive parts of ``texts`` within both limits. A longer text is a part by itself."""
-    before = offsets(pc.binary_length(texts).to_numpy())
-    start = 0
-    while start < len(texts):
-        fitting = int(np.searchsorted(before, before[start] + max_bytes, side="right")) - 1
-        end = min(max(fitting, start + 1), start + max_rows)
+    for start, end in runs_within(pc.binary_length(texts).to_numpy(), max_bytes, max_rows):
         yield texts[start:end]
+
+
+def runs_within(sizes: np.ndarray, max_size: int, max_rows: int) -> Iterator[tuple[int, int]]:
+    """Start and end of consecutive runs of rows within both limits, each of at least one row."""
+    before, start = offsets(sizes), 0
+    while start < len(sizes):
+        fitting = int(np.searchsorted(before, before[start] + max_size, side="right")) - 1
+        end = min(max(fitting, start + 1), start + max_rows)
+        yield start, end
         start = end
 
 

@@ -5,24 +5,32 @@ Two sets that share a bucket therefore share a circle, but meet once rather than
 circle that fits one tile is compared there by a matrix product, and only a spanning forest of its
 links leaves the task.
 
-A crowded circle is never cut short. Its members are regrouped by their rarest elements, which
-loses no link and scatters a crowd that merely shares boilerplate. What stays crowded is a family of
-near copies. It is dealt into tiles that each hold the leader, and only the members that this does
-not connect to the leader are then compared, block by block, with all the others.
+A larger circle is never cut short. It is dealt into tiles that each hold the leader, and only the
+members that this does not connect to the leader are then compared, block by block, with all the
+others. That suits a family of near copies. A crowd that merely shares boilerplate is scattered
+first, by regrouping its members by their rarest elements, which loses no link.
+
+Both sides of every join on a bucket or leader are plain tables, so adaptive execution can split
+the rows of a hot one.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chaintally.llm.batches import from_lists
-from chaintally.operators.joins import broadcast_if_small
+from chaintally.llm.batches import from_lists, runs_within, unroll
 from chaintally.operators.keyed import stack
 from chaintally.operators.staging import Staged, stage
 
+# Up to this many blocks, comparing them with each other costs less than regrouping their members.
+CROWD_BLOCKS = 4
+# How many of a crowd's most frequent elements are broadcast, at 16 bytes each.
+FREQUENT_ELEMENTS = 500_000
 _PRODUCT_COLUMNS = 2048
 
 
@@ -44,17 +52,16 @@ def circles(buckets: DataFrame, block: Block) -> Staged:
     """
     shared = stage(buckets.groupBy("bucket").count().where("count > 1"))
     reach = F.sum("count").over(Window.partitionBy("node"))
-    members = shared.replaced_by(_join(buckets, shared, "bucket").withColumn("reach", reach))
+    members = shared.replaced_by(buckets.join(shared.frame, "bucket").withColumn("reach", reach))
     leaders = stage(
         members.frame.groupBy("bucket").agg(F.expr("max(struct(reach, node)).node AS leader"))
     )
     merged = members.replaced_by(
-        _join(members.frame, leaders, "bucket").select("leader", "node", "weight").distinct()
+        members.frame.join(leaders.frame, "bucket").select("leader", "node", "weight").distinct()
     )
     sizes = leaders.replaced_by(merged.frame.groupBy("leader").agg(block.needed().alias("blocks")))
-    return merged.replaced_by(
-        _join(merged.frame, sizes, "leader"), crowded=F.expr("count_if(blocks > 1)")
-    )
+    most_blocks = F.expr("coalesce(max(blocks), 0)")
+    return merged.replaced_by(merged.frame.join(sizes.frame, "leader"), most_blocks=most_blocks)
 
 
 def spanning_links(members: Staged, sets: DataFrame, threshold: float, block: Block) -> DataFrame:
@@ -63,17 +70,17 @@ def spanning_links(members: Staged, sets: DataFrame, threshold: float, block: Bl
     ``sets`` gives each member ``node`` its distinct ``elements``, as many as its weight. Two are
     similar if their Jaccard similarity is at least ``threshold``.
     """
-    rows, still_crowded = members.frame, 0
-    if members.measures["crowded"]:
-        crowd = sets.join(rows.where("blocks > 1"), "node", "left_semi")
-        regrouped = circles(_rarest_elements(crowd, threshold), block)
-        rows = stack(rows.where("blocks = 1"), regrouped.frame)
-        still_crowded = regrouped.measures["crowded"]
+    rows = members.frame
+    if members.measures["most_blocks"] > CROWD_BLOCKS:
+        crowded = F.col("blocks") > CROWD_BLOCKS
+        crowd = stage(sets.join(rows.where(crowded), "node", "left_semi"))
+        prefixes = crowd.replaced_by(_rarest_elements(crowd.frame, threshold, block))
+        rows = stack(rows.where(~crowded), circles(prefixes.frame, block).frame)
 
     dealt = "if(node = leader, sequence(0L, blocks - 1), array(pmod(xxhash64(node), blocks)))"
     tiles = rows.selectExpr("leader", "node", f"explode({dealt}) AS tile")
     links = stage(_compare(tiles, sets, threshold)).frame
-    if still_crowded:
+    if members.measures["most_blocks"] > 1:
         remaining = _stray_tiles(rows.where("blocks > 1"), links, block)
         links = stack(links, _compare(remaining, sets, threshold))
     return links.select("src", "dst")
@@ -109,26 +116,44 @@ def _overlaps(counts: np.ndarray, elements: np.ndarray) -> np.ndarray:
     return overlaps
 
 
-def _join(rows: DataFrame, groups: Staged, *keys: str) -> DataFrame:
-    # Both sides are plain tables, so adaptive execution can split a hot key's rows.
-    return rows.join(broadcast_if_small(groups.frame, groups.rows), list(keys))
-
+def _rarest_elements(sets: DataFrame, threshold: float, block: Block) -> DataFrame:
+    """Buckets by prefix filtering: with all elements in one order, two similar sets have one in
+    common among the first (1 - threshold) of each, plus one.
 
-def _rarest_elements(sets: DataFrame, threshold: float) -> DataFrame:
-    """Buckets by prefix filtering: with elements in one order, here by rising frequency, two
-    similar sets have one in common among the first (1 - threshold) of each, plus one.
+    That holds for any order. This one puts the frequent elements last, so that they make no bucket.
     """
-    held = sets.selectExpr("node", "weight", "explode(elements) AS bucket")
-    shared = stage(held.groupBy("bucket").count().where("count > 1"))
-    ordered = (
-        _join(held, shared, "bucket")
-        .groupBy("node", "weight")
-        .agg(F.expr("sort_array(collect_list(struct(count, bucket))).bucket AS shared"))
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start, end in runs_within(batch["weight"].to_numpy(), block.elements, len(batch)):
+                yield batch[start:end]
+
+    def count_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            elements, counts = np.unique(from_lists(part["elements"])[1], return_counts=True)
+            yield pa.record_batch({"element": elements, "holders": counts}).filter(counts > 1)
+
+    frequent = (
+        sets.mapInArrow(count_repeats, "element long, holders long")
+        .groupBy("element")
+        .agg(F.sum("holders").alias("holders"))
+        .orderBy(F.desc("holders"), "element")
+        .limit(FREQUENT_ELEMENTS)
     )
-    # The elements that a set has to itself come first in that order, and use up its prefix.
-    length = f"greatest(0, size(shared) + 1 - int(ceil(weight * {threshold - 1e-9})))"
-    prefixes = ordered.selectExpr("node", "weight", f"explode(slice(shared, 1, {length})) AS bucket")
-    return shared.replaced_by(prefixes).frame
+    shared = sets.sparkSession.sparkContext.broadcast(frequent.toArrow())
+
+    def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = pd.Index(shared.value["element"].to_numpy())
+        holders = np.append(shared.value["holders"].to_numpy(), 0)
+        for part in parts(batches):
+            counts, elements = from_lists(part["elements"])
+            owner, place = unroll(counts)
+            in_order = elements[np.lexsort((elements, holders[known.get_indexer(elements)], owner))]
+            early = place <= (counts - np.ceil(counts * threshold - 1e-6))[owner]
+            members = part.select(["node", "weight"]).take(owner[early])
+            yield members.append_column("bucket", pa.array(in_order[early]))
+
+    return sets.mapInArrow(prefixes, "node long, weight long, bucket long")
 
 
 def _stray_tiles(members: DataFrame, links: DataFrame, block: Block) -> DataFrame:
@@ -152,7 +177,7 @@ def _stray_tiles(members: DataFrame, links: DataFrame, block: Block) -> DataFram
     own = "if(stray, pmod(xxhash64(node), strays), strays + pmod(xxhash64(node), blocks - strays))"
     others = "explode(sequence(0L, if(stray, blocks, strays) - 1))"
     return (
-        _join(marked.frame, plan, "leader")
+        marked.frame.join(plan.frame, "leader")
         .selectExpr("*", f"{own} AS own", f"{others} AS other")
         .selectExpr("leader", "node", "least(own, other) * blocks + greatest(own, other) AS tile")
     )

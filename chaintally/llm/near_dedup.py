@@ -23,7 +23,7 @@ from chaintally.llm.batches import as_lists, per_text, unroll
 from chaintally.llm.frames import first_of_each, number_digests, text_digest, unwrap, wrap
 from chaintally.llm.hashing import all_but_spaces, derive, shingles, tally
 from chaintally.llm.linking import Block, circles, spanning_links
-from chaintally.operators.joins import broadcast_if_small, lookup
+from chaintally.operators.joins import broadcast_if_small
 from chaintally.operators.staging import Staged, stage, stage_result
 
 
@@ -49,8 +49,11 @@ def near_duplicates(
     def classify() -> DataFrame:
         signed = _sign(docs, similarity)
         classes = stage(_classes(docs, signed, similarity, block))
-        return lookup(signed.select("digest", "entry"), classes, ["digest"], "inner").selectExpr(
-            "entry.doc_id", "keeper.doc_id AS class_id", "class_size", "entry = keeper AS kept"
+        return signed.frame.join(classes.frame, "digest", "left").selectExpr(
+            "entry.doc_id",
+            "coalesce(keeper, entry).doc_id AS class_id",
+            "coalesce(class_size, 1) AS class_size",
+            "coalesce(keeper, entry) = entry AS kept",
         )
 
     return stage_result(docs.sparkSession, classify).frame
@@ -83,7 +86,7 @@ def _sign(docs: DataFrame, similarity: Similarity) -> Staged:
 
 
 def _classes(docs: DataFrame, signed: Staged, similarity: Similarity, block: Block) -> DataFrame:
-    """For each distinct ``digest``, its ``class_size`` and the entry of its class's ``keeper``."""
+    """``digest``, ``class_size`` and ``keeper`` entry for the texts in classes of several rows."""
     distinct = signed.frame.groupBy("digest").agg(
         F.min("entry").alias("entry"),
         F.count("*").alias("copies"),
@@ -98,7 +101,7 @@ def _classes(docs: DataFrame, signed: Staged, similarity: Similarity, block: Blo
     classes = labelled.frame.groupBy("label").agg(
         F.min("entry").alias("keeper"), F.sum("copies").alias("class_size")
     )
-    placed = lookup(labelled, stage(classes), ["label"], "inner")
+    placed = labelled.frame.join(stage(classes.where("class_size > 1")).frame, "label")
     return placed.select("digest", "keeper", "class_size")
 
 
