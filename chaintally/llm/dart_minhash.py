@@ -46,7 +46,8 @@ def signatures(
         # Regions are searched unequally far beyond the limit, so hits up there cannot be compared.
         early = ranks * totals[owner[source]] <= expected_hits
         source, darts, ranks = source[early], darts[early], ranks[early]
-        slots = owner[source] * coordinates + ((darts & 0xFFFF).astype(np.int64) * coordinates >> 16)
+        coordinate = (darts & 0xFFFF).astype(np.int64) * coordinates >> 16
+        slots = owner[source] * coordinates + coordinate
         np.minimum.at(earliest, slots, ranks)
         first = ranks == earliest[slots]
         fingerprints[slots[first]] = darts[first]

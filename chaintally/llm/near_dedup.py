@@ -26,6 +26,8 @@ from chaintally.llm.linking import Block, circles, spanning_links
 from chaintally.operators.joins import broadcast_if_small
 from chaintally.operators.staging import Staged, stage, stage_result
 
+_SIGNATURE = "struct<weight: long, keys: array<long>>"
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -79,7 +81,7 @@ def drop_near_duplicates(
 
 def _sign(docs: DataFrame, similarity: Similarity) -> Staged:
     """Each row's ``digest``, ``signature`` and ``entry``, a unique value that orders the rows."""
-    signature = per_text(partial(_signatures, similarity), "struct<weight: long, keys: array<long>>")
+    signature = per_text(partial(_signatures, similarity), _SIGNATURE)
     entry = "struct(doc_id IS NULL AS nameless, doc_id, digest, monotonically_increasing_id() tag)"
     described = docs.select("doc_id", text_digest().alias("digest"), signature.alias("signature"))
     return stage(described.selectExpr("digest", "signature", f"{entry} AS entry"))
@@ -113,9 +115,8 @@ def _shingle_sets(
     wanted = broadcast_if_small(wanted.select("digest", "node", "signature.weight"), members.rows)
     found = docs.select(text_digest().alias("digest"), "text").join(wanted, "digest")
     elements = per_text(partial(_numbered_shingles, similarity), "array<long>")
-    return stage(
-        first_of_each(found, "node", ["weight"]).select("node", "weight", elements.alias("elements"))
-    )
+    once = first_of_each(found, "node", ["weight"])
+    return stage(once.select("node", "weight", elements.alias("elements")))
 
 
 def _count_shingles(similarity: Similarity, texts: list[str]) -> tuple[np.ndarray, ...]:

@@ -59,7 +59,7 @@ def read_back(windows) -> list[tuple]:
     return [row[:5] for row in rows(digest_windows(windows))]
 
 
-tricky = st.lists(st.sampled_from(["<", "|", "\\", "\n", "im_end|>", "im_start|>", "%"])).map("".join)
+tricky = st.lists(st.sampled_from([*"<|\\\n%", "im_end|>", "im_start|>"])).map("".join)
 
 
 @given(st.lists(st.tuples(tricky, tricky | st.text())))

@@ -4,7 +4,6 @@ import shutil
 import zlib
 from collections import Counter
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -24,8 +23,11 @@ MODELS = pytest.mark.parametrize(
     ids=["quality", "toxicity"],
 )
 PLANS = pytest.mark.parametrize(
-    "plan, column, folds, remainder",
-    [(plans.quality_scores, "quality", 3, 1), (plans.toxicity_scores, "toxic", 4, 2)],
+    "plan, column, is_held_out",
+    [
+        (plans.quality_scores, "quality", lambda doc_id: zlib.crc32(b"%d" % doc_id) % 3 == 1),
+        (plans.toxicity_scores, "toxic", lambda doc_id: zlib.crc32(b"%d" % doc_id) % 4 == 2),
+    ],
     ids=["quality", "toxicity"],
 )
 
@@ -74,7 +76,8 @@ def test_the_sample_keeps_both_bounds(spark):
     docs = documents(spark, [(n, "x" * (1000 if n < 5 else 10)) for n in range(50)])
     found = examples(docs, labels_table(spark, [(n, 1) for n in range(50)]), "label")
     assert draw_sample(found, SampleBound(rows=7, text_bytes=10**6)).count() == 7
-    assert rows(draw_sample(found, SampleBound(rows=50, text_bytes=95)).select("size")) == [(10,)] * 9
+    sizes = draw_sample(found, SampleBound(rows=50, text_bytes=95)).select("size")
+    assert rows(sizes) == [(10,)] * 9
 
 
 def test_windows_neither_lose_nor_repeat_an_ngram(monkeypatch):
@@ -92,20 +95,19 @@ def test_windows_neither_lose_nor_repeat_an_ngram(monkeypatch):
 
 
 @PLANS
-def test_held_out_labels_are_predicted(spark, large_sample_dir, plan, column, folds, remainder):
+def test_held_out_labels_are_predicted(spark, large_sample_dir, plan, column, is_held_out):
     labels = pq.read_table(f"{large_sample_dir}/labels.parquet").to_pandas()
     found = plan(spark, large_sample_dir).toPandas()
-    assert list(found.held_out) == [zlib.crc32(b"%d" % n) % folds == remainder for n in found.doc_id]
+    assert list(found.held_out) == list(found.doc_id.map(is_held_out))
     held_out = found[found.held_out].merge(labels, on="doc_id")
     for label in (0, 1):
         assert (held_out.predicted[held_out[column] == label] == label).mean() > 0.9
 
 
 @PLANS
-def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path, plan, column, folds, remainder):
+def test_held_out_labels_have_no_effect(spark, sample_dir, tmp_path, plan, column, is_held_out):
     labels = pq.read_table(f"{sample_dir}/labels.parquet").to_pandas()
-    held_out = np.array([zlib.crc32(b"%d" % n) % folds == remainder for n in labels.doc_id])
-    labels[column] ^= held_out
+    labels[column] ^= labels.doc_id.map(is_held_out)
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")
     shutil.copy(f"{sample_dir}/documents.parquet", tmp_path)
     scores = [[row[2] for row in rows(plan(spark, folder))] for folder in (sample_dir, tmp_path)]
