@@ -1,4 +1,4 @@
-"""A report on an index itself: what it holds of each token, and where its ledger does not add up."""
+"""A report on an index: what it holds of each token, and where its ledger does not add up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -27,7 +27,7 @@ def read_published_views(
 
 
 def sql_amount_bands(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """How balances, power and delegations spread over sizes, asked in SQL of the published views."""
+    """How balances, power and delegations spread over sizes, asked of the views in SQL."""
     store = defaults.store_at(spark, target)
     published = refresh_views(store, DECIMAL, events=defaults.stored_events(spark, data_dir))
     return amounts_as_text(serving.amount_bands(published))
@@ -36,7 +36,7 @@ def sql_amount_bands(spark: SparkSession, data_dir: str, target: str | None = No
 def view_change_feed(
     spark: SparkSession, data_dir: str, target: str | None = None, since: datetime = FEED_START
 ) -> DataFrame:
-    """The rows of the six views that the events loaded from ``since`` on insert, update or delete."""
+    """The rows of the six views that the loads from ``since`` on insert, update or delete."""
     store, events = defaults.store_at(spark, target), defaults.stored_events(spark, data_dir)
     old = refresh_views(store, DECIMAL, events=events.where(F.col("created_at") < since))
     return serving.publish_changes(old, refresh_views(store, DECIMAL, events=events), store)

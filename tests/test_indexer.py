@@ -74,7 +74,7 @@ def test_a_late_header_is_searched_for_in_its_own_block_range(spark, store, even
 def test_what_a_run_remembered_lapses_when_another_job_changes_the_events(store):
     run(store, LOGS, range(105))
     with store.transaction() as transaction:
-        rewrite_events(transaction, lambda rows: rows, lambda rows: rows.where("block_number < 103"))
+        rewrite_events(transaction, lambda old: old, lambda old: old.where("block_number < 103"))
     assert run(store, LOGS, range(105)).load.inserted == 4
     assert_views(store.snapshot())
 
