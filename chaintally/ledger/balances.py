@@ -6,16 +6,19 @@ zero. ``scope`` names extra key columns, such as the contract in a table of many
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chaintally.functions.amounts import DECIMAL, Precision
 from chaintally.functions.hex_text import ZERO_ADDRESS
 from chaintally.ledger.events import double_entries
+from chaintally.operators.joins import broadcast_if_small, hot_keys
 from chaintally.operators.periods import Periods
-from chaintally.operators.running import accumulate_blocks, total
+from chaintally.operators.running import BLOCK_SLICE_WIDTH, accumulate_blocks, total
+from chaintally.operators.staging import stage
 
 NOT_ZERO_ADDRESS = f"address != '{ZERO_ADDRESS}'"
+_START = Window.unboundedPreceding
 
 
 def block_changes(
@@ -37,6 +40,38 @@ def balance_history(
     return accumulate_blocks(changes, ["address", *scope], balance=total("change", precision))
 
 
+def sorted_history(
+    transfers: DataFrame, scope: Sequence[str] = (), precision: Precision = DECIMAL
+) -> DataFrame:
+    """``balance_history`` in ranges sorted by account and block. One sort gives order and sums.
+
+    Only an account with too many rows for one task is cut into slices of blocks. What its earlier
+    slices carry into each is summed beforehand, and joined to its rows on their way into the sort.
+    """
+    group = [*scope, "address"]
+    changes = stage(block_changes(transfers, scope, precision))
+    rows, hot = changes.frame, hot_keys(changes, group)
+    if hot is not None:
+        rows = rows.join(F.broadcast(hot), group, "left").withColumn(
+            "slice", F.expr(f"if(_shards IS NULL, 0, block_number div {BLOCK_SLICE_WIDTH})")
+        )
+        earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(_START, -1)
+        group = [*group, "slice"]
+        carries = stage(
+            rows.where("_shards IS NOT NULL")
+            .groupBy(*group)
+            .agg(precision.sum(F.col("change")).alias("change"))
+            .select(*group, precision.sum(F.col("change"), earlier).alias("carry"))
+        )
+        rows = rows.join(broadcast_if_small(carries.frame, carries.rows), group, "left")
+    so_far = Window.partitionBy(*group).orderBy("block_number").rowsBetween(_START, 0)
+    balance = precision.sum(F.col("change"), so_far)
+    if hot is not None:
+        balance = precision.add(F.col("carry"), balance)
+    summed = rows.repartitionByRange(*group).withColumn("balance", balance)
+    return summed.sortWithinPartitions(*group, "block_number")
+
+
 def current_balances(
     transfers: DataFrame, scope: Sequence[str] = (), precision: Precision = DECIMAL
 ) -> DataFrame:

@@ -16,7 +16,7 @@ from chaintally.ledger import balances, voting
 from chaintally.ledger.events import delegation_changes, power_changes, transfers
 from chaintally.operators.concurrent import run_together
 from chaintally.operators.keyed import last_per_key, side_by_side, stack
-from chaintally.operators.ordering import number_rows, top_ranked
+from chaintally.operators.ordering import number_sorted, top_ranked
 from chaintally.sources.event_table import is_per_contract, read_events, recall, remember
 from chaintally.sources.store import Snapshot, Store, Transaction
 
@@ -50,10 +50,10 @@ def token_balances(
     events: DataFrame, precision: Precision = WIDE, scope: Sequence[str] = ()
 ) -> DataFrame:
     """Each account's balance after every block in which it sent or received, numbered from 1."""
-    history = balances.balance_history(transfers(events, precision), scope, precision).select(
+    history = balances.sorted_history(transfers(events, precision), scope, precision).select(
         *scope, "address", "block_number", precision.text("balance").alias("balance")
     )
-    return number_rows(history, ["address", "block_number"], "unique_id", within=scope)
+    return number_sorted(history, "unique_id", within=scope)
 
 
 def current_token_balances(

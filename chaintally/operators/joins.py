@@ -26,16 +26,28 @@ def broadcast_if_small(frame: DataFrame, at_most_rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(at_most_rows) else frame
 
 
+def hot_keys(rows: Staged, keys: Sequence[str]) -> DataFrame | None:
+    """The keys with too many rows for one task and the ``_shards`` each needs, if there are any.
+
+    By their definition there are fewer than ``MAX_HOT_KEYS``, so they may be broadcast.
+    """
+    shard_rows = max(SHARD_ROWS, rows.rows // MAX_HOT_KEYS + 1)
+    if rows.rows <= shard_rows:
+        return None
+    sizes = rows.frame.groupBy(*keys).count().where(F.col("count") > shard_rows)
+    hot = stage(sizes.select(*keys, F.ceil(F.col("count") / shard_rows).alias("_shards")))
+    return hot.frame if hot.rows else None
+
+
 class Salted:
     """Rows prepared for many-to-one joins, with each hot key spread over several tasks.
 
-    Only hot keys are salted, each in proportion to its size. By their definition there are fewer
-    than ``MAX_HOT_KEYS`` of them, which bounds the broadcast list.
+    Only hot keys are salted, each in proportion to its size.
     """
 
     def __init__(self, rows: Staged, keys: Sequence[str]):
         self._keys = list(keys)
-        self._hot = self._hot_keys(rows)
+        self._hot = hot_keys(rows, keys)
         self._rows = rows.rows
         self._frame = rows.frame
         self._on = self._keys
@@ -45,14 +57,6 @@ class Salted:
             self._frame = self._with_salt(rows.frame, salt)
             self._on = [*keys, "_salt"]
 
-    def _hot_keys(self, rows: Staged) -> DataFrame | None:
-        shard_rows = max(SHARD_ROWS, rows.rows // MAX_HOT_KEYS + 1)
-        if rows.rows <= shard_rows:
-            return None
-        sizes = rows.frame.groupBy(*self._keys).count().where(F.col("count") > shard_rows)
-        hot = stage(sizes.select(*self._keys, F.ceil(F.col("count") / shard_rows).alias("_shards")))
-        return hot.frame if hot.rows else None
-
     def _with_salt(self, frame: DataFrame, salt: Column) -> DataFrame:
         sized = frame.join(F.broadcast(self._hot), self._keys, "left").fillna({"_shards": 1})
         return sized.withColumn("_salt", salt).drop("_shards")

@@ -63,8 +63,14 @@ def number_rows(frame: DataFrame, order: Order, name: str, within: Sequence[str]
     Numbering restarts for each value of ``within``, which must come from a parameter table such
     as the token list. The broadcast holds a row per partition and one more per such value.
     """
-    marked = with_rising_id(frame, [*within, *order], "_mark")
-    ranges = stage(marked.withColumn("_range", F.spark_partition_id())).frame
+    in_order = frame.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
+    return number_sorted(in_order, name, within)
+
+
+def number_sorted(frame: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
+    """``number_rows`` for rows that already lie in sorted ranges, without a shuffle."""
+    marks = {"_mark": F.monotonically_increasing_id(), "_range": F.spark_partition_id()}
+    ranges = stage(frame.withColumns(marks)).frame
     group = [*within, "_range"]
     sizes = ranges.groupBy(*group).agg(F.expr("count(1) AS _rows"), F.expr("max(_mark) AS _last"))
     rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range"))

@@ -8,10 +8,11 @@ import pytest
 
 from chaintally.abi import TRANSFER
 from chaintally.functions.amounts import DECIMAL, MAX_AMOUNT, WIDE, amounts_as_text
-from chaintally.ledger import incremental, views
+from chaintally.ledger import balances, incremental, views
+from chaintally.ledger.events import transfers
 from chaintally.plans.defaults import stored_events
 from tests.small_ledger import ENTRIES, A, B, assert_views
-from tests.support import duck_rows, events_table, rows
+from tests.support import address, duck_rows, events_table, final_plan, ordered, rows
 
 
 @pytest.mark.parametrize("precision", [DECIMAL, WIDE], ids=["decimal", "wide"])
@@ -23,6 +24,19 @@ def test_the_views_of_the_small_ledger(spark, store, precision):
         assert set(rows(published.read(name).select("last_refreshed"))) == {(now,)}
 
 
+@pytest.mark.parametrize("precision", [DECIMAL, WIDE], ids=["decimal", "wide"])
+def test_a_busy_account_is_split_and_summed_in_the_one_sort(spark, as_if_large, precision):
+    blocks = range(0, 600_000, 20_000)
+    events = events_table(spark, [(b, 0, TRANSFER, address(b + 9), A, 2) for b in blocks])
+    history = balances.sorted_history(transfers(events, precision), precision=precision)
+    after_the_sort, _ = final_plan(history).split("Exchange rangepartitioning")
+    assert "Window" in after_the_sort and "Exchange" not in after_the_sort
+    placed = history.selectExpr("address", "spark_partition_id() AS task").collect()
+    assert len({row.task for row in placed if row.address == A}) > 1
+    numbered = views.token_balances(events, precision).where(f"address = '{A}'")
+    assert rows(numbered) == ordered((A, b, str(2 * n), n) for n, b in enumerate(blocks, 1))
+
+
 def test_a_failed_refresh_leaves_all_old_views(spark, store):
     views.refresh_views(store, DECIMAL, events=events_table(spark, ENTRIES))
     too_wide = events_table(spark, [(200, 0, TRANSFER, A, B, MAX_AMOUNT)])
