@@ -3,6 +3,8 @@
 Each returns a compact report in which digests stand for texts and token ids.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,17 @@ SHARDS = 40
 QUALITY_HELD_OUT = HeldOut(folds=3, remainder=1)
 TOXICITY_HELD_OUT = HeldOut(folds=4, remainder=2)
 
+# What ``exact_duplicates`` returns, in DuckDB's SQL.
+EXACT_DUPLICATES_SQL = f"""
+SELECT doc_id, max(doc_id) OVER equal_texts AS keep_id, count(*) OVER equal_texts AS group_size,
+       row_number() OVER (equal_texts ORDER BY doc_id DESC NULLS LAST) = 1 AS kept, text_sha256
+FROM (SELECT doc_id,
+             sha256(translate(coalesce(text, ''), '{ascii_uppercase}', '{ascii_lowercase}'))
+                 AS text_sha256
+      FROM documents)
+WINDOW equal_texts AS (PARTITION BY text_sha256)
+"""
+
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how much of it is repeated somewhere, and a digest of the rest."""

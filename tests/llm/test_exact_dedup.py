@@ -2,13 +2,16 @@ import hashlib
 from collections import Counter, defaultdict
 from itertools import batched
 
+import duckdb
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from chaintally.llm import plans
 from chaintally.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, misra_gries
 from tests.llm.corpus import documents, odd_rows, with_clashing_columns
-from tests.support import final_plan, ordered, rows
+from tests.support import assert_same, final_plan, ordered, rows
 
 TEXTS = [*["Hot Text", "HOT TEXT"] * 60, "É", "é", "a ", "A", "a", *map(str, range(100))]
 RECORDS = [*enumerate(TEXTS), (119, "hot text"), (None, "hot text"), *odd_rows()]
@@ -43,6 +46,13 @@ def test_heavy_hitters_are_joined_before_the_shuffle(spark):
     assert plan.index("hashpartitioning(digest") < plan.index("BroadcastHashJoin")
 
 
+def test_the_sample_matches_plain_sql(spark, sample_dir):
+    connection = duckdb.connect()
+    connection.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+    expected = pa.table(connection.sql(plans.EXACT_DUPLICATES_SQL))
+    assert_same(plans.exact_duplicates(spark, sample_dir), expected)
+
+
 def test_an_empty_table_stays_empty(spark):
     docs = documents(spark, [])
     assert rows(exact_duplicates(docs)) == rows(drop_exact_duplicates(docs)) == []
