@@ -12,6 +12,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from chaintally.llm.batches import slices
 from chaintally.llm.cutting_stock import Pattern, plan_bins
@@ -59,7 +60,7 @@ def cut_pieces(
             yield doc_id, start, len(part) // 4, len(ids) + 1, part
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
+        encoder = Encoder.of(definition)
         for batch in batches:
             doc_ids = iter(batch["doc_id"].to_pylist())
             for texts in slices(batch["text"], _ENCODE_BYTES, len(batch)):
@@ -67,7 +68,7 @@ def cut_pieces(
                 yield pa.record_batch(list(zip(*rows)), schema=_PIECES)
 
     texts = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return texts.mapInArrow(cut, from_arrow_schema(_PIECES))
 
 
 def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:

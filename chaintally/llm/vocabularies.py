@@ -2,7 +2,7 @@
 
 import base64
 import os
-from itertools import batched, chain
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -18,7 +18,10 @@ from chaintally.llm.batches import as_lists, offsets, slices, strings
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 MAX_VOCABULARY_BYTES = 64 << 20
-MAX_CACHED_WORDS = 1_000_000
+MAX_CACHED_WORDS = 2_000_000
+# New words are tokenized this many at a time, as one text with a rare word between them.
+_WORDS_PER_CALL = 1024
+_DIVIDER = "^"
 _COUNT_CHARACTERS = 8192
 
 # How the byte-level vocabularies split a text before they merge bytes.
@@ -68,7 +71,16 @@ class Encoder:
         probe = " It's  one,\ttwo\n\n3 words. "
         whole, apart = self._tokenize([probe]), self._tokenize(probe.split())
         self._drops_spaces = whole.flatten().equals(apart.flatten())
-        self._forget()
+        self._divider = self._tokenize([_DIVIDER]).values.to_numpy()
+        self._words = pa.array([], pa.string())
+        self._ids = pa.array([], pa.list_(pa.uint32()))
+
+    @classmethod
+    def of(cls, definition: Broadcast) -> "Encoder":
+        """The worker's encoder. It lives with the broadcast, so its words serve the next task."""
+        if not hasattr(definition, "encoder"):
+            definition.encoder = cls(definition.value)
+        return definition.encoder
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """One list of unsigned 32-bit ids for each text."""
@@ -81,21 +93,28 @@ class Encoder:
         return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
 
     def _ids_of_words(self, words: pa.Array) -> pa.ListArray:
-        if len(self._words) > MAX_CACHED_WORDS:
-            self._forget()
-        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        # The words met first are the frequent ones, so those stay when the cache is full.
+        known, ids = self._words[:MAX_CACHED_WORDS], self._ids[:MAX_CACHED_WORDS]
+        asked = pc.index_in(known, words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
         unseen = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(unseen))
-        new_ids = [self._tokenize(some) for some in batched(strings(unseen), 512)]
-        self._words = pa.concat_arrays([self._words, unseen])
-        self._ids = pa.concat_arrays([self._ids, *new_ids])
-        return self._ids.take(places)
-
-    def _tokenize(self, texts) -> pa.ListArray:
+        places[places < 0] = len(known) + np.arange(len(unseen))
+        groups = (unseen[i : i + _WORDS_PER_CALL] for i in range(0, len(unseen), _WORDS_PER_CALL))
+        ids = pa.concat_arrays([ids, *map(self._tokenize_words, groups)])
+        self._words, self._ids = pa.concat_arrays([known, unseen]), ids
+        return ids.take(places)
+
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """One text costs half as much as its words alone, unless they hold the divider's id."""
+        joined = pc.binary_join(as_lists([len(words)], words), f" {_DIVIDER} ")
+        ids = self._tokenize(strings(joined)).values.to_numpy()
+        cuts = np.flatnonzero(np.isin(ids, self._divider))
+        if len(self._divider) != 1 or len(cuts) != len(words) - 1:
+            return self._tokenize(strings(words))
+        return as_lists(np.diff(cuts, prepend=-1, append=len(ids)) - 1, np.delete(ids, cuts))
+
+    def _tokenize(self, texts: list[str]) -> pa.ListArray:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         return as_lists(list(map(len, ids)), np.fromiter(chain.from_iterable(ids), np.uint32))
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
