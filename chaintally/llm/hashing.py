@@ -12,6 +12,7 @@ _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
 _STEP_BACK = np.uint64(pow(int(STEP), -1, 1 << 64))
+_WORDS_AT_ONCE = 1 << 13
 _ROW_BITS = (SLICE_ROWS - 1).bit_length()
 
 # Tells for an array of characters which of them can be part of a word.
@@ -63,7 +64,12 @@ def word_hashes(codes: np.ndarray, in_word: WordCharacters) -> tuple[np.ndarray,
     alphabet = np.arange(codes.max() + 1, dtype=np.uint32).view("U1")
     inside = in_word(alphabet).take(codes)
     edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    return edges[::2], span_hashes(codes, edges[::2], edges[1::2])
+    hashes = np.empty(len(edges) // 2, np.uint64)
+    for first in range(0, len(hashes), _WORDS_AT_ONCE):
+        own = edges[2 * first : 2 * (first + _WORDS_AT_ONCE)]
+        part, own = codes[own[0] : own[-1]], own - own[0]
+        hashes[first : first + _WORDS_AT_ONCE] = span_hashes(part, own[::2], own[1::2])
+    return edges[::2], hashes
 
 
 def shingles(
