@@ -107,7 +107,8 @@ def _open_blocks(
             data = np.frombuffer(b"\0".join(strings) + bytes(length), np.uint8)
             ranks = np.zeros(len(data) - length + 1, np.int64)
             for byte in range(length):
-                ranks = ranks << 8 | data[byte : byte + len(ranks)]
+                ranks <<= 8
+                ranks |= data[byte : byte + len(ranks)]
             dead = offsets(lengths + 1)[1:] - 1
             ranks[np.maximum(dead[:, None] - np.arange(length), 0)] = _GONE
             layout = {
@@ -115,7 +116,7 @@ def _open_blocks(
                 "starts": [rows["start"].to_numpy()],
                 "lengths": [lengths],
             }
-            distinct, slots = np.unique(ranks, return_inverse=True)
+            distinct, slots, _ = _distinct(ranks)
             paired = _pair_up(rows["block"][0].as_py(), slots, distinct, offset, stride)
             yield pa.record_batch(paired | layout)
 
@@ -123,12 +124,14 @@ def _open_blocks(
 def _pair_up(block: int, slots: np.ndarray, ranks: np.ndarray, offset: int, stride: int) -> dict:
     """A block's row for the next pass. Live ``ranks`` rise with their slots, so slots can sort."""
     alive = _alive(slots, ranks)
-    positions = np.flatnonzero(alive[: max(len(alive) - offset, 0)] & alive[offset:])
-    keys = slots[positions].astype(np.int64) << 32 | slots[positions + offset]
-    keys, pair, counts = np.unique(keys, return_inverse=True, return_counts=True)
-    firsts, seconds = ranks[keys >> 32], ranks[keys & 0xFFFFFFFF]
+    reach = max(len(slots) - offset, 0)
+    paired = alive[:reach] & alive[offset:]
+    bits = len(ranks).bit_length()
+    keys = slots[:reach].astype(np.int64) << bits | slots[offset:]
+    keys, pair, repeated = _distinct(keys[paired])
+    firsts, seconds = ranks.take(keys >> bits), ranks.take(keys & ((1 << bits) - 1))
     new_slots = np.full(len(slots), _GONE, np.int32)
-    new_slots[positions] = pair
+    new_slots[:reach][paired] = pair
     drawn = slice(np.random.default_rng(block).integers(stride), None, stride)
     sample = pa.StructArray.from_arrays([firsts[drawn], seconds[drawn]], ["first", "second"])
     return {
@@ -136,7 +139,7 @@ def _pair_up(block: int, slots: np.ndarray, ranks: np.ndarray, offset: int, stri
         "slots": _pack(new_slots),
         "firsts": _pack(firsts),
         "seconds": _pack(seconds),
-        "repeated": _pack(counts > 1),
+        "repeated": _pack(repeated),
         "pairs": [len(keys)],
         "sample": as_lists([len(sample)], sample),
     }
@@ -159,9 +162,10 @@ def _rerank(runs: pa.Table) -> pa.Table:
     counts, firsts = _unpack(runs["firsts"], np.int64)
     _, seconds = _unpack(runs["seconds"], np.int64)
     _, repeated = _unpack(runs["repeated"], np.bool_)
-    places = _dense_ranks(_dense_ranks(firsts) << 32 | _dense_ranks(seconds))
-    shared = repeated | (np.bincount(places)[places] > 1)
-    ranks = np.where(shared, runs["range"][0].as_py() << 32 | places, _GONE)
+    keys = _distinct(firsts)[1] * np.int64(len(seconds)) + _distinct(seconds)[1]
+    _, places, in_several_blocks = _distinct(keys)
+    ranks = places + np.int64(runs["range"][0].as_py() << 32)
+    ranks[~(repeated | in_several_blocks.take(places))] = _GONE
     return runs.select(["block", "range"]).append_column("ranks", _pack(ranks, counts))
 
 
@@ -194,11 +198,32 @@ def _answered(row: pa.Table, answers: pa.Table) -> tuple[np.ndarray, np.ndarray]
 
 
 def _alive(slots: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-    return np.append(ranks != _GONE, False)[slots]
+    return np.append(ranks != _GONE, False).take(slots)
 
 
-def _dense_ranks(values: np.ndarray) -> np.ndarray:
-    return np.unique(values, return_inverse=True)[1]
+def _distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values in order, each value's place among them, and which of them repeat.
+
+    Where the values leave room, their positions ride in the low bits, because sorting plain
+    numbers is several times faster than sorting positions by them.
+    """
+    if not len(values):
+        return values, np.empty(0, np.int32), np.empty(0, np.bool_)
+    bits = len(values).bit_length()
+    if int(values.max()) < 1 << (63 - bits):
+        ordered = values << bits
+        ordered |= np.arange(len(values))
+        ordered.sort()
+        order = ordered & ((1 << bits) - 1)
+        ordered >>= bits
+    else:
+        order = values.argsort()
+        ordered = values.take(order)
+    opens = np.concatenate([[True], ordered[1:] != ordered[:-1], [True]])
+    firsts = np.flatnonzero(opens[:-1])
+    places = np.empty(len(values), np.int32)
+    places[order] = np.cumsum(opens[:-1], dtype=np.int32) - 1
+    return ordered.take(firsts), places, ~opens[1:].take(firsts)
 
 
 def _comparable(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
@@ -211,12 +236,12 @@ def _pack(values: np.ndarray, counts: np.ndarray | None = None) -> pa.Array:
     planes = values.view(np.uint8).reshape(-1, values.itemsize).T
     edges = offsets([len(values)] if counts is None else counts)
     compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(planes[:, a:b].tobytes()) for a, b in pairwise(edges)], pa.binary())
+    return pa.array([compress(planes[:, a:b].copy()) for a, b in pairwise(edges)], pa.binary())
 
 
 def _unpack(column: pa.Array | pa.ChunkedArray, dtype: type) -> tuple[np.ndarray, np.ndarray]:
     """The length of each packed run, and all their values end to end."""
     width, expand = np.dtype(dtype).itemsize, zstandard.ZstdDecompressor().decompress
     runs = [np.frombuffer(expand(run), np.uint8).reshape(width, -1) for run in column.to_pylist()]
-    planes = np.hstack([np.empty((width, 0), np.uint8), *runs])
-    return np.array([run.shape[1] for run in runs]), planes.T.flatten().view(dtype)
+    values = np.stack(list(np.hstack([np.empty((width, 0), np.uint8), *runs])), axis=1)
+    return np.array([run.shape[1] for run in runs]), values.ravel().view(dtype)

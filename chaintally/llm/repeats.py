@@ -28,6 +28,8 @@ from chaintally.operators.keyed import stack
 from chaintally.operators.staging import Staged, stage, stage_result
 
 MIN_BYTES = 200
+# Winnowing makes many passes over eight bytes per byte of text, which must fit the cache.
+_WINNOW_BYTES = 1 << 15
 _SPANS = "array<struct<start: long, end: long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -89,10 +91,11 @@ def _suspect_stretches(texts: DataFrame, min_bytes: int, block_bytes: int) -> St
     runs = stage(
         texts.select("text_id", "bytes").mapInArrow(
             partial(_winnow, min_bytes, block_bytes),
-            "fingerprint long, text_id long, start int, windows int",
+            "fingerprint long, text_id long, start int, windows int, recurs boolean",
         )
     )
-    shared = stage(runs.frame.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    seen = runs.frame.groupBy("fingerprint").agg(F.expr("sum(if(recurs, 2, 1)) AS places"))
+    shared = stage(seen.where("places > 1").drop("places"))
     by_text = runs.replaced_by(
         runs.frame.join(broadcast_if_small(shared.frame, shared.rows), "fingerprint", "left_semi")
         .groupBy("text_id")
@@ -114,10 +117,10 @@ def _in_order(*fields: str) -> Column:
 def _winnow(
     min_bytes: int, block_bytes: int, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One row for each run of windows that take their fingerprint from the same place."""
+    """One row for each run of windows with one fingerprint, and whether that ``recurs`` in it."""
     for batch in batches:
         done = 0
-        for part in slices(batch["bytes"]):
+        for part in slices(batch["bytes"], _WINNOW_BYTES):
             text_ids, done = batch["text_id"].slice(done, len(part)), done + len(part)
             texts = part.to_pylist()
             bounds = offsets([len(text) for text in texts])
@@ -126,7 +129,8 @@ def _winnow(
             stops = bounds[1:] - min_bytes + 1
             for base in range(0, stops[-1], block_bytes):
                 chunk = data[base : base + block_bytes + min_bytes - 1]
-                fingerprints, opens_run = _fingerprints(chunk, min_bytes)
+                fingerprints, recurs = _fingerprints(chunk, min_bytes)
+                opens_run = np.concatenate([[True], fingerprints[1:] != fingerprints[:-1]])
                 cuts = np.concatenate([bounds, stops]) - base
                 opens_run[cuts[(cuts >= 0) & (cuts < len(opens_run))]] = True
                 firsts = np.flatnonzero(opens_run)
@@ -136,15 +140,16 @@ def _winnow(
                     "text_id": text_ids.take(text),
                     "start": (base + firsts - bounds[text]).astype(np.int32),
                     "windows": np.diff(firsts, append=len(opens_run)).astype(np.int32),
+                    "recurs": np.logical_or.reduceat(recurs, firsts),
                 }
                 yield pa.record_batch(runs).filter(base + firsts < stops[text])
 
 
 def _fingerprints(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's least hash of the shorter strings in it, and whether it opens a new run.
+    """Each window's least hash of the shorter strings in it, and whether that hash recurs.
 
-    A run ends when its least hash changes or the string that gave it leaves the window. Two equal
-    windows have that string at the same distance, so they are never in one run.
+    It does if it belongs to the window's first string and yet the next window has it too. That
+    happens between any two equal windows of one run.
     """
     choices = 1 << max((2 * min_bytes // 3).bit_length() - 1, 0)
     width = min_bytes - choices + 1
@@ -152,8 +157,8 @@ def _fingerprints(data: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndar
     least, reach = hashes, 1
     while reach < choices:
         least, reach = np.minimum(least[:-reach], least[reach:]), 2 * reach
-    ended = (least[1:] != least[:-1]) | (least[:-1] == hashes[: len(least) - 1])
-    return least, np.concatenate([[True], ended])
+    recurs = (least[:-1] == hashes[: len(least) - 1]) & (least[:-1] == least[1:])
+    return least, np.append(recurs, False)
 
 
 def _cut_stretches(
