@@ -37,17 +37,22 @@ class SampleBound:
     text_bytes: int
 
 
-def examples(docs: DataFrame, labels: DataFrame, column: str) -> Staged:
+def examples(docs: DataFrame, labels: DataFrame, column: str, max_ids: int | None = None) -> Staged:
     """``text`` and ``label`` of each document row that has a 0 or 1 in ``column`` of ``labels``.
 
-    Repeated labels count once, and an id that is labelled both ways is left out.
+    Repeated labels count once, and an id that is labelled both ways is left out. With ``max_ids``,
+    that many labelled ids are drawn by hash before any text is read.
     """
-    agreed = stage(
+    usable = (
         labels.where(F.col(column).cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.avg(F.col(column).cast("int")).alias("label"))
         .where("label IN (0, 1)")
     )
+    if max_ids is not None:
+        present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+        usable = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_ids)
+    agreed = stage(usable)
     texts = docs.select("doc_id", text_or_empty().alias("text"))
     joined = texts.join(broadcast_if_small(agreed.frame, agreed.rows), "doc_id")
     return agreed.replaced_by(

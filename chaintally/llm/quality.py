@@ -69,7 +69,7 @@ def train_quality(
 
     Null and contradictory labels are not used. With no example at all, every score is 0.5.
     """
-    labelled = examples(docs, labels, column)
+    labelled = examples(docs, labels, column, bound.rows)
     sample = draw_sample(labelled, bound).toArrow().sort_by("lot")
     labelled.free()
     return fit_embeddings(sample["text"].combine_chunks(), sample["label"].to_pylist(), seed)
