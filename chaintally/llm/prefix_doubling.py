@@ -16,6 +16,7 @@ it holds it, so a passage in every document overloads no range. Pairs travel com
 block and range, and each pass is written to shared storage before the next begins.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise
@@ -32,8 +33,8 @@ from chaintally.operators.ordering import with_rising_id
 from chaintally.operators.small import literal_table
 from chaintally.operators.staging import Staged
 
-BLOCK_BYTES = 1 << 19
-RANGE_PAIRS = 1 << 19
+# A task holds one block or range at a time, at about 80 bytes for each position or pair.
+MIN_PART, MAX_PART = 1 << 19, 1 << 23
 _SAMPLES_PER_RANGE = 64
 # As many bytes as fit a non-negative long are their own rank.
 _FIRST_LENGTH = 7
@@ -50,9 +51,14 @@ _RUNS = "range long, block long, firsts binary, seconds binary, repeated binary"
 _SPANS = "text_id long, start long, end long"
 
 
-def repeated_spans(
-    strings: Staged, depth: int, block_bytes: int = BLOCK_BYTES, range_pairs: int = RANGE_PAIRS
-) -> DataFrame:
+def part_size(corpus_bytes: int) -> int:
+    """A size for blocks and ranges. Every block sends a row to every range, so both grow with the
+    root of the corpus to keep those rows long and the splitters few.
+    """
+    return min(max(math.isqrt(32 * corpus_bytes), MIN_PART), MAX_PART)
+
+
+def repeated_spans(strings: Staged, depth: int, block_bytes: int, range_pairs: int) -> DataFrame:
     """``text_id``, ``start`` and ``end`` of spans that cover the repeated ``depth``-byte strings.
 
     ``strings`` holds the ``bytes`` that lie at ``start`` in ``text_id``. No ``depth`` bytes of a

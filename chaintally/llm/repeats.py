@@ -37,14 +37,15 @@ _ARROW_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 def remove_repeats(
     docs: DataFrame,
     min_bytes: int = MIN_BYTES,
-    block_bytes: int = prefix_doubling.BLOCK_BYTES,
-    range_pairs: int = prefix_doubling.RANGE_PAIRS,
+    block_bytes: int | None = None,
+    range_pairs: int | None = None,
 ) -> DataFrame:
     """Add ``removed``, the maximal (``start``, ``end``) runs of UTF-8 bytes, and ``kept``.
 
     ``kept`` is binary, since a repeat may begin or end inside a character. A null text is empty, a
     text shorter than ``min_bytes`` loses nothing, and a repeated row is a repeat like any other.
-    ``block_bytes`` and ``range_pairs`` size the work of one task and never change the result.
+    ``block_bytes`` and ``range_pairs`` size the work of one task and never change the result; by
+    default they follow the size of the corpus.
     """
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long.")
@@ -60,7 +61,7 @@ def remove_repeats(
 
 
 def _removed_spans(
-    docs: DataFrame, min_bytes: int, block_bytes: int, range_pairs: int
+    docs: DataFrame, min_bytes: int, block_bytes: int | None, range_pairs: int | None
 ) -> DataFrame:
     """``digest`` and ``removed`` of each distinct text that loses any byte."""
     distinct = (
@@ -69,7 +70,10 @@ def _removed_spans(
         .groupBy("digest")
         .agg(F.first("text").alias("bytes"), F.count("*").alias("copies"))
     )
-    texts = stage(number_digests(distinct.withColumn("size", F.length("bytes")), "text_id"))
+    numbered = number_digests(distinct.withColumn("size", F.length("bytes")), "text_id")
+    texts = stage(numbered, size=F.sum("size"))
+    part = prefix_doubling.part_size(texts.measures["size"] or 0)
+    block_bytes, range_pairs = block_bytes or part, range_pairs or part
     suspects = _suspect_stretches(texts.frame, min_bytes, block_bytes)
     texts = texts.replaced_by(texts.frame.drop("bytes"))
     found = prefix_doubling.repeated_spans(suspects, min_bytes, block_bytes, range_pairs)
