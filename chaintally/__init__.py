@@ -1,3 +1,3 @@
 """Index token event logs and analyse balances and delegated voting with PySpark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
