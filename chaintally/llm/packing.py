@@ -62,6 +62,7 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder.of(definition)
         for batch in batches:
+            pa.default_memory_pool().release_unused()
             doc_ids = iter(batch["doc_id"].to_pylist())
             for texts in slices(batch["text"], _ENCODE_BYTES, len(batch)):
                 rows = [row for ids in encoder.encode(texts) for row in pieces(next(doc_ids), ids)]
@@ -91,16 +92,18 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     if sized.measures["misfits"]:
         raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
     plan = plan_bins(dict(sized.frame.groupBy("size").count().collect()), room)
-    ranked = number_rows(sized.frame, list(order), "rank", within=["size"])
-    sized.free()
-    placed = (
-        ranked.join(F.broadcast(_rank_ranges(pieces.sparkSession, plan)), "size")
+    # Places are worked out on a few numbers per piece, so that its ids move at most once.
+    slim = sized.frame.select("size", *order, "row.length")
+    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    places = (
+        number_rows(slim, list(order), "rank", within=["size"])
+        .join(F.broadcast(_rank_ranges(pieces.sparkSession, plan)), "size")
         .where("rank BETWEEN first_rank AND last_rank")
         .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+        .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
     )
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    offset = F.sum("row.length").over(so_far) - F.col("row.length")
-    return unwrap(placed, sequence_id=F.col("sequence_id"), offset=offset)
+    placed = sized.frame.join(places.select("tag", "sequence_id", "offset"), "tag")
+    return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 
 
 def build_sequences(

@@ -18,7 +18,7 @@ from chaintally.llm.batches import as_lists, offsets, slices, strings
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 MAX_VOCABULARY_BYTES = 64 << 20
-MAX_CACHED_WORDS = 2_000_000
+MAX_CACHED_WORDS = 1_200_000
 # New words are tokenized this many at a time, as one text with a rare word between them.
 _WORDS_PER_CALL = 1024
 _DIVIDER = "^"
