@@ -6,6 +6,7 @@ knapsack for the patterns that are worth most at the current dual prices. The wo
 number of sizes only, not on the number of items.
 """
 
+import math
 from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
@@ -21,6 +22,36 @@ class Pattern(NamedTuple):
     items: dict[int, int]
     bins: int
 
+    @property
+    def filled(self) -> int:
+        return sum(size * count for size, count in self.items.items())
+
+
+def plan_cuts(plan: list[Pattern], capacity: int, max_waste: float) -> dict[int, list[int]]:
+    """The sizes to cut, each with its parts, if ``plan`` wastes over ``max_waste`` and one bin.
+
+    Halves, quarters and so on of a bin always combine well. Ever smaller such heads are cut off
+    the items of the loose patterns, until the linear program finds a plan that is tight enough.
+    """
+    histogram = Counter()
+    for items, bins in plan:
+        histogram.update({size: count * bins for size, count in items.items()})
+    allowed = math.ceil(sum(p.filled * p.bins for p in plan) / (capacity * (1 - max_waste)))
+    parts, head = {size: [size] for size in histogram}, capacity
+    while head > 1 and sum(pattern.bins for pattern in plan) > allowed:
+        head //= 2
+        loose = {size for p in plan if p.filled < capacity * (1 - max_waste) for size in p.items}
+        if awkward := [own for own in parts.values() if own[-1] > head and own[-1] in loose]:
+            for own in awkward:
+                heads, rest = divmod(own.pop() - 1, head)
+                own.extend([head] * heads + [rest + 1])
+            demand = Counter()
+            for size, own in parts.items():
+                for part in own:
+                    demand[part] += histogram[size]
+            plan = plan_bins(demand, capacity)
+    return {size: own for size, own in parts.items() if len(own) > 1}
+
 
 def plan_bins(histogram: Mapping[int, int], capacity: int, gap: float = 1e-6) -> list[Pattern]:
     """Patterns that hold exactly the items of ``histogram``, which maps sizes to counts.

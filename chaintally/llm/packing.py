@@ -1,29 +1,32 @@
 """Packing tokenized documents into sequences of a fixed length, as a cutting-stock problem.
 
-A document is cut only where it is longer than a sequence. Spark counts the pieces by length, a
-linear program chooses how to combine lengths, and each piece finds its place in that plan from its
-rank among the pieces of its length. Only the histogram and the plan leave the executors, and the
-sequence length bounds the size of both.
+A document is cut where it is longer than a sequence. Spark counts the pieces by length, a linear
+program chooses how to combine lengths, and each piece finds its place in that plan from its rank
+among the pieces of its length. Pieces are cut further only if their lengths cannot be combined
+without much padding. Only the histogram and the plan leave the executors, and the sequence length
+bounds the size of both.
 """
 
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from chaintally.llm.batches import slices
-from chaintally.llm.cutting_stock import Pattern, plan_bins
+from chaintally.llm.cutting_stock import Pattern, plan_bins, plan_cuts
 from chaintally.llm.frames import text_or_empty, unwrap, wrap
 from chaintally.llm.vocabularies import WORD_TOKENIZER, Encoder, broadcast_vocabulary
 from chaintally.operators.ordering import number_rows
 from chaintally.operators.small import literal_table
-from chaintally.operators.staging import stage
+from chaintally.operators.staging import Staged, stage
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
+MAX_PADDING = 0.01
 # Lengths are planned in this many steps. Rounding up to a step wastes 1.5 of 2048 tokens a piece.
 LENGTH_CLASSES = 512
 _ENCODE_BYTES = 4 << 20
@@ -33,10 +36,28 @@ _PIECES = pa.schema(
 
 
 def pack_documents(
-    docs: DataFrame, tokenizer_path: str | None = None, capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame,
+    tokenizer_path: str | None = None,
+    capacity: int = SEQUENCE_TOKENS,
+    max_padding: float = MAX_PADDING,
+    payload: Column | str = "ids",
 ) -> DataFrame:
-    """The pieces of all documents, with their ids and their places in the sequences."""
-    return place_pieces(cut_pieces(docs, tokenizer_path, capacity), capacity)
+    """The rows of ``cut_pieces`` with the places that ``place_pieces`` gives them.
+
+    If the best plan leaves more than ``max_padding`` of the room and one sequence unused, as when
+    most documents fill just over half a sequence, the lengths at fault are cut into parts. That
+    takes a second pass over the texts. ``payload`` is what a piece carries of its ``ids``.
+    """
+
+    def planned(pieces: DataFrame) -> tuple[Staged, list[Pattern]]:
+        return _plan(pieces.select("doc_id", "start", "length", "doc_tokens", payload), capacity)
+
+    whole = cut_pieces(docs, tokenizer_path, capacity)
+    sized, plan = planned(whole)
+    if cuts := plan_cuts(plan, capacity // _step(capacity), max_padding):
+        sized.free()
+        sized, plan = planned(_split(whole, cuts, capacity))
+    return _place(sized, plan)
 
 
 def cut_pieces(
@@ -78,32 +99,7 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     Pieces need a ``doc_id``, a ``start`` and a ``length`` from 1 to ``capacity``. Those of one
     length class are ranked by id and start; pieces that tie get consecutive ranks.
     """
-    step = -(-capacity // LENGTH_CLASSES)
-    room = capacity // step
-    order = {
-        "doc_id": F.col("doc_id"),
-        "start": F.col("start"),
-        "tag": F.monotonically_increasing_id(),
-    }
-    sized = stage(
-        wrap(pieces, size=F.expr(f"least((length + {step - 1}) div {step}, {room})"), **order),
-        misfits=F.expr(f"count_if((row.length BETWEEN 1 AND {capacity}) IS NOT TRUE)"),
-    )
-    if sized.measures["misfits"]:
-        raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
-    plan = plan_bins(dict(sized.frame.groupBy("size").count().collect()), room)
-    # Places are worked out on a few numbers per piece, so that its ids move at most once.
-    slim = sized.frame.select("size", *order, "row.length")
-    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
-    places = (
-        number_rows(slim, list(order), "rank", within=["size"])
-        .join(F.broadcast(_rank_ranges(pieces.sparkSession, plan)), "size")
-        .where("rank BETWEEN first_rank AND last_rank")
-        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
-        .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
-    )
-    placed = sized.frame.join(places.select("tag", "sequence_id", "offset"), "tag")
-    return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+    return _place(*_plan(pieces, capacity))
 
 
 def build_sequences(
@@ -120,6 +116,67 @@ def build_sequences(
     )
 
 
+def _step(capacity: int) -> int:
+    return -(-capacity // LENGTH_CLASSES)
+
+
+def _size(capacity: int) -> Column:
+    """The steps that the plan sets aside for a piece."""
+    step = _step(capacity)
+    return F.expr(f"least((length + {step - 1}) div {step}, {capacity // step})")
+
+
+def _plan(pieces: DataFrame, capacity: int) -> tuple[Staged, list[Pattern]]:
+    """The wrapped pieces, each with its ``size`` and a unique ``tag``, and the plan for them."""
+    sized = stage(
+        wrap(pieces, size=_size(capacity), tag=F.monotonically_increasing_id()),
+        misfits=F.expr(f"count_if((row.length BETWEEN 1 AND {capacity}) IS NOT TRUE)"),
+    )
+    if sized.measures["misfits"]:
+        raise ValueError(f"Every piece needs a length from 1 to {capacity}.")
+    histogram = dict(sized.frame.groupBy("size").count().collect())
+    return sized, plan_bins(histogram, capacity // _step(capacity))
+
+
+def _split(pieces: DataFrame, cuts: Mapping[int, list[int]], capacity: int) -> DataFrame:
+    """Cut each piece whose size is in ``cuts`` into those parts, as far as its ids reach."""
+    step = _step(capacity)
+    spans = [
+        (size, step * skip, step * part)
+        for size, parts in cuts.items()
+        for skip, part in zip(accumulate(parts, initial=0), parts)
+    ]
+    table = literal_table(pieces.sparkSession, spans, "size long, skip int, part int")
+    return (
+        pieces.withColumn("size", _size(capacity))
+        .join(F.broadcast(table), "size", "left")
+        .fillna({"skip": 0, "part": capacity})
+        .where("skip < length")
+        .selectExpr(
+            "doc_id",
+            "start + skip AS start",
+            "least(part, length - skip) AS length",
+            "doc_tokens",
+            "substring(ids, 4 * skip + 1, 4 * part) AS ids",
+        )
+    )
+
+
+def _place(sized: Staged, plan: Sequence[Pattern]) -> DataFrame:
+    # Places are worked out on a few numbers per piece, so that its ids move at most once.
+    slim = sized.frame.select("size", "row.doc_id", "row.start", "tag", "row.length")
+    so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "rank")
+    places = (
+        number_rows(slim, ["doc_id", "start", "tag"], "rank", within=["size"])
+        .join(F.broadcast(_rank_ranges(slim.sparkSession, plan)), "size")
+        .where("rank BETWEEN first_rank AND last_rank")
+        .withColumn("sequence_id", F.expr("first_sequence + (rank - first_rank) div per_sequence"))
+        .withColumn("offset", F.sum("length").over(so_far) - F.col("length"))
+    )
+    placed = sized.frame.join(places.select("tag", "sequence_id", "offset"), "tag")
+    return unwrap(placed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
+
+
 def _rank_ranges(spark: SparkSession, plan: Sequence[Pattern]) -> DataFrame:
     """For each pattern and size in it, the ranks that fill that pattern's sequences."""
     ranges, taken, first_sequence = [], Counter(), 0

@@ -82,9 +82,9 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every piece of every document lies in the training sequences."""
-    pieces = packing.cut_pieces(read_documents(spark, data_dir))
-    return packing.place_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return packing.pack_documents(read_documents(spark, data_dir), payload=checksum).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
     )
 
 

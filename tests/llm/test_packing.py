@@ -1,9 +1,11 @@
 import math
 import os
+import random
 import zlib
 from collections import Counter, defaultdict
-from functools import cache
+from functools import cache, partial
 from pathlib import Path
+from string import ascii_lowercase
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from chaintally.llm import plans
-from chaintally.llm.cutting_stock import plan_bins, solve_relaxation
+from chaintally.llm.cutting_stock import plan_bins, plan_cuts, solve_relaxation
 from chaintally.llm.packing import build_sequences, cut_pieces, pack_documents, place_pieces
 from chaintally.llm.vocabularies import WORD_TOKENIZER, Encoder
 from chaintally.operators.small import literal_table
@@ -105,6 +107,34 @@ def test_every_id_is_packed_once(spark, capacity):
     assert filled_share(found, capacity) > 0.98
 
 
+def test_only_the_sizes_at_fault_are_cut():
+    def cuts(histogram: dict) -> dict:
+        return plan_cuts(plan_bins(histogram, 2048), 2048, 0.01)
+
+    assert cuts({1100: 500, 948: 500, 2048: 9}) == cuts({1100: 1}) == cuts({}) == {}
+    assert cuts({1100: 500, 2048: 9}) == {1100: [1024, 76]}
+
+
+@pytest.mark.parametrize(
+    "lengths, capacity",
+    [([1100], 2048), (range(690, 720), 2048), ([1500], 2048), ([520], 1001), ([2051, 2900], 4097)],
+)
+def test_lengths_that_do_not_combine_are_cut_and_lose_no_id(spark, lengths, capacity):
+    def text(length: int) -> str:
+        return " ".join(random.Random(length).choices(ascii_lowercase, k=length - 1))
+
+    records = [*((i, text(lengths[i % len(lengths)])) for i in range(300)), (300, None)]
+    found = pack_documents(documents(spark, records), capacity=capacity).toArrow().to_pylist()
+    assert filled_share(found, capacity) > 0.975
+    restored = defaultdict(list)
+    for piece in sorted(found, key=lambda piece: piece["start"]):
+        ids = np.frombuffer(piece["ids"], "<u4").tolist()
+        assert (piece["start"], piece["length"]) == (len(restored[piece["doc_id"]]), len(ids))
+        restored[piece["doc_id"]] += ids
+    encode = partial(tokenizers()[0].encode, add_special_tokens=False)
+    assert restored == {doc_id: [*encode(text or "").ids, 1] for doc_id, text in records}
+
+
 def test_sequences_are_their_pieces_and_padding(spark):
     placed = pack_documents(documents(spark, [(1, "a b"), (2, None)]), capacity=6)
     a, b = tokenizers()[0].encode("a b").ids
