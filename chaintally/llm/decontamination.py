@@ -4,9 +4,9 @@ An item is contained in a document that holds at least a threshold share of its
 shingles; case and punctuation are ignored. Beside a long document an item has almost no Jaccard
 similarity, so plain MinHash would miss it. Items are therefore partitioned by size, in powers of
 two, and for each partition a document is read as overlapping windows of twice that size. The
-containment threshold then gives a lower bound on the similarity to some window, from which the
-partition's number of hash functions follows. Every candidate is verified exactly against the whole
-document.
+containment threshold then gives a lower bound on the chance to collide with some window, from which
+the partition's number of hash functions follows. Every candidate is verified exactly against the
+whole document.
 
 Items of fewer words than a shingle, null and empty ones among them, match nothing, and neither do
 such documents. Repeated benchmark rows count once.
@@ -37,17 +37,20 @@ _MATCHES = "array<struct<item_id: long, shared_shingles: long, item_shingles: lo
 
 @dataclass(frozen=True)
 class Search:
-    """``miss_chance`` bounds the chance to overlook an item that is contained as one passage."""
+    """``miss_chance`` bounds the chance to overlook a contained item, however scattered it is."""
 
     threshold: float = 0.8
     shingle_words: int = 5
     miss_chance: float = 1e-6
 
     def hash_functions(self, smallest: int, size: int) -> int:
-        """How many a partition needs whose items have from ``smallest`` to ``size`` shingles."""
-        shared = self.threshold * smallest
-        similarity = shared / (2 * size + smallest - shared)
-        return math.ceil(math.log(self.miss_chance) / math.log1p(-similarity))
+        """How many a partition needs whose items have from ``smallest`` to ``size`` shingles.
+
+        A function collides if some shared shingle is the least of the item and of its own window.
+        At most one can be, so their chances add up even if each lies in another window.
+        """
+        collision = self.threshold * smallest / (2 * size + smallest - 1)
+        return math.ceil(math.log(self.miss_chance) / math.log1p(-collision))
 
 
 def find_contamination(

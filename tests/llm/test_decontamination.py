@@ -11,6 +11,7 @@ from tests.llm.corpus import (
     odd_rows,
     prose,
     with_clashing_columns,
+    word_shingles,
 )
 from tests.support import ordered, rows
 
@@ -52,6 +53,20 @@ def test_matches_are_those_of_brute_force(spark, index_entries):
     assert rows(find_contamination(docs, items, index_entries=index_entries)) == ordered(expected)
 
 
+def test_an_item_is_found_even_if_no_two_of_its_shingles_share_a_window(spark):
+    items = [(n, prose(f"scattered {n}", 13 + n)) for n in range(40)]
+
+    def scattered(item_id: int, item: str) -> str:
+        phrases = [" ".join(shingle) for shingle in word_shingles(item.split())]
+        return f" {prose(item_id, 130)} ".join(phrases[len(phrases) // 5 :])
+
+    records = [(item_id, scattered(item_id, item)) for item_id, item in items]
+    expected = contamination(records, items)
+    assert len(expected) == len(items)
+    found = find_contamination(documents(spark, records), benchmark(spark, items))
+    assert rows(found) == ordered(expected)
+
+
 def test_clean_rows_stay_whole(spark):
     records = leaky_corpus()
     docs = with_clashing_columns(documents(spark, records))
