@@ -28,6 +28,8 @@ from chaintally.operators.keyed import stack
 from chaintally.operators.staging import Staged, stage, stage_result
 
 MIN_BYTES = 200
+# The most copied texts, whose digests are broadcast. No other has over 1 / HEAVY_TEXTS of the rows.
+HEAVY_TEXTS = 4096
 # Winnowing makes many passes over eight bytes per byte of text, which must fit the cache.
 _WINNOW_BYTES = 1 << 15
 _SPANS = "array<struct<start: long, end: long>>"
@@ -50,20 +52,33 @@ def remove_repeats(
     if min_bytes < 1:
         raise ValueError("A repeat must be at least one byte long.")
     search = partial(_removed_spans, docs, min_bytes, block_bytes, range_pairs)
-    spans = stage_result(docs.sparkSession, search).frame
-    marked = (
+    marked = _with_spans(docs, stage_result(docs.sparkSession, search).frame, min_bytes)
+    kept = F.arrow_udf(_cut_out, "binary")(text_or_empty("row.text").cast("binary"), "removed")
+    return unwrap(marked, removed=F.col("removed"), kept=kept)
+
+
+def _with_spans(docs: DataFrame, spans: DataFrame, min_bytes: int) -> DataFrame:
+    """The wrapped rows with what is ``removed`` from each, never a large group in one task.
+
+    A short text loses nothing, and a heavy one is a single span that comes by broadcast. Neither
+    needs a partner in the join, so they are spread by their input partition, not by their digest.
+    """
+    heavy = spans.where("copies > 1").orderBy(F.desc("copies"), "digest").limit(HEAVY_TEXTS)
+    settled = F.isnotnull("whole") | (F.octet_length(text_or_empty("row.text")) < min_bytes)
+    salt = F.spark_partition_id().cast("string").cast("binary")
+    return (
         wrap(docs, digest=text_digest())
+        .join(F.broadcast(heavy.selectExpr("digest", "removed AS whole")), "digest", "left")
+        .withColumn("digest", F.when(settled, salt).otherwise(F.col("digest")))
         .join(spans, "digest", "left")
-        .withColumn("removed", F.coalesce("removed", F.array().cast(_SPANS)))
+        .withColumn("removed", F.coalesce("whole", "removed", F.array().cast(_SPANS)))
     )
-    kept = F.arrow_udf(_cut_out, "binary")(text_or_empty("row.text").cast("binary"), "removed")
-    return unwrap(marked, removed=F.col("removed"), kept=kept)
 
 
 def _removed_spans(
     docs: DataFrame, min_bytes: int, block_bytes: int | None, range_pairs: int | None
 ) -> DataFrame:
-    """``digest`` and ``removed`` of each distinct text that loses any byte."""
+    """``digest``, ``copies`` and ``removed`` of each distinct text that loses any byte."""
     distinct = (
         docs.where(F.octet_length("text") >= min_bytes)
         .select(text_digest().alias("digest"), F.col("text").cast("binary"))
@@ -82,8 +97,8 @@ def _removed_spans(
         stack(found, whole)
         .groupBy("text_id")
         .agg(_in_order("start", "end").alias("spans"))
-        .join(texts.frame.select("text_id", "digest"), "text_id")
-        .select("digest", F.arrow_udf(_merge_spans, _SPANS)("spans").alias("removed"))
+        .join(texts.frame.select("text_id", "digest", "copies"), "text_id")
+        .select("digest", "copies", F.arrow_udf(_merge_spans, _SPANS)("spans").alias("removed"))
     )
 
 

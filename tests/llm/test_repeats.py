@@ -91,3 +91,12 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
         digest = hashlib.sha256(kept).hexdigest()
         expected.append((doc_id, len(kept) + gone, gone, len(spans), digest))
     assert rows(plans.repeated_passages(spark, sample_dir)) == ordered(expected)
+
+
+def test_large_groups_of_copies_are_spread_over_tasks(spark, as_if_large):
+    records = list(enumerate([prose("copied", 60)] * 600 + [None] * 600))
+    found = remove_repeats(documents(spark, records, partitions=12))
+    tasks = found.selectExpr("size(removed) AS spans", "kept", "spark_partition_id() AS task")
+    shares = rows(tasks.groupBy(*tasks.columns).count())
+    assert {row[:2] for row in shares} == {(0, b""), (1, b"")}
+    assert sum(row[-1] for row in shares) == 1200 and max(row[-1] for row in shares) <= 300
