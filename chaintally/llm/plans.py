@@ -89,7 +89,7 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every document, its secrets by kind and where they are."""
+    """For every document, its secrets by kind and where their whole matches are."""
     secrets = F.col("secrets")
 
     def count(kind: str) -> Column:
@@ -101,7 +101,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(texts, ",")
 
     by_pattern = F.filter(secrets, lambda span: span.kind != secret_scan.RANDOM)
-    return secret_scan.scan_secrets(read_documents(spark, data_dir)).select(
+    return secret_scan.scan_secrets(read_documents(spark, data_dir), whole_matches=True).select(
         "doc_id",
         *(count(rule.kind) for rule in secret_scan.RULES),
         F.sha2(listed(by_pattern), 256).alias("base_sha256"),

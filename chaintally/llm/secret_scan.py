@@ -59,13 +59,18 @@ _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa
 
 
 def scan_secrets(
-    docs: DataFrame, ranks_path: str | None = None, min_chars_per_token: float = 2.0
+    docs: DataFrame,
+    ranks_path: str | None = None,
+    min_chars_per_token: float = 2.0,
+    whole_matches: bool = False,
 ) -> DataFrame:
     """Add ``secrets``, the (``kind``, ``start``, ``end``) of each find in the whole text.
 
     Positions count code points and ends are exclusive. Spans are ordered by start, then as in
     ``RULES`` with ``random`` last, and those of different kinds may overlap. A null or empty text
     has none. Every row is scanned on its own, so nothing is shuffled.
+
+    The span of an assignment is its value, or with ``whole_matches`` begins at the name.
     """
     ranks = broadcast_vocabulary(docs.sparkSession, ranks_path, BYTE_RANKS)
 
@@ -73,7 +78,8 @@ def scan_secrets(
         encoding = byte_encoding(ranks.value)
         for batch in batches:
             texts = (text for part in slices(batch) for text in strings(part))
-            yield pa.array([_spans(text, encoding, min_chars_per_token) for text in texts], _SPANS)
+            found = [_spans(text, encoding, min_chars_per_token, whole_matches) for text in texts]
+            yield pa.array(found, _SPANS)
 
     secrets = F.arrow_udf(scan, "array<struct<kind: string, start: long, end: long>>")
     return docs.withColumn("secrets", secrets(text_or_empty()))
@@ -98,14 +104,17 @@ def redact(scanned: DataFrame, marker: str = "[SECRET]") -> DataFrame:
     return scanned.withColumn("text", redacted).drop("secrets")
 
 
-def _spans(text: str, encoding: tiktoken.Encoding, min_chars_per_token: float) -> list[tuple]:
-    spans = [
-        (rule.kind, *match.span(rule.group))
+def _spans(
+    text: str, encoding: tiktoken.Encoding, min_chars_per_token: float, whole_matches: bool
+) -> list[tuple]:
+    found = [
+        (rule, match)
         for rule in RULES
         for match in rule.pattern.finditer(text)
         if len(match[rule.group]) >= rule.min_length
     ]
-    reported = {span[1:] for span in spans}
+    spans = [(rule.kind, *match.span(0 if whole_matches else rule.group)) for rule, match in found]
+    reported = {match.span(rule.group) for rule, match in found}
     for match in _KEY_CHARACTERS.finditer(text):
         if match.span() in reported or _is_digest_or_identifier(match[0]):
             continue

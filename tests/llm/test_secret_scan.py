@@ -35,6 +35,21 @@ def test_patterns_give_the_spans_of_the_values(spark):
     assert spans(spark, list(cases)) == list(cases.values())
 
 
+def test_the_report_gives_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        '😀 "API_Key" : "abc.12"': (1, 0, 0, "assign:3:21"),
+        f"{ACCESS} token={HEX}": (1, 1, 1, "access:0:20,assign:21:51,hex:27:51"),
+        "secret=Zq8xK2vPw9LmT4bYc7RdN1hG": (1, 0, 0, "assign:0:31"),
+        "password=12345": (0, 0, 0, ""),
+        None: (0, 0, 0, ""),
+    }
+    documents(spark, enumerate(cases)).write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows(plans.secret_spans(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed, 0)
+        for doc_id, (*counts, listed) in enumerate(cases.values())
+    ]
+
+
 def test_random_strings_are_exposed_by_their_tokens(spark):
     draw = random.Random(0)
     encoders = (base64.b64encode, base64.urlsafe_b64encode, base64.b32encode)
@@ -81,7 +96,7 @@ def test_the_sample_matches_plain_patterns(spark, sample_dir):
     expected = []
     for doc_id, text, *_ in rows(pq.read_table(f"{sample_dir}/documents.parquet")):
         found = [
-            (kind, *match.span(1))
+            (kind, *match.span())
             for kind, (pattern, least) in patterns.items()
             for match in re.finditer(pattern, text)
             if len(match[1]) >= least
