@@ -2,12 +2,14 @@
 
 import json
 import sys
+import tempfile
 import time
 import urllib.request
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched
-from typing import Any
+from typing import IO, Any
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -24,11 +26,13 @@ from chaintally.sources.logs import CHUNK_BLOCKS, LogRange, Token, chunk_table,
 # Tasks carry this module's code with them, so executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# Takes a JSON-RPC method and its parameters, and returns the result or raises.
+# Takes a JSON-RPC method and its parameters, and returns the result or raises. Logs may come as
+# any iterable, so that a transport need not hold a long answer whole.
 Transport = Callable[[str, list], Any]
 
 _LIMIT_EXCEEDED = -32005
 _ROWS_PER_BATCH = 1_000
+_ANSWER_BYTES_IN_MEMORY = 4 << 20
 
 
 class NodeError(RuntimeError):
@@ -67,18 +71,22 @@ class NodeClient:
     attempts: int = 3
     first_pause_seconds: float = 0.5
 
-    def call(self, method: str, params: list) -> Any:
+    def call(self, method: str, params: list, read: Callable = lambda result: result) -> Any:
+        """What ``read`` makes of the result. A failure while reading is retried like any other."""
         for attempt in range(self.attempts - 1):
             try:
-                return self.transport(method, params)
+                return read(self.transport(method, params))
             except TooManyLogs:
                 raise
             except Exception:
                 time.sleep(self.first_pause_seconds * 2**attempt)
-        return self.transport(method, params)
+        return read(self.transport(method, params))
 
     def logs(self, chunk: dict) -> Iterator[list[dict]]:
-        """A chunk's logs, answer by answer. A range the node finds too dense is halved."""
+        """A chunk's logs, a bounded number at a time. A range the node finds too dense is halved.
+
+        An answer is passed on only once it is complete. A long one waits in a temporary file.
+        """
         start, end = chunk["chunk_start"], chunk["chunk_end"]
         wanted = {
             "address": chunk["contract"],
@@ -86,15 +94,19 @@ class NodeClient:
             "fromBlock": hex(start),
             "toBlock": hex(end),
         }
-        try:
-            yield [{"line": json.dumps(log)} for log in self.call("eth_getLogs", [wanted])]
-        except Exception as failure:
-            if isinstance(failure, TooManyLogs) and start < end:
-                middle = (start + end) // 2
-                yield from self.logs(chunk | {"chunk_end": middle})
-                yield from self.logs(chunk | {"chunk_start": middle + 1})
+        with tempfile.SpooledTemporaryFile(_ANSWER_BYTES_IN_MEMORY) as answer:
+            try:
+                self.call("eth_getLogs", [wanted], partial(_write_lines, answer))
+            except Exception as failure:
+                if isinstance(failure, TooManyLogs) and start < end:
+                    middle = (start + end) // 2
+                    yield from self.logs(chunk | {"chunk_end": middle})
+                    yield from self.logs(chunk | {"chunk_start": middle + 1})
+                else:
+                    yield [{"chunk_start": start, "chunk_end": end, "error": _message(failure)}]
             else:
-                yield [{"chunk_start": start, "chunk_end": end, "error": _message(failure)}]
+                for lines in batched(answer, _ROWS_PER_BATCH):
+                    yield [{"line": line.decode().rstrip()} for line in lines]
 
     def block_time(self, block: dict) -> Iterator[list[dict]]:
         try:
@@ -107,6 +119,15 @@ class NodeClient:
             yield [{"error": _message(failure)}]
 
 
+def _write_lines(file: IO[bytes], logs: Iterable[dict]) -> None:
+    """Leave ``file`` with one line per log, ready to be read, and nothing of an earlier attempt."""
+    file.seek(0)
+    file.truncate()
+    for log in logs:
+        file.write(f"{json.dumps(log)}\n".encode())
+    file.seek(0)
+
+
 def _message(failure: Exception) -> str:
     """The node's own words, or else what kept the request from reaching it."""
     return str(failure) if isinstance(failure, NodeError) else repr(failure)

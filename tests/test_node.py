@@ -3,6 +3,7 @@
 import io
 import json
 import sys
+import tracemalloc
 
 import pytest
 from pyspark import cloudpickle
@@ -20,6 +21,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 TOKEN = Token(STORED_TOKEN, 100)
 LOGS = [log_row(*entry) for entry in ENTRIES]
+CHUNK = dict(contract=STORED_TOKEN, signature=TRANSFER.signature, chunk_start=7, chunk_end=7)
 
 
 class ToyNode:
@@ -79,6 +81,36 @@ def test_indexing_never_skips_a_failed_request(spark, store):
     assert_views(store.snapshot())
 
 
+def test_a_long_answer_is_never_held_whole():
+    count, data = 40_000, "0x" + "0" * 1_000
+    client = node.NodeClient(lambda *_: ({"logIndex": n, "data": data} for n in range(count)))
+    tracemalloc.start()
+    try:
+        seen = [json.loads(row["line"])["logIndex"] for part in client.logs(CHUNK) for row in part]
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert seen == list(range(count))
+    assert peak < count * len(data) / 3
+
+
+def test_an_answer_that_breaks_off_is_retried_or_fails_whole():
+    def answers(*lengths: int) -> list[dict]:
+        attempts = iter(lengths)
+
+        def transport(method, params):
+            length = next(attempts)
+            yield from ({"logIndex": n} for n in range(length))
+            if length != 2:
+                raise node.NodeError("reset")
+
+        client = node.NodeClient(transport, first_pause_seconds=0)
+        return [row for part in client.logs(CHUNK) for row in part]
+
+    assert answers(5, 2) == [{"line": '{"logIndex": 0}'}, {"line": '{"logIndex": 1}'}]
+    assert answers(1, 1, 1) == [{"chunk_start": 7, "chunk_end": 7, "error": "reset"}]
+
+
 def test_http_answers_become_results_or_errors(monkeypatch):
     answers = [{"result": "0x10"}, {"error": {"code": -32005}}, {"error": {"message": "busy"}}]
     asked = []
