@@ -134,9 +134,11 @@ def rewrite_events(
     """
     if not (searched := transaction.folders(EVENTS, ranges)):
         return
-    folder = F.regexp_extract("_metadata.file_path", "([^/]+/[^/]+)/[^/]+$", 1)
     rows = affected(transaction.read_folders(EVENTS, searched).select("*", "_metadata"))
-    if folders := {name for (name,) in rows.select(folder).distinct().collect()}:
+    # Taking a path apart costs more than reading a row, so it is done once for each file.
+    files = rows.select("_metadata.file_path").distinct()
+    folder = F.substring_index(F.substring_index("file_path", "/", -3), "/", 2)
+    if folders := {name for (name,) in files.select(folder).collect()}:
         write_events(transaction, change(transaction.read_folders(EVENTS, folders)), folders)
 
 

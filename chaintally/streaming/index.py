@@ -33,7 +33,7 @@ from chaintally.sources.event_table import BLOCK_RANGE, read_block_ranges, recal
 from chaintally.sources.logs import Token, header_times
 from chaintally.sources.store import Snapshot, Store, Transaction
 from chaintally.streaming import ingest
-from chaintally.streaming.sink import write_batches
+from chaintally.streaming.sink import state_on_disk, write_batches
 
 HEADERS = "block_times"
 SUMMARIES = "account_summaries"
@@ -79,15 +79,19 @@ def update_index(
         incomplete = waiting.union(admitted.winners.frame.select("block_number"))
         times, _ = fill_block_times(transaction, _stored_times(transaction), incomplete)
         changed = stack(admitted.displaced.frame, _retimed_votes(transaction, waiting, times))
-        _merge(transaction, with_block_times(admitted.winners.frame, times), changed)
+        entries = _merge(transaction, admitted.winners.frame, times, changed)
+        writes = [] if entries is None else [partial(_publish, transaction, entries)]
         if admitted.winners.rows:
-            ingest.store_winners(transaction, admitted.winners, times)
+            writes.append(partial(ingest.store_winners, transaction, admitted.winners, times))
+        if writes:
+            run_together(store.spark, *writes)
         remember(transaction, UNTIMED_ARE_LISTED)
         remember(transaction, _SUMMARIZED)
 
     timed = headers.selectExpr("struct(block_number, block_timestamp) AS header")
     both = stack(ingest.track_keys(raw_logs, tokens, events), timed)
-    return write_batches(both, store, "index", update, "update", every)
+    with state_on_disk(store.spark):
+        return write_batches(both, store, "index", update, "update", every)
 
 
 def live_accounts(snapshot: Snapshot) -> DataFrame:
@@ -101,7 +105,14 @@ def live_accounts(snapshot: Snapshot) -> DataFrame:
         "voting_power",
         "block_timestamp AS power_timestamp",
     )
-    return side_by_side([snapshot.read(LIVE_BALANCES), delegations, power], _ACCOUNT)
+    tables = [snapshot.read(LIVE_BALANCES), delegations, power]
+    accounts = side_by_side(tables, _contract_last(_ACCOUNT))
+    return accounts.select(*_ACCOUNT, *accounts.columns[len(_ACCOUNT) :])
+
+
+def _contract_last(key: Sequence[str]) -> list[str]:
+    """Groups are formed by sorting, which is fast only if the first column tells rows apart."""
+    return sorted(key, key=lambda name: name == "contract")
 
 
 def _one_per_block(headers: DataFrame) -> DataFrame:
@@ -123,16 +134,22 @@ def _retimed_votes(snapshot: Snapshot, waiting: DataFrame, times: Staged) -> Dat
     return near.where(F.col("event_type") != TRANSFER.name).join(blocks, "block_number")
 
 
-def _merge(transaction: Transaction, arriving: DataFrame, changed: DataFrame) -> None:
-    """Count events that are not stored yet, and recount the summaries of ``changed`` events."""
+def _merge(
+    transaction: Transaction, arriving: DataFrame, times: Staged, changed: DataFrame
+) -> DataFrame | None:
+    """All entries of the accounts that a batch touches, or None if it touches none.
+
+    ``arriving`` events are not stored yet. The summaries of ``changed`` events are recounted.
+    """
+    unstored = arriving.withColumns({"id": F.lit(None), "block_timestamp": F.expr("bigint(NULL)")})
     recount = _entries(changed).selectExpr(*_SUMMARY_KEY, "true AS stale")
     news = stage(
-        stack(_entries(arriving.withColumn("id", F.lit(None))), recount),
+        stack(_entries(unstored, times), recount),
         stale=F.count("stale"),
         ranges=F.expr("collect_set(if(stale, block_range, NULL))"),
     )
     if not news.rows:
-        return
+        return None
     accounts = broadcast_if_small(news.frame.select(*_ACCOUNT).distinct(), news.rows)
     parts = [news.frame, transaction.read(SUMMARIES, only=accounts)]
     if news.measures["stale"]:
@@ -141,7 +158,7 @@ def _merge(transaction: Transaction, arriving: DataFrame, changed: DataFrame) ->
         stored = _entries(read_block_ranges(transaction, news.measures["ranges"]))
         parts[1] = parts[1].join(stale, _SUMMARY_KEY, "left_anti")
         parts.append(stored.join(stale, _SUMMARY_KEY, "left_semi"))
-    _publish(transaction, stack(*parts))
+    return stack(*parts)
 
 
 def _rebuild(transaction: Transaction) -> None:
@@ -178,7 +195,7 @@ def _publish(transaction: Transaction, entries: DataFrame) -> None:
     )
 
     def upsert(table: str, rows: DataFrame, key_columns: int, needed: str) -> Callable[[], None]:
-        key = rows.columns[:key_columns]
+        key = _contract_last(rows.columns[:key_columns])
         return partial(transaction.upsert, table, rows, key, where=f"{needed} IS NOT NULL")
 
     any_event = "coalesce(last_block, power.block_number, delegation.block_number)"
@@ -191,17 +208,18 @@ def _publish(transaction: Transaction, entries: DataFrame) -> None:
     )
 
 
-def _entries(events: DataFrame) -> DataFrame:
-    """What each event adds to the summaries of the accounts it names."""
+def _entries(events: DataFrame, times: Staged | None = None) -> DataFrame:
+    """What each event adds to the summaries of the accounts it names. Only votes need ``times``."""
+    votes = with_block_times(events, times) if times else events
     place = ("contract", f"{BLOCK_RANGE} AS block_range")
     return stack(
         double_entries(transfers(events, WIDE), WIDE).selectExpr(
             *place, "address", "change", "block_number AS last_block"
         ),
-        power_changes(events, as_text=True).selectExpr(
+        power_changes(votes, as_text=True).selectExpr(
             *place, "delegate_address AS address", f"struct({_POSITION}, voting_power) AS power"
         ),
-        delegation_changes(events).selectExpr(
+        delegation_changes(votes).selectExpr(
             *place,
             "delegator AS address",
             f"struct({_POSITION}, delegate, prior_delegate) AS delegation",
@@ -211,4 +229,6 @@ def _entries(events: DataFrame) -> DataFrame:
 
 def _fold(entries: DataFrame, key: Sequence[str]) -> DataFrame:
     latest = [F.max(name).alias(name) for name in ("last_block", "power", "delegation")]
-    return entries.groupBy(*key).agg(WIDE.sum(F.col("change")).alias("change"), *latest)
+    change = WIDE.sum(F.col("change")).alias("change")
+    folded = entries.groupBy(*_contract_last(key)).agg(change, *latest)
+    return folded.select(*key, *folded.columns[len(key) :])

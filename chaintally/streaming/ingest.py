@@ -27,7 +27,7 @@ from chaintally.operators.concurrent import run_together
 from chaintally.operators.joins import broadcast_if_small
 from chaintally.operators.keyed import first_per_key, stack
 from chaintally.operators.small import collect_small
-from chaintally.operators.staging import Staged, stage
+from chaintally.operators.staging import Staged, stage, stage_divisible
 from chaintally.sources.event_table import (
     BLOCK_RANGE,
     MANY_TOKENS,
@@ -40,7 +40,7 @@ from chaintally.sources.event_table import (
 )
 from chaintally.sources.logs import NO_UPPER_BOUND, Token, select_logs, token_ranges
 from chaintally.sources.store import Store, Transaction
-from chaintally.streaming.sink import write_batches
+from chaintally.streaming.sink import state_on_disk, write_batches
 
 _KEY = list(CONTRACT_EVENT_KEY)
 _LOADER = "loading_stream"
@@ -78,7 +78,8 @@ def ingest_logs(
             store_winners(transaction, winners, times)
 
     tracked = track_keys(raw_logs, tokens, events)
-    return write_batches(tracked, store, "ingest", load, "update", every)
+    with state_on_disk(store.spark):
+        return write_batches(tracked, store, "ingest", load, "update", every)
 
 
 def prepare_table(store: Store, stream: str) -> None:
@@ -112,7 +113,9 @@ def track_keys(raw_logs: DataFrame, tokens: Sequence[Token], events: Sequence[Ev
 
 def stage_batch(batch: DataFrame) -> Staged:
     """Run a batch of ``track_keys`` once, which is what updates the state."""
-    return stage(batch, rejected=F.count("log.reason"), contested=F.count_if("returning.improved"))
+    return stage_divisible(
+        batch, rejected=F.count("log.reason"), contested=F.count_if("returning.improved")
+    )
 
 
 def admit(transaction: Transaction, batch: Staged, events: Sequence[Event]) -> Admitted:
@@ -140,6 +143,7 @@ def _displace_stored(transaction: Transaction, batch: Staged, offered: DataFrame
     returning = batch.frame.where("returning IS NOT NULL").select("returning.*")
     firsts = first_per_key(offered, _KEY, LOG_PRIORITY)
     candidates = stage(firsts.join(returning.where("NOT improved"), _KEY, "left_anti"))
+    challengers = candidates.frame.select(*_KEY, *LOG_PRIORITY)
     if not _holds_only_own_events(transaction):
         # The state knows nothing of what other jobs stored, so any key may be anywhere.
         contested, ranges = candidates, None
@@ -147,23 +151,29 @@ def _displace_stored(transaction: Transaction, batch: Staged, offered: DataFrame
         contested = Staged(returning.where("improved"), batch.measures["contested"])
         seen = contested.frame.select(F.explode("ranges")).distinct()
         ranges = [number for (number,) in collect_small(seen, "block ranges")]
+        keys = broadcast_if_small(contested.frame.select(*_KEY), contested.rows)
+        challengers = challengers.join(keys, _KEY, "left_semi")
     else:
         return Admitted(candidates, Staged(read_block_ranges(transaction, []), 0))
 
     rivals = stored_matches(read_block_ranges(transaction, ranges), contested, _KEY)
-    paired = candidates.frame.join(rivals.select(*_KEY, F.struct("*").alias("rival")), _KEY, "left")
+    paired = challengers.join(rivals.select(*_KEY, F.struct("*").alias("rival")), _KEY)
     beats = F.struct(*LOG_PRIORITY) < F.struct(*(f"rival.{name}" for name in LOG_PRIORITY))
-    winners = stage(
-        paired.where(F.isnull("rival") | beats),
-        beaten=F.count("rival"),
-        ranges=F.expr(f"collect_set(rival.{BLOCK_RANGE})"),
+    contests = stage(
+        paired.withColumn("won", beats),
+        won=F.count_if("won"),
+        ranges=F.expr(f"collect_set(if(won, rival.{BLOCK_RANGE}, NULL))"),
     )
-    beaten = winners.frame.where("rival IS NOT NULL").select("rival.*")
-    ids = broadcast_if_small(beaten.select("id"), winners.measures["beaten"])
+    beaten = Staged(contests.frame.where("won").select("rival.*"), contests.measures["won"])
+    ids = broadcast_if_small(beaten.frame.select("id"), beaten.rows)
     rewrite_events(
         transaction,
         affected=lambda stored: stored.join(ids, "id", "left_semi"),
         change=lambda stored: stored.join(ids, "id", "left_anti"),
-        ranges=winners.measures["ranges"],
+        ranges=contests.measures["ranges"],
     )
-    return Admitted(winners, Staged(beaten, winners.measures["beaten"]))
+    if beaten.rows == contests.rows:
+        return Admitted(candidates, beaten)
+    lost = contests.frame.where("NOT won").select(*_KEY)
+    losers = broadcast_if_small(lost, contests.rows - beaten.rows)
+    return Admitted(stage(candidates.frame.join(losers, _KEY, "left_anti")), beaten)

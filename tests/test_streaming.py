@@ -17,7 +17,7 @@ from chaintally.sources.event_table import read_events
 from chaintally.sources.logs import Token, header_times
 from chaintally.sources.store import Store
 from chaintally.sources.tables import read_table, table_path
-from chaintally.streaming import alerts, state
+from chaintally.streaming import alerts, ingest, state
 from chaintally.streaming.index import live_accounts, update_index
 from chaintally.streaming.ingest import ingest_logs
 from chaintally.streaming.sink import append_stream, upsert_stream
@@ -127,6 +127,42 @@ def test_only_a_better_copy_reads_the_table_and_only_where_its_key_was(
     assert deliver(better) == ({"block_range=9"}, [3, 5_000_000, 7_000_000])
 
 
+def ingest_more(spark, store, folder, logs):
+    """Load further logs, without block times, and return the finished query."""
+    times = partial(header_times, headers=table(spark, schemas.BLOCK_HEADERS, []))
+    query = ingest_logs(arriving(spark, folder, schemas.RAW_LOGS, logs), [TOKEN], times, store)
+    query.awaitTermination()
+    return query
+
+
+def test_one_better_copy_does_not_write_its_batch_again(spark, store, tmp_path, monkeypatch):
+    first, *others = (log_row(9, index, TRANSFER, Z, A, 1) for index in range(20))
+    ingest_more(spark, store, tmp_path / "logs", [first])
+    staged, stage = [], ingest.stage
+
+    def noting(frame, **measures):
+        staged.append(stage(frame, **measures))
+        return staged[-1]
+
+    monkeypatch.setattr(ingest, "stage", noting)
+    ingest_more(spark, store, tmp_path / "logs", [first | {"block_number": 3}, *others])
+    assert rows(read_events(store.snapshot()).groupBy("block_number").count()) == [(3, 1), (9, 19)]
+    assert [written.rows for written in staged].count(20) == 1
+
+
+def test_event_keys_stay_off_the_heap_in_a_plain_session(spark, store, tmp_path):
+    setting = "spark.sql.streaming.stateStore.providerClass"
+    configured = spark.conf.get(setting)
+    spark.conf.unset(setting)
+    try:
+        query = ingest_more(spark, store, tmp_path / "logs", [log_row(9, 0, TRANSFER, Z, A, 1)])
+        assert spark.conf.get(setting, None) is None
+    finally:
+        spark.conf.set(setting, configured)
+    [keys] = query.lastProgress.stateOperators
+    assert any(name.startswith("rocksdb") for name in keys.customMetrics)
+
+
 def test_a_displaced_event_and_a_late_header_leave_no_trace(spark, store, tmp_path):
     def deliver(logs, blocks) -> list[tuple]:
         logs = arriving(spark, tmp_path / "logs", schemas.RAW_LOGS, logs)
