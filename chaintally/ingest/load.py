@@ -38,6 +38,8 @@ REJECTED_LOGS = "rejected_logs"
 REJECTED_EVENTS = "rejected_events"
 IMPORTED_LOGS = "raw_logs"
 CORRUPT_LINES = "corrupt_lines"
+# About 100 MB of logs, which a task can group and sort in memory.
+LOGS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -153,16 +155,17 @@ def import_log_files(folder: str, store: Store) -> DataFrame:
     Corrupt lines go to a table of their own with their text. Both tables are replaced together.
     """
     parsed = read_json_logs(store.spark, folder)
-    # Sound lines forget where they came from, so that their copies collapse in the same pass.
-    origin = [
-        F.expr(f"if(reason IS NULL, NULL, {name}) AS {name}") for name in ("file_name", "line")
-    ]
-    lines = stage(parsed.groupBy(*RAW_COLUMNS, "reason", *origin).agg(F.expr("count(1) AS copies")))
-    logs = lines.frame.where("reason IS NULL").select(*RAW_COLUMNS, "copies")
-    corrupt = lines.frame.where("reason IS NOT NULL").select(
-        "file_name", "line", "reason", "copies"
-    )
+    # Only corrupt lines keep their text and where they came from.
+    origin = [f"if(reason IS NULL, NULL, {name}) AS {name}" for name in ("file_name", "line")]
+    lines = stage(parsed.selectExpr(*RAW_COLUMNS, "reason", *origin))
+    copies, position = F.expr("count(1) AS copies"), ("block_number", "log_index")
+    tasks = max(lines.rows // LOGS_PER_TASK + 1, store.spark.sparkContext.defaultParallelism)
+    # Copies share their position, so the shuffle that orders the table also brings them together.
+    sound = lines.frame.where("reason IS NULL").repartitionByRange(tasks, *position)
+    logs = sound.groupBy(*RAW_COLUMNS).agg(copies).sortWithinPartitions(*position)
+    corrupt = lines.frame.where("reason IS NOT NULL").groupBy("file_name", "line", "reason")
     with store.transaction() as transaction:
-        transaction.replace(IMPORTED_LOGS, logs.orderBy("block_number", "log_index"))
-        transaction.replace(CORRUPT_LINES, corrupt)
+        transaction.replace(IMPORTED_LOGS, logs)
+        transaction.replace(CORRUPT_LINES, corrupt.agg(copies))
+    lines.free()
     return store.snapshot().read(IMPORTED_LOGS)

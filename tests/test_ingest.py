@@ -114,6 +114,29 @@ def test_json_lines_come_back_as_the_logs_they_were(store, tmp_path):
     assert dict(set_aside.select("line", "reason").collect()) == corrupt
 
 
+def test_an_import_shuffles_its_logs_only_once(store, tmp_path, monkeypatch, capsys):
+    logs = [log_row(block, 0, TRANSFER, A, B, 1) for block in (9, 7, 8, 7)]
+    (tmp_path / "export").mkdir()
+    for number, log in enumerate(logs):
+        (tmp_path / "export" / f"{number}.json").write_text(json.dumps(node_format(log)))
+    stage, write_files = load.stage, store.write_files
+
+    def explain_and_stage(frame):
+        frame.explain()
+        return stage(frame)
+
+    def explain_and_write(name, frame, partition_by):
+        if name == load.IMPORTED_LOGS:
+            frame.explain()
+        return write_files(name, frame, partition_by)
+
+    monkeypatch.setattr(load, "stage", explain_and_stage)
+    monkeypatch.setattr(store, "write_files", explain_and_write)
+    imported = load.import_log_files(str(tmp_path / "export"), store)
+    assert rows(imported.select("block_number", "copies")) == [(7, 2), (8, 1), (9, 1)]
+    assert capsys.readouterr().out.count("Exchange") == 1
+
+
 def test_a_backfill_changes_only_times_and_only_once(spark, untidy_dir, untidy_store):
     look_up = partial(header_times, headers=read_table(spark, untidy_dir, "block_headers"))
     start = untidy_store.snapshot()
