Merge late block times in stream_index_update instead of recounting

Symptom: A batch read its new events once per event type, and the stored events five more times whenever a header came after its logs.
Evidence: Event log of the profiler on the ten-times tables (0.05 GB), one run each: 20.42M rows read, 185 scans, 200 stages, 6.85M rows written, 676 MB shuffled, 299 executor CPU s, 103 MB task peak. In the third batch two stages alone read 2.9M rows.
Fix: Votes that get their time are read once and merged into their summaries; only a lost event or a corrected time causes a recount, of its own contract. New events are staged in a folder per type, their blocks are listed once, and only an account that can have lost a row gets a deletion marker.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2949 -> 2489 s, shuffle 6.64 -> 6.23 GB, spill 0.00 -> 0.00 GB, read 16.73 -> 10.81 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 285 -> 202 MB; at 6 GB of input CPU 7399 -> 6864 s, shuffle 40.05 -> 37.50 GB, spill 0.00 -> 0.00 GB, read 72.62 -> 49.34 GB, longest task 33 -> 27 s, peak JVM execution memory of a task 604 -> 705 MB; with hot keys, at 1 GB of input CPU 2753 -> 2986 s, shuffle 6.77 -> 6.37 GB, spill 0.00 -> 0.00 GB, read 18.08 -> 11.91 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 285 -> 203 MB.

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from chaintally.filesystem import NO_SUCCESS_MARKER, Scratch, scratch_scope
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
 _SMALL_ROW_GROUPS = {"parquet.block.size": 4 << 20}
 
 
@@ -51,9 +53,24 @@ def stage(frame: DataFrame, **measures: Column) -> Staged:
     return _write(frame, Scratch(frame.sparkSession), measures)
 
 
-def stage_divisible(frame: DataFrame, **measures: Column) -> Staged:
-    """``stage`` in small row groups, so that many tasks can read what only a few wrote."""
-    return _write(frame, Scratch(frame.sparkSession), measures, **_SMALL_ROW_GROUPS)
+def stage_divisible(frame: DataFrame, *by: str, **measures: Column) -> Staged:
+    """``stage`` in small row groups, so that many tasks can read what only a few wrote.
+
+    Each of the few values of ``by`` gets a folder, so a filter on it reads no other rows.
+    """
+    spark, observation = frame.sparkSession, Observation()
+    named = [measure.alias(name) for name, measure in measures.items()]
+    writer = frame.observe(observation, F.expr("count(1) AS _rows"), *named).write.partitionBy(*by)
+    scratch, before = Scratch(spark), spark.conf.get(_OPEN_FILES)
+    # With a file open for each folder, a task need not sort its rows first.
+    spark.conf.set(_OPEN_FILES, _MAX_OPEN_FILES)
+    try:
+        writer.options(**NO_SUCCESS_MARKER, **_SMALL_ROW_GROUPS).parquet(scratch.path)
+    finally:
+        spark.conf.set(_OPEN_FILES, before)
+    measured = dict(observation.get)
+    written = spark.read.schema(frame.schema).parquet(scratch.path).select(*frame.columns)
+    return Staged(written, measured.pop("_rows"), measured, scratch)
 
 
 def stage_result(spark: SparkSession, job: Callable[[], DataFrame]) -> Staged:

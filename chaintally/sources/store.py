@@ -13,6 +13,7 @@ Writing the next manifest is the commit. Folders of a job that stopped before it
 import json
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy, deepcopy
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
 
@@ -146,6 +147,12 @@ class Snapshot:
 class Transaction(Snapshot):
     """A snapshot with uncommitted changes, which its own reads already see."""
 
+    def so_far(self) -> Snapshot:
+        """The tables with the changes made up to now, unaffected by those that follow."""
+        frozen = copy(self)
+        frozen.marks, frozen._tables = deepcopy((self.marks, self._tables))
+        return frozen
+
     def create_if_absent(self, table: str, schema: StructType) -> None:
         if table not in self:
             self._tables[table] = _Table(schema.toNullable().toDDL(), [])

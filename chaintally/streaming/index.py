@@ -4,8 +4,8 @@ Each batch is one commit, so the event table and the current tables always agree
 
 Sums could be undone, but "the last delegation" cannot be without knowing the one before it. So the
 current tables are folded from summaries of each account's events per block range. New events are
-merged into their summaries. A summary that loses an event, or one of whose events gets its time
-late, is computed again from that one block range.
+merged into their summaries. So is a vote that gets its time late, since with a time it sorts after
+itself without one. A summary that loses an event is computed again from that one block range.
 """
 
 from collections.abc import Callable, Sequence
@@ -28,7 +28,7 @@ from chaintally.ledger.events import delegation_changes, double_entries, power_c
 from chaintally.operators.concurrent import run_together
 from chaintally.operators.joins import broadcast_if_small
 from chaintally.operators.keyed import side_by_side, stack
-from chaintally.operators.staging import Staged, stage
+from chaintally.operators.staging import Staged, stage, stage_divisible
 from chaintally.sources.event_table import BLOCK_RANGE, read_block_ranges, recall, remember
 from chaintally.sources.logs import Token, header_times
 from chaintally.sources.store import Snapshot, Store, Transaction
@@ -70,16 +70,22 @@ def update_index(
             _rebuild(transaction)
         waiting = untimed_blocks(transaction)
         batch = ingest.stage_batch(rows)
-        new_headers = batch.frame.where("header IS NOT NULL").select("header.*")
+        new_headers = batch.frame.where("kind = 'header'").select("header.*")
         admitted, _ = run_together(
             store.spark,
-            lambda: ingest.admit(transaction, batch, events),
+            lambda: ingest.admit(transaction, batch, events, read_by=["event_type"]),
             lambda: transaction.upsert(HEADERS, _one_per_block(new_headers), ["block_number"]),
         )
-        incomplete = waiting.union(admitted.winners.frame.select("block_number"))
+        incomplete = waiting.union(_blocks_of(admitted.winners.frame))
+        unfilled = transaction.so_far()
         times, _ = fill_block_times(transaction, _stored_times(transaction), incomplete)
-        changed = stack(admitted.displaced.frame, _retimed_votes(transaction, waiting, times))
-        entries = _merge(transaction, admitted.winners.frame, times, changed)
+        arriving, changed = admitted.winners.frame, admitted.displaced.frame
+        if retimed := _retimed_votes(unfilled, waiting, times):
+            arriving = stack(arriving, retimed.frame)
+            if retimed.measures["had_time"]:
+                # A corrected time may be earlier than the old one, which a merge would keep.
+                changed = stack(changed, retimed.frame.where("block_timestamp IS NOT NULL"))
+        entries = _merge(transaction, arriving, times, changed)
         writes = [] if entries is None else [partial(_publish, transaction, entries)]
         if admitted.winners.rows:
             writes.append(partial(ingest.store_winners, transaction, admitted.winners, times))
@@ -88,7 +94,9 @@ def update_index(
         remember(transaction, UNTIMED_ARE_LISTED)
         remember(transaction, _SUMMARIZED)
 
-    timed = headers.selectExpr("struct(block_number, block_timestamp) AS header")
+    timed = headers.selectExpr(
+        "'header' AS kind", "struct(block_number, block_timestamp) AS header"
+    )
     both = stack(ingest.track_keys(raw_logs, tokens, events), timed)
     with state_on_disk(store.spark):
         return write_batches(both, store, "index", update, "update", every)
@@ -119,19 +127,27 @@ def _one_per_block(headers: DataFrame) -> DataFrame:
     return headers.groupBy("block_number").agg(F.min("block_timestamp").alias("block_timestamp"))
 
 
+def _blocks_of(events: DataFrame) -> DataFrame:
+    """Selected logs all have a block. Saying so lets every join on it share one scan of them."""
+    return events.select("block_number").where("block_number IS NOT NULL").distinct()
+
+
 def _stored_times(snapshot: Snapshot) -> TimeLookup:
     return lambda blocks: header_times(blocks, snapshot.read(HEADERS, only=blocks))
 
 
-def _retimed_votes(snapshot: Snapshot, waiting: DataFrame, times: Staged) -> DataFrame:
+def _retimed_votes(snapshot: Snapshot, waiting: DataFrame, times: Staged) -> Staged | None:
     """The stored events that just got their time, but for transfers, whose time is not kept."""
     filled = stage(
         times.frame.join(waiting, "block_number", "left_semi").select("block_number"),
         ranges=F.expr(f"collect_set({BLOCK_RANGE})"),
     )
+    if not filled.rows:
+        return None
     near = read_block_ranges(snapshot, filled.measures["ranges"])
     blocks = broadcast_if_small(filled.frame, filled.rows)
-    return near.where(F.col("event_type") != TRANSFER.name).join(blocks, "block_number")
+    votes = near.where(F.col("event_type") != TRANSFER.name).join(blocks, "block_number")
+    return stage_divisible(votes, "event_type", had_time=F.count("block_timestamp"))
 
 
 def _merge(
@@ -139,14 +155,16 @@ def _merge(
 ) -> DataFrame | None:
     """All entries of the accounts that a batch touches, or None if it touches none.
 
-    ``arriving`` events are not stored yet. The summaries of ``changed`` events are recounted.
+    ``arriving`` events are new, or votes with a new time. The summaries of ``changed`` events are
+    recounted.
     """
-    unstored = arriving.withColumns({"id": F.lit(None), "block_timestamp": F.expr("bigint(NULL)")})
+    untimed = arriving.withColumns({"id": F.lit(None), "block_timestamp": F.expr("bigint(NULL)")})
     recount = _entries(changed).selectExpr(*_SUMMARY_KEY, "true AS stale")
     news = stage(
-        stack(_entries(unstored, times), recount),
+        stack(_entries(untimed, times), recount),
         stale=F.count("stale"),
         ranges=F.expr("collect_set(if(stale, block_range, NULL))"),
+        contracts=F.expr("collect_set(if(stale, contract, NULL))"),
     )
     if not news.rows:
         return None
@@ -155,7 +173,8 @@ def _merge(
     if news.measures["stale"]:
         keys = news.frame.where("stale").select(*_SUMMARY_KEY).distinct()
         stale = broadcast_if_small(keys, news.measures["stale"])
-        stored = _entries(read_block_ranges(transaction, news.measures["ranges"]))
+        near = read_block_ranges(transaction, news.measures["ranges"])
+        stored = _entries(near.where(F.lower("address").isin(news.measures["contracts"])))
         parts[1] = parts[1].join(stale, _SUMMARY_KEY, "left_anti")
         parts.append(stored.join(stale, _SUMMARY_KEY, "left_semi"))
     return stack(*parts)
@@ -163,21 +182,25 @@ def _merge(
 
 def _rebuild(transaction: Transaction) -> None:
     """Summarize the whole event table: at the start, and after another job has changed it."""
-    entries = _entries(read_block_ranges(transaction, None))
+    entries = _entries(read_block_ranges(transaction, None)).withColumn("stale", F.lit(False))
     if SUMMARIES in transaction:
-        entries = stack(entries, transaction.read(SUMMARIES).select(*_SUMMARY_KEY))
+        outdated = transaction.read(SUMMARIES).selectExpr(*_SUMMARY_KEY, "true AS stale")
+        entries = stack(entries, outdated)
     _publish(transaction, entries)
     remember(transaction, _SUMMARIZED)
 
 
 def _publish(transaction: Transaction, entries: DataFrame) -> None:
-    """Write the summaries and current rows of accounts, given all entries that each has."""
+    """Write the summaries and current rows of accounts, given all entries that each has.
+
+    Only an account with a ``stale`` entry can have lost a row, so no other gets a deletion marker.
+    """
     summaries = stage(_fold(entries, _SUMMARY_KEY)).frame
     accounts = stage(_fold(summaries, _ACCOUNT).withColumn("balance", WIDE.text("change"))).frame
-    balances = accounts.selectExpr(
+    balances = accounts.where("balance IS NOT NULL OR stale").selectExpr(
         *_ACCOUNT, "balance AS current_balance", "last_block AS latest_block_number"
     )
-    power = accounts.selectExpr(
+    power = accounts.where("power.voting_power IS NOT NULL OR stale").selectExpr(
         "contract",
         "address AS delegate_address",
         "power.voting_power",
@@ -185,7 +208,7 @@ def _publish(transaction: Transaction, entries: DataFrame) -> None:
         "power.block_timestamp",
         "power.log_index",
     )
-    delegations = accounts.selectExpr(
+    delegations = accounts.where("delegation.delegate IS NOT NULL OR stale").selectExpr(
         "contract",
         "address AS delegator",
         "coalesce(balance, '0') AS delegator_balance",
@@ -201,7 +224,7 @@ def _publish(transaction: Transaction, entries: DataFrame) -> None:
     any_event = "coalesce(last_block, power.block_number, delegation.block_number)"
     run_together(
         transaction.store.spark,
-        upsert(SUMMARIES, summaries, 3, any_event),
+        upsert(SUMMARIES, summaries.drop("stale"), 3, any_event),
         upsert(LIVE_BALANCES, balances, 2, "current_balance"),
         upsert(LIVE_POWER, power, 2, "voting_power"),
         upsert(LIVE_DELEGATIONS, delegations, 2, "delegate"),
@@ -228,7 +251,7 @@ def _entries(events: DataFrame, times: Staged | None = None) -> DataFrame:
 
 
 def _fold(entries: DataFrame, key: Sequence[str]) -> DataFrame:
-    latest = [F.max(name).alias(name) for name in ("last_block", "power", "delegation")]
+    latest = [F.max(name).alias(name) for name in ("last_block", "power", "delegation", "stale")]
     change = WIDE.sum(F.col("change")).alias("change")
     folded = entries.groupBy(*_contract_last(key)).agg(change, *latest)
     return folded.select(*key, *folded.columns[len(key) :])

@@ -118,10 +118,15 @@ def stage_batch(batch: DataFrame) -> Staged:
     )
 
 
-def admit(transaction: Transaction, batch: Staged, events: Sequence[Event]) -> Admitted:
-    """Quarantine a batch's undecodable logs, and delete the stored events that it beats."""
+def admit(
+    transaction: Transaction, batch: Staged, events: Sequence[Event], read_by: Sequence[str] = ()
+) -> Admitted:
+    """Quarantine a batch's undecodable logs, and delete the stored events that it beats.
+
+    ``read_by`` names columns of few values by which the caller will filter the winners.
+    """
     logs = batch.frame.where("log IS NOT NULL").select("log.*")
-    jobs = [lambda: _displace_stored(transaction, batch, decode_logs(logs, events))]
+    jobs = [lambda: _displace_stored(transaction, batch, decode_logs(logs, events), read_by)]
     if batch.measures["rejected"] or REJECTED_LOGS not in transaction:
         jobs.append(lambda: quarantine_logs(transaction, logs.where("reason IS NOT NULL"), events))
     return run_together(transaction.store.spark, *jobs)[0]
@@ -139,10 +144,13 @@ def _holds_only_own_events(transaction: Transaction) -> bool:
     return transaction.marks.get(_LAST_OWN_ID, 0) == last_event_id(transaction)
 
 
-def _displace_stored(transaction: Transaction, batch: Staged, offered: DataFrame) -> Admitted:
+def _displace_stored(
+    transaction: Transaction, batch: Staged, offered: DataFrame, read_by: Sequence[str]
+) -> Admitted:
     returning = batch.frame.where("returning IS NOT NULL").select("returning.*")
     firsts = first_per_key(offered, _KEY, LOG_PRIORITY)
-    candidates = stage(firsts.join(returning.where("NOT improved"), _KEY, "left_anti"))
+    unsettled = firsts.join(returning.where("NOT improved"), _KEY, "left_anti")
+    candidates = stage_divisible(unsettled, *read_by) if read_by else stage(unsettled)
     challengers = candidates.frame.select(*_KEY, *LOG_PRIORITY)
     if not _holds_only_own_events(transaction):
         # The state knows nothing of what other jobs stored, so any key may be anywhere.

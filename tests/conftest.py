@@ -1,6 +1,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from chaintally.operators import joins
 from chaintally.session import build_session
@@ -63,6 +64,22 @@ def event_reads(monkeypatch) -> set[str]:
     return opened
 
 
+@pytest.fixture
+def scans(monkeypatch) -> list[str]:
+    """The first path of each file scan in the plan of each table that has been written."""
+    paths, parquet = [], DataFrameWriter.parquet
+
+    def noting(writer, *args, **options):
+        leaves = writer._df._jdf.queryExecution().sparkPlan().collectLeaves()
+        for leaf in map(leaves.apply, range(leaves.size())):
+            if leaf.getClass().getSimpleName() == "FileSourceScanExec":
+                paths.append(leaf.relation().location().rootPaths().head().toString())
+        return parquet(writer, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return paths
+
+
 @pytest.fixture
 def as_if_large(spark, monkeypatch):
     """Make small data take the paths of large data: no broadcasts, salting, many partitions."""

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chaintally.abi import DELEGATE_CHANGED, TRANSFER
+from chaintally.abi import DELEGATE_CHANGED, DELEGATE_VOTES_CHANGED, TRANSFER
 from chaintally.functions.amounts import MAX_AMOUNT, WIDE
 from chaintally.ingest.block_times import FAILED_BLOCKS
 from chaintally.ingest.load import REJECTED_LOGS
@@ -18,7 +18,7 @@ from chaintally.sources.logs import Token, header_times
 from chaintally.sources.store import Store
 from chaintally.sources.tables import read_table, table_path
 from chaintally.streaming import alerts, ingest, state
-from chaintally.streaming.index import live_accounts, update_index
+from chaintally.streaming.index import LIVE_POWER, live_accounts, update_index
 from chaintally.streaming.ingest import ingest_logs
 from chaintally.streaming.sink import append_stream, upsert_stream
 from chaintally.streaming.sources import follow_folder, replay_table
@@ -187,6 +187,38 @@ def test_a_displaced_event_and_a_late_header_leave_no_trace(spark, store, tmp_pa
     assert rows(store.snapshot().read(FAILED_BLOCKS)) == []
 
 
+def update_more(spark, store, folder, logs, headers) -> list[tuple]:
+    """Apply further logs and headers, and return the accounts but for the zero address."""
+    logs = arriving(spark, folder / "logs", schemas.RAW_LOGS, logs)
+    headers = arriving(spark, folder / "headers", schemas.BLOCK_HEADERS, headers)
+    update_index(logs, headers, [TOKEN], store).awaitTermination()
+    return rows(live_accounts(store.snapshot()).drop("contract").where(f"address != '{Z}'"))
+
+
+def test_a_late_header_recounts_no_summary(spark, store, tmp_path, scans):
+    mint, vote = log_row(5, 0, TRANSFER, Z, A, 7), log_row(5, 1, DELEGATE_VOTES_CHANGED, X, 0, 7)
+    # Made up for the test: a repeated log, and a log and a header without a block.
+    logs = [mint, vote, vote, mint | {"block_number": None}]
+    update_more(spark, store, tmp_path, logs, [header(5) | {"block_number": None}])
+    first = store.snapshot()
+    assert first.read_folders(LIVE_POWER, first.folders(LIVE_POWER)).count() == 1
+    scans.clear()
+    assert update_more(spark, store, tmp_path, [], [header(5), header(5)]) == [
+        (A, "7", 5, None, None, None, None, None),
+        (X, None, None, None, None, None, "7", 60),
+    ]
+    # One scan rewrites the events with their time, and one picks out the votes.
+    assert sum("/events/" in path for path in scans) == 2
+
+
+def test_a_corrected_time_replaces_a_later_one(spark, store, tmp_path):
+    deliver = partial(update_more, spark, store, tmp_path)
+    deliver([log_row(5, 0, DELEGATE_CHANGED, A, Z, X)], [header(5)])
+    # Made up for the test: the header comes again without a time, and then with an earlier one.
+    deliver([log_row(5, 1, TRANSFER, Z, A, 7)], [header(5) | {"block_timestamp": None}])
+    assert deliver([], [header(5) | {"block_timestamp": 1}]) == [(A, "7", 5, X, 1, "7", None, None)]
+
+
 def test_a_stream_takes_over_an_index_that_a_batch_run_built(spark, store, untidy_dir):
     indexing.index_all_tokens(spark, untidy_dir, store.root)
     expected = duck(untidy_dir, statements.statement("stream_index_update"))
