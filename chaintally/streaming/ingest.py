@@ -71,11 +71,14 @@ def ingest_logs(
     """
     prepare_table(store, "ingest")
 
-    def load(transaction: Transaction, batch: DataFrame) -> None:
-        winners = admit(transaction, stage_batch(batch), events).winners
+    def load(transaction: Transaction, rows: DataFrame) -> None:
+        batch = stage_batch(rows)
+        winners = admit(transaction, batch, events).winners
         if winners.rows:
-            times = stage(look_up_times(winners.frame.select("block_number").distinct()))
-            store_winners(transaction, winners, times)
+            # The bounds reach the scan of the headers, which then skips the rest of the chain.
+            in_batch = F.col("block_number").between(*batch.measures["blocks"])
+            blocks = winners.frame.select("block_number").where(in_batch).distinct()
+            store_winners(transaction, winners, stage(look_up_times(blocks)))
 
     tracked = track_keys(raw_logs, tokens, events)
     with state_on_disk(store.spark):
@@ -94,8 +97,9 @@ def prepare_table(store: Store, stream: str) -> None:
 def track_keys(raw_logs: DataFrame, tokens: Sequence[Token], events: Sequence[Event]) -> DataFrame:
     """A stream with a row for each selected ``log``, and one for each ``returning`` event key.
 
-    A key returns if an earlier batch held it too. Its row says whether this batch ``improved`` its
-    position, and in which block ``ranges`` it has been seen. Payloads never enter the state.
+    A key returns if an earlier batch held it too. Its row gives its best position and the block
+    ``ranges`` it has been seen in. ``kind`` says whether a log is ``sound`` or ``rejected``, and
+    whether this batch ``improved`` a key or just ``repeated`` it. Payloads never enter the state.
     """
     selected = select_logs(raw_logs, token_ranges(tokens, NO_UPPER_BOUND, events))
     # In a stream this is the time of the batch, which stays the same when the batch is replayed.
@@ -106,16 +110,26 @@ def track_keys(raw_logs: DataFrame, tokens: Sequence[Token], events: Sequence[Ev
         F.expr("min(batch) != max(batch) AS returns"),
         F.expr(f"collect_set({BLOCK_RANGE}) AS ranges"),
     )
-    returning = F.struct(*_KEY, (F.col("best.batch") == batch).alias("improved"), "ranges")
-    logs = check_logs(selected, events).select(F.struct(*RAW_COLUMNS, "reason").alias("log"))
-    return stack(logs, keys.where("returns").select(returning.alias("returning")))
+    returning = keys.where("returns").select(
+        F.when(F.col("best.batch") == batch, "improved").otherwise("repeated").alias("kind"),
+        F.struct(*_KEY, *(f"best.{name}" for name in LOG_PRIORITY), "ranges").alias("returning"),
+    )
+    logs = check_logs(selected, events).select(
+        F.expr("if(reason IS NULL, 'sound', 'rejected') AS kind"),
+        F.struct(*RAW_COLUMNS).alias("log"),
+    )
+    return stack(logs, returning)
 
 
 def stage_batch(batch: DataFrame) -> Staged:
-    """Run a batch of ``track_keys`` once, which is what updates the state."""
-    return stage_divisible(
-        batch, rejected=F.count("log.reason"), contested=F.count_if("returning.improved")
-    )
+    """Run a batch of ``track_keys`` once, which is what updates the state.
+
+    Each ``kind`` of row is kept apart, so that the few of one are read without the many of another.
+    """
+    rare_kinds = ("rejected", "improved", "repeated")
+    counts = {kind: F.count_if(F.col("kind") == kind) for kind in rare_kinds}
+    blocks = F.array(F.min("log.block_number"), F.max("log.block_number"))
+    return stage_divisible(batch, "kind", blocks=blocks, **counts)
 
 
 def admit(
@@ -125,10 +139,10 @@ def admit(
 
     ``read_by`` names columns of few values by which the caller will filter the winners.
     """
-    logs = batch.frame.where("log IS NOT NULL").select("log.*")
-    jobs = [lambda: _displace_stored(transaction, batch, decode_logs(logs, events), read_by)]
+    sound, rejected = (_of_kind(batch, kind, "log") for kind in ("sound", "rejected"))
+    jobs = [lambda: _displace_stored(transaction, batch, decode_logs(sound, events), read_by)]
     if batch.measures["rejected"] or REJECTED_LOGS not in transaction:
-        jobs.append(lambda: quarantine_logs(transaction, logs.where("reason IS NOT NULL"), events))
+        jobs.append(lambda: quarantine_logs(transaction, rejected, events))
     return run_together(transaction.store.spark, *jobs)[0]
 
 
@@ -140,6 +154,10 @@ def store_winners(transaction: Transaction, winners: Staged, times: Staged) -> N
         transaction.marks[_LAST_OWN_ID] = last_event_id(transaction)
 
 
+def _of_kind(batch: Staged, kind: str, column: str) -> DataFrame:
+    return batch.frame.where(F.col("kind") == kind).select(f"{column}.*")
+
+
 def _holds_only_own_events(transaction: Transaction) -> bool:
     return transaction.marks.get(_LAST_OWN_ID, 0) == last_event_id(transaction)
 
@@ -147,24 +165,23 @@ def _holds_only_own_events(transaction: Transaction) -> bool:
 def _displace_stored(
     transaction: Transaction, batch: Staged, offered: DataFrame, read_by: Sequence[str]
 ) -> Admitted:
-    returning = batch.frame.where("returning IS NOT NULL").select("returning.*")
     firsts = first_per_key(offered, _KEY, LOG_PRIORITY)
-    unsettled = firsts.join(returning.where("NOT improved"), _KEY, "left_anti")
-    candidates = stage_divisible(unsettled, *read_by) if read_by else stage(unsettled)
-    challengers = candidates.frame.select(*_KEY, *LOG_PRIORITY)
+    if batch.measures["repeated"]:
+        firsts = firsts.join(_of_kind(batch, "repeated", "returning"), _KEY, "left_anti")
+    candidates = stage_divisible(firsts, *read_by) if read_by else stage(firsts)
     if not _holds_only_own_events(transaction):
         # The state knows nothing of what other jobs stored, so any key may be anywhere.
         contested, ranges = candidates, None
-    elif batch.measures["contested"]:
-        contested = Staged(returning.where("improved"), batch.measures["contested"])
-        seen = contested.frame.select(F.explode("ranges")).distinct()
+    elif batch.measures["improved"]:
+        contested = Staged(_of_kind(batch, "improved", "returning"), batch.measures["improved"])
+        seen = contested.frame.select(F.explode("ranges")).distinct().coalesce(1)
         ranges = [number for (number,) in collect_small(seen, "block ranges")]
-        keys = broadcast_if_small(contested.frame.select(*_KEY), contested.rows)
-        challengers = challengers.join(keys, _KEY, "left_semi")
     else:
         return Admitted(candidates, Staged(read_block_ranges(transaction, []), 0))
 
-    rivals = stored_matches(read_block_ranges(transaction, ranges), contested, _KEY)
+    located = read_block_ranges(transaction, ranges).select("*", "_metadata.file_path")
+    rivals = stored_matches(located, contested, _KEY)
+    challengers = contested.frame.select(*_KEY, *LOG_PRIORITY)
     paired = challengers.join(rivals.select(*_KEY, F.struct("*").alias("rival")), _KEY)
     beats = F.struct(*LOG_PRIORITY) < F.struct(*(f"rival.{name}" for name in LOG_PRIORITY))
     contests = stage(
@@ -172,11 +189,13 @@ def _displace_stored(
         won=F.count_if("won"),
         ranges=F.expr(f"collect_set(if(won, rival.{BLOCK_RANGE}, NULL))"),
     )
-    beaten = Staged(contests.frame.where("won").select("rival.*"), contests.measures["won"])
+    displaced = contests.frame.where("won").select("rival.*")
+    beaten = Staged(displaced.drop("file_path"), contests.measures["won"])
     ids = broadcast_if_small(beaten.frame.select("id"), beaten.rows)
     rewrite_events(
         transaction,
-        affected=lambda stored: stored.join(ids, "id", "left_semi"),
+        # The contests have already found the files, so the table is not searched again.
+        affected=lambda _: displaced.selectExpr("struct(file_path) AS _metadata"),
         change=lambda stored: stored.join(ids, "id", "left_anti"),
         ranges=contests.measures["ranges"],
     )

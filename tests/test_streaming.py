@@ -150,6 +150,31 @@ def test_one_better_copy_does_not_write_its_batch_again(spark, store, tmp_path,
     assert [written.rows for written in staged].count(20) == 1
 
 
+def test_a_displaced_event_is_searched_for_once(spark, store, tmp_path, scans, monkeypatch):
+    first, kept = (log_row(9, index, TRANSFER, Z, A, 1) for index in range(2))
+    ingest_more(spark, store, tmp_path / "logs", [first, kept])
+    searched, rewrite = [], ingest.rewrite_events
+
+    def noting(transaction, affected, **others):
+        searched.extend(affected(read_events(transaction)).inputFiles())
+        rewrite(transaction, affected, **others)
+
+    monkeypatch.setattr(ingest, "rewrite_events", noting)
+    # Made up for the test: repeats, and logs that lack their data, their hash or their block.
+    better = first | {"block_number": 3, "block_hash": None}
+    broken = log_row(4, 0, TRANSFER, Z, A, 1, data=None)
+    odd = [broken, broken, kept | {"transaction_hash": None}, kept | {"block_number": None}]
+    ingest_more(spark, store, tmp_path / "logs", [better, better, kept, *odd])
+
+    final = store.snapshot()
+    assert rows(read_events(final).select("block_number", "log_index")) == [(3, 0), (9, 1)]
+    rejected = final.read(REJECTED_LOGS).select("reason", "copies")
+    assert rows(rejected) == [("bad_data", 2), ("bad_transaction", 1)]
+    assert not any("/events/" in path for path in searched)
+    # One scan finds the stored rival, and one rewrites its folder.
+    assert sum("/events/" in path for path in scans) == 2
+
+
 def test_event_keys_stay_off_the_heap_in_a_plain_session(spark, store, tmp_path):
     setting = "spark.sql.streaming.stateStore.providerClass"
     configured = spark.conf.get(setting)
