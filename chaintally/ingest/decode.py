@@ -34,25 +34,40 @@ _ENVELOPE = (
 )
 
 
-def check_logs(logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS) -> DataFrame:
-    """Add each log's ``event_type``, and the first ``reason`` why it cannot be decoded, if any."""
+def check_logs(
+    logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Add each log's ``event_type``, and the first ``reason`` why it cannot be decoded, if any.
+
+    Columns that are not part of a raw log are dropped, unless ``keep`` names them.
+    """
     shape, reason = _shape_and_reason(tuple(events))
-    return logs.select(*RAW_COLUMNS, shape).select(*RAW_COLUMNS, "event_type", reason)
+    return logs.select(*RAW_COLUMNS, *keep, shape).select(*RAW_COLUMNS, *keep, "event_type", reason)
 
 
-def rejected_logs(logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS) -> DataFrame:
-    """Each distinct log that cannot be decoded, whole, with its reason and number of copies."""
-    rejected = check_logs(logs, events).where("reason IS NOT NULL")
-    return rejected.groupBy(*RAW_COLUMNS, "reason").agg(F.expr("count(1) AS copies"))
+def rejected_logs(
+    logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS, counted: bool = False
+) -> DataFrame:
+    """Each distinct log that cannot be decoded, whole, with its reason and number of copies.
+
+    If the logs are already ``counted``, each row stands for its ``copies``.
+    """
+    keep, copies = (["copies"], F.sum("copies")) if counted else ([], F.count("*"))
+    rejected = check_logs(logs, events, keep).where("reason IS NOT NULL")
+    return rejected.groupBy(*RAW_COLUMNS, "reason").agg(copies.alias("copies"))
 
 
-def decode_logs(logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS) -> DataFrame:
+def decode_logs(
+    logs: DataFrame, events: Sequence[Event] = TOKEN_EVENTS, keep_rejected: bool = False
+) -> DataFrame:
     """The decodable logs as event rows in normal spelling, with their arguments as JSON.
 
-    Repeated logs stay repeated. Amounts are bare JSON integers, exact to 256 bits.
+    Repeated logs stay repeated. Amounts are bare JSON integers, exact to 256 bits. With
+    ``keep_rejected`` the other logs stay too, without a type and whole in the column ``rejected``.
     """
-    decoded = _with_values(logs, tuple(events)).withColumn("args", _args(tuple(events)))
-    return decoded.selectExpr(*_ENVELOPE, "args")
+    values = _with_values(logs, tuple(events), keep_rejected)
+    decoded = values.withColumn("args", _args(tuple(events)))
+    return decoded.selectExpr(*_ENVELOPE, "args", *(["rejected"] if keep_rejected else []))
 
 
 def decode_transfers(logs: DataFrame) -> DataFrame:
@@ -62,8 +77,15 @@ def decode_transfers(logs: DataFrame) -> DataFrame:
     return _with_values(logs, (TRANSFER,)).selectExpr(*_ENVELOPE, *values)
 
 
-def _with_values(logs: DataFrame, events: tuple[Event, ...]) -> DataFrame:
-    return check_logs(logs, events).where("reason IS NULL").withColumns(_values(events))
+def _with_values(
+    logs: DataFrame, events: tuple[Event, ...], keep_rejected: bool = False
+) -> DataFrame:
+    checked, sound = check_logs(logs, events), F.isnull("reason")
+    if not keep_rejected:
+        return checked.where(sound).withColumns(_values(events))
+    # Nothing is decoded from a log without a type.
+    typed = checked.withColumn("event_type", F.when(sound, F.col("event_type")))
+    return typed.withColumns({"rejected": F.when(~sound, F.struct(*RAW_COLUMNS))} | _values(events))
 
 
 @cache

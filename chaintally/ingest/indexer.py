@@ -10,6 +10,7 @@ which events they show. A run that finds nothing new therefore reads no event an
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
+from functools import partial
 
 from chaintally.abi import CORE_EVENTS, Event
 from chaintally.filesystem import scratch_scope
@@ -104,12 +105,9 @@ def _run(
 
         logs = source.logs(pending_ranges(tokens, events, heights, head))
         key = CONTRACT_EVENT_KEY if per_contract else EVENT_KEY
-        (new, load), rejected = run_together(
-            store.spark,
-            lambda: new_events(transaction, decode_logs(logs, events), key, LOG_PRIORITY),
-            lambda: quarantine_logs(transaction, logs, events),
-        )
-        load = load.with_rejected(rejected)
+        offered = decode_logs(logs, events, keep_rejected=True)
+        set_aside = partial(quarantine_logs, transaction, events=events, counted=True)
+        new, load = new_events(transaction, offered, key, LOG_PRIORITY, set_aside)
         incomplete = untimed_blocks(transaction).union(new.select("block_number"))
         times, backfill = fill_block_times(transaction, source.block_times, incomplete)
         if load.inserted:

@@ -1,7 +1,7 @@
 """Loading events exactly once: stored keys are skipped, so any load can be repeated."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 
@@ -16,7 +16,7 @@ from chaintally.ingest.validate import check_decoded, validate_events
 from chaintally.operators.concurrent import run_together
 from chaintally.operators.joins import broadcast_if_small, lookup
 from chaintally.operators.keyed import first_per_key
-from chaintally.operators.staging import Staged, stage
+from chaintally.operators.staging import Staged, stage, stage_divisible
 from chaintally.sources.event_table import (
     append_events,
     create_event_table,
@@ -72,17 +72,46 @@ def stored_matches(stored: DataFrame, offered: Staged, key: Sequence[str]) -> Da
 
 
 def new_events(
-    snapshot: Snapshot, offered: DataFrame, key: Sequence[str], priority: Sequence[str]
+    snapshot: Snapshot,
+    offered: DataFrame,
+    key: Sequence[str],
+    priority: Sequence[str],
+    set_aside: Callable[[DataFrame], int] | None = None,
 ) -> tuple[DataFrame, LoadReport]:
-    """For each offered key that is not stored yet, its first row by ``priority``."""
-    firsts = first_per_key(offered, key, priority, count_as="_copies")
-    new = candidates = stage(firsts, offered=F.sum("_copies"))
+    """For each offered key that is not stored yet, its first row by ``priority``.
+
+    With ``set_aside``, an offered row may hold a ``rejected`` record instead of an event. It gets
+    these records with their ``copies``, from the same scan, and returns their number.
+    """
+    if set_aside:
+        candidates, invalid = _sift(offered, key, priority)
+        rejected = set_aside(invalid)
+    else:
+        firsts = first_per_key(offered, key, priority, count_as="_copies")
+        candidates, rejected = stage(firsts, offered=F.sum("_copies")), 0
+    new = candidates
     if candidates.rows and has_events(snapshot):
         known = stored_matches(read_events(snapshot), candidates, key).select(*key)
         new = stage(candidates.frame.join(known, list(key), "left_anti"))
     report = LoadReport(candidates.measures["offered"] or 0, new.rows)
     logger.info("%d of %d valid events are new", report.inserted, report.offered)
-    return new.frame.drop("_copies"), report
+    return new.frame.drop("_copies"), report.with_rejected(rejected)
+
+
+def _sift(
+    offered: DataFrame, key: Sequence[str], priority: Sequence[str]
+) -> tuple[Staged, DataFrame]:
+    """Each key's first event, and apart from those each distinct ``rejected`` record."""
+    firsts = first_per_key(offered, [*key, "rejected"], priority, count_as="_copies")
+    both = stage_divisible(
+        firsts.withColumn("_valid", F.isnull("rejected")),
+        "_valid",
+        valid=F.count_if("_valid"),
+        offered=F.expr("sum(if(_valid, _copies, 0))"),
+    )
+    valid = both.frame.where("_valid").drop("_valid", "rejected")
+    invalid = both.frame.where("NOT _valid").selectExpr("rejected.*", "_copies AS copies")
+    return Staged(valid, both.measures["valid"], both.measures), invalid
 
 
 def quarantine(transaction: Transaction, table: str, rows: DataFrame, key: Sequence[str]) -> int:
@@ -99,9 +128,11 @@ def quarantine(transaction: Transaction, table: str, rows: DataFrame, key: Seque
     return found.measures["copies"] or 0
 
 
-def quarantine_logs(transaction: Transaction, logs: DataFrame, events: Sequence[Event]) -> int:
+def quarantine_logs(
+    transaction: Transaction, logs: DataFrame, events: Sequence[Event], counted: bool = False
+) -> int:
     """Set aside and count the logs that cannot be decoded, whole and with their reason."""
-    rejected = rejected_logs(logs, events)
+    rejected = rejected_logs(logs, events, counted)
     return quarantine(transaction, REJECTED_LOGS, rejected, ["block_hash", "log_index"])
 
 

@@ -54,6 +54,29 @@ def test_split_and_repeated_runs_equal_one_run(store):
         index_token(NEW_TOKEN, 0, ExportSource(None, read_events(final)), store)
 
 
+def test_one_scan_of_the_logs_loads_and_quarantines(spark, store, tmp_path, scans):
+    mint = log_row(101, 0, TRANSFER, Z, A, 7)
+    # Made up for the test: corrupted logs, of which the first two share the sound log's key.
+    garbled = mint | {"block_number": 100, "block_hash": word(100), "data": "0x" + "z" * 64}
+    empty = mint | {"block_number": 102, "block_hash": word(102), "data": None}
+    unnamed = log_row(101, 1, TRANSFER, Z, A, 1, transaction_hash=None)
+    records = [mint, mint, garbled, garbled, empty, unnamed, mint | {"topics": None}]
+    path = str(tmp_path / "export")
+    table(spark, schemas.RAW_LOGS, records).write.parquet(path)
+    headers = table(spark, schemas.BLOCK_HEADERS, map(header, range(105)))
+    source = ExportSource(spark.read.parquet(path), headers)
+
+    assert index_tokens([Token(STORED_TOKEN, 100)], source, store).load == LoadReport(6, 1, 4)
+    final = store.snapshot()
+    assert rows(read_events(final).select("block_number", "log_index")) == [(101, 0)]
+    assert rows(final.read(REJECTED_LOGS).select("block_number", "data", "reason", "copies")) == [
+        (100, garbled["data"], "bad_data", 2),
+        (101, unnamed["data"], "bad_transaction", 1),
+        (102, None, "bad_data", 1),
+    ]
+    assert sum(scanned.endswith("/export") for scanned in scans) == 1
+
+
 def test_a_run_with_nothing_new_reads_no_event_and_writes_no_view(store, event_reads):
     run(store, LOGS, [100, 104])
     before = store.snapshot()

@@ -10,7 +10,7 @@ from chaintally.abi import TRANSFER
 from chaintally.functions.amounts import DECIMAL, MAX_AMOUNT, WIDE, amounts_as_text
 from chaintally.ledger import balances, incremental, views
 from chaintally.ledger.events import transfers
-from chaintally.plans.defaults import stored_events
+from chaintally.plans.defaults import STORED_TOKEN, stored_events
 from tests.small_ledger import ENTRIES, A, B, assert_views
 from tests.support import address, duck_rows, events_table, final_plan, ordered, rows
 
@@ -37,6 +37,15 @@ def test_a_busy_account_is_split_and_summed_in_the_one_sort(spark, as_if_large,
     assert rows(numbered) == ordered((A, b, str(2 * n), n) for n, b in enumerate(blocks, 1))
 
 
+def test_current_balances_read_the_history_once(spark):
+    events, scope = events_table(spark, ENTRIES), ["contract"]
+    # Made up for the test: the same events again without a contract, which get no row.
+    unowned = events.replace(STORED_TOKEN, None, "address")
+    current = views.last_balances(views.token_balances(events.union(unowned), WIDE, scope), scope)
+    assert rows(current) == rows(views.current_token_balances(events, WIDE, scope))
+    assert final_plan(current).count("FileScan") == 1
+
+
 def test_a_failed_refresh_leaves_all_old_views(spark, store):
     views.refresh_views(store, DECIMAL, events=events_table(spark, ENTRIES))
     too_wide = events_table(spark, [(200, 0, TRANSFER, A, B, MAX_AMOUNT)])
